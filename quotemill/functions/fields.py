@@ -59,11 +59,11 @@ def is_incomplete_location(location: Column) -> Column:
 
 def split_location(location: Column, states: Collection[str] = US_REGIONS) -> list[Column]:
     """``hq_city``, ``hq_state`` and ``hq_country`` of ``City, State`` or ``City, Country``."""
-    pieces = F.split(location, ", ")
-    region = F.get(pieces, 1)
+    two_pieces = F.substring_index(location, ", ", 2)
+    region = F.when(location.contains(", "), F.substring_index(two_pieces, ", ", -1))
     in_usa = region.isin(*states)
     return [
-        F.get(pieces, 0).alias("hq_city"),
+        F.substring_index(location, ", ", 1).alias("hq_city"),
         F.when(in_usa, region).alias("hq_state"),
         F.when(in_usa, USA).otherwise(region).alias("hq_country"),
     ]

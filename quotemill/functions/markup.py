@@ -11,13 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')"""
-_TAG_REST = rf"(?:[^>=]++|{_VALUE}|=)*+>"
+_ATTRIBUTES = rf"(?:[^>=]++|{_VALUE}|=)*+"
 _NAME_END = r"(?=[\s/>])"
-_COMMENT = r"<!--(?:-?>|(?s:.*?)(?:-->|\z))"
-_SCRIPT = rf"<(?<code>(?i:script|style)){_NAME_END}(?s:.*?)(?:(?i:</\k<code>)\s*>|\z)"
-_TABLE_TAG = rf"(?<table></?(?i:table){_NAME_END}{_TAG_REST})"
-_GRID_TAG = rf"(?<grid></?(?i:t[rdh])){_NAME_END}(?:[^>=]++|{_VALUE}|=)*+(?<end>>)"
-_OTHER_TAG = rf"<[/!?]?[A-Za-z]{_TAG_REST}"
+
+# Markup is replaced by groups 2 to 4: table tags stay whole, row and cell tags lose their
+# attributes, and all else goes. Row and cell tags that are already bare need no match.
+_BARE_TAG = r"</?t[rdh]>"
+_COMMENT = r"<!--(?:-?>|.*?(?:-->|\z))"
+_SCRIPT = rf"<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
+_TABLE_TAG = rf"(</?table{_NAME_END}{_ATTRIBUTES}>)"
+_GRID_TAG = rf"(</?t[rdh]){_NAME_END}{_ATTRIBUTES}(>)"
+_OTHER_TAG = rf"<[/!?]?[a-z]{_ATTRIBUTES}(?:>|\z)"
+_ANY_TAG = "|".join([_COMMENT, _SCRIPT, _TABLE_TAG, _GRID_TAG, _OTHER_TAG])
+_MARKUP = rf"(?is)(?=<)(?!{_BARE_TAG})(?:{_ANY_TAG})"
 
 
 def table_rows(page: Column, css_class: str) -> Column:
@@ -25,16 +31,12 @@ def table_rows(page: Column, css_class: str) -> Column:
 
     Each row is text in which only bare cell tags are left; ``row_cells`` takes it apart.
     """
-    skeleton = F.regexp_replace(
-        page,
-        "|".join([_COMMENT, _SCRIPT, _TABLE_TAG, _GRID_TAG, _OTHER_TAG]),
-        "${table}${grid}${end}",
-    )
+    skeleton = F.regexp_replace(page, _MARKUP, "$2$3$4")
     name = rf"\Q{css_class}\E"
     class_is = r"""(?<=[\s"'/])(?i:class)\s*+=\s*+"""
     opening = (
         rf"<(?i:table){_NAME_END}(?:(?!{class_is})(?:{_VALUE}|[^>]))*+"
-        rf"""{class_is}(?:"{name}"|'{name}'){_TAG_REST}"""
+        rf"""{class_is}(?:"{name}"|'{name}'){_ATTRIBUTES}>"""
     )
     table = F.regexp_substr(skeleton, F.lit(rf"{opening}(?:[^<]++|<(?!/(?i:table)))*+"))
     return F.regexp_extract_all(table, F.lit(r"(?i)<tr>((?:[^<]++|<(?!/?tr>))*+)"))
@@ -53,4 +55,5 @@ def cell_text(cell: Column) -> Column:
         return cells.map(html.unescape, na_action="ignore")
 
     decoded = F.coalesce(decode(F.when(cell.contains("&"), cell)), cell)
-    return F.regexp_replace(decoded, r"\A([^\n]++)\n++\z", "$1")
+    trimmed = F.regexp_replace(decoded, r"\A([^\n]++)\n++\z", "$1")
+    return F.when(decoded.endswith("\n"), trimmed).otherwise(decoded)

@@ -11,23 +11,31 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_object(body: Column, numbers: Sequence[str] = (), texts: Sequence[str] = ()) -> Column:
     """A struct of the named top-level fields, or null unless ``body`` is one valid JSON object.
 
-    A field that is missing or of another JSON type is null. Spark's parser stops after the first
-    value and would accept trailing junk, so the body is read as the first of exactly two array
-    elements: the closing one is only reached if the body ends where its object does.
+    A field that is missing or of another JSON type is null.
     """
     fields = [f"`{name}` double" for name in numbers] + [f"`{name}` variant" for name in texts]
-    schema = f"array<struct<{', '.join(fields)}, _end boolean>>"
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_end":true}]')), schema, _STANDARD_JSON)
-
-    def unwrap(elements: Column) -> Column:
-        record = F.get(elements, 0)
-        whole = (F.size(elements) == 2) & F.get(elements, 1)["_end"] & record.isNotNull()
-        values = [record[name].alias(name) for name in numbers]
-        values += [_only_text(record[name]).alias(name) for name in texts]
-        return F.when(whole, F.struct(*values))
-
-    # Going through a one-element array parses the body once, however often ``unwrap`` uses it.
-    return F.transform(F.array(parsed), unwrap)[0]
+    parsed = F.from_json(body, ", ".join(fields), _STANDARD_JSON)
+
+    def with_plain_texts(record: Column) -> Column:
+        return F.struct(
+            *(record[name].alias(name) for name in numbers),
+            *(_only_text(record[name]).alias(name) for name in texts),
+        )
+
+    # Going through a one-element array parses the body once rather than once per field.
+    return F.when(is_json_object(body), F.transform(F.array(parsed), with_plain_texts)[0])
+
+
+def is_json_object(body: Column) -> Column:
+    """True if ``body`` is one valid JSON object and nothing else.
+
+    Spark's parser ignores what follows the first value and recovers from errors in the fields that
+    it is asked for. So it is asked for none of the body's, and the body is read as the first of two
+    array elements: the second is reached only if the body ends where its object does.
+    """
+    framed = F.concat(F.lit("["), body, F.lit(',{"_end_of_body":true}]'))
+    elements = F.from_json(framed, "array<struct<_end_of_body boolean>>", _STANDARD_JSON)
+    return elements.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
 
 
 def body_fault(body: Column, record: Column) -> Column:

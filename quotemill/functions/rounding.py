@@ -4,93 +4,96 @@ Ranks are taken over rounded measures, so a half that binary arithmetic nudges t
 a stock on a leaderboard: 200.00 to 200.10 is exactly 0.05 percent, but 0.04999... in doubles.
 Decimal arithmetic on every row costs over ten times as much. These expressions therefore work in
 doubles and turn to decimals only for a value that lands next to a half.
+
+Arguments are the names of double columns.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NEAR_HALF = 0.5 - 1e-6
-_PRICE = "decimal(18,9)"
 _MEAN_PARTS = ("sum_whole", "sum_millionths", "value_count")
 
 
-def weighted_price(price: Column, cap: Column, total_cap: Column, digits: int = 2) -> Column:
+def weighted_price(price: str, cap: str, total_cap: str, digits: int = 2) -> Column:
     """``price * cap / total_cap``, rounded; null if an input is null or the total is zero."""
     return _round_quotient(
-        F.try_divide(cap, total_cap) * price,
-        price.try_cast(_PRICE) * cap.try_cast("decimal(19,3)"),
-        total_cap.try_cast("decimal(24,3)"),
-        digits,
+        estimate=f"try_divide({cap}, {total_cap}) * {price}",
+        numerator=f"{_decimal(price)} * {_decimal(cap, 19, 3)}",
+        denominator=_decimal(total_cap, 24, 3),
+        digits=digits,
     )
 
 
-def point_change(start: Column, end: Column, digits: int = 2) -> Column:
+def point_change(start: str, end: str, digits: int = 2) -> Column:
     """``end - start``, rounded."""
-    exact = end.try_cast(_PRICE) - start.try_cast(_PRICE)
-    return _round_quotient(end - start, exact, F.lit(1), digits)
+    return _round_quotient(f"{end} - {start}", f"{_decimal(end)} - {_decimal(start)}", "1", digits)
 
 
-def percent_change(start: Column, end: Column, digits: int = 1) -> Column:
+def percent_change(start: str, end: str, digits: int = 1) -> Column:
     """The change as a rounded percentage of ``start``; null if that is zero."""
-    exact_start = start.try_cast(_PRICE)
     return _round_quotient(
-        F.try_divide(end - start, start) * 100,
-        (end.try_cast(_PRICE) - exact_start) * 100,
-        exact_start,
-        digits,
+        estimate=f"try_divide({end} - {start}, {start}) * 100",
+        numerator=f"({_decimal(end)} - {_decimal(start)}) * 100",
+        denominator=_decimal(start),
+        digits=digits,
     )
 
 
-def exact_total(value: Column) -> Column:
+def exact_total(value: str) -> Column:
     """Aggregate: a sum that does not depend on row order, for values in the range of money."""
-    in_decimals = F.try_sum(value.try_cast("decimal(38,12)")).cast("double")
-    return F.coalesce(F.when(F.max(F.abs(value)) < 1e25, in_decimals), F.sum(value))
+    in_decimals = f"double(try_sum({_decimal(value, 38, 12)}))"
+    return F.expr(f"coalesce(if(max(abs({value})) < 1e25, {in_decimals}, NULL), sum({value}))")
 
 
-def exact_mean(value: Column, digits: int) -> Column:
+def exact_mean(value: str, digits: int) -> Column:
     """Aggregate: the rounded mean of non-null values with up to six decimals; null if none."""
     return _round_mean(*_sum_in_parts(value), digits)
 
 
-def mean_parts(value: Column) -> list[Column]:
+def mean_parts(value: str) -> list[Column]:
     """The aggregates behind ``exact_mean``, for groups that are merged before rounding."""
-    return [part.alias(name) for part, name in zip(_sum_in_parts(value), _MEAN_PARTS)]
+    return [F.expr(f"{part} AS {name}") for part, name in zip(_sum_in_parts(value), _MEAN_PARTS)]
 
 
 def merged_mean_parts() -> list[Column]:
     """Aggregates that roll the ``mean_parts`` of fine groups up into coarser ones."""
-    return [F.sum(name).alias(name) for name in _MEAN_PARTS]
+    return [F.expr(f"sum({name}) AS {name}") for name in _MEAN_PARTS]
 
 
 def rounded_mean(digits: int) -> Column:
     """The rounded mean of a row's ``mean_parts``; null if no value was counted."""
-    return _round_mean(*map(F.col, _MEAN_PARTS), digits)
+    return _round_mean(*_MEAN_PARTS, digits)
 
 
-def _sum_in_parts(value: Column) -> tuple[Column, Column, Column]:
+def _sum_in_parts(value: str) -> tuple[str, str, str]:
     """Whole units and millionths are integers, which doubles add without error up to 9e15."""
-    whole = F.rint(value)
-    return F.sum(whole), F.sum(F.rint((value - whole) * 1e6)), F.count(value)
+    return f"sum(rint({value}))", f"sum(rint(({value} - rint({value})) * 1e6))", f"count({value})"
 
 
-def _round_mean(whole: Column, millionths: Column, count: Column, digits: int) -> Column:
-    fraction = millionths / 1e6
+def _round_mean(whole: str, millionths: str, count: str, digits: int) -> Column:
+    fraction = f"{millionths} / 1e6"
     return _round_quotient(
-        F.try_divide(whole + fraction, count),
-        whole.try_cast("decimal(28,0)") + fraction.try_cast("decimal(22,6)"),
-        count,
-        digits,
+        estimate=f"try_divide({whole} + {fraction}, {count})",
+        numerator=f"{_decimal(whole, 28, 0)} + {_decimal(fraction, 22, 6)}",
+        denominator=count,
+        digits=digits,
     )
 
 
-def _round_quotient(estimate: Column, numerator: Column, denominator: Column, digits: int) -> Column:
+def _round_quotient(estimate: str, numerator: str, denominator: str, digits: int) -> Column:
     """Round ``numerator / denominator`` (decimals), of which ``estimate`` is the double value."""
-    scale = 10.0**digits
-    steps = F.abs(estimate) * scale
-    nearest = F.rint(steps)
-    half = F.rint(steps * 2) / 2
-    exact_half = (half / scale).try_cast(f"decimal(13,{digits + 1})")
-    settled = half + F.when(F.abs(numerator) < F.abs(denominator) * exact_half, -0.5).otherwise(0.5)
-    rounded = F.when(F.abs(steps - nearest) > _NEAR_HALF, settled).otherwise(nearest)
+    steps = f"abs({estimate}) * 1e{digits}"
+    half = f"rint({steps} * 2) * 0.5D"
+    exact_half = _decimal(f"{half} / 1e{digits}", 13, digits + 1)
+    below_half = f"abs({numerator}) < abs({denominator}) * {exact_half}"
+    rounded = f"""
+        CASE WHEN abs({steps} - rint({steps})) > 0.499999D
+             THEN {half} + if({below_half}, -0.5D, 0.5D)
+             ELSE rint({steps}) END
+    """
     # Adding zero turns -0.0 into 0.0.
-    return F.signum(estimate) * rounded / scale + 0.0
+    return F.expr(f"signum({estimate}) * {rounded} / 1e{digits} + 0")
+
+
+def _decimal(value: str, precision: int = 18, scale: int = 9) -> str:
+    return f"try_cast({value} AS decimal({precision}, {scale}))"

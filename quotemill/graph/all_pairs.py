@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from quotemill.graph import kernels
 from quotemill.graph.components import component_labels
 from quotemill.graph.edges import ENDS, both_ways
-from quotemill.graph.messages import Router, own, propagate, received
-from quotemill.operators.joins import lookup, shuffle_width
+from quotemill.graph.messages import STEPS_PER_CHECK, Router, own, per_node, propagate, received
+from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize, snapshot
+from quotemill.operators.sizing import shuffle_width
 
 MAX_EDGES_PER_TASK = 200_000
 _EDGE_VISITS_PER_PART = 2_000_000
@@ -26,7 +27,7 @@ _PAIRS_PER_PARTITION = 2_000_000
 
 
 def path_length_histogram(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """The ordered ``pairs`` of nodes at each number of ``hops``, self pairs included, and the mean."""
+    """The ordered ``pairs`` at each number of ``hops``, self pairs included, and the mean."""
     histogram = _distances(edges, max_task_edges).groupBy("hops").agg(F.sum("nodes").alias("pairs"))
     mean = histogram.selectExpr("sum(double(hops) * pairs) / sum(pairs)").scalar()
     return histogram.withColumn("mean_hops", mean)
@@ -72,32 +73,42 @@ def betweenness(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> D
         passing = F.sum(F.expr("if(hops > 0, dependency, 0)")).alias("dependency")
         return dependencies(router, sources).groupBy("id").agg(passing)
 
-    partial = _search_all(edges, max_task_edges, kernels.sum_dependencies, by_joins, "id bigint, dependency double")
+    partial = _search_all(
+        edges, max_task_edges, kernels.sum_dependencies, by_joins, "id bigint, dependency double"
+    )
     # Every pair was counted from both of its ends.
-    shares = snapshot(partial.groupBy("id").agg((F.sum("dependency") / 2).alias("path_share")), count=F.count("*"))
+    shares = snapshot(
+        partial.groupBy("id").agg((F.sum("dependency") / 2).alias("path_share")), count=F.count("*")
+    )
     other_pairs = math.comb(max(shares.measures["count"] - 1, 2), 2)
     return shares.rows.withColumn("betweenness", F.col("path_share") / float(other_pairs))
 
 
 def count_paths(router: Router, sources: DataFrame) -> DataFrame:
-    """Per ``source`` and node that it reaches, the ``hops`` and the number of shortest ``paths``."""
-    start = sources.selectExpr("id AS source", "id", "0 AS hops", "1D AS paths", "true AS active")
+    """Per ``source`` and node that it reaches, the ``hops`` and the number of shortest ``paths``.
+
+    Arcs run both ways, so nothing returns to a node once the search is two levels past it.
+    """
+    start = sources.selectExpr(
+        "id AS source", "id", "0 AS hops", "1D AS paths", "0 AS age", "true AS active"
+    )
     visit = [
         F.coalesce(own("hops"), F.min("hops") + 1).alias("hops"),
         F.coalesce(own("paths"), F.sum("paths")).alias("paths"),
+        F.coalesce(own("age") + 1, F.lit(0)).alias("age"),
         own("hops").isNull().alias("active"),
     ]
-    return propagate(router, start, lambda rows: rows.groupBy("source", "id").agg(*visit)).drop("active")
+    reached = propagate(router, start, per_node(visit, "source"), settled="age > 1")
+    return reached.drop("age", "active")
 
 
 def dependencies(router: Router, sources: DataFrame) -> DataFrame:
     """``count_paths`` with ``dependency``: the node's share of the paths to all nodes beyond it.
 
-    This is the backward pass of Brandes (2001), from the deepest level up to the sources.
+    This is the backward pass of Brandes (2001). It climbs from the deepest level to the sources,
+    holding only a few levels in its state at a time.
     """
-    reached = count_paths(router, sources)
-    depth = reached.agg(F.max("hops")).first()[0] or 0
-    start = reached.selectExpr("*", "0D AS beyond", f"{depth} - hops AS wait", f"hops = {depth} AS active")
+    reached = count_paths(router, sources).withColumn("beyond", F.lit(0.0))
     # All senders of a step are on one level, so only nodes whose turn is next lie on their paths.
     is_next = own("wait") == 1
     gained = F.when(is_next, F.sum(received("1 / paths + beyond")))
@@ -108,8 +119,26 @@ def dependencies(router: Router, sources: DataFrame) -> DataFrame:
         (own("wait") - 1).alias("wait"),
         is_next.alias("active"),
     ]
-    done = propagate(router, start, lambda rows: rows.groupBy("source", "id").agg(*gather), depth)
-    return done.selectExpr("source", "id", "hops", "paths * beyond AS dependency")
+
+    def climb(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source", "id").agg(*gather).where("hops IS NOT NULL")
+
+    depth = reached.agg(F.max("hops")).first()[0] or 0
+    done = [reached.where(f"hops = {depth}")]
+    for level in range(depth, 0, -STEPS_PER_CHECK):
+        steps = min(level, STEPS_PER_CHECK)
+        start = (
+            done[-1]
+            .where(f"hops = {level}")
+            .unionByName(reached.where(f"hops BETWEEN {level - steps} AND {level - 1}"))
+            .selectExpr("*", f"{level} - hops AS wait", f"hops = {level} AS active")
+        )
+        done.append(
+            propagate(router, start, climb, steps).where(f"hops < {level}").drop("wait", "active")
+        )
+    return reduce(DataFrame.unionByName, done).selectExpr(
+        "source", "id", "hops", "paths * beyond AS dependency"
+    )
 
 
 def _distances(edges: DataFrame, max_task_edges: int) -> DataFrame:
@@ -134,7 +163,7 @@ def _search_all(
     by_joins: Callable[[Router, DataFrame], DataFrame],
     schema: str,
 ) -> DataFrame:
-    """Search from every node, ``in_task`` or ``by_joins``; both give partial results in ``schema``."""
+    """Search from every node, ``in_task`` or ``by_joins``; both give rows in ``schema``."""
     edges = materialize(edges)
     labels = component_labels(edges)
     placed = lookup(edges, labels.withColumnRenamed("id", "src"), "src", spread="dst")
@@ -159,6 +188,8 @@ def _search_all(
         batch_of = F.pmod(F.xxhash64("id"), F.lit(batches))
         with Router(both_ways(edges)) as router:
             results += [
-                materialize(by_joins(router, sources.where(batch_of == batch))) for batch in range(batches)
+                materialize(
+                    by_joins(router, sources.where(batch_of == batch))
+                ) for batch in range(batches)
             ]
     return reduce(DataFrame.unionByName, results)

@@ -35,7 +35,9 @@ def component_labels(links: DataFrame, nodes: DataFrame | None = None) -> DataFr
         if unsettled.isEmpty():
             break
         hooked = lookup(forest.rows, unsettled, "dst", spread="src", how="left")
-        previous, forest = forest, _contract_and_store(hooked.withColumn("dst", F.coalesce("least", "dst")))
+        previous, forest = forest, _contract_and_store(
+            hooked.withColumn("dst", F.coalesce("least", "dst"))
+        )
         previous.discard()
     labels = forest.rows.selectExpr("explode(array(src, dst)) AS id", "dst AS component")
     if nodes is not None:
@@ -89,7 +91,7 @@ class RecompositionError(RuntimeError):
 def partition_by_label(
     links: DataFrame, nodes: DataFrame, label: str, opposed: tuple[str, str]
 ) -> Partition:
-    """Cut the edges whose ends have the two ``opposed`` labels; the pieces are what stays joined."""
+    """Cut the edges between the two ``opposed`` labels; the pieces are what stays joined."""
     first, second = (F.col(f"{end}_{label}") for end in ENDS)
     is_cut = first.isin(*opposed) & second.isin(*opposed) & (first != second)
     arcs = materialize(
@@ -116,13 +118,21 @@ def partition_by_label(
 
 def check_recomposition(partition: Partition, links: DataFrame) -> None:
     """Fail unless every distinct link among the nodes is in exactly one piece or is cut."""
-    given = induced(links.select(ENDS), partition.nodes).selectExpr(*ENDS, "1 AS given", "0 AS placed")
-    placed = partition.piece_edges.select(ENDS).union(partition.cut_edges).selectExpr(*ENDS, "0", "1")
+    given = induced(links.select(ENDS), partition.nodes).selectExpr(
+        *ENDS, "1 AS given", "0 AS placed"
+    )
+    placed = partition.piece_edges.select(ENDS).union(
+        partition.cut_edges
+    ).selectExpr(*ENDS, "0", "1")
     misplaced = (
-        given.union(placed).groupBy(ENDS).agg(F.expr("max(given) <> sum(placed) AS wrong")).where("wrong")
+        given.union(placed).groupBy(ENDS).agg(
+            F.expr("max(given) <> sum(placed) AS wrong")
+        ).where("wrong")
     )
     if example := misplaced.first():
-        raise RecompositionError(f"the edge {example.src} -> {example.dst} is lost, added or doubled")
+        raise RecompositionError(
+            f"the edge {example.src} -> {example.dst} is lost, added or doubled"
+        )
 
 
 def _contract_and_store(links: DataFrame):

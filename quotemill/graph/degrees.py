@@ -26,7 +26,8 @@ def link_degrees(links: DataFrame, nodes: DataFrame) -> DataFrame:
     Parallel links each count, a self loop counts on both sides, and a missing weight is 1.
     """
     ends = complete(links).selectExpr(
-        "stack(2, src, 0L, 1L, dst, 1L, 0L) AS (id, entering, leaving)", "coalesce(weight, 1) AS weight"
+        "stack(2, src, 0L, 1L, dst, 1L, 0L) AS (id, entering, leaving)",
+        "coalesce(weight, 1) AS weight",
     )
     role = F.expr(
         """CASE WHEN in_degree + out_degree = 0 THEN 'isolated'
@@ -64,7 +65,11 @@ def degree_centrality(edges: DataFrame) -> DataFrame:
     ranked = number_rows(degrees(edges), "degree_rank", [F.desc("degree"), "id"])
     others = ranked.agg(F.count("*") - 1).scalar()
     return ranked.withColumn("others", others).selectExpr(
-        "id", "degree", "degree / others AS centrality", "others - degree AS complement_degree", "degree_rank"
+        "id",
+        "degree",
+        "degree / others AS centrality",
+        "others - degree AS complement_degree",
+        "degree_rank",
     )
 
 
@@ -72,7 +77,9 @@ def laplacian(edges: DataFrame) -> DataFrame:
     """The non-zero entries of the Laplacian and of the normalised Laplacian."""
     edges = materialize(edges)
     nodes = degrees(edges)
-    diagonal = nodes.selectExpr("id AS row_id", "id AS col_id", "degree AS laplacian", "1D AS normalised")
+    diagonal = nodes.selectExpr(
+        "id AS row_id", "id AS col_id", "degree AS laplacian", "1D AS normalised"
+    )
     entries = with_end_values(edges, nodes, "degree").selectExpr(
         "src", "dst", "-1L AS laplacian", "-1 / sqrt(double(src_degree) * dst_degree) AS normalised"
     )

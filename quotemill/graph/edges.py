@@ -78,9 +78,11 @@ def split_by_weight(links: DataFrame, threshold: float) -> DataFrame:
 
 
 def relabel(edges: DataFrame) -> DataFrame:
-    """Add ``src_number`` and ``dst_number``, counting the nodes from 0 in the order of their ids."""
+    """Add ``src_number`` and ``dst_number``, counting the nodes from 0 by ascending id."""
     edges = materialize(edges)
-    numbers = number_rows(nodes_of(edges), "number", ["id"]).withColumn("number", F.col("number") - 1)
+    numbers = number_rows(nodes_of(edges), "number", ["id"]).withColumn(
+        "number", F.col("number") - 1
+    )
     return with_end_values(edges, materialize(numbers), "number")
 
 
@@ -92,14 +94,19 @@ def adjacency_lists(arcs: DataFrame) -> DataFrame:
     return (
         _successor_rows(arcs)
         .groupBy("id")
-        .agg(F.count("dst").alias("out_degree"), F.sort_array(F.collect_list("dst")).alias("successors"))
+        .agg(
+            F.count("dst").alias("out_degree"),
+            F.sort_array(F.collect_list("dst")).alias("successors"),
+        )
     )
 
 
 def adjacency_pages(arcs: DataFrame, page_size: int = 1000) -> DataFrame:
     """Adjacency lists dealt by hash onto numbered pages of about ``page_size`` successors."""
     arcs = materialize(arcs)
-    pages = arcs.groupBy(F.col("src").alias("id")).agg(F.ceil(F.count("*") / page_size).alias("pages"))
+    pages = arcs.groupBy(F.col("src").alias("id")).agg(
+        F.ceil(F.count("*") / page_size).alias("pages")
+    )
     page = F.pmod(F.xxhash64("dst"), F.col("pages"))
     return (
         lookup(_successor_rows(arcs), materialize(pages.where("pages > 1")), "id", "dst", "left")

@@ -7,6 +7,7 @@ reached it, so hundreds of searches cost little more than one.
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from quotemill.graph.all_pairs import dependencies
 from quotemill.graph.components import component_labels
 from quotemill.graph.degrees import degrees
 from quotemill.graph.edges import both_ways, nodes_of
-from quotemill.graph.messages import Router, own, propagate, received
+from quotemill.graph.messages import Router, own, per_node, propagate, received
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize, snapshot
 
@@ -26,7 +27,7 @@ def sampled_betweenness(edges: DataFrame, source_count: int, seed: int) -> DataF
     """Betweenness, path ends included, from the exact paths of ``source_count`` random sources."""
     edges = materialize(edges)
     nodes = snapshot(nodes_of(edges), count=F.count("*"))
-    sources = nodes.rows.orderBy(_draw(seed), "id").limit(source_count)
+    sources = materialize(nodes.rows.orderBy(_draw(seed), "id").limit(source_count))
     with Router(both_ways(edges)) as router:
         reached = dependencies(router, sources)
     count = nodes.measures["count"]
@@ -59,12 +60,14 @@ def closeness(edges: DataFrame, pivot_count: int = 512, seed: int = 0) -> DataFr
         F.max("component").alias("component"),
         seen.alias("seen"),
         hops.alias("hops"),
-        (F.coalesce(own("total_hops"), F.lit(0)) + arrivals * hops.cast("bigint")).alias("total_hops"),
+        (
+            F.coalesce(own("total_hops"), F.lit(0)) + arrivals * hops.cast("bigint")
+        ).alias("total_hops"),
         own("is_pivot").eqNullSafe(True).alias("is_pivot"),
         (arrivals > 0).alias("active"),
     ]
     with Router(both_ways(edges)) as router:
-        flooded = propagate(router, start, lambda rows: rows.groupBy("id").agg(*flood))
+        flooded = propagate(router, start, per_node(flood))
     nodes = flooded.selectExpr("id", "component", "is_pivot", "total_hops / seen AS mean_hops")
     components = nodes.groupBy("component").agg(
         (F.count("*") - 1).alias("reachable"),
@@ -72,13 +75,19 @@ def closeness(edges: DataFrame, pivot_count: int = 512, seed: int = 0) -> DataFr
     )
     return (
         lookup(nodes, components, "component", spread="id")
-        .withColumn("total_hops", F.expr("greatest((reachable + 1) * (mean_hops + correction), reachable)"))
+        .withColumn(
+            "total_hops", F.expr("greatest((reachable + 1) * (mean_hops + correction), reachable)")
+        )
         .withColumn("others", nodes.agg(F.count("*") - 1).scalar())
-        .selectExpr("id", "reachable", "(reachable / total_hops) * (reachable / others) AS closeness")
+        .selectExpr(
+            "id", "reachable", "(reachable / total_hops) * (reachable / others) AS closeness"
+        )
     )
 
 
-def distance_profile(edges: DataFrame, max_hops: int, pivot_count: int = 960, seed: int = 0) -> DataFrame:
+def distance_profile(
+    edges: DataFrame, max_hops: int, pivot_count: int = 960, seed: int = 0
+) -> DataFrame:
     """For 0 to ``max_hops`` hops, the estimated ordered pairs of nodes within that distance.
 
     How far a node's first hops carry differs hugely, so a plain sample would be erratic. Nodes are
@@ -100,23 +109,25 @@ def distance_profile(edges: DataFrame, max_hops: int, pivot_count: int = 960, se
             .where(F.col("position") < F.lit(quota)[F.col("stratum")])
             .withColumn("bit", F.lit(first_bit)[F.col("stratum")] + F.col("position"))
         )
-
-        def reach(template: str) -> Column:
-            terms = (f"bit_count({template.format(word)}) * {weight!r}D" for word, weight in zip(words, weights))
-            return F.expr(" + ".join(terms))
-
+        reach = " + ".join(
+            f"bit_count({word}) * {weight!r}D" for word, weight in zip(words, weights)
+        )
         # Each step shifts these columns down by one and puts the newest reach into the last.
         history = [f"within_{hops}" for hops in range(max_hops + 1)]
-        start = pivots.select("id", *_one_bit("bit", words)).withColumns(
-            dict.fromkeys(history, reach("{}")) | {"active": F.lit(True)}
+        start = pivots.select("id", *_one_bit("bit", words)).selectExpr("*", f"{reach} AS reach")
+        start = start.selectExpr(
+            "id", *words, *(f"reach AS {name}" for name in history), "true AS active"
         )
-        flood = [
+        merge = [
             *(F.bit_or(word).alias(word) for word in words),
-            *(own(later).alias(earlier) for earlier, later in zip(history, history[1:])),
-            reach("bit_or({})").alias(history[-1]),
-            (~reach("bit_or({})").eqNullSafe(own(history[-1]))).alias("active"),
+            *(own(later).alias(earlier) for earlier, later in pairwise(history)),
         ]
-        flooded = propagate(router, start, lambda rows: rows.groupBy("id").agg(*flood), max_hops)
+
+        def flood(rows: DataFrame) -> DataFrame:
+            merged = rows.groupBy("id").agg(*merge).selectExpr("*", f"{reach} AS {history[-1]}")
+            return merged.selectExpr("*", f"NOT {history[-1]} <=> {history[-2]} AS active")
+
+        flooded = propagate(router, materialize(start), flood, max_hops)
     totals = F.array(*(F.sum(F.col(name).cast("decimal(22,4)")) for name in history))
     return (
         flooded.agg(totals.alias("totals"))
@@ -131,7 +142,9 @@ def _allot_pivots(nodes: DataFrame, pivot_count: int) -> tuple[list[int], list[i
 
     A stratum gets whole words, by its share of the nodes or of the walks, whichever is greater.
     """
-    strata = nodes.groupBy("stratum").agg(F.count("*"), F.sum(F.col("walks").cast("double"))).collect()
+    strata = nodes.groupBy("stratum").agg(
+        F.count("*"), F.sum(F.col("walks").cast("double"))
+    ).collect()
     all_nodes, all_walks = sum(row[1] for row in strata), sum(row[2] for row in strata)
     top = max((row.stratum for row in strata), default=0)
     first_bit, quota, weights = [0] * (top + 1), [0] * (top + 1), []
@@ -153,7 +166,9 @@ def _first_drawn(nodes: DataFrame, group: str, count: int, seed: int) -> DataFra
     Spark applies the limit within each task before the shuffle, so no group travels whole.
     """
     drawn = F.row_number().over(Window.partitionBy(group).orderBy(_draw(seed), "id"))
-    return nodes.withColumn("drawn", drawn).where(F.col("drawn") <= count).withColumn("position", F.col("drawn") - 1)
+    return nodes.withColumn("drawn", drawn).where(F.col("drawn") <= count).withColumn(
+        "position", F.col("drawn") - 1
+    )
 
 
 def _word_names(count: int) -> list[str]:

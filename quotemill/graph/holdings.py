@@ -22,7 +22,9 @@ def project_onto_firms(matrix: DataFrame) -> DataFrame:
 
     The pairs are the result here, so a large fund's are spread over tiles instead of left out.
     """
-    first, second = (matrix.selectExpr("fund_id", f"firm_id AS {name}") for name in ("firm_a", "firm_b"))
+    first, second = (
+        matrix.selectExpr("fund_id", f"firm_id AS {name}") for name in ("firm_a", "firm_b")
+    )
     return (
         tiled_join(first, second, ["fund_id"])
         .where("firm_a < firm_b")
@@ -65,19 +67,29 @@ def overlap_degrees(matrix: DataFrame, small_fund: int = TILE_SIDE) -> DataFrame
 
 
 def _add_large_funds(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """Rows of ``firm_id`` and ``peers`` that sum to the peers through ``pairs`` or ``large`` funds."""
+    """Rows whose ``peers`` sum to each firm's peers through ``pairs`` or ``large`` funds."""
     classes = materialize(
-        large.groupBy("firm_id").agg(*set_signature("fund_id")).select("firm_id", F.struct(*SIGNATURE).alias("class"))
+        large.groupBy("firm_id").agg(*set_signature("fund_id")).select(
+            "firm_id", F.struct(*SIGNATURE).alias("class")
+        )
+    )
+    class_funds = materialize(
+        lookup(large, classes, "firm_id", spread="fund_id").groupBy("fund_id", "class").count()
     )
-    class_funds = materialize(lookup(large, classes, "firm_id", spread="fund_id").groupBy("fund_id", "class").count())
     overlaps = materialize(
-        tiled_join(class_funds.drop("count"), class_funds.withColumnRenamed("class", "peer_class"), ["fund_id"])
+        tiled_join(
+            class_funds.drop("count"),
+            class_funds.withColumnRenamed("class", "peer_class"),
+            ["fund_id"],
+        )
         .drop("fund_id")
         .distinct()
     )
     reach = overlaps.groupBy("class").agg((F.sum("count") - 1).alias("peers"))
     pairs = lookup(pairs, classes, "firm_id", spread="peer_id", how="left")
-    pairs = lookup(pairs, classes.toDF("peer_id", "peer_class"), "peer_id", spread="firm_id", how="left")
+    pairs = lookup(
+        pairs, classes.toDF("peer_id", "peer_class"), "peer_id", spread="firm_id", how="left"
+    )
     uncounted = lookup(pairs, overlaps, ["class", "peer_class"], spread="firm_id", how="anti")
     by_class = lookup(classes, reach, "class", spread="firm_id")
     return by_class.select("firm_id", "peers").union(uncounted.selectExpr("firm_id", "1L"))

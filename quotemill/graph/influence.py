@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.graph.edges import both_ways, nodes_of
-from quotemill.graph.messages import Router, propagate
+from quotemill.graph.messages import Router, per_node, propagate
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize
 
@@ -23,7 +23,7 @@ def eigenvector_centrality(edges: DataFrame, iterations: int = 20) -> DataFrame:
     with Router(both_ways(edges)) as router:
         for done in range(0, iterations, _UNSCALED_ITERATIONS):
             steps = min(_UNSCALED_ITERATIONS, iterations - done)
-            scores = propagate(router, scores, lambda rows: rows.groupBy("id").agg(*add_up), steps)
+            scores = propagate(router, scores, per_node(add_up), steps)
             highest = scores.agg(F.max("score")).first()[0]
             scores = scores.withColumn("score", F.col("score") / F.lit(highest))
     length = scores.selectExpr("sqrt(sum(score * score))").scalar()
@@ -46,4 +46,6 @@ def communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     with Router(both_ways(edges)) as router:
         labels = propagate(router, start, vote, iterations)
     sizes = labels.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup(labels, sizes, "community_id", spread="id").select("id", "community_id", "community_size")
+    return lookup(labels, sizes, "community_id", spread="id").select(
+        "id", "community_id", "community_size"
+    )

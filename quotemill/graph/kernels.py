@@ -49,7 +49,9 @@ def count_distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for ids, sources, _, levels in _search(item):
                 for hops, (cells, _, _) in enumerate(levels):
                     position, nodes = np.unique(cells // len(ids), return_counts=True)
-                    found.append(np.broadcast_arrays(item.component, ids[sources[position]], hops, nodes))
+                    found.append(
+                        np.broadcast_arrays(item.component, ids[sources[position]], hops, nodes)
+                    )
         yield pd.DataFrame(np.hstack(found).T, columns=["component", "id", "hops", "nodes"])
 
 

@@ -4,17 +4,21 @@ A state table has a row per node (``id``) with a flag ``active``. In one step, a
 copied along the arcs and an aggregation folds what each node received into its next state.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import fits_broadcast, shards_per_key, shuffle_width
+from quotemill.operators.joins import shards_per_key
 from quotemill.operators.scratch import snapshot
+from quotemill.operators.sizing import fits_broadcast, shuffle_width
 
-# Storing the state costs more than a step, so lineage is cut only after this many.
-STEPS_PER_SNAPSHOT = 5
+# Storing the state costs as much as several steps, so lineage is cut only after this many, and
+# sooner where any step may turn out to have been the last one needed.
+STEPS_PER_SNAPSHOT = 10
+STEPS_PER_CHECK = 6
 
 
 class Router:
@@ -28,18 +32,26 @@ class Router:
     def __init__(self, arcs: DataFrame):
         self._carried = [name for name in arcs.columns if name not in ("src", "dst")]
         if fits_broadcast(arcs):
-            self._shards, self._keys, self._arcs = F.lit(1), ["src"], F.broadcast(arcs)
-            return
-        self._shards = shards_per_key(arcs.select(F.col("src").alias("id")), ["id"])
-        self._keys = ["src", "_shard"]
-        self._arcs = (
-            arcs.withColumnRenamed("src", "id")
-            .withColumn("_shard", F.pmod(F.hash("dst"), self._shards))
-            .withColumnRenamed("id", "src")
-            .repartition(shuffle_width(arcs), *self._keys)
-            .sortWithinPartitions(*self._keys)
-            .persist()
-        )
+            self._keys = ["src"]
+            self._arcs = F.broadcast(arcs)
+            self._addresses = F.expr("explode(if(active, array(NULL, id), array(NULL))) AS src")
+            self._stays = "src IS NULL"
+        else:
+            arcs = arcs.withColumn("id", F.col("src"))
+            shards = shards_per_key(arcs, ["id"])
+            self._keys = ["id", "_shard"]
+            self._arcs = (
+                arcs.select(
+                    "id", F.pmod(F.hash("dst"), shards).alias("_shard"), "dst", *self._carried
+                )
+                .repartition(shuffle_width(arcs), *self._keys)
+                .sortWithinPartitions(*self._keys)
+                .persist()
+                .hint("merge")
+            )
+            last_shard = F.when(F.col("active"), shards - 1).otherwise(-1)
+            self._addresses = F.explode(F.sequence(F.lit(-1), last_shard)).alias("_shard")
+            self._stays = "_shard < 0"
 
     def __enter__(self) -> "Router":
         return self
@@ -54,15 +66,17 @@ class Router:
         through the same join, under a key that no arc has. The state therefore occurs only once in
         the plan, which would otherwise double with each step.
         """
-        shard = F.sequence(F.lit(-1), F.when(F.col("active"), self._shards - 1).otherwise(-1))
-        src = "id" if "_shard" in self._keys else "if(_shard < 0, NULL, id)"
         values = [name for name in state.columns if name not in ("id", "active")]
         return (
-            state.withColumn("_shard", F.explode(shard))
-            .selectExpr("*", f"{src} AS src")
+            state.select("*", self._addresses)
             .join(self._arcs, self._keys, "left")
-            .where("_shard < 0 OR dst IS NOT NULL")
-            .selectExpr("coalesce(dst, id) AS id", "if(_shard < 0, NULL, id) AS sender", *values, *self._carried)
+            .where(f"{self._stays} OR dst IS NOT NULL")
+            .selectExpr(
+                "coalesce(dst, id) AS id",
+                "if(dst IS NULL, NULL, id) AS sender",
+                *values,
+                *self._carried,
+            )
         )
 
 
@@ -76,22 +90,39 @@ def received(value: str) -> Column:
     return F.expr(f"if(sender IS NULL, NULL, {value})")
 
 
+def per_node(aggregates: Sequence[Column], *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The usual way to combine delivered rows: one aggregation by ``id`` and any further keys."""
+    return lambda rows: rows.groupBy("id", *keys).agg(*aggregates)
+
+
 def propagate(
     router: Router,
     state: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     steps: int | None = None,
+    settled: str | None = None,
 ) -> DataFrame:
-    """Deliver and ``combine`` exactly ``steps`` times, or else until no row is active."""
-    remaining, stored = math.inf if steps is None else steps, None
-    while remaining > 0:
-        for _ in range(min(remaining, STEPS_PER_SNAPSHOT)):
+    """Deliver and ``combine`` exactly ``steps`` times, or else until no row is active.
+
+    Stored rows that meet the condition ``settled`` skip all later steps and rejoin at the end.
+    """
+    if steps is None:
+        strides = repeat(STEPS_PER_CHECK)
+    else:
+        strides = (
+            min(STEPS_PER_SNAPSHOT, steps - done) for done in range(0, steps, STEPS_PER_SNAPSHOT)
+        )
+    left_behind, stored = [], None
+    for stride in strides:
+        for _ in range(stride):
             state = combine(router.deliver(state))
-        remaining -= STEPS_PER_SNAPSHOT
         previous, stored = stored, snapshot(state, active=F.count_if("active"))
-        if previous:
-            previous.discard()
         state = stored.rows
+        if settled:
+            left_behind.append(state.where(settled))
+            state = state.where(f"NOT ({settled})")
+        elif previous:
+            previous.discard()
         if steps is None and not stored.measures["active"]:
             break
-    return state
+    return reduce(DataFrame.unionByName, left_behind, state)

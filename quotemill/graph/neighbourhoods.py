@@ -70,7 +70,9 @@ def clustering(edges: DataFrame) -> DataFrame:
         corners.union(nodes.withColumn("triangles", F.lit(0)))
         .groupBy("id")
         .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
-        .withColumn("clustering", F.expr("if(degree < 2, 0, triangles / (degree / 2 * (degree - 1)))"))
+        .withColumn(
+            "clustering", F.expr("if(degree < 2, 0, triangles / (degree / 2 * (degree - 1)))")
+        )
     )
 
 
@@ -84,7 +86,9 @@ def sample_nodes(edges: DataFrame, removed: tuple[int, int], seed: int) -> DataF
     drawn = number_rows(nodes_of(edges), "draw", [F.xxhash64(F.lit(seed), "id"), "id"])
     last_removed = drawn.selectExpr(f"count(*) * {removed[0]:d} DIV {removed[1]:d}").scalar()
     nodes = materialize(drawn.select("id", (F.col("draw") > last_removed).alias("kept")))
-    neighbours = both_ways(induced(edges, nodes.where("kept"))).selectExpr("src AS id", "true AS kept", "dst")
+    neighbours = both_ways(induced(edges, nodes.where("kept"))).selectExpr(
+        "src AS id", "true AS kept", "dst"
+    )
     return (
         nodes.unionByName(neighbours, allowMissingColumns=True)
         .groupBy("id", "kept")

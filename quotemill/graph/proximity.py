@@ -72,7 +72,9 @@ def hops_from_nearest(
     """
     points = _on_grid(points, radius).withColumn("centre_distance", _distance_to(*centre))
     start = points.orderBy("centre_distance", "id").limit(1)
-    reached = snapshot(start.selectExpr(*_POSITION, "0 AS hops", "true AS active"), active=F.count("*"))
+    reached = snapshot(
+        start.selectExpr(*_POSITION, "0 AS hops", "true AS active"), active=F.count("*")
+    )
     places = points.withColumns({f"region_{axis}": _region(axis, 0) for axis in _POSITION})
 
     def search(seeds: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
@@ -81,7 +83,9 @@ def hops_from_nearest(
     while reached.measures["active"]:
         seeds = _on_grid(reached.rows.where("active").drop("active"), radius)
         for axis in _POSITION:
-            seeds = seeds.withColumn(f"region_{axis}", F.explode(F.sequence(_region(axis, -1), _region(axis, 1))))
+            seeds = seeds.withColumn(
+                f"region_{axis}", F.explode(F.sequence(_region(axis, -1), _region(axis, 1)))
+            )
         entered = seeds.groupBy(_REGION).agg((F.min("hops") + 1).alias("least_hops"))
         targets = (
             lookup(places, entered, _REGION, spread="id")
@@ -92,7 +96,9 @@ def hops_from_nearest(
             .select(seeds.columns)
         )
         seeds, targets, keys = tile(seeds, targets, _REGION, task_size)
-        found = seeds.groupBy(keys).cogroup(targets.groupBy(keys)).applyInPandas(search, "x double, y double, hops int")
+        found = seeds.groupBy(keys).cogroup(targets.groupBy(keys)).applyInPandas(
+            search, "x double, y double, hops int"
+        )
         merged = (
             reached.rows.withColumn("active", F.lit(False))
             .union(found.withColumn("active", F.lit(True)))
@@ -101,7 +107,9 @@ def hops_from_nearest(
         )
         previous, reached = reached, snapshot(merged, active=F.count_if("active"))
         previous.discard()
-    return lookup(points, reached.rows, _POSITION, spread="id", how="left").select("id", "centre_distance", "hops")
+    return lookup(points, reached.rows, _POSITION, spread="id", how="left").select(
+        "id", "centre_distance", "hops"
+    )
 
 
 def _on_grid(points: DataFrame, radius: float) -> DataFrame:

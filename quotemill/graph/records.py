@@ -48,11 +48,12 @@ def tenders_in_category(tenders: DataFrame, category: str) -> DataFrame:
 
 def tender_scores(tenders: DataFrame) -> DataFrame:
     """Bids and points per firm: a tender is worth one point, which a draw splits."""
-    first_points = "CASE substring_index(outcome, '-', 1) WHEN '1' THEN 1D WHEN '1/2' THEN 0.5D ELSE 0D END"
+    first_result = F.substring_index("outcome", "-", 1)
+    won = F.when(first_result == "1", 1.0).when(first_result == "1/2", 0.5).otherwise(0.0)
     return (
         _between_firms(tenders)
         .where("outcome IS NOT NULL")
-        .withColumn("won", F.expr(first_points))
+        .withColumn("won", won)
         .selectExpr("stack(2, first_firm, won, second_firm, 1 - won) AS (firm_id, points)")
         .groupBy("firm_id")
         .agg(F.count("*").alias("bids"), F.sum("points").alias("score"))

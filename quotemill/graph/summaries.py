@@ -1,5 +1,6 @@
 """Smaller graphs that stand for a larger one."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from quotemill.functions.signatures import SIGNATURE, set_signature
 from quotemill.graph.edges import ENDS, both_ways, induced, nodes_of, with_end_values
 from quotemill.graph.messages import Router, own, propagate
 from quotemill.operators.joins import lookup
-from quotemill.operators.scratch import materialize
+from quotemill.operators.scratch import materialize, snapshot
 
 _REFINEMENTS_PER_CHECK = 2
 
@@ -29,12 +30,18 @@ def block_model(edges: DataFrame, nodes: DataFrame, label: str) -> DataFrame:
     )
     between = (
         with_end_values(edges, labelled, "block")
-        .selectExpr("least(src_block, dst_block) AS src", "greatest(src_block, dst_block) AS dst", "1 AS edges")
+        .selectExpr(
+            "least(src_block, dst_block) AS src",
+            "greatest(src_block, dst_block) AS dst",
+            "1 AS edges",
+        )
         .union(blocks.selectExpr("id", "id", "0"))
         .groupBy(ENDS)
         .agg(F.sum("edges").alias("edges"))
     )
-    return with_end_values(between, blocks, "nodes").select(*ENDS, "src_nodes", "dst_nodes", "edges")
+    return with_end_values(between, blocks, "nodes").select(
+        *ENDS, "src_nodes", "dst_nodes", "edges"
+    )
 
 
 class RoleSummary(NamedTuple):
@@ -51,17 +58,33 @@ def role_summary(links: DataFrame, nodes: DataFrame, label: str) -> RoleSummary:
     as the signature of its previous group and its set of (link type, neighbour's group) pairs.
     """
     nodes = nodes.select("id", label)
-    arcs = materialize(both_ways(induced(links.where("src <> dst").select(*ENDS, "link_type"), nodes)).distinct())
+    typed = induced(links.where("src <> dst").select(*ENDS, "link_type"), nodes)
+    arcs = materialize(both_ways(typed).distinct())
     roles = _refine(arcs, nodes.groupBy("id").agg(*set_signature(label)))
-    groups = roles.groupBy(SIGNATURE).agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = materialize(lookup(roles, groups, SIGNATURE, spread="id").drop(*SIGNATURE))
-    between = (
-        with_end_values(arcs, grouped, "group_id")
-        .selectExpr("src_group_id AS group_a", "dst_group_id AS group_b", "link_type")
-        .where("group_a <= group_b")
+    groups = roles.groupBy(SIGNATURE).agg(
+        F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    members = materialize(lookup(roles, groups, SIGNATURE, spread="id").drop(*SIGNATURE))
+    # Members of a group all have the same kinds of links, so its first speaks for it.
+    firsts = members.where("id = group_id").selectExpr("id AS src")
+    group_arcs = materialize(
+        lookup(
+            lookup(arcs, firsts, "src", spread="dst", how="semi"),
+            members.selectExpr("id AS dst", "group_id"),
+            "dst",
+            spread="src",
+        )
+        .selectExpr("src AS group_a", "group_id AS group_b", "link_type")
         .distinct()
     )
-    return RoleSummary(nodes.join(grouped, "id").select("id", label, "group_id", "group_size", "group_links"), between)
+    kinds = group_arcs.groupBy(F.col("group_a").alias("group_id")).count()
+    described = lookup(nodes.join(members, "id"), kinds, "group_id", spread="id", how="left")
+    return RoleSummary(
+        described.selectExpr(
+            "id", label, "group_id", "group_size", "coalesce(count, 0) AS group_links"
+        ),
+        group_arcs.where("group_a <= group_b"),
+    )
 
 
 def dedensify(arcs: DataFrame, threshold: int) -> DataFrame:
@@ -75,14 +98,18 @@ def dedensify(arcs: DataFrame, threshold: int) -> DataFrame:
     popular = arcs.groupBy("dst").agg((F.count("*") > threshold).alias("popular")).where("popular")
     marked = lookup(arcs, popular, "dst", spread="src", how="left")
     fans = materialize(
-        marked.where("popular").groupBy("src").agg(*set_signature("dst"), F.count("*").alias("targets"))
+        marked.where("popular").groupBy("src").agg(
+            *set_signature("dst"), F.count("*").alias("targets")
+        )
     )
     worthwhile = (
         fans.groupBy(*SIGNATURE, "targets")
         .agg(F.min("src").alias("compressor"), F.count("*").alias("members"))
         .where("members * targets > members + targets")
     )
-    members = materialize(lookup(fans, worthwhile, SIGNATURE, spread="src").select("src", "compressor"))
+    members = materialize(
+        lookup(fans, worthwhile, SIGNATURE, spread="src").select("src", "compressor")
+    )
     # The member that lends the compressor its name also lends it its arcs.
     kind = F.expr(
         """CASE WHEN popular IS NULL OR compressor IS NULL THEN 'direct'
@@ -97,23 +124,32 @@ def dedensify(arcs: DataFrame, threshold: int) -> DataFrame:
 
 
 def _refine(arcs: DataFrame, signed: DataFrame) -> DataFrame:
+    """Split the groups of equal ``SIGNATURE`` until all are stable.
+
+    A node that is alone in its group cannot split, and once its neighbours have heard from it, it
+    tells them nothing new. Such nodes leave the graph, so later passes work on a small remainder.
+    """
     previous = [f"previous_{name}" for name in SIGNATURE]
     sign = [
         *set_signature("sender", "link_type", *SIGNATURE),
         *(own(name).alias(before) for name, before in zip(SIGNATURE, previous)),
-        F.count("sender").alias("group_links"),
         F.lit(True).alias("active"),
     ]
+    has_split = F.greatest(*(F.min(name) != F.max(name) for name in SIGNATURE))
 
     def split(rows: DataFrame) -> DataFrame:
         # Only whether a row was received matters, not from whom.
-        pairs = rows.selectExpr("id", "sender * 0 AS sender", "link_type", *SIGNATURE).distinct()
-        return pairs.groupBy("id").agg(*sign)
+        pairs = rows.selectExpr("id", "sender * 0 AS sender", "link_type", *SIGNATURE)
+        return pairs.distinct().groupBy("id").agg(*sign)
 
-    state = signed.withColumn("active", F.lit(True))
-    with Router(arcs) as router:
-        while True:
+    state, loners = signed.withColumn("active", F.lit(True)), []
+    while True:
+        with Router(arcs) as router:
             state = propagate(router, state, split, _REFINEMENTS_PER_CHECK)
-            uneven = [F.min(name) != F.max(name) for name in SIGNATURE]
-            if state.groupBy(previous).agg(F.greatest(*uneven).alias("split")).where("split").isEmpty():
-                return state.select("id", *SIGNATURE, "group_links")
+        groups = state.groupBy(previous).agg(F.count("*").alias("size"), has_split.alias("split"))
+        shared = snapshot(groups.where("size > 1"), splits=F.count_if("split"))
+        if not shared.measures["splits"]:
+            return reduce(DataFrame.unionByName, loners, state).select("id", *SIGNATURE)
+        loners.append(lookup(state, shared.rows, previous, spread="id", how="anti"))
+        state = lookup(state, shared.rows, previous, spread="id", how="semi")
+        arcs = materialize(induced(arcs, state))

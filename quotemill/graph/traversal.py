@@ -7,34 +7,39 @@ from pyspark.sql import functions as F
 
 from quotemill.graph.degrees import best_connected
 from quotemill.graph.edges import both_ways
-from quotemill.graph.messages import Router, own, propagate, received
+from quotemill.graph.messages import Router, own, per_node, propagate, received
 from quotemill.operators.scratch import materialize
 
 
-def breadth_first_tree(arcs: DataFrame, sources: Sequence[int]) -> DataFrame:
+def breadth_first_tree(
+    arcs: DataFrame, sources: Sequence[int], symmetric: bool = False
+) -> DataFrame:
     """Each node reachable from ``sources`` with its ``hops`` and its ``parent``.
 
-    The parent is the smallest node one hop nearer that points to it; a source has none.
+    The parent is the smallest node one hop nearer that points to it; a source has none. If the
+    arcs are ``symmetric``, nothing leads back more than one level, so older levels are set aside.
     """
     start = (
         arcs.sparkSession.range(1)
         .select(F.explode(F.lit(list(sources)).cast("array<bigint>")).alias("id"))
-        .selectExpr("id", "0 AS hops", "bigint(NULL) AS parent", "true AS active")
+        .selectExpr("id", "0 AS hops", "bigint(NULL) AS parent", "0 AS age", "true AS active")
     )
     is_new = own("hops").isNull()
     visit = [
         F.coalesce(own("hops"), F.min("hops") + 1).alias("hops"),
         F.when(is_new, F.min("sender")).otherwise(own("parent")).alias("parent"),
+        F.coalesce(own("age") + 1, F.lit(0)).alias("age"),
         is_new.alias("active"),
     ]
     with Router(arcs) as router:
-        return propagate(router, start, lambda rows: rows.groupBy("id").agg(*visit)).drop("active")
+        tree = propagate(router, start, per_node(visit), settled="age > 1" if symmetric else None)
+    return tree.drop("age", "active")
 
 
 def hops_from_hub(edges: DataFrame) -> DataFrame:
     """The ``hops`` from the best-connected node to every node that it can reach."""
     arcs = both_ways(materialize(edges))
-    return breadth_first_tree(arcs, best_connected(arcs)).drop("parent")
+    return breadth_first_tree(arcs, best_connected(arcs), symmetric=True).drop("parent")
 
 
 def trace_paths(tree: DataFrame, targets: DataFrame) -> DataFrame:
@@ -53,7 +58,9 @@ def trace_paths(tree: DataFrame, targets: DataFrame) -> DataFrame:
             "size(path) < hops AS active",
         )
 
-    with Router(tree.where("parent IS NOT NULL").selectExpr("id AS src", "parent AS dst")) as router:
+    with Router(
+        tree.where("parent IS NOT NULL").selectExpr("id AS src", "parent AS dst")
+    ) as router:
         return propagate(router, walkers, step_back).select("target_id", "hops", "path")
 
 
@@ -90,5 +97,5 @@ def topological_layers(arcs: DataFrame) -> DataFrame:
         ((own("awaited") > 0) & (awaited == 0)).alias("active"),
     ]
     with Router(arcs) as router:
-        placed = propagate(router, start, lambda rows: rows.groupBy("id").agg(*place))
+        placed = propagate(router, start, per_node(place), settled="awaited = 0 AND NOT active")
     return placed.selectExpr("id", "parents", "if(awaited = 0, layer, NULL) AS layer")

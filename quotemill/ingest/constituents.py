@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.markup import cell_text, row_cells, table_rows
 from quotemill.operators.ordering import max_before
 from quotemill.operators.scratch import materialize
+from quotemill.operators.sizing import occupy_cores
 from quotemill.sources.tables import Batch, TableSpec, Warehouse
 
 MEMBER_TABLE_CLASS = "wikitable sortable"
@@ -30,14 +31,18 @@ def list_rows(pages: DataFrame) -> DataFrame:
     )
     row_fault = F.when(F.size(cells) < len(MEMBER_FIELDS), "too_few_cells")
     return (
-        pages.withColumn("rows", table_rows(F.col("html"), MEMBER_TABLE_CLASS))
+        occupy_cores(pages, "run_id")
+        .withColumn("rows", table_rows(F.col("html"), MEMBER_TABLE_CLASS))
         .select("run_id", "rows", page_fault.alias("reason"))
         .select("run_id", "reason", F.posexplode_outer(F.slice(rows, 2, F.array_size(rows))))
         .withColumn("cells", row_cells(F.col("col")))
         .select(
             "run_id",
             (F.col("pos") + 1).alias("row_no"),
-            *(cell_text(F.get(cells, index)).alias(name) for index, name in enumerate(MEMBER_FIELDS)),
+            *(
+                cell_text(F.get(cells, index)).alias(name)
+                for index, name in enumerate(MEMBER_FIELDS)
+            ),
             F.coalesce("reason", row_fault).alias("reason"),
         )
     )
@@ -48,7 +53,9 @@ def members(listed: DataFrame) -> DataFrame:
     return listed.where("reason IS NULL").drop("reason")
 
 
-def extract_members(pages: DataFrame, warehouse: Warehouse, batch: Batch | None = None) -> DataFrame:
+def extract_members(
+    pages: DataFrame, warehouse: Warehouse, batch: Batch | None = None
+) -> DataFrame:
     """Parse the pages once, set aside unusable pages and rows, and return the members."""
     listed = materialize(list_rows(pages))
     rejected = listed.where("reason IS NOT NULL").withColumn(
@@ -68,7 +75,12 @@ def membership_changes(pages: DataFrame) -> DataFrame:
         listed.select("run_id").distinct(), "run_id"
     )
     steps = (
-        max_before(fetches, "previous", F.struct("url", "started_at", "run_id"), ["url", "started_at", "run_id"])
+        max_before(
+            fetches,
+            "previous",
+            F.struct("url", "started_at", "run_id"),
+            ["url", "started_at", "run_id"],
+        )
         .where("previous.url = url")
         .selectExpr("url", "run_id", "previous.run_id AS previous_run_id")
     )
@@ -89,6 +101,8 @@ def membership_changes(pages: DataFrame) -> DataFrame:
             F.min_by(details, F.when(later, F.col("row_no"))).alias("new"),
         )
         .where(~old.eqNullSafe(new))
-        .withColumns({"change": change, "old_name": old["stock_name"], "new_name": new["stock_name"]})
+        .withColumns(
+            {"change": change, "old_name": old["stock_name"], "new_name": new["stock_name"]}
+        )
         .drop("old", "new")
     )

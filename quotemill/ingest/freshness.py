@@ -61,7 +61,7 @@ def freshness_report(
 ) -> DataFrame:
     """Judge every table at every time under every limit.
 
-    ``updates`` maps a table's name to its ``latest_time``, ``files_modified`` or ``table_modified``.
+    ``updates`` maps names to a ``latest_time``, ``files_modified`` or ``table_modified``.
     """
     named = [update.withColumn("table_name", F.lit(name)) for name, update in updates.items()]
     verdicts = [

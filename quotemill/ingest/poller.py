@@ -75,7 +75,9 @@ def _unhandled_replies(replies: DataFrame, pages: DataFrame, warehouse: Warehous
 
 def _summarise(pages: DataFrame, members: DataFrame, matched: DataFrame) -> DataFrame:
     listed = members.groupBy("run_id").agg(F.count("*").alias("members"))
-    quoted = matched.where("reason IS NULL").groupBy("run_id").agg(F.count("*").alias("quotes_loaded"))
+    quoted = matched.where("reason IS NULL").groupBy("run_id").agg(
+        F.count("*").alias("quotes_loaded")
+    )
     status = (
         F.when(is_after_close(F.col("started_at")), "closed")
         .when(F.col("members") == 0, "no_list")

@@ -61,7 +61,9 @@ def store_replies(
     runs = pages.select("run_id", "started_at")
     rejected = lookup(matched.where("reason IS NOT NULL"), runs, "run_id", "called_at", "left")
     warehouse.table(REJECTED_QUOTE_REPLIES).load(rejected.withColumn("reason", reason), mode, batch)
-    quotes = matched.where("reason IS NULL").withColumn("call_at", whole_seconds(F.col("called_at")))
+    quotes = matched.where("reason IS NULL").withColumn(
+        "call_at", whole_seconds(F.col("called_at"))
+    )
     return warehouse.table(RAW_QUOTES).load(quotes, mode, batch)
 
 

@@ -23,8 +23,8 @@ RANK_HISTORY = TableSpec(
 def daily_ranks(staged: DataFrame) -> DataFrame:
     """Each stock's mean index and volume per date, ranked as that date's leaderboards rank them."""
     means = staged.groupBy(F.col("call_at").cast("date").alias("date"), *STOCK).agg(
-        exact_mean(F.col("stock_index"), 0).alias("avg_index"),
-        exact_mean(F.col("total_volume"), 0).alias("avg_volume"),
+        exact_mean("stock_index", 0).alias("avg_index"),
+        exact_mean("total_volume", 0).alias("avg_volume"),
     )
     ranks = {"stock_value_rank": "avg_index", "stock_volume_rank": "avg_volume"}
     return dense_rank(materialize(means), ranks, within=["date"])

@@ -1,16 +1,18 @@
 """The fifteen leaderboards (three metrics by five periods) and their publication as views."""
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.marts.periods import PERIOD_NAMES, Period, all_periods
 from quotemill.marts.rankings import STOCK, rank_by_change, rank_by_value, rank_by_volume
-from quotemill.sources.tables import TableSpec, Warehouse
+from quotemill.sources.tables import Table, TableSpec, Warehouse
 from quotemill.staging.model import STAGED_QUOTES
 
 _CALENDAR_COLUMNS = {
@@ -42,7 +44,9 @@ class Metric:
         return f"{self.schema}.{self.prefix}_{period_name}"
 
 
-VALUE = Metric("val", "by_value", rank_by_value, "stock_value_rank", ("avg_index",), _CALENDAR_COLUMNS)
+VALUE = Metric(
+    "val", "by_value", rank_by_value, "stock_value_rank", ("avg_index",), _CALENDAR_COLUMNS
+)
 VOLUME = Metric(
     "vol", "by_volume", rank_by_volume, "stock_volume_rank", ("avg_volume",), _CALENDAR_COLUMNS
 )
@@ -73,10 +77,18 @@ def publish_leaderboards(
     spark = warehouse.spark
     periods = all_periods(as_of, iso_year)
     staged = warehouse.table(STAGED_QUOTES).read({day for each in periods for day in each.days()})
-    for metric in METRICS:
+
+    @inheritable_thread_target(spark)
+    def store_ranking(metric: Metric) -> Table:
         ranked = metric.ranking(staged, periods)
         table = warehouse.table(TableSpec(metric.schema, ranked.schema.toNullable().toDDL()))
         table.load(ranked, "overwrite")
+        return table
+
+    with ThreadPoolExecutor(len(METRICS)) as pool:
+        tables = list(pool.map(store_ranking, METRICS))
+    # Views move only once all rankings are stored, so a failure leaves the previous set standing.
+    for metric, table in zip(METRICS, tables):
         (folder,) = table.folders()
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {metric.schema} LOCATION {table.path!r}")
         for name in PERIOD_NAMES:

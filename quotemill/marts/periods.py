@@ -31,7 +31,9 @@ class Period:
 
     def days(self) -> list[date]:
         """Every day of the period."""
-        return [start + timedelta(n) for start, end in self.ranges for n in range((end - start).days)]
+        return [
+            start + timedelta(n) for start, end in self.ranges for n in range((end - start).days)
+        ]
 
 
 def period(name: str, as_of: date | None = None, iso_year: bool = True) -> Period:
@@ -50,7 +52,9 @@ def period(name: str, as_of: date | None = None, iso_year: bool = True) -> Perio
             ranges = [(monday, monday + timedelta(7))]
         case "this_month" | "this_quarter":
             months = 1 if name == "this_month" else 3
-            ranges = _in_iso_year(as_of, months) if iso_year else [_block(as_of.year, as_of.month, months)]
+            ranges = _in_iso_year(as_of, months) if iso_year else [
+                _block(as_of.year, as_of.month, months)
+            ]
         case "this_year":
             ranges = [_block(as_of.year, as_of.month, 12)]
         case _:

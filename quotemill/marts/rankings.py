@@ -37,10 +37,15 @@ def aggregate_by_period(
     quotes = staged.where(in_any(periods, "call_at"))
     if len(periods) == 1:
         return quotes.groupBy(F.lit(periods[0].name).alias("period"), *keys).agg(*partial)
-    flags = [each.contains("call_at").alias(each.name) for each in periods]
-    names = F.array(*(F.when(F.col(each.name), each.name) for each in periods))
+    bits = {each.name: 1 << index for index, each in enumerate(periods)}
+    membership = sum(
+        F.when(each.contains("call_at"), bits[each.name]).otherwise(0) for each in periods
+    )
+    names = F.array(
+        *(F.when(F.expr(f"membership & {bit} > 0"), name) for name, bit in bits.items())
+    )
     return (
-        quotes.groupBy(*keys, *flags)
+        quotes.groupBy(*keys, membership.alias("membership"))
         .agg(*partial)
         .withColumn("period", F.explode(names))
         .where("period IS NOT NULL")
@@ -57,8 +62,12 @@ def means_by_period(
         staged,
         periods,
         keys,
-        [F.count("*").alias("quote_count"), F.max("call_at").alias("latest"), *mean_parts(F.col(measure))],
-        [F.sum("quote_count").alias("quote_count"), F.max("latest").alias("latest"), *merged_mean_parts()],
+        [F.count("*").alias("quote_count"), F.max("call_at").alias("latest"), *mean_parts(measure)],
+        [
+            F.sum("quote_count").alias("quote_count"),
+            F.max("latest").alias("latest"),
+            *merged_mean_parts(),
+        ],
     )
 
 
@@ -89,7 +98,7 @@ def rank_by_change(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
     ends = boundary.where("NOT is_start").selectExpr(
         "period", "ticker_symbol", "price AS ending_price", "quotes AS ends"
     )
-    prices = F.col("starting_price"), F.col("ending_price")
+    prices = "starting_price", "ending_price"
     moves = tiled_join(starts, ends, ["period", "ticker_symbol"]).withColumn(
         "pcnt_change", percent_change(*prices)
     )

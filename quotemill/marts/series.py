@@ -59,7 +59,9 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     Quoted volumes are running totals, so the day's volume is the greatest. The window holds one
     row per day, however many quotes a ticker has.
     """
-    previous_close = F.lag("close_price").over(Window.partitionBy("ticker_symbol").orderBy("trade_date"))
+    previous_close = F.lag("close_price").over(
+        Window.partitionBy("ticker_symbol").orderBy("trade_date")
+    )
     return (
         bars(quotes, F.col("call_at").cast("date").alias("trade_date"))
         .drop("opened_at", "closed_at")
@@ -72,7 +74,7 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
 def cap_weights(caps: DataFrame) -> DataFrame:
     """Per ticker: ``cap_rows``, their summed ``market_cap``, and its share of all, ``weight``."""
     cap = F.col("market_cap")
-    total = caps.agg(exact_total(cap)).scalar()
+    total = caps.agg(exact_total("market_cap")).scalar()
     return (
         caps.groupBy("ticker_symbol")
         .agg(F.count("*").alias("cap_rows"), F.sum(cap).alias("market_cap"))

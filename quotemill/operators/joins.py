@@ -1,12 +1,12 @@
 """Joins that broadcast only behind a size check and split the keys that hold many rows."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.scratch import materialize
+from quotemill.operators.sizing import fits_broadcast, shuffle_width
 
 TILE_SIDE = 256
 
@@ -17,22 +17,6 @@ _MAX_HOT_KEYS = 1000
 _REPEAT_CHUNK = 1 << 16
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the size of ``rows`` is within the session's broadcast threshold.
-
-    The size is that of the files behind the plan; a join counts as the product of its sides.
-    """
-    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """An expression over ``keys``: into how many shards to split a key's rows; 1 for most keys.
 
@@ -41,7 +25,9 @@ def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     width = shuffle_width(rows)
     fingerprint = F.xxhash64(*keys)
-    counts = rows.select(fingerprint.alias("key")).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
+    counts = rows.select(
+        fingerprint.alias("key")
+    ).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
     least = max(_MIN_SAMPLED_ROWS, largest.pop(None, 0) / width / 2)
     hot = [key for key, count in largest.items() if count >= least]
@@ -123,8 +109,12 @@ def repeat_in_order(rows: DataFrame, times: str, order: Sequence[str]) -> DataFr
     """
     copies, start = F.col(times), F.col("_chunk_start")
     return (
-        rows.withColumn("_chunk_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_REPEAT_CHUNK))))
+        rows.withColumn(
+            "_chunk_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_REPEAT_CHUNK)))
+        )
         .orderBy(*order, start)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies - start, F.lit(_REPEAT_CHUNK)))))
+        .withColumn(
+            "_copy", F.explode(F.sequence(F.lit(1), F.least(copies - start, F.lit(_REPEAT_CHUNK))))
+        )
         .drop(times, "_chunk_start", "_copy")
     )

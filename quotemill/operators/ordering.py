@@ -26,7 +26,9 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str]) -> Da
     )
 
 
-def max_before(rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]) -> DataFrame:
+def max_before(
+    rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]
+) -> DataFrame:
     """Add the greatest ``value`` of all earlier rows; null on the first.
 
     ``order`` must tell any two rows apart.

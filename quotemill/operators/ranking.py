@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import shuffle_width
+from quotemill.operators.sizing import shuffle_width
 
-_BANDS_PER_DOUBLING = 256
+_BANDS_PER_DOUBLING = 32
 _MAX_TIE_SHARDS = 64
 
 
@@ -22,24 +22,39 @@ def dense_rank(
     ``ranks`` maps each new column to the rounded measure it ranks; those named in ``ascending``
     count from the lowest value. A plain window would pull every row of a group through one task.
     Here only distinct values are ranked, in parallel within narrow bands of magnitude, and then
-    shifted by the number of values in the bands before. Rows fetch their rank by a salted join,
+    shifted by the number of values in the bands before. Rows fetch their place by a salted join,
     because most of them may tie.
+
+    ``within`` is meant for periods or days. The calendar and the range of doubles then bound the
+    table of bands, which is broadcast.
     """
     shards = min(shuffle_width(rows), _MAX_TIE_SHARDS)
-    salted = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), F.lit(shards)))
+    salted = rows.selectExpr("*", f"coalesce(pmod(hash(*), {shards}), 0) AS _shard")
     ranked = salted
     for name, measure in ranks.items():
-        key = _sort_key(F.col(measure), name in ascending)
-        values = salted.select(*within, "_shard", key.alias("_key")).distinct()
+        position = _key_and_band(measure, name in ascending)
+        band = [*within, "_band"]
+        places = (
+            salted.selectExpr(*within, "_shard", *position)
+            .distinct()
+            .withColumn("_place", F.dense_rank().over(Window.partitionBy(band).orderBy("_key")))
+        )
+        through_band = F.sum(F.max("_place")).over(Window.partitionBy(*within).orderBy("_band"))
+        bands = places.groupBy(band).agg((through_band - F.max("_place")).alias("_before"))
+        # Every row has a match. Outer joins merely keep Spark from adding null filters to some
+        # branches, which would stop all of them from sharing one computation of ``rows``.
         ranked = (
-            ranked.withColumn("_key", key)
-            .join(_rank_values(values, within, name), [*within, "_key", "_shard"], "left")
-            .drop("_key")
+            ranked.selectExpr("*", *position)
+            .join(places, [*band, "_key", "_shard"], "left")
+            .join(F.broadcast(bands), band, "left")
+            .selectExpr(*ranked.columns, f"_before + _place AS {name}")
         )
     return ranked.drop("_shard")
 
 
-def top_ranks(rows: DataFrame, name: str, measure: str, within: Sequence[str], top: int) -> DataFrame:
+def top_ranks(
+    rows: DataFrame, name: str, measure: str, within: Sequence[str], top: int
+) -> DataFrame:
     """The rows whose non-null ``measure`` is among the ``top`` highest of their group, ranked.
 
     All ties stay. Each task passes on only its own ``top`` distinct values per group.
@@ -57,22 +72,8 @@ def top_ranks(rows: DataFrame, name: str, measure: str, within: Sequence[str], t
     return measured.join(F.broadcast(leaders), [*within, measure])
 
 
-def _sort_key(measure: Column, ascending: bool) -> Column:
-    """A never-null number that ascends in rank order."""
-    return F.coalesce((measure if ascending else -measure).cast("double"), F.lit(float("inf")))
-
-
-def _rank_values(values: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Rank ``_key`` upwards. The range of doubles bounds the number of bands per group."""
-    band = F.signum("_key") * F.rint(F.log2(F.abs("_key") + 1) * _BANDS_PER_DOUBLING)
-    in_band = Window.partitionBy(*within, "_band").orderBy("_key")
-    placed = values.withColumn("_band", band).withColumn("_place", F.dense_rank().over(in_band))
-    through_band = F.sum("_values").over(Window.partitionBy(*within).orderBy("_band"))
-    offsets = (
-        placed.groupBy(*within, "_band")
-        .agg(F.max("_place").alias("_values"))
-        .select(*within, "_band", (through_band - F.col("_values")).alias("_before"))
-    )
-    return placed.join(offsets, [*within, "_band"], "left").select(
-        *within, "_key", "_shard", (F.col("_before") + F.col("_place")).alias(name)
-    )
+def _key_and_band(measure: str, ascending: bool) -> tuple[str, str]:
+    """Two never-null numbers that ascend in rank order: one per value, one per band of values."""
+    key = f"coalesce(double({'' if ascending else '-'}{measure}), double('infinity'), 0D)"
+    band = f"coalesce(signum({key}) * rint(log2(abs({key}) + 1) * {_BANDS_PER_DOUBLING}), 0D)"
+    return f"{key} AS _key", f"{band} AS _band"

@@ -33,7 +33,7 @@ def staged_view(spark: SparkSession, data_dir: str, periods: Sequence[Period] =
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *adopted: TableSpec) -> Warehouse:
-    """An empty warehouse, but for the ``adopted`` tables, which start as the inputs of that name."""
+    """A fresh warehouse in which the ``adopted`` tables start as the inputs of the same name."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path)
     for spec in adopted:
         warehouse.table(spec).adopt(Inputs(spark, data_dir).path(spec.name))

@@ -51,7 +51,9 @@ def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.ingest_quotes(pages, replies, new_warehouse(spark, data_dir))
 
 
-def refresh_market_caps(spark: SparkSession, data_dir: str, today: date = LAST_POLL_DAY) -> DataFrame:
+def refresh_market_caps(
+    spark: SparkSession, data_dir: str, today: date = LAST_POLL_DAY
+) -> DataFrame:
     """The cap table after replacing it, if it is stale, with the replies of ``today``."""
     warehouse = new_warehouse(spark, data_dir, caps.MARKET_CAPS)
     return caps.refresh_market_caps(read(spark, data_dir, "cap_replies"), warehouse, [today])
@@ -104,13 +106,17 @@ def stg_quotes_upsert(
     return latest.read()
 
 
-def publish_marts(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 30)) -> DataFrame:
+def publish_marts(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 30)
+) -> DataFrame:
     """Stage the quotes, publish the fifteen leaderboard views and return all their rows."""
     warehouse = new_warehouse(spark, data_dir, quotes.RAW_QUOTES, caps.MARKET_CAPS)
     return flows.transform(warehouse, as_of, rebuild=True)
 
 
-def poll_to_leaderboard(spark: SparkSession, data_dir: str, today: date = LAST_POLL_DAY) -> DataFrame:
+def poll_to_leaderboard(
+    spark: SparkSession, data_dir: str, today: date = LAST_POLL_DAY
+) -> DataFrame:
     """Catch up from the landed pages and replies, then rank the year's stocks by value."""
     warehouse = new_warehouse(spark, data_dir, quotes.RAW_QUOTES, caps.MARKET_CAPS)
     flows.catch_up(Inputs(spark, data_dir), warehouse, today)

@@ -78,7 +78,9 @@ def graph_laplacian(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_node_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """A repeatable random third of the firms and the links among them."""
-    return _of_firms(neighbourhoods.sample_nodes(_edges(spark, data_dir), removed=(2, 3), seed=seed))
+    return _of_firms(
+        neighbourhoods.sample_nodes(_edges(spark, data_dir), removed=(2, 3), seed=seed)
+    )
 
 
 def graph_ego_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,9 @@ def graph_ego_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_sector_boundary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every sector, the outside firms that are linked to its members."""
-    return _of_firms(neighbourhoods.boundaries(_edges(spark, data_dir), _firms(spark, data_dir), "sector"))
+    return _of_firms(
+        neighbourhoods.boundaries(_edges(spark, data_dir), _firms(spark, data_dir), "sector")
+    )
 
 
 def graph_complement_neighbours(spark: SparkSession, data_dir: str, hubs: int = 3) -> DataFrame:

@@ -5,7 +5,8 @@ WITH quotes AS (
            unnest([min(call_at), max(call_at)]) AS call_at, unnest([true, false]) AS is_start
     FROM quotes GROUP BY as_of, period, ticker_symbol, stock_name, industry
 ), priced AS (
-    SELECT spans.*, price, exact FROM spans JOIN quotes USING (as_of, period, ticker_symbol, call_at)
+    SELECT spans.*, price, exact
+    FROM spans JOIN quotes USING (as_of, period, ticker_symbol, call_at)
 ), moves AS (
     SELECT as_of, period, ticker_symbol, s.stock_name, s.industry, s.call_at::DATE AS date,
            s.price AS starting_price, e.price AS ending_price, e.exact - s.exact AS gain,

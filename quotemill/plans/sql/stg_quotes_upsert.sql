@@ -8,6 +8,6 @@ WITH caps AS (
     FROM {parsed_quotes} JOIN caps USING (ticker_symbol)
     ORDER BY loaded_at DESC, price DESC NULLS LAST, volume DESC NULLS LAST
 )
-SELECT ticker_symbol, call_at, loaded_at, price, volume::VARCHAR::DOUBLE AS total_volume, market_cap,
-       sign(top) * ((2 * abs(top) + bottom) // (2 * bottom)) / 100 AS stock_index
+SELECT ticker_symbol, call_at, loaded_at, price, volume::VARCHAR::DOUBLE AS total_volume,
+       market_cap, sign(top) * ((2 * abs(top) + bottom) // (2 * bottom)) / 100 AS stock_index
 FROM winners

@@ -71,6 +71,8 @@ def poll_gaps(quotes: DataFrame) -> DataFrame:
             F.bit_or(seen).alias("seen"),
         )
         .withColumn("slots_seen", F.bit_count("seen"))
-        .withColumn("missing_slots", F.filter(labels, lambda _, index: F.getbit("seen", index) == 0))
+        .withColumn(
+            "missing_slots", F.filter(labels, lambda _, index: F.getbit("seen", index) == 0)
+        )
         .drop("seen")
     )

@@ -104,7 +104,9 @@ def forecast_volumes(quotes: DataFrame, first_day: date) -> DataFrame:
 def unusual_volumes(quotes: DataFrame, first_day: date, factor: float = 2.0) -> DataFrame:
     """Quotes from ``first_day`` on whose volume is ``factor`` times above or below the forecast."""
     model, later = _hold_out(quotes, first_day)
-    volumes = later.select("ticker_symbol", "call_at", parse_volume(F.col("total_vol")).alias("volume"))
+    volumes = later.select(
+        "ticker_symbol", "call_at", parse_volume(F.col("total_vol")).alias("volume")
+    )
     ratio = F.col("volume") / F.col("predicted_volume")
     return (
         model.predict(volumes.distinct())
@@ -122,7 +124,9 @@ def _effects(residuals: list[tuple[int, int, float]], bucket_of, prior_quotes: i
     """Per quarter hour, the mean residual of its bucket; 0 for a bucket without quotes."""
 
     def effect(bucket: int) -> float:
-        inside = [(count, total) for quarter, count, total in residuals if bucket_of(quarter) == bucket]
+        inside = [
+            (count, total) for quarter, count, total in residuals if bucket_of(quarter) == bucket
+        ]
         weight = sum(count for count, _ in inside) + prior_quotes
         return sum(total for _, total in inside) / weight if inside else 0.0
 

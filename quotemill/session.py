@@ -13,9 +13,13 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "quotemill", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "quotemill", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment.
 
     No result depends on these settings: every job also runs in a session made elsewhere.
     """
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(
+        map=SETTINGS | dict(settings or {})
+    ).getOrCreate()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import wall_time
 from quotemill.functions.fields import is_incomplete_location, is_malformed_volume
 from quotemill.operators.ordering import max_before
+from quotemill.operators.sizing import occupy_cores
 from quotemill.sources.tables import Batch, Table
 from quotemill.staging.model import DEFAULT_RULES, StagingRules, stage_quotes
 
@@ -47,7 +48,7 @@ def load_staged(
         "malformed_volumes": is_malformed_volume(F.col("total_vol")),
         "incomplete_locations": is_incomplete_location(F.col("hq_location")),
     }
-    rows = stage_quotes(quotes, caps, rules).withColumns(faults)
+    rows = stage_quotes(occupy_cores(quotes, "call_at"), caps, rules).withColumns(faults)
     rows = rows.observe(
         counts, F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in faults)
     )

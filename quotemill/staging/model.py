@@ -45,10 +45,12 @@ def weigh_quotes(quotes: DataFrame, caps: DataFrame) -> DataFrame:
     The index is the price times the cap's share of all caps, quoted or not. Quotes without a cap
     row drop out.
     """
-    total = caps.agg(exact_total(F.col("market_cap"))).scalar()
-    index = weighted_price(F.col("price"), F.col("market_cap"), F.col("total_cap"))
+    total = caps.agg(exact_total("market_cap")).scalar()
+    index = weighted_price("price", "market_cap", "total_cap")
     return (
-        lookup(quotes, caps.select("ticker_symbol", "market_cap"), "ticker_symbol", spread="call_at")
+        lookup(
+            quotes, caps.select("ticker_symbol", "market_cap"), "ticker_symbol", spread="call_at"
+        )
         .withColumn("total_cap", total)
         .withColumn("stock_index", index)
         .drop("total_cap")

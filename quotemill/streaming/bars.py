@@ -32,12 +32,15 @@ DAILY_MOVERS = TableSpec(
     "ending_price double, pcnt_change double",
     dated_by="trade_date",
 )
+# Columns are not pruned across a micro-batch, so the stream is narrowed to these beforehand.
+_TICK = ["ticker_symbol", "call_at", "price", "total_vol"]
 
 
 def stream_half_hour_bars(quotes: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep ``HALF_HOUR_BARS`` current. Late quotes correct bars that are already written."""
     slot = half_hour_slot(F.col("call_at"))
-    return schedule.start(quotes, lambda arrived, batch: _merge_into(table, arrived, slot, batch))
+    ticks = quotes.select(_TICK)
+    return schedule.start(ticks, lambda arrived, batch: _merge_into(table, arrived, slot, batch))
 
 
 def stream_daily_movers(
@@ -55,12 +58,12 @@ def stream_daily_movers(
         moves = (
             day_bars.read(days)
             .withColumnsRenamed({"open_price": "starting_price", "close_price": "ending_price"})
-            .withColumn("pcnt_change", percent_change(F.col("starting_price"), F.col("ending_price")))
+            .withColumn("pcnt_change", percent_change("starting_price", "ending_price"))
         )
         leaders = top_ranks(moves, "price_change_rank", "pcnt_change", ["trade_date"], top)
         board.replace_days(leaders, days, batch)
 
-    return schedule.start(quotes, update)
+    return schedule.start(quotes.select(_TICK), update)
 
 
 def _merge_into(table: Table, quotes: DataFrame, interval: Column, batch: Batch) -> list[date]:

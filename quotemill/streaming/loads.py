@@ -67,11 +67,15 @@ def stream_above_high_water(
     def append(arrived: DataFrame, batch: Batch) -> None:
         marks = marks_by_load(with_known_cap(arrived, caps))
         marks = materialize(marks.withColumn("mark", F.greatest("mark", _stored_mark(accepted))))
-        newer = lookup(arrived, marks, "loaded_at", spread="call_at").where("mark IS NULL OR call_at > mark")
-        rows = weigh_quotes(newer, caps).withColumn("aprx_datetime", half_hour_slot(F.col("call_at")))
+        newer = lookup(arrived, marks, "loaded_at", spread="call_at").where(
+            "mark IS NULL OR call_at > mark"
+        )
+        rows = weigh_quotes(newer, caps).withColumn(
+            "aprx_datetime", half_hour_slot(F.col("call_at"))
+        )
         accepted.load(rows, batch=batch)
 
-    return schedule.start(quotes, append)
+    return schedule.start(quotes.select("call_at", "loaded_at", "ticker_symbol", "price"), append)
 
 
 def _stored_mark(accepted: Table) -> Column:

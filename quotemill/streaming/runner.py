@@ -19,7 +19,9 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, Batch], object]) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, Batch], object]
+    ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, with the ``Batch`` under which to store it.
 
         After a stop Spark offers the unfinished micro-batch again under the same number, and

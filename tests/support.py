@@ -1,18 +1,23 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import os
+import time
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.plans.catalog import QUERIES, plain_sql
+from quotemill.sources import files
 from quotemill.sources.schemas import INPUTS
 
 at = datetime.fromisoformat
@@ -38,6 +43,44 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+class Crash(RuntimeError):
+    """Stands for the application dying."""
+
+
+@contextmanager
+def crash_at_commit(chosen=lambda path: True):
+    """Die after a table load has written its files, just before it would take effect."""
+    publish = files.publish_text
+
+    def publish_or_die(spark, path, text):
+        if chosen(path):
+            raise Crash("made-up crash")
+        publish(spark, path, text)
+
+    with patch.object(files, "publish_text", publish_or_die):
+        yield
+
+
+def run_with_crashes(job) -> int:
+    """Restart ``job`` until it ends. Each load but a run's first dies once; counts the crashes."""
+    crashed, loads = set(), []
+
+    def is_untried(path):
+        loads.append(path)
+        return len(loads) > 1 and path not in crashed
+
+    while len(crashed) < 20:
+        loads.clear()
+        try:
+            with crash_at_commit(is_untried):
+                job()
+            return len(crashed)
+        except (Crash, StreamingQueryException) as error:
+            assert "made-up crash" in str(error)
+            crashed.add(loads[-1])
+    raise AssertionError("the job makes no progress")
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples, or dicts in which a missing column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -56,7 +99,11 @@ def land(folder: Path, name: str, rows) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(INPUTS[name], rows)
-    pq.write_table(content, table / f"{len(list(table.iterdir()))}.parquet")
+    number, draft = len(list(table.iterdir())), table / ".draft"
+    pq.write_table(content, draft)
+    # Streams take files in the order of their modification times, so these must differ.
+    os.utime(draft, (time.time(), time.time() + number))
+    draft.rename(table / f"{number}.parquet")
 
 
 def sql(folder: Path, statement: str) -> duckdb.DuckDBPyRelation:
@@ -64,7 +111,8 @@ def sql(folder: Path, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in INPUTS:
         if (path := folder / f"{name}.parquet").exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
     return connection.sql(statement)
 
 
