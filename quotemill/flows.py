@@ -22,10 +22,9 @@ def stage(
     """
     raw, staged = warehouse.table(RAW_QUOTES), warehouse.table(STAGED_QUOTES)
     caps = warehouse.table(MARKET_CAPS).read()
-    days = staged.days()
-    if rebuild or not days:
+    if rebuild:
         return load_staged(raw.read(), caps, staged, "overwrite", rules)
-    return append_new_quotes(raw.read_since(days[-1]), caps, staged, rules)
+    return append_new_quotes(raw.read_since(staged.last_day()), caps, staged, rules)
 
 
 def transform(

@@ -10,7 +10,7 @@ from quotemill.graph import kernels
 from quotemill.graph.degrees import degrees
 from quotemill.graph.edges import ENDS, both_ways, directed, induced, with_end_values
 from quotemill.operators.joins import lookup
-from quotemill.operators.scratch import materialize, snapshot
+from quotemill.operators.scratch import Snapshot, materialize, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -135,11 +135,16 @@ def check_recomposition(partition: Partition, links: DataFrame) -> None:
         )
 
 
-def _contract_and_store(links: DataFrame):
-    """Contracting before the shuffle leaves a hub one arc per task; after it, one in all."""
+def _contract_and_store(links: DataFrame) -> Snapshot:
+    """Contracting before the shuffle leaves a hub one arc per task; after it, one in all.
+
+    What a task merges depends on the order of its rows. The sort fixes that order, so a task that
+    is run again after an executor's loss writes the very same shuffle output.
+    """
     schema = "src bigint, dst bigint"
     return snapshot(
         links.select(ENDS)
+        .sortWithinPartitions(ENDS)
         .mapInPandas(kernels.contract, schema)
         .repartition("src")
         .mapInPandas(kernels.contract, schema)

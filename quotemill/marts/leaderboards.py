@@ -90,7 +90,8 @@ def publish_leaderboards(
     # Views move only once all rankings are stored, so a failure leaves the previous set standing.
     for metric, table in zip(METRICS, tables):
         (folder,) = table.folders()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {metric.schema} LOCATION {table.path!r}")
+        location = f"{table.path}/schema"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {metric.schema} LOCATION {location!r}")
         for name in PERIOD_NAMES:
             spark.sql(
                 f"CREATE OR REPLACE VIEW {metric.view(name)} AS "

@@ -38,6 +38,9 @@ def ticker_coverage(quotes: DataFrame) -> DataFrame:
     Quotes are sketched once, at the finest level; coarser levels merge those sketches.
     """
     level = F.lit(["month_sector", "month", "all"])[F.bit_count(F.grouping_id())]
+    merged = F.hll_union_agg("sketch")
+    # A union with itself makes a sketch forget the order of its input, and with it any repeats.
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         quotes.groupBy(F.trunc("call_at", "month").alias("first_day"), "sector")
         .agg(
@@ -50,7 +53,7 @@ def ticker_coverage(quotes: DataFrame) -> DataFrame:
         .agg(
             level.alias("level"),
             F.sum("quotes").alias("quote_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("tickers"),
+            estimate.alias("tickers"),
         )
         .select("level", "month", "sector", "quote_count", "tickers")
     )

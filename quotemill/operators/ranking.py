@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.sizing import shuffle_width
 
 _BANDS_PER_DOUBLING = 32
+_LAST_BAND = 1025 * _BANDS_PER_DOUBLING
 _MAX_TIE_SHARDS = 64
 
 
@@ -29,7 +30,7 @@ def dense_rank(
     table of bands, which is broadcast.
     """
     shards = min(shuffle_width(rows), _MAX_TIE_SHARDS)
-    salted = rows.selectExpr("*", f"coalesce(pmod(hash(*), {shards}), 0) AS _shard")
+    salted = rows.selectExpr("*", f"pmod(hash(*), {shards}) AS _shard")
     ranked = salted
     for name, measure in ranks.items():
         position = _key_and_band(measure, name in ascending)
@@ -73,7 +74,10 @@ def top_ranks(
 
 
 def _key_and_band(measure: str, ascending: bool) -> tuple[str, str]:
-    """Two never-null numbers that ascend in rank order: one per value, one per band of values."""
-    key = f"coalesce(double({'' if ascending else '-'}{measure}), double('infinity'), 0D)"
-    band = f"coalesce(signum({key}) * rint(log2(abs({key}) + 1) * {_BANDS_PER_DOUBLING}), 0D)"
-    return f"{key} AS _key", f"{band} AS _band"
+    """Two numbers that ascend in rank order, nulls last: one per value, one per band of values."""
+    signed = f"double({'' if ascending else '-'}{measure})"
+    band = f"signum({signed}) * log2(abs({signed}) + 1) * {_BANDS_PER_DOUBLING}"
+    return (
+        f"coalesce({signed}, double('NaN')) AS _key",
+        f"int(greatest(least({band}, {_LAST_BAND}), -{_LAST_BAND})) AS _band",
+    )

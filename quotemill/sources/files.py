@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` in the absolute form that means the same to every later application."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

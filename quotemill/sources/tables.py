@@ -62,7 +62,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
-        self.path = path
+        self.path = files.qualify(spark, path)
         self.spec = spec
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -72,8 +72,10 @@ class Table:
         wanted = _day_keys(days)
         return self._read(wanted, _on_days(f"date({self.spec.dated_by})", wanted))
 
-    def read_since(self, first_day: date) -> DataFrame:
-        """The current rows of ``first_day`` and all later days."""
+    def read_since(self, first_day: date | None) -> DataFrame:
+        """The current rows of ``first_day`` and all later days; all rows if it is None."""
+        if first_day is None:
+            return self.read()
         wanted = _day_keys([day for day in self.days() if day >= first_day])
         return self._read(wanted, F.col(self.spec.dated_by) >= first_day)
 
@@ -82,6 +84,10 @@ class Table:
         held = {day for load in self._current().loads for day in load.days}
         return [date.fromisoformat(day) for day in sorted(held)]
 
+    def last_day(self) -> date | None:
+        """The latest of ``days``; None if there is none."""
+        return max(self.days(), default=None)
+
     def last_batch(self, writer: str) -> int:
         """The number of the writer's latest stored batch; -1 before its first."""
         return self._current().batches.get(writer, -1)
@@ -105,7 +111,7 @@ class Table:
         A table that already exists is left as it is.
         """
         if not self._current().number:
-            self._commit(_Version(adopted=path))
+            self._commit(_Version(adopted=files.qualify(self.spark, path)))
 
     def load(
         self,
@@ -165,11 +171,17 @@ class Table:
         written = Observation()
         (
             rows.withColumns({"part_day": day, "part_month": F.trunc(day, "month")})
-            .observe(written, F.collect_set("part_day").alias("days"))
+            .observe(
+                written,
+                F.collect_set("part_day").alias("days"),
+                F.count_if(F.isnull("part_day")).alias("undated"),
+            )
             .sortWithinPartitions("part_month", "part_day")
             .write.partitionBy("part_month")
             .parquet(self._folder(load))
         )
+        if written.get["undated"]:
+            raise ValueError(f"nothing was loaded: {self.spec.dated_by} must not be null")
         load.days = sorted(_day_keys(written.get["days"]))
         return load
 

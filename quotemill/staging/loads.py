@@ -65,8 +65,7 @@ def load_staged(
 
 def high_water_mark(staged: Table) -> datetime | None:
     """The latest ``call_at`` in the table, read from its last day alone; None if it is empty."""
-    days = staged.days()
-    return staged.read(days[-1:]).agg(F.max("call_at")).first()[0] if days else None
+    return staged.read_since(staged.last_day()).agg(F.max("call_at")).first()[0]
 
 
 def append_new_quotes(

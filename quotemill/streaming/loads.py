@@ -80,7 +80,7 @@ def stream_above_high_water(
 
 def _stored_mark(accepted: Table) -> Column:
     """The mark that the table sets for a ``loaded_at``. A load is not measured against itself."""
-    newest = accepted.read(accepted.days()[-1:]).orderBy(F.desc("call_at")).first()
+    newest = accepted.read_since(accepted.last_day()).orderBy(F.desc("call_at")).first()
     if newest is None:
         return wall_time(None)
     continues_load = F.col("loaded_at") == wall_time(newest.loaded_at)

@@ -108,6 +108,14 @@ def test_ticker_counts_are_within_five_percent(spark, data_root):
         assert abs(estimates[tuple(group)] - count) <= max(2, 0.05 * count)
 
 
+def test_repeats_and_row_order_do_not_move_a_ticker_count(spark, data_root):
+    quotes = read(spark, str(data_root / "sf0.1"), "raw_quotes")
+    reordered = quotes.union(quotes).repartition(5, "price").sortWithinPartitions("total_vol")
+    once = profiles.ticker_coverage(quotes)
+    twice = once.withColumn("quote_count", once.quote_count * 2)
+    assert_rows(profiles.ticker_coverage(reordered), twice)
+
+
 def test_ticker_counts_tell_odd_symbols_apart(spark):
     quotes = [quote(ticker, "2025-03-01", sector=None) for ticker in ["", "A", "A", "a", "A "]]
     assert_rows(

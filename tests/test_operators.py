@@ -1,5 +1,6 @@
 """The skew-proof operators give what their plain Spark counterparts give."""
 
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -28,7 +29,7 @@ def skewed(spark):
 @pytest.fixture
 def scores(spark):
     draw = random.Random(4)
-    values = [None, 0.0, -0.0, 1e300, -1e300, 1e-300] * 40
+    values = [None, 0.0, -0.0, 1e300, -1e300, 1e-300, math.inf, -math.inf] * 40
     values += [round(draw.gauss(0, 10 ** draw.randint(0, 6)), 1) for _ in range(2000)]
     rows = [(index, draw.choice("ab"), value) for index, value in enumerate(values)]
     return frame(spark, "id int, part string, score double", rows + rows[:50])

@@ -65,14 +65,14 @@ def test_a_failed_overwrite_leaves_the_old_rows(table, rows):
     assert_rows(table.read(), [(JANUARY, 1)])
 
 
-def test_bad_loads_are_refused_before_writing(table, rows):
+def test_bad_loads_are_refused_before_writing(warehouse, table, rows):
     with pytest.raises(ValueError, match="load mode"):
         table.load(rows(), "merge")
     with pytest.raises(TypeError, match="DataFrame"):
         table.load([(JANUARY, 1)])
     with pytest.raises(SchemaMismatch, match="value: expected int, found string"):
         table.load(rows().selectExpr("time", "string(value) AS value"))
-    assert not Path(table.path).exists()
+    assert not Path(warehouse.root).exists()
 
 
 def test_replacing_days_leaves_the_others(dated, rows):
@@ -85,6 +85,12 @@ def test_replacing_days_leaves_the_others(dated, rows):
         dated.replace_days(rows((NEXT_DAY, 6)), [FEBRUARY.date()])
 
 
+def test_a_dated_table_refuses_rows_without_a_day(dated, rows):
+    with pytest.raises(ValueError, match="time must not be null"):
+        dated.load(rows((JANUARY, 1), (None, 2)))
+    assert dated.read().isEmpty()
+
+
 def test_reading_days_skips_other_loads(dated, rows):
     dated.load(rows((JANUARY, 1)))
     dated.load(rows((FEBRUARY, 2), (NEXT_DAY, 3)))
