@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quotemill.graph import kernels
 from quotemill.graph.components import component_labels
 from quotemill.graph.edges import ENDS, both_ways
-from quotemill.graph.messages import STEPS_PER_CHECK, Router, own, per_node, propagate, received
+from quotemill.graph.messages import Router
+from quotemill.graph.path_counts import count_paths, dependencies
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize, snapshot
 from quotemill.operators.sizing import shuffle_width
@@ -84,63 +85,6 @@ def betweenness(edges: DataFrame, max_task_edges: int = MAX_EDGES_PER_TASK) -> D
     return shares.rows.withColumn("betweenness", F.col("path_share") / float(other_pairs))
 
 
-def count_paths(router: Router, sources: DataFrame) -> DataFrame:
-    """Per ``source`` and node that it reaches, the ``hops`` and the number of shortest ``paths``.
-
-    Arcs run both ways, so nothing returns to a node once the search is two levels past it.
-    """
-    start = sources.selectExpr(
-        "id AS source", "id", "0 AS hops", "1D AS paths", "0 AS age", "true AS active"
-    )
-    visit = [
-        F.coalesce(own("hops"), F.min("hops") + 1).alias("hops"),
-        F.coalesce(own("paths"), F.sum("paths")).alias("paths"),
-        F.coalesce(own("age") + 1, F.lit(0)).alias("age"),
-        own("hops").isNull().alias("active"),
-    ]
-    reached = propagate(router, start, per_node(visit, "source"), settled="age > 1")
-    return reached.drop("age", "active")
-
-
-def dependencies(router: Router, sources: DataFrame) -> DataFrame:
-    """``count_paths`` with ``dependency``: the node's share of the paths to all nodes beyond it.
-
-    This is the backward pass of Brandes (2001). It climbs from the deepest level to the sources,
-    holding only a few levels in its state at a time.
-    """
-    reached = count_paths(router, sources).withColumn("beyond", F.lit(0.0))
-    # All senders of a step are on one level, so only nodes whose turn is next lie on their paths.
-    is_next = own("wait") == 1
-    gained = F.when(is_next, F.sum(received("1 / paths + beyond")))
-    gather = [
-        own("hops").alias("hops"),
-        own("paths").alias("paths"),
-        F.coalesce(gained, own("beyond")).alias("beyond"),
-        (own("wait") - 1).alias("wait"),
-        is_next.alias("active"),
-    ]
-
-    def climb(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("source", "id").agg(*gather).where("hops IS NOT NULL")
-
-    depth = reached.agg(F.max("hops")).first()[0] or 0
-    done = [reached.where(f"hops = {depth}")]
-    for level in range(depth, 0, -STEPS_PER_CHECK):
-        steps = min(level, STEPS_PER_CHECK)
-        start = (
-            done[-1]
-            .where(f"hops = {level}")
-            .unionByName(reached.where(f"hops BETWEEN {level - steps} AND {level - 1}"))
-            .selectExpr("*", f"{level} - hops AS wait", f"hops = {level} AS active")
-        )
-        done.append(
-            propagate(router, start, climb, steps).where(f"hops < {level}").drop("wait", "active")
-        )
-    return reduce(DataFrame.unionByName, done).selectExpr(
-        "source", "id", "hops", "paths * beyond AS dependency"
-    )
-
-
 def _distances(edges: DataFrame, max_task_edges: int) -> DataFrame:
     """Per node, with its ``component``, the number of ``nodes`` at each number of ``hops``."""
 
@@ -171,25 +115,26 @@ def _search_all(
         placed.groupBy("component").count().where(F.col("count") > max_task_edges),
         pairs=F.sum(F.pow(F.col("count") + 1, 2)),
     )
+    bounded = lookup(placed, large.rows, "component", spread="dst", how="anti")
+    results = [_work_items(bounded).mapInPandas(in_task, schema)]
+    if pairs := large.measures["pairs"]:
+        sources = lookup(labels, large.rows, "component", spread="id", how="semi")
+        batches = math.ceil(pairs / (shuffle_width(edges) * _PAIRS_PER_PARTITION))
+        with Router(both_ways(edges)) as router:
+            for number in range(batches):
+                batch = sources.where(f"pmod(xxhash64(id), {batches}) = {number}")
+                results.append(materialize(by_joins(router, batch)))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _work_items(edges: DataFrame) -> DataFrame:
+    """Each component's edges as two arrays, once per ``part`` of its sources."""
     width = shuffle_width(edges)
     parts = F.least(F.ceil(F.pow(F.size("edges"), 2) / _EDGE_VISITS_PER_PART), F.lit(4 * width))
-    results = [
-        lookup(placed, large.rows, "component", spread="dst", how="anti")
-        .groupBy("component")
+    return (
+        edges.groupBy("component")
         .agg(F.collect_list(F.struct(*ENDS)).alias("edges"))
         .select("component", "edges.src", "edges.dst", parts.alias("parts"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .repartition(width, "component", "part")
-        .mapInPandas(in_task, schema)
-    ]
-    if pairs := large.measures["pairs"]:
-        sources = lookup(labels, large.rows, "component", spread="id", how="semi")
-        batches = math.ceil(pairs / (width * _PAIRS_PER_PARTITION))
-        batch_of = F.pmod(F.xxhash64("id"), F.lit(batches))
-        with Router(both_ways(edges)) as router:
-            results += [
-                materialize(
-                    by_joins(router, sources.where(batch_of == batch))
-                ) for batch in range(batches)
-            ]
-    return reduce(DataFrame.unionByName, results)
+    )

@@ -35,9 +35,8 @@ def component_labels(links: DataFrame, nodes: DataFrame | None = None) -> DataFr
         if unsettled.isEmpty():
             break
         hooked = lookup(forest.rows, unsettled, "dst", spread="src", how="left")
-        previous, forest = forest, _contract_and_store(
-            hooked.withColumn("dst", F.coalesce("least", "dst"))
-        )
+        hooked = hooked.withColumn("dst", F.coalesce("least", "dst"))
+        previous, forest = forest, _contract_and_store(hooked)
         previous.discard()
     labels = forest.rows.selectExpr("explode(array(src, dst)) AS id", "dst AS component")
     if nodes is not None:
@@ -118,21 +117,17 @@ def partition_by_label(
 
 def check_recomposition(partition: Partition, links: DataFrame) -> None:
     """Fail unless every distinct link among the nodes is in exactly one piece or is cut."""
-    given = induced(links.select(ENDS), partition.nodes).selectExpr(
-        *ENDS, "1 AS given", "0 AS placed"
-    )
-    placed = partition.piece_edges.select(ENDS).union(
-        partition.cut_edges
-    ).selectExpr(*ENDS, "0", "1")
+    given = induced(links.select(ENDS), partition.nodes)
+    placed = partition.piece_edges.select(ENDS).union(partition.cut_edges)
     misplaced = (
-        given.union(placed).groupBy(ENDS).agg(
-            F.expr("max(given) <> sum(placed) AS wrong")
-        ).where("wrong")
+        given.selectExpr(*ENDS, "1 AS given", "0 AS placed")
+        .union(placed.selectExpr(*ENDS, "0", "1"))
+        .groupBy(ENDS)
+        .agg(F.expr("max(given) <> sum(placed) AS wrong"))
+        .where("wrong")
     )
-    if example := misplaced.first():
-        raise RecompositionError(
-            f"the edge {example.src} -> {example.dst} is lost, added or doubled"
-        )
+    if edge := misplaced.first():
+        raise RecompositionError(f"the edge {edge.src} -> {edge.dst} is lost, added or doubled")
 
 
 def _contract_and_store(links: DataFrame) -> Snapshot:

@@ -8,15 +8,16 @@ reached it, so hundreds of searches cost little more than one.
 import math
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.graph.all_pairs import dependencies
 from quotemill.graph.components import component_labels
 from quotemill.graph.degrees import degrees
 from quotemill.graph.edges import both_ways, nodes_of
 from quotemill.graph.messages import Router, own, per_node, propagate, received
+from quotemill.graph.path_counts import dependencies
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize, snapshot
 
@@ -48,40 +49,17 @@ def closeness(edges: DataFrame, pivot_count: int = 512, seed: int = 0) -> DataFr
     central the pivots turned out to be than their component as a whole.
     """
     edges = materialize(edges)
-    words = _word_names(math.ceil(pivot_count / _WORD))
     pivots = _first_drawn(component_labels(edges), "component", pivot_count, seed)
-    start = pivots.select("id", "component", *_one_bit("position", words)).selectExpr(
-        "*", "1 AS seen", "0 AS hops", "0L AS total_hops", "true AS is_pivot", "true AS active"
-    )
-    seen = sum(F.bit_count(F.bit_or(word)) for word in words)
-    arrivals, hops = seen - F.coalesce(own("seen"), F.lit(0)), F.max("hops") + 1
-    flood = [
-        *(F.bit_or(word).alias(word) for word in words),
-        F.max("component").alias("component"),
-        seen.alias("seen"),
-        hops.alias("hops"),
-        (
-            F.coalesce(own("total_hops"), F.lit(0)) + arrivals * hops.cast("bigint")
-        ).alias("total_hops"),
-        own("is_pivot").eqNullSafe(True).alias("is_pivot"),
-        (arrivals > 0).alias("active"),
-    ]
     with Router(both_ways(edges)) as router:
-        flooded = propagate(router, start, per_node(flood))
-    nodes = flooded.selectExpr("id", "component", "is_pivot", "total_hops / seen AS mean_hops")
+        nodes = _mean_hops_to_pivots(router, pivots, pivot_count)
     components = nodes.groupBy("component").agg(
         (F.count("*") - 1).alias("reachable"),
         F.expr("avg(mean_hops) - avg(mean_hops) FILTER (WHERE is_pivot) AS correction"),
     )
-    return (
-        lookup(nodes, components, "component", spread="id")
-        .withColumn(
-            "total_hops", F.expr("greatest((reachable + 1) * (mean_hops + correction), reachable)")
-        )
-        .withColumn("others", nodes.agg(F.count("*") - 1).scalar())
-        .selectExpr(
-            "id", "reachable", "(reachable / total_hops) * (reachable / others) AS closeness"
-        )
+    reachable, others = F.col("reachable"), nodes.agg(F.count("*") - 1).scalar()
+    total_hops = F.expr("greatest((reachable + 1) * (mean_hops + correction), reachable)")
+    return lookup(nodes, components, "component", spread="id").select(
+        "id", reachable, ((reachable / total_hops) * (reachable / others)).alias("closeness")
     )
 
 
@@ -102,58 +80,95 @@ def distance_profile(
             .agg(F.sum(received("degree")).alias("walks"))
             .withColumn("stratum", F.log2("walks").cast("int"))
         )
-        first_bit, quota, weights = _allot_pivots(nodes, pivot_count)
-        words = _word_names(len(weights))
+        allotment = _allot_pivots(nodes, pivot_count)
+        stratum, position = F.col("stratum"), F.col("position")
         pivots = (
-            _first_drawn(nodes, "stratum", max(quota), seed)
-            .where(F.col("position") < F.lit(quota)[F.col("stratum")])
-            .withColumn("bit", F.lit(first_bit)[F.col("stratum")] + F.col("position"))
+            _first_drawn(nodes, "stratum", max(allotment.quota), seed)
+            .where(position < F.lit(allotment.quota)[stratum])
+            .withColumn("position", position + F.lit(allotment.first_bit)[stratum])
         )
-        reach = " + ".join(
-            f"bit_count({word}) * {weight!r}D" for word, weight in zip(words, weights)
-        )
-        # Each step shifts these columns down by one and puts the newest reach into the last.
-        history = [f"within_{hops}" for hops in range(max_hops + 1)]
-        start = pivots.select("id", *_one_bit("bit", words)).selectExpr("*", f"{reach} AS reach")
-        start = start.selectExpr(
-            "id", *words, *(f"reach AS {name}" for name in history), "true AS active"
-        )
-        merge = [
-            *(F.bit_or(word).alias(word) for word in words),
-            *(own(later).alias(earlier) for earlier, later in pairwise(history)),
-        ]
-
-        def flood(rows: DataFrame) -> DataFrame:
-            merged = rows.groupBy("id").agg(*merge).selectExpr("*", f"{reach} AS {history[-1]}")
-            return merged.selectExpr("*", f"NOT {history[-1]} <=> {history[-2]} AS active")
-
-        flooded = propagate(router, materialize(start), flood, max_hops)
-    totals = F.array(*(F.sum(F.col(name).cast("decimal(22,4)")) for name in history))
+        reach = _weighted_reach(router, pivots, allotment.word_weights, max_hops)
+    # Decimal sums do not depend on row order, so equal columns give equal totals.
+    totals = F.array(*(F.sum(F.col(name).cast("decimal(22,4)")) for name in reach.columns))
     return (
-        flooded.agg(totals.alias("totals"))
+        reach.agg(totals.alias("totals"))
         .selectExpr("posexplode(totals) AS (hops, pairs)")
         .where("pairs IS NOT NULL")
         .selectExpr("hops", "bigint(round(pairs)) AS pairs_within")
     )
 
 
-def _allot_pivots(nodes: DataFrame, pivot_count: int) -> tuple[list[int], list[int], list[float]]:
-    """Per stratum its first bit and its number of pivots, and per word what one bit counts for.
+def _mean_hops_to_pivots(router: Router, pivots: DataFrame, pivot_count: int) -> DataFrame:
+    """Every node with its ``component``, ``is_pivot``, and its ``mean_hops`` to the pivots."""
+    words = _word_names(math.ceil(pivot_count / _WORD))
+    start = pivots.select("id", "component", *_own_bit(words)).selectExpr(
+        "*", "1 AS seen", "0L AS hops", "0L AS total_hops", "true AS is_pivot", "true AS active"
+    )
+    seen = sum(F.bit_count(F.bit_or(word)) for word in words)
+    arrivals, hops = seen - F.zeroifnull(own("seen")), F.max("hops") + 1
+    flood = [
+        *(F.bit_or(word).alias(word) for word in words),
+        F.max("component").alias("component"),
+        seen.alias("seen"),
+        hops.alias("hops"),
+        (F.zeroifnull(own("total_hops")) + arrivals * hops).alias("total_hops"),
+        own("is_pivot").eqNullSafe(True).alias("is_pivot"),
+        (arrivals > 0).alias("active"),
+    ]
+    flooded = propagate(router, start, per_node(flood))
+    return flooded.selectExpr("id", "component", "is_pivot", "total_hops / seen AS mean_hops")
+
 
-    A stratum gets whole words, by its share of the nodes or of the walks, whichever is greater.
+def _weighted_reach(
+    router: Router, pivots: DataFrame, word_weights: Sequence[float], max_hops: int
+) -> DataFrame:
+    """A row per node and a column per number of hops: the weight of the pivots that near to it."""
+    words = _word_names(len(word_weights))
+    terms = (f"bit_count({word}) * {weight!r}D" for word, weight in zip(words, word_weights))
+    reach = " + ".join(terms)
+    # Each step shifts these columns down by one and puts the newest reach into the last.
+    history = [f"within_{hops}" for hops in range(max_hops + 1)]
+    start = (
+        pivots.select("id", *_own_bit(words))
+        .selectExpr("*", f"{reach} AS reach")
+        .selectExpr("id", *words, *(f"reach AS {name}" for name in history), "true AS active")
+    )
+    merge = [
+        *(F.bit_or(word).alias(word) for word in words),
+        *(own(later).alias(earlier) for earlier, later in pairwise(history)),
+    ]
+
+    def flood(rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy("id").agg(*merge).selectExpr("*", f"{reach} AS {history[-1]}")
+        return merged.selectExpr("*", f"NOT {history[-1]} <=> {history[-2]} AS active")
+
+    return propagate(router, materialize(start), flood, max_hops).select(history)
+
+
+class _Allotment(NamedTuple):
+    """Per stratum its first bit and number of pivots; per word, the nodes that a bit counts for."""
+
+    first_bit: list[int]
+    quota: list[int]
+    word_weights: list[float]
+
+
+def _allot_pivots(nodes: DataFrame, pivot_count: int) -> _Allotment:
+    """A stratum gets whole words, by its share of the nodes or of the walks if that is greater.
+
+    There are at most 64 strata, one per power of two.
     """
-    strata = nodes.groupBy("stratum").agg(
-        F.count("*"), F.sum(F.col("walks").cast("double"))
-    ).collect()
-    all_nodes, all_walks = sum(row[1] for row in strata), sum(row[2] for row in strata)
-    top = max((row.stratum for row in strata), default=0)
+    strata = nodes.groupBy("stratum").agg(F.count("*"), F.expr("sum(double(walks))")).collect()
+    all_nodes = sum(count for _, count, _ in strata)
+    all_walks = sum(walks for _, _, walks in strata)
+    top = max((stratum for stratum, _, _ in strata), default=0)
     first_bit, quota, weights = [0] * (top + 1), [0] * (top + 1), []
     for stratum, count, walks in sorted(strata):
         wanted = min(count, pivot_count * max(count / all_nodes, walks / all_walks))
         word_count = math.ceil(wanted / _WORD)
         first_bit[stratum], quota[stratum] = len(weights) * _WORD, min(count, word_count * _WORD)
         weights += [count / quota[stratum]] * word_count
-    return first_bit, quota, weights or [0.0]
+    return _Allotment(first_bit, quota, weights or [0.0])
 
 
 def _draw(seed: int) -> Column:
@@ -166,17 +181,18 @@ def _first_drawn(nodes: DataFrame, group: str, count: int, seed: int) -> DataFra
     Spark applies the limit within each task before the shuffle, so no group travels whole.
     """
     drawn = F.row_number().over(Window.partitionBy(group).orderBy(_draw(seed), "id"))
-    return nodes.withColumn("drawn", drawn).where(F.col("drawn") <= count).withColumn(
-        "position", F.col("drawn") - 1
-    )
+    chosen = nodes.withColumn("drawn", drawn).where(F.col("drawn") <= count)
+    return chosen.withColumn("position", F.col("drawn") - 1)
 
 
 def _word_names(count: int) -> list[str]:
     return [f"word_{index}" for index in range(count)]
 
 
-def _one_bit(bit: str, words: Sequence[str]) -> list[Column]:
+def _own_bit(words: Sequence[str]) -> list[Column]:
+    """The words of a pivot, in which only the bit at its ``position`` is set."""
+    bit = f"shiftleft(1L, position % {_WORD})"
     return [
-        F.expr(f"if({bit} DIV {_WORD} = {index}, shiftleft(1L, {bit} % {_WORD}), 0L) AS {word}")
+        F.expr(f"if(position DIV {_WORD} = {index}, {bit}, 0L) AS {word}")
         for index, word in enumerate(words)
     ]

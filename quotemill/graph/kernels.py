@@ -1,7 +1,7 @@
 """Array routines that tasks run on the bounded pieces of a graph that Spark hands them."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sized
 
 import numpy as np
 import pandas as pd
@@ -16,18 +16,12 @@ _WORKING_SET = 1 << 21
 
 def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a task's edges by arcs from each node to the least node they connect it with."""
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= _WORKING_SET:
-            yield _stars(pd.concat(held))
-            held, count = [], 0
-    if held:
+    for held in _in_working_sets(batches):
         yield _stars(pd.concat(held))
 
 
 def _stars(edges: pd.DataFrame) -> pd.DataFrame:
+    """Hook each root onto its least neighbouring root and flatten, until no edge joins two."""
     ids, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
     ends = ends.reshape(2, -1)
     root = np.arange(len(ids))
@@ -43,33 +37,36 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
 
 def count_distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each source of a work item, the number of ``nodes`` at every number of ``hops``."""
-    for batch in batches:
-        found = []
-        for item in batch.itertuples():
-            for ids, sources, _, levels in _search(item):
-                for hops, (cells, _, _) in enumerate(levels):
-                    position, nodes = np.unique(cells // len(ids), return_counts=True)
-                    found.append(
-                        np.broadcast_arrays(item.component, ids[sources[position]], hops, nodes)
-                    )
-        yield pd.DataFrame(np.hstack(found).T, columns=["component", "id", "hops", "nodes"])
+
+    def counts(item) -> Iterator[np.ndarray]:
+        for ids, sources, _, levels in _search(item):
+            for hops, (cells, _, _) in enumerate(levels):
+                position, nodes = np.unique(cells // len(ids), return_counts=True)
+                columns = np.broadcast_arrays(item.component, ids[sources[position]], hops, nodes)
+                yield np.column_stack(columns)
+
+    pieces = (piece for batch in batches for item in batch.itertuples() for piece in counts(item))
+    for held in _in_working_sets(pieces):
+        yield pd.DataFrame(np.vstack(held), columns=["component", "id", "hops", "nodes"])
 
 
 def sum_dependencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per node, the shares of shortest paths from a work item's sources that pass through it."""
     for batch in batches:
-        all_ids, totals = [], []
-        for item in batch.itertuples():
-            total = 0.0
-            for ids, _, paths, levels in _search(item):
-                dependency = np.zeros_like(paths)
-                for _, parents, children in reversed(levels[1:]):
-                    shares = paths[parents] / paths[children] * (1 + dependency[children])
-                    np.add.at(dependency, parents, shares)
-                total += dependency.reshape(-1, len(ids)).sum(axis=0)
-            all_ids.append(ids)
-            totals.append(total)
-        yield pd.DataFrame({"id": np.concatenate(all_ids), "dependency": np.concatenate(totals)})
+        ids, totals = zip(*map(_dependencies, batch.itertuples()))
+        yield pd.DataFrame({"id": np.concatenate(ids), "dependency": np.concatenate(totals)})
+
+
+def _dependencies(item) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.union1d(item.src, item.dst)
+    total = np.zeros(len(ids))
+    for _, _, paths, levels in _search(item):
+        dependency = np.zeros_like(paths)
+        for _, parents, children in reversed(levels[1:]):
+            shares = paths[parents] / paths[children] * (1 + dependency[children])
+            np.add.at(dependency, parents, shares)
+        total += dependency.reshape(-1, len(ids)).sum(axis=0)
+    return ids, total
 
 
 def _search(item) -> Iterator[tuple]:
@@ -104,23 +101,42 @@ def _search(item) -> Iterator[tuple]:
 
 
 def spread_hops(seeds: pd.DataFrame, places: pd.DataFrame, radius: float) -> pd.DataFrame:
-    """The ``places`` that steps of at most ``radius`` from ``seeds`` reach in fewer ``hops``."""
+    """The ``places`` that steps of at most ``radius`` from ``seeds`` reach in fewer ``hops``.
+
+    Points spread in the order of their hops. Distances are measured only to places that can still
+    improve and lie in a grid cell next to the front.
+    """
     known = places["hops"].to_numpy(dtype=float, na_value=np.inf)
     points = pd.concat([places, seeds])
     hops = np.concatenate([known, seeds["hops"]])
+    place_hops = hops[: len(places)]
     pending = np.arange(len(points)) >= len(places)
     x, y = points["x"].to_numpy(), points["y"].to_numpy()
-    cell = points["cell_x"].to_numpy() * 1024 + points["cell_y"].to_numpy()
-    around = np.add.outer([-1024, 0, 1024], [-1, 0, 1]).ravel()
+    height = np.ptp(points["cell_y"].to_numpy()) + 2
+    cell = points["cell_x"].to_numpy() * height + points["cell_y"].to_numpy()
+    around = np.add.outer([-height, 0, height], [-1, 0, 1]).ravel()
     while pending.any():
         level = hops[pending].min()
         front = np.flatnonzero(pending & (hops == level))
         pending[front] = False
-        near = np.flatnonzero(hops[: len(places)] > level + 1)
+        near = np.flatnonzero(place_hops > level + 1)
         near = near[np.isin(cell[near], np.add.outer(np.unique(cell[front]), around))]
         for some in np.array_split(front, len(front) * len(near) // _WORKING_SET + 1):
             across, along = np.subtract.outer(x[near], x[some]), np.subtract.outer(y[near], y[some])
             hit = (np.sqrt(across * across + along * along) <= radius).any(axis=1)
             hops[near[hit]], pending[near[hit]] = level + 1, True
             near = near[~hit]
-    return places[["x", "y"]].assign(hops=hops[: len(places)])[hops[: len(places)] < known]
+    return places[["x", "y"]].assign(hops=place_hops)[place_hops < known]
+
+
+def _in_working_sets(pieces: Iterable[Sized]) -> Iterator[list]:
+    """Consecutive pieces, gathered until their rows fill a working set."""
+    held, rows = [], 0
+    for piece in pieces:
+        held.append(piece)
+        rows += len(piece)
+        if rows >= _WORKING_SET:
+            yield held
+            held, rows = [], 0
+    if held:
+        yield held

@@ -32,22 +32,18 @@ class Router:
     def __init__(self, arcs: DataFrame):
         self._carried = [name for name in arcs.columns if name not in ("src", "dst")]
         if fits_broadcast(arcs):
-            self._keys = ["src"]
-            self._arcs = F.broadcast(arcs)
+            self._arcs, self._strategy, self._keys = arcs, "broadcast", ["src"]
             self._addresses = F.expr("explode(if(active, array(NULL, id), array(NULL))) AS src")
             self._stays = "src IS NULL"
         else:
-            arcs = arcs.withColumn("id", F.col("src"))
+            arcs = arcs.withColumnRenamed("src", "id")
             shards = shards_per_key(arcs, ["id"])
-            self._keys = ["id", "_shard"]
+            self._strategy, self._keys = "merge", ["id", "_shard"]
             self._arcs = (
-                arcs.select(
-                    "id", F.pmod(F.hash("dst"), shards).alias("_shard"), "dst", *self._carried
-                )
+                arcs.withColumn("_shard", F.pmod(F.hash("dst"), shards))
                 .repartition(shuffle_width(arcs), *self._keys)
                 .sortWithinPartitions(*self._keys)
                 .persist()
-                .hint("merge")
             )
             last_shard = F.when(F.col("active"), shards - 1).otherwise(-1)
             self._addresses = F.explode(F.sequence(F.lit(-1), last_shard)).alias("_shard")
@@ -57,7 +53,8 @@ class Router:
         return self
 
     def __exit__(self, *_) -> None:
-        self._arcs.unpersist()
+        if self._strategy == "merge":
+            self._arcs.unpersist()
 
     def deliver(self, state: DataFrame) -> DataFrame:
         """Every state row (``sender`` is null) and the copies that active rows send.
@@ -69,7 +66,7 @@ class Router:
         values = [name for name in state.columns if name not in ("id", "active")]
         return (
             state.select("*", self._addresses)
-            .join(self._arcs, self._keys, "left")
+            .join(self._arcs.hint(self._strategy), self._keys, "left")
             .where(f"{self._stays} OR dst IS NOT NULL")
             .selectExpr(
                 "coalesce(dst, id) AS id",

@@ -42,9 +42,8 @@ def radius_pairs(points: DataFrame, radius: float) -> DataFrame:
     of the eight around it; the other four come to it.
     """
     home = _on_grid(points, radius)
-    visitors = home.selectExpr(
-        "*", "stack(5, 0, 0, 0, 1, 1, -1, 1, 0, 1, 1) AS (step_x, step_y)"
-    ).selectExpr(
+    steps = "stack(5, 0, 0, 0, 1, 1, -1, 1, 0, 1, 1) AS (step_x, step_y)"
+    visitors = home.selectExpr("*", steps).selectExpr(
         "id AS other",
         "x AS other_x",
         "y AS other_y",
@@ -75,30 +74,8 @@ def hops_from_nearest(
     reached = snapshot(
         start.selectExpr(*_POSITION, "0 AS hops", "true AS active"), active=F.count("*")
     )
-    places = points.withColumns({f"region_{axis}": _region(axis, 0) for axis in _POSITION})
-
-    def search(seeds: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-        return kernels.spread_hops(seeds, targets, radius)
-
     while reached.measures["active"]:
-        seeds = _on_grid(reached.rows.where("active").drop("active"), radius)
-        for axis in _POSITION:
-            seeds = seeds.withColumn(
-                f"region_{axis}", F.explode(F.sequence(_region(axis, -1), _region(axis, 1)))
-            )
-        entered = seeds.groupBy(_REGION).agg((F.min("hops") + 1).alias("least_hops"))
-        targets = (
-            lookup(places, entered, _REGION, spread="id")
-            .drop("id", "centre_distance")
-            .distinct()
-            .join(reached.rows, _POSITION, "left")
-            .where("hops IS NULL OR hops > least_hops")
-            .select(seeds.columns)
-        )
-        seeds, targets, keys = tile(seeds, targets, _REGION, task_size)
-        found = seeds.groupBy(keys).cogroup(targets.groupBy(keys)).applyInPandas(
-            search, "x double, y double, hops int"
-        )
+        found = _search_regions(points, reached.rows, radius, task_size)
         merged = (
             reached.rows.withColumn("active", F.lit(False))
             .union(found.withColumn("active", F.lit(True)))
@@ -107,10 +84,36 @@ def hops_from_nearest(
         )
         previous, reached = reached, snapshot(merged, active=F.count_if("active"))
         previous.discard()
-    return lookup(points, reached.rows, _POSITION, spread="id", how="left").select(
-        "id", "centre_distance", "hops"
+    placed = lookup(points, reached.rows, _POSITION, spread="id", how="left")
+    return placed.select("id", "centre_distance", "hops")
+
+
+def _search_regions(
+    points: DataFrame, reached: DataFrame, radius: float, task_size: int
+) -> DataFrame:
+    """The positions that the ``active`` ones among ``reached`` bring nearer, with their hops."""
+    seeds = _on_grid(reached.where("active").drop("active"), radius)
+    for axis in _POSITION:
+        points = points.withColumn(f"region_{axis}", _region(axis, 0))
+        touched = F.sequence(_region(axis, -1), _region(axis, 1))
+        seeds = seeds.withColumn(f"region_{axis}", F.explode(touched))
+    entered = seeds.groupBy(_REGION).agg((F.min("hops") + 1).alias("least_hops"))
+    targets = (
+        lookup(points, entered, _REGION, spread="id")
+        .drop("id", "centre_distance")
+        .distinct()
+        .join(reached, _POSITION, "left")
+        .where("hops IS NULL OR hops > least_hops")
+        .select(seeds.columns)
     )
 
+    def search(sources: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        return kernels.spread_hops(sources, places, radius)
+
+    seeds, targets, keys = tile(seeds, targets, _REGION, task_size)
+    regions = seeds.groupBy(keys).cogroup(targets.groupBy(keys))
+    return regions.applyInPandas(search, "x double, y double, hops int")
+
 
 def _on_grid(points: DataFrame, radius: float) -> DataFrame:
     """The points that have a position, with ``cell_x`` and ``cell_y``.

@@ -32,9 +32,8 @@ def match_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("readable", quote.isNotNull())
     candidates = members.withColumn("readable", F.lit(True))
     reason = F.coalesce(body_fault(body, quote), F.when(F.col("row_no").isNull(), "not_a_member"))
-    return lookup(
-        parsed, candidates, ["run_id", "ticker_symbol", "readable"], spread="called_at", how="left"
-    ).select(
+    keys = ["run_id", "ticker_symbol", "readable"]
+    return lookup(parsed, candidates, keys, spread="called_at", how="left").select(
         "run_id",
         "called_at",
         *MEMBER_FIELDS,

@@ -58,16 +58,10 @@ def means_by_period(
     staged: DataFrame, periods: Sequence[Period], keys: Sequence[str], measure: str
 ) -> DataFrame:
     """Per period and keys: ``quote_count``, ``latest`` call time and the parts of a mean."""
+    partial = [F.count("*").alias("quote_count"), F.max("call_at").alias("latest")]
+    merge = [F.sum("quote_count").alias("quote_count"), F.max("latest").alias("latest")]
     return aggregate_by_period(
-        staged,
-        periods,
-        keys,
-        [F.count("*").alias("quote_count"), F.max("call_at").alias("latest"), *mean_parts(measure)],
-        [
-            F.sum("quote_count").alias("quote_count"),
-            F.max("latest").alias("latest"),
-            *merged_mean_parts(),
-        ],
+        staged, periods, keys, partial + mean_parts(measure), merge + merged_mean_parts()
     )
 
 
@@ -103,12 +97,9 @@ def rank_by_change(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
         "pcnt_change", percent_change(*prices)
     )
     ranked = dense_rank(moves, {"price_change_rank": "pcnt_change"}, within=["period"])
+    counted = ranked.withColumn("copies", F.col("starts") * F.col("ends"))
     day = F.col("call_at").cast("date")
-    return repeat_in_order(
-        ranked.withColumn("copies", F.col("starts") * F.col("ends")),
-        "copies",
-        ["period", "price_change_rank", *STOCK],
-    ).select(
+    return repeat_in_order(counted, "copies", ["period", "price_change_rank", *STOCK]).select(
         "period",
         "price_change_rank",
         *_calendar(day, F.month(day)),
@@ -139,13 +130,11 @@ def _boundary_quotes(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
         [F.min("first").alias("first"), F.max("last").alias("last")],
     )
     # Ends carry no description, so those of all descriptions of a ticker fold together.
-    moments = (
-        spans.selectExpr(
-            "period",
-            "ticker_symbol",
-            "stack(2, true, first, stock_name, industry, false, last, NULL, NULL)"
-            " AS (is_start, call_at, stock_name, industry)",
-        )
+    moments = spans.selectExpr(
+        "period",
+        "ticker_symbol",
+        "stack(2, true, first, stock_name, industry, false, last, NULL, NULL)"
+        " AS (is_start, call_at, stock_name, industry)",
     )
     prices = staged.where(in_any(periods, "call_at")).select("ticker_symbol", "call_at", "price")
     return (

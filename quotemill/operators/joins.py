@@ -25,11 +25,11 @@ def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     width = shuffle_width(rows)
     fingerprint = F.xxhash64(*keys)
-    counts = rows.select(
-        fingerprint.alias("key")
-    ).sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    least = max(_MIN_SAMPLED_ROWS, largest.pop(None, 0) / width / 2)
+    sample = rows.select(fingerprint.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    largest = dict(counts.take(_MAX_HOT_KEYS + 1))
+    sampled = largest.pop(None, 0)
+    least = max(_MIN_SAMPLED_ROWS, sampled / width / 2)
     hot = [key for key, count in largest.items() if count >= least]
     return F.when(fingerprint.isin(hot), 4 * width).otherwise(1) if hot else F.lit(1)
 
@@ -107,14 +107,7 @@ def repeat_in_order(rows: DataFrame, times: str, order: Sequence[str]) -> DataFr
     Rows are sorted while still folded, in chunks, so that one very frequent row is neither
     shuffled copy by copy nor unfolded by a single task.
     """
-    copies, start = F.col(times), F.col("_chunk_start")
-    return (
-        rows.withColumn(
-            "_chunk_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_REPEAT_CHUNK)))
-        )
-        .orderBy(*order, start)
-        .withColumn(
-            "_copy", F.explode(F.sequence(F.lit(1), F.least(copies - start, F.lit(_REPEAT_CHUNK))))
-        )
-        .drop(times, "_chunk_start", "_copy")
-    )
+    starts = f"explode(sequence(0, {times} - 1, {_REPEAT_CHUNK})) AS _start"
+    copies = f"explode(sequence(1, least({times} - _start, {_REPEAT_CHUNK}))) AS _copy"
+    chunks = rows.selectExpr("*", starts).orderBy(*order, "_start")
+    return chunks.selectExpr("*", copies).drop(times, "_start", "_copy")

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.sizing import shuffle_width
 
 _BANDS_PER_DOUBLING = 32
-_LAST_BAND = 1025 * _BANDS_PER_DOUBLING
+_MAX_DOUBLINGS = 1024
 _MAX_TIE_SHARDS = 64
 
 
@@ -30,7 +30,9 @@ def dense_rank(
     table of bands, which is broadcast.
     """
     shards = min(shuffle_width(rows), _MAX_TIE_SHARDS)
-    salted = rows.selectExpr("*", f"pmod(hash(*), {shards}) AS _shard")
+    # The branches below share one computation of ``rows`` only while their plans stay equal. So
+    # the salt uses every column, and never-null keys and outer joins keep null filters out.
+    salted = rows.selectExpr("*", f"coalesce(pmod(hash(*), {shards}), 0) AS _shard")
     ranked = salted
     for name, measure in ranks.items():
         position = _key_and_band(measure, name in ascending)
@@ -42,8 +44,6 @@ def dense_rank(
         )
         through_band = F.sum(F.max("_place")).over(Window.partitionBy(*within).orderBy("_band"))
         bands = places.groupBy(band).agg((through_band - F.max("_place")).alias("_before"))
-        # Every row has a match. Outer joins merely keep Spark from adding null filters to some
-        # branches, which would stop all of them from sharing one computation of ``rows``.
         ranked = (
             ranked.selectExpr("*", *position)
             .join(places, [*band, "_key", "_shard"], "left")
@@ -76,8 +76,9 @@ def top_ranks(
 def _key_and_band(measure: str, ascending: bool) -> tuple[str, str]:
     """Two numbers that ascend in rank order, nulls last: one per value, one per band of values."""
     signed = f"double({'' if ascending else '-'}{measure})"
-    band = f"signum({signed}) * log2(abs({signed}) + 1) * {_BANDS_PER_DOUBLING}"
+    doublings = f"signum({signed}) * least(log2(abs({signed}) + 1), {_MAX_DOUBLINGS})"
+    last_band = _MAX_DOUBLINGS * _BANDS_PER_DOUBLING
     return (
         f"coalesce({signed}, double('NaN')) AS _key",
-        f"int(greatest(least({band}, {_LAST_BAND}), -{_LAST_BAND})) AS _band",
+        f"coalesce(int({doublings} * {_BANDS_PER_DOUBLING}), {last_band}) AS _band",
     )

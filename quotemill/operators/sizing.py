@@ -35,6 +35,6 @@ def occupy_cores(rows: DataFrame, by: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK)
-    return rows.repartitionByRange(
-        tasks, by
-    ) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT:
+        return rows
+    return rows.repartitionByRange(tasks, by)

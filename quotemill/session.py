@@ -24,6 +24,5 @@ def build_session(
 
     No result depends on these settings: every job also runs in a session made elsewhere.
     """
-    return SparkSession.builder.appName(name).config(
-        map=SETTINGS | dict(settings or {})
-    ).getOrCreate()
+    chosen = SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -20,9 +20,10 @@ from quotemill.graph import (
     summaries,
     traversal,
 )
+from quotemill.graph.messages import Router
 from quotemill.plans import network
 from tests import brute_force
-from tests.support import assert_rows, frame, sql
+from tests.support import assert_rows, frame, settings, sql
 
 LINK = "src bigint, dst bigint"
 ODD_LINKS = [(None, 1), (1, None), (7, 7), (1, 2), (2, 1), (1, 2), (-(2**63), 2**63 - 1)]
@@ -71,6 +72,18 @@ def test_search_through_a_hub_whose_arcs_are_sharded(spark, as_if_large):
     assert_rows(traversal.hops_from_hub(graph_of(spark, links)), hops.items())
 
 
+def test_a_router_shuffles_its_arcs_once_and_then_frees_them(spark, as_if_large, capsys):
+    arcs = frame(spark, LINK, GRID)
+    state = frame(spark, "id bigint, active boolean", [(0, True), (1, False), (24, True)])
+    with Router(arcs) as router:
+        assert_rows(router.deliver(state), [(0, None), (1, None), (24, None), (1, 0), (5, 0)])
+        router.deliver(state).explain()
+        step, _ = capsys.readouterr().out.split("InMemoryRelation")
+        assert step.count("Exchange") == step.count("Sort [") == 1
+    router.deliver(state).explain()
+    assert "InMemoryRelation" not in capsys.readouterr().out
+
+
 def test_paths_prefer_the_smallest_predecessor(spark):
     links = [(0, 1), (0, 2), (0, 50), (1, 9), (2, 8), (8, 10), (9, 10), (17, 0), (60, 0)]
     arcs = edges.directed(frame(spark, LINK, links + list(pairwise(range(10, 18)))))
@@ -133,6 +146,12 @@ def test_a_component_shared_by_several_tasks(spark):
     assert_rows(go_betweens, [(0, math.comb(leaves, 2), 1.0)])
 
 
+def test_a_dense_component_with_more_parts_than_sources(spark):
+    clique = graph_of(spark, list(combinations(range(210), 2)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert_rows(all_pairs.betweenness(clique), [(n, 0.0, 0.0) for n in range(210)])
+
+
 def test_owner_betweenness_on_the_samples(spark, data_root):
     graph = brute_force.neighbours_of(sample_links(data_root, "sf0.01", "link_type = 'owns'"))
     found = network.owner_betweenness(spark, str(data_root / "sf0.01"))

@@ -29,6 +29,11 @@ def test_ranking_scans_the_quotes_once_with_the_period_pushed_down(spark, data_r
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+def test_places_and_bands_share_one_set_of_distinct_values(spark, data_root, capsys):
+    plan = final_plan(QUERIES["vol_today"](spark, str(data_root / "sf0.01")), capsys)
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*_shard#\d+, _key#", plan)) == 1
+
+
 def test_a_day_of_the_staged_table_is_pruned_by_folder_and_row_group(
     spark, data_root, warehouse, capsys
 ):
