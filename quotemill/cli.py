@@ -21,14 +21,14 @@ from quotemill.session import build_session
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Warehouse
 from quotemill.staging.model import STAGED_QUOTES, StagingRules
-from quotemill.streaming import bars, loads
+from quotemill.streaming import activity, bars, loads
 from quotemill.streaming.runner import Schedule
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
 _SOURCE_TABLES = {spec.name: spec for spec in (RAW_QUOTES, MARKET_CAPS)}
-_STREAMS = ("replies", "staging", "high-water", "bars", "movers")
+_STREAMS = ("replies", "staging", "high-water", "bars", "activity", "movers")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -167,7 +167,10 @@ def _stream(spark: SparkSession, options: Options) -> None:
             query = loads.stream_above_high_water(rows, caps.read(), accepted, schedule)
         case "bars":
             query = bars.stream_half_hour_bars(rows, warehouse.table(bars.HALF_HOUR_BARS), schedule)
-        case _:
+        case "activity":
+            slots = warehouse.table(activity.POLL_ACTIVITY)
+            query = activity.stream_poll_activity(rows, slots, schedule)
+        case "movers":
             query = bars.stream_daily_movers(rows, caps.read(), warehouse, schedule)
     query.awaitTermination()
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import is_after_close, whole_seconds
 from quotemill.functions.payloads import body_fault, parse_object
-from quotemill.ingest.constituents import MEMBER_FIELDS, extract_members
+from quotemill.ingest import constituents
 from quotemill.operators.joins import lookup
-from quotemill.operators.scratch import cached
+from quotemill.operators.scratch import cached, materialize
+from quotemill.operators.sizing import occupy_cores
 from quotemill.sources.schemas import INPUTS, QUOTE
 from quotemill.sources.tables import Batch, TableSpec, Warehouse, check_load
 
@@ -22,10 +23,15 @@ def open_runs(pages: DataFrame) -> DataFrame:
     return pages.where(~is_after_close(F.col("started_at")))
 
 
+def open_members(pages: DataFrame) -> DataFrame:
+    """The members of the open runs, parsed once for any number of uses."""
+    return constituents.members(materialize(constituents.list_rows(open_runs(pages))))
+
+
 def match_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
     """One row per reply and matching member, or one with a ``reason`` for a rejected reply."""
     body, quote = F.col("body"), F.col("quote")
-    parsed = replies.withColumn(
+    parsed = occupy_cores(replies, "called_at").withColumn(
         "quote", parse_object(body, ["price", "change_point", "change_percentage"], ["total_vol"])
     )
     # An unreadable reply matches nobody, so it is rejected once however often its member is listed.
@@ -36,7 +42,7 @@ def match_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(parsed, candidates, keys, spread="called_at", how="left").select(
         "run_id",
         "called_at",
-        *MEMBER_FIELDS,
+        *constituents.MEMBER_FIELDS,
         "quote.*",
         F.when(reason.isNotNull(), body).alias("body"),
         reason.alias("reason"),
@@ -76,6 +82,6 @@ def ingest_quotes(
     """Turn the replies to these runs into raw quotes, load them and return the loaded rows."""
     for rows in (pages, replies):
         check_load(rows, mode)
-    members = extract_members(open_runs(pages), warehouse, batch)
+    members = constituents.extract_members(open_runs(pages), warehouse, batch)
     with cached(match_replies(replies, members)) as matched:
         return store_replies(matched, pages, warehouse, mode, batch)

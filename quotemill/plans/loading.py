@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill import flows
 from quotemill.functions.clock import wall_time
-from quotemill.ingest import caps, constituents, freshness, poller, quotes
+from quotemill.ingest import caps, constituents, freshness, poller, quotes, requests
 from quotemill.marts.leaderboards import VALUE, leaderboard
 from quotemill.marts.periods import period
 from quotemill.plans.context import new_warehouse, quotes_and_caps, read
@@ -59,6 +59,18 @@ def refresh_market_caps(
     return caps.refresh_market_caps(read(spark, data_dir, "cap_replies"), warehouse, [today])
 
 
+def unanswered_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of each run for which no reply brought a price: the list to retry."""
+    pages, replies = read(spark, data_dir, "list_pages"), read(spark, data_dir, "quote_replies")
+    return requests.unanswered_quotes(pages, replies)
+
+
+def unanswered_cap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's members for which no reply brought a cap, and which staging would drop."""
+    pages, replies = read(spark, data_dir, "list_pages"), read(spark, data_dir, "cap_replies")
+    return requests.unanswered_caps(pages, replies)
+
+
 def table_freshness(
     spark: SparkSession,
     data_dir: str,

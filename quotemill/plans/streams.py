@@ -8,7 +8,7 @@ from quotemill.operators.scratch import scratch_folder
 from quotemill.plans.context import new_warehouse, read
 from quotemill.sources.inputs import Inputs
 from quotemill.staging.model import STAGED_QUOTES
-from quotemill.streaming import bars, loads
+from quotemill.streaming import activity, bars, loads
 from quotemill.streaming.runner import Schedule
 
 
@@ -52,6 +52,13 @@ def stream_daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(bars.DAILY_MOVERS).read()
 
 
+def stream_poll_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, duration and delay of each half-hourly poll, kept from the stream of quotes."""
+    table = new_warehouse(spark, data_dir).table(activity.POLL_ACTIVITY)
+    activity.stream_poll_activity(_quotes(spark, data_dir), table, _once(spark)).awaitTermination()
+    return table.read()
+
+
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).stream("raw_quotes")
 

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keeps a task's sketches, one per month and sector, in memory instead of sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Iterative jobs run many short stages: keep their generated code, and describe plans briefly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

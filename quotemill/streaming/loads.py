@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.clock import half_hour_slot, wall_time
-from quotemill.ingest.constituents import list_rows, members
-from quotemill.ingest.quotes import match_replies, open_runs, store_replies
+from quotemill.ingest.quotes import match_replies, open_members, store_replies
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import cached, materialize
 from quotemill.sources.tables import Batch, Table, TableSpec, Warehouse
@@ -31,10 +30,10 @@ def stream_replies(
 
     ``pages`` is static and parsed once per start.
     """
-    run_members = members(materialize(list_rows(open_runs(pages))))
+    members = open_members(pages)
 
     def ingest(arrived: DataFrame, batch: Batch) -> None:
-        with cached(match_replies(arrived, run_members)) as matched:
+        with cached(match_replies(arrived, members)) as matched:
             store_replies(matched, pages, warehouse, batch=batch)
 
     return schedule.start(replies, ingest)

@@ -20,7 +20,10 @@ class Schedule:
     every: str | None = None
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, Batch], object]
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, Batch], object],
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, with the ``Batch`` under which to store it.
 
@@ -35,6 +38,7 @@ class Schedule:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(deliver)
+            .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

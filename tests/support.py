@@ -106,14 +106,14 @@ def land(folder: Path, name: str, rows) -> None:
     draft.rename(table / f"{number}.parquet")
 
 
-def sql(folder: Path, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run DuckDB SQL over the input tables in a folder."""
-    connection = duckdb.connect()
-    for name in INPUTS:
-        if (path := folder / f"{name}.parquet").exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
-    return connection.sql(statement)
+def sql(folder: Path, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the input tables in a folder."""
+    with duckdb.connect() as connection:
+        for name in INPUTS:
+            if (path := folder / f"{name}.parquet").exists():
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        return connection.execute(statement).fetchall()
 
 
 def assert_rows(actual, expected) -> None:
@@ -129,11 +129,10 @@ def assert_rows(actual, expected) -> None:
 
 def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> None:
     """The result has the columns, types and rows that the named query's SQL gives."""
-    expected = sql(folder, plain_sql(name))
     types = [(column, _SQL_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
-    wanted = list(zip(expected.columns, map(str, expected.types)))
+    wanted = [column[:2] for column in sql(folder, f"DESCRIBE\n{plain_sql(name)}")]
     assert types == wanted, f"{types} != {wanted}"
-    assert_rows(result, expected.fetchall())
+    assert_rows(result, sql(folder, plain_sql(name)))
 
 
 def check_query(spark, folder: Path, name: str) -> None:

@@ -38,7 +38,7 @@ def graph_of(spark, links):
 def sample_links(data_root, scale, condition="true"):
     return sql(
         data_root / scale, f"SELECT src, dst, link_type FROM firm_links WHERE {condition}"
-    ).fetchall()
+    )
 
 
 def test_components_of_long_paths_and_a_hub(spark, as_if_large, caplog):
@@ -239,7 +239,7 @@ def test_adjacency_pages_are_bounded_and_add_up_to_the_lists(spark):
 @pytest.mark.parametrize("source", ["samples", "chains"])
 def test_role_summary(spark, data_root, source):
     if source == "samples":
-        labels = dict(sql(data_root / "sf0.01", "SELECT firm_id, sector FROM firms").fetchall())
+        labels = dict(sql(data_root / "sf0.01", "SELECT firm_id, sector FROM firms"))
         links = sample_links(data_root, "sf0.01")
     else:
         labels = dict.fromkeys(range(32)) | {20: "hub", 31: ""}

@@ -100,7 +100,7 @@ def test_ticker_counts_are_within_five_percent(spark, data_root):
                   sector, count(*), count(DISTINCT ticker_symbol)
            FROM (SELECT *, strftime(call_at, '%Y-%m') AS month FROM raw_quotes)
            GROUP BY ROLLUP (month, sector)""",
-    ).fetchall()
+    )
     rows = profiles.ticker_coverage(read(spark, str(folder), "raw_quotes")).collect()
     estimates = {row[:-1]: row.tickers for row in rows}
     assert len(rows) == len(exact)
@@ -135,7 +135,7 @@ def test_volume_quantiles_are_within_one_percent_of_their_position(spark, data_r
         folder,
         f"""SELECT year(call_at), sector, list(volume::VARCHAR::DOUBLE ORDER BY volume)
             FROM ({plain_sql("parsed_quotes")}) WHERE volume IS NOT NULL GROUP BY ALL""",
-    ).fetchall()
+    )
     rows = profiles.volume_quantiles(read(spark, str(folder), "raw_quotes")).collect()
     found = {(row.year, row.sector): row for row in rows}
     assert len(rows) == len(groups)

@@ -76,7 +76,7 @@ def test_the_forecast_holds_its_own_against_the_baseline(spark, data_root, caplo
     with caplog.at_level(logging.INFO, "quotemill"):
         rows = volumes.forecast_volumes(read(spark, str(folder), "raw_quotes"), AS_OF).collect()
     predicted = {(ticker, time): math.log(volume) for ticker, time, volume in rows}
-    held_out = sql(folder, HELD_OUT_WITH_BASELINE).fetchall()
+    held_out = sql(folder, HELD_OUT_WITH_BASELINE)
     assert len(rows) == len(predicted) and predicted.keys() == {row[:2] for row in held_out}
 
     scored = [row for row in held_out if row[2] is not None]

@@ -11,7 +11,7 @@ from quotemill.ingest.quotes import RAW_QUOTES, REJECTED_QUOTE_REPLIES, ingest_q
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Warehouse
 from quotemill.staging.model import STAGED_QUOTES
-from quotemill.streaming import bars, loads
+from quotemill.streaming import activity, bars, loads
 from quotemill.streaming.runner import Schedule
 from tests.builders import cap, quote
 from tests.support import assert_matches_sql, assert_rows, at, frame, land, run_with_crashes
@@ -116,3 +116,9 @@ def test_daily_movers(in_three_files, landing, warehouse, schedule, tmp_path):
     quotes, caps = in_three_files("raw_quotes"), landing.read("market_caps")
     finish_despite_crashes(bars.stream_daily_movers, quotes, caps, warehouse, schedule)
     assert_matches_sql(warehouse.table(bars.DAILY_MOVERS).read(), tmp_path, "stream_daily_movers")
+
+
+def test_poll_activity(in_three_files, warehouse, schedule, tmp_path):
+    quotes, table = in_three_files("raw_quotes"), warehouse.table(activity.POLL_ACTIVITY)
+    finish_despite_crashes(activity.stream_poll_activity, quotes, table, schedule)
+    assert_matches_sql(table.read(), tmp_path, "stream_poll_activity")
