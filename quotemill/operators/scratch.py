@@ -5,6 +5,7 @@ it gives the optimizer the result's true size, on which the choice of join then
 """
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from quotemill.sources.files import OwnedFolder
 
 _application_folders: dict[str, OwnedFolder] = {}
+_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     """A new folder that every executor can reach. It lasts until ``clear_scratch``."""
     root = _shared_root(spark)
-    if root not in _application_folders:
-        _application_folders[root] = OwnedFolder(spark, root, "quotemill")
-    return OwnedFolder(spark, _application_folders[root].path, label)
+    application = _application_folders.setdefault(root, OwnedFolder(spark, root, "quotemill"))
+    return OwnedFolder(spark, application.path, label)
 
 
 def clear_scratch() -> None:
@@ -76,7 +77,8 @@ def _shared_root(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file://{_single_machine_root().name}"
+    with _lock:
+        return f"file://{_single_machine_root().name}"
 
 
 @cache

@@ -15,7 +15,8 @@ def spark():
         "quotemill-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

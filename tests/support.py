@@ -3,6 +3,7 @@
 import math
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -139,6 +140,22 @@ def check_query(spark, folder: Path, name: str) -> None:
     assert_matches_sql(QUERIES[name](spark, str(folder)), folder, name)
 
 
+@contextmanager
+def checked_concurrently(request, check):
+    """Start ``check`` for the query of each selected test that uses the requesting fixture.
+
+    Small queries mostly wait on planning, so running several at once saves minutes. Gives a future
+    per query name.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _agree(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=1e-9)

@@ -52,6 +52,21 @@ def test_salted_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, table, "key", "id")) < 1 / 5
 
 
+def test_copies_that_no_salt_can_part_are_split_at_run_time(spark, as_if_large):
+    rows = spark.range(0, 300_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "0 AS same", "xxhash64(id) AS payload"
+    )
+    scaled_down = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, scaled_down):
+        joined = lookup(rows, rows.groupBy("key").count(), "key", spread="same")
+        assert largest_task_share(joined.where("payload <> count")) < 1 / 5
+
+
 @pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("1k", False), ("-1", False)])
 def test_broadcasts_follow_the_session_threshold(spark, skewed, threshold, fits):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
@@ -116,6 +131,12 @@ def test_a_snapshot_measures_stores_and_frees_its_rows(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_scratch_lies_in_the_folder_that_the_cluster_names(monkeypatch):
+    monkeypatch.setattr("quotemill.operators.scratch._application_folders", {})
+    session = SimpleNamespace(sparkContext=None, conf={"spark.checkpoint.dir": "/shared/"})
+    assert scratch_folder(session, "rows").path.startswith("/shared/quotemill-")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

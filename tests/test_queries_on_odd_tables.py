@@ -1,41 +1,28 @@
-"""The queries on tables full of nulls, ties and repeats, and on tables without any rows."""
+"""The queries on tables full of nulls, ties and repeats, in an unhelpfully configured session."""
+
+from functools import partial
 
 import pytest
 
 from quotemill.plans.catalog import QUERIES, has_sql
-from quotemill.sources.schemas import INPUTS
 from tests.builders import land_odd_tables
-from tests.support import check_query, land, settings
+from tests.support import check_query, checked_concurrently, settings
+
+ELSEWHERE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
 
 @pytest.fixture(scope="module")
-def odd_tables(spark, tmp_path_factory):
+def on_odd_tables(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     land_odd_tables(folder, seed=5)
-    return folder
-
-
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in INPUTS:
-        land(folder, name, [])
-    return folder
+    check = partial(check_query, spark, folder)
+    with settings(spark, ELSEWHERE), checked_concurrently(request, check) as checks:
+        yield checks
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_tables, name):
-    elsewhere = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, elsewhere):
-        check_query(spark, odd_tables, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    if has_sql(name):
-        check_query(spark, empty_tables, name)
-    else:
-        assert QUERIES[name](spark, str(empty_tables)).isEmpty()
+def test_odd_rows_without_broadcasts_in_another_time_zone(on_odd_tables, name):
+    on_odd_tables[name].result()

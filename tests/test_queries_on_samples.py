@@ -1,11 +1,19 @@
 """Every query that plain SQL can state gives that SQL's result on the sample tables."""
 
+from functools import partial
+
 import pytest
 
 from quotemill.plans.catalog import QUERIES, has_sql
-from tests.support import check_query
+from tests.support import check_query, checked_concurrently
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_root):
+    with checked_concurrently(request, partial(check_query, spark, data_root / "sf0.01")) as checks:
+        yield checks
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, data_root, name):
-    check_query(spark, data_root / "sf0.01", name)
+def test_query_matches_its_sql(on_samples, name):
+    on_samples[name].result()
