@@ -14,6 +14,7 @@ FIRST_POLL = 9 * 60 + 30
 LAST_POLL = 16 * 60
 POLLING_ENDS = 16 * 60 + 30
 SLOT_MINUTES = 30
+SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 
 
 def wall_time(moment: date | datetime | None) -> Column:
@@ -31,10 +32,14 @@ def whole_seconds(time: Column) -> Column:
     return F.timestamp_add("SECOND", minute_of_day(time) * 60 + F.second(time), _midnight(time))
 
 
+def slot_of_day(time: Column) -> Column:
+    """The nearest half hour, counted from midnight. ``SLOTS_PER_DAY`` is the next midnight."""
+    return ((minute_of_day(time) + SLOT_MINUTES // 2) / SLOT_MINUTES).cast("int")
+
+
 def half_hour_slot(time: Column) -> Column:
     """The nearest half hour; quarter past and quarter to go up."""
-    slots = ((minute_of_day(time) + SLOT_MINUTES // 2) / SLOT_MINUTES).cast("int")
-    return F.timestamp_add("MINUTE", slots * SLOT_MINUTES, _midnight(time))
+    return F.timestamp_add("MINUTE", slot_of_day(time) * SLOT_MINUTES, _midnight(time))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -81,5 +81,7 @@ def cap_service_symbol(ticker: Column) -> Column:
 
 def mail_address(entry: Column) -> Column:
     """The address in ``address`` or ``Name <address>``; null if the entry holds none."""
-    bracketed = F.get(F.regexp_extract_all(entry, F.lit(r"<([^<>]*+)>[^<]*+\z")), 0)
-    return F.nullif(F.trim(F.coalesce(bracketed, entry)), F.lit(""))
+    tail = F.substring_index(entry, "<", -1)
+    is_bracketed = entry.contains("<") & tail.contains(">")
+    address = F.when(is_bracketed, F.substring_index(tail, ">", 1)).otherwise(entry)
+    return F.nullif(F.trim(address), F.lit(""))

@@ -23,7 +23,7 @@ def component_labels(links: DataFrame, nodes: DataFrame | None = None) -> DataFr
     Kiveris et al. (2014). The passes grow with the logarithm of a component's size, not with its
     diameter, and no task ever needs all edges of a hub or a component.
     """
-    forest = _contract_and_store(links.where("src <> dst"))
+    forest = _collapse_and_store(links.where("src <> dst"))
     while True:
         # Finished stars have leaves with a single arc and roots that point nowhere.
         unsettled = (
@@ -36,7 +36,7 @@ def component_labels(links: DataFrame, nodes: DataFrame | None = None) -> DataFr
             break
         hooked = lookup(forest.rows, unsettled, "dst", spread="src", how="left")
         hooked = hooked.withColumn("dst", F.coalesce("least", "dst"))
-        previous, forest = forest, _contract_and_store(hooked)
+        previous, forest = forest, _collapse_and_store(hooked)
         previous.discard()
     labels = forest.rows.selectExpr("explode(array(src, dst)) AS id", "dst AS component")
     if nodes is not None:
@@ -130,8 +130,8 @@ def check_recomposition(partition: Partition, links: DataFrame) -> None:
         raise RecompositionError(f"the edge {edge.src} -> {edge.dst} is lost, added or doubled")
 
 
-def _contract_and_store(links: DataFrame) -> Snapshot:
-    """Contracting before the shuffle leaves a hub one arc per task; after it, one in all.
+def _collapse_and_store(links: DataFrame) -> Snapshot:
+    """Collapsing before the shuffle leaves a hub one arc per task; after it, one in all.
 
     What a task merges depends on the order of its rows. The sort fixes that order, so a task that
     is run again after an executor's loss writes the very same shuffle output.
@@ -140,7 +140,7 @@ def _contract_and_store(links: DataFrame) -> Snapshot:
     return snapshot(
         links.select(ENDS)
         .sortWithinPartitions(ENDS)
-        .mapInPandas(kernels.contract, schema)
+        .mapInPandas(kernels.collapse, schema)
         .repartition("src")
-        .mapInPandas(kernels.contract, schema)
+        .mapInPandas(kernels.collapse, schema)
     )

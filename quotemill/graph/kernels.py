@@ -14,7 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WORKING_SET = 1 << 21
 
 
-def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a task's edges by arcs from each node to the least node they connect it with."""
     for held in _in_working_sets(batches):
         yield _stars(pd.concat(held))

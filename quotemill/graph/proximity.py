@@ -70,10 +70,9 @@ def hops_from_nearest(
     improves. A crowded region is shared by tasks of about ``task_size`` points.
     """
     points = _on_grid(points, radius).withColumn("centre_distance", _distance_to(*centre))
-    start = points.orderBy("centre_distance", "id").limit(1)
-    reached = snapshot(
-        start.selectExpr(*_POSITION, "0 AS hops", "true AS active"), active=F.count("*")
-    )
+    nearest = snapshot(points.orderBy("centre_distance", "id").limit(1), id=F.min("id"))
+    start = nearest.rows.selectExpr(*_POSITION, "0 AS hops", "true AS active")
+    reached = snapshot(start, active=F.count("*"))
     while reached.measures["active"]:
         found = _search_regions(points, reached.rows, radius, task_size)
         merged = (
@@ -85,7 +84,10 @@ def hops_from_nearest(
         previous, reached = reached, snapshot(merged, active=F.count_if("active"))
         previous.discard()
     placed = lookup(points, reached.rows, _POSITION, spread="id", how="left")
-    return placed.select("id", "centre_distance", "hops")
+    # The search counts hops between positions. Others at the source's own are one hop from it.
+    shares_start = (F.col("hops") == 0) & (F.col("id") != F.lit(nearest.measures["id"]))
+    hops = F.when(shares_start, 1).otherwise(F.col("hops"))
+    return placed.select("id", "centre_distance", hops.alias("hops"))
 
 
 def _search_regions(

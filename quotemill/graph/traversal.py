@@ -58,9 +58,8 @@ def trace_paths(tree: DataFrame, targets: DataFrame) -> DataFrame:
             "size(path) < hops AS active",
         )
 
-    with Router(
-        tree.where("parent IS NOT NULL").selectExpr("id AS src", "parent AS dst")
-    ) as router:
+    upward = tree.where("parent IS NOT NULL").selectExpr("id AS src", "parent AS dst")
+    with Router(upward) as router:
         return propagate(router, walkers, step_back).select("target_id", "hops", "path")
 
 

@@ -54,8 +54,8 @@ def refresh_market_caps(
     table = warehouse.table(MARKET_CAPS)
     if due := stale_on(table.read(), check_dates):
         day = F.col("called_at").cast("date")
-        with cached(read_cap_replies(replies.where(day.isin(due)))) as judged:
-            rejected, usable = judged.where("reason IS NOT NULL"), judged.where("reason IS NULL")
+        with cached(read_cap_replies(replies.where(day.isin(due)))) as parsed:
+            rejected, usable = parsed.where("reason IS NOT NULL"), parsed.where("reason IS NULL")
             warehouse.table(REJECTED_CAP_REPLIES).replace_days(rejected, due)
             if newest := usable.agg(F.max(day)).first()[0]:
                 snapshot = usable.where(day == newest).withColumns(

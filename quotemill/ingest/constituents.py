@@ -30,6 +30,7 @@ def list_rows(pages: DataFrame) -> DataFrame:
         .when(F.size(rows) < 2, "empty_member_table")
     )
     row_fault = F.when(F.size(cells) < len(MEMBER_FIELDS), "too_few_cells")
+    texts = [cell_text(F.get(cells, index)).alias(name) for index, name in enumerate(MEMBER_FIELDS)]
     return (
         occupy_cores(pages, "run_id")
         .withColumn("rows", table_rows(F.col("html"), MEMBER_TABLE_CLASS))
@@ -39,10 +40,7 @@ def list_rows(pages: DataFrame) -> DataFrame:
         .select(
             "run_id",
             (F.col("pos") + 1).alias("row_no"),
-            *(
-                cell_text(F.get(cells, index)).alias(name)
-                for index, name in enumerate(MEMBER_FIELDS)
-            ),
+            *texts,
             F.coalesce("reason", row_fault).alias("reason"),
         )
     )
@@ -74,13 +72,10 @@ def membership_changes(pages: DataFrame) -> DataFrame:
     fetches = pages.select("url", "started_at", "run_id").join(
         listed.select("run_id").distinct(), "run_id"
     )
+    order = ["url", "started_at", "run_id"]
+    # The greatest earlier page is the previous one; a window by url would be one task per list.
     steps = (
-        max_before(
-            fetches,
-            "previous",
-            F.struct("url", "started_at", "run_id"),
-            ["url", "started_at", "run_id"],
-        )
+        max_before(fetches, "previous", F.struct(order), order)
         .where("previous.url = url")
         .selectExpr("url", "run_id", "previous.run_id AS previous_run_id")
     )

@@ -59,7 +59,7 @@ def table_modified(table: Table) -> DataFrame:
 def freshness_report(
     updates: Mapping[str, DataFrame], check_times: Sequence[datetime], max_ages: Sequence[str]
 ) -> DataFrame:
-    """Judge every table at every time under every limit.
+    """Check every table at every time under every limit.
 
     ``updates`` maps names to a ``latest_time``, ``files_modified`` or ``table_modified``.
     """

@@ -52,9 +52,8 @@ def period(name: str, as_of: date | None = None, iso_year: bool = True) -> Perio
             ranges = [(monday, monday + timedelta(7))]
         case "this_month" | "this_quarter":
             months = 1 if name == "this_month" else 3
-            ranges = _in_iso_year(as_of, months) if iso_year else [
-                _block(as_of.year, as_of.month, months)
-            ]
+            in_calendar_year = [_block(as_of.year, as_of.month, months)]
+            ranges = _in_iso_year(as_of, months) if iso_year else in_calendar_year
         case "this_year":
             ranges = [_block(as_of.year, as_of.month, 12)]
         case _:

@@ -56,15 +56,15 @@ def poll_gaps(quotes: DataFrame) -> DataFrame:
     """
     schedule = range(clock.FIRST_POLL, clock.LAST_POLL + 1, clock.SLOT_MINUTES)
     labels = F.lit([f"{minute // 60:02}:{minute % 60:02}" for minute in schedule])
-    slot = F.col("slot")
-    position = ((clock.minute_of_day(slot) - clock.FIRST_POLL) / clock.SLOT_MINUTES).cast("int")
+    position = F.col("slot") - clock.FIRST_POLL // clock.SLOT_MINUTES
+    slot_date = F.date_add("call_at", (F.col("slot") / clock.SLOTS_PER_DAY).cast("int"))
     scheduled = F.col("position").between(0, len(schedule) - 1)
     seen = F.when(scheduled & F.isnotnull("price"), F.expr("shiftleft(1, position)")).otherwise(0)
     return (
-        quotes.withColumn("slot", clock.half_hour_slot(F.col("call_at")))
-        .where(clock.is_weekday(slot))
+        quotes.withColumn("slot", clock.slot_of_day(F.col("call_at")))
+        .where(clock.is_weekday(slot_date))
         .withColumn("position", position)
-        .groupBy("ticker_symbol", slot.cast("date").alias("slot_date"))
+        .groupBy("ticker_symbol", slot_date.alias("slot_date"))
         .agg(
             F.count("*").alias("quote_count"),
             F.count_if(~scheduled).alias("off_schedule"),

@@ -5,6 +5,8 @@ running totals that grow through the session in much the same way for every stoc
 """
 
 import logging
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -120,17 +122,16 @@ def _hold_out(quotes: DataFrame, first_day: date) -> tuple[VolumeModel, DataFram
     return VolumeModel.fit(quotes.where(is_earlier)), quotes.where(~is_earlier)
 
 
-def _effects(residuals: list[tuple[int, int, float]], bucket_of, prior_quotes: int) -> list[float]:
+def _effects(
+    residuals: Iterable[tuple[int, int, float]], bucket_of: Callable[[int], int], prior_quotes: int
+) -> list[float]:
     """Per quarter hour, the mean residual of its bucket; 0 for a bucket without quotes."""
-
-    def effect(bucket: int) -> float:
-        inside = [
-            (count, total) for quarter, count, total in residuals if bucket_of(quarter) == bucket
-        ]
-        weight = sum(count for count, _ in inside) + prior_quotes
-        return sum(total for _, total in inside) / weight if inside else 0.0
-
-    return [effect(bucket_of(quarter)) for quarter in range(_QUARTER_HOURS)]
+    counts, totals = Counter(), Counter()
+    for quarter, count, total in residuals:
+        counts[bucket_of(quarter)] += count
+        totals[bucket_of(quarter)] += total
+    buckets = map(bucket_of, range(_QUARTER_HOURS))
+    return [totals[bucket] / max(counts[bucket] + prior_quotes, 1) for bucket in buckets]
 
 
 def _listed(values: list[float]) -> Column:

@@ -321,3 +321,10 @@ def test_hops_across_regions_and_through_a_crowd(spark, offices, task_size):
     rows = frame(spark, "id bigint, x double, y double", points)
     found = proximity.hops_from_nearest(rows, (0.0, 0.0), 1.0, task_size)
     assert_rows(found.select("id", "hops"), [(n, hops.get(n)) for n, _, _ in points[:-1]])
+
+
+def test_an_office_at_the_address_of_the_source_is_one_hop_away(spark):
+    points = [(2, 0.0, 0.0), (1, 0.0, 0.0), (3, 1.0, 0.0), (4, 1.0, 0.0)]
+    rows = frame(spark, "id bigint, x double, y double", points)
+    found = proximity.hops_from_nearest(rows, (0.5, 0.0), 1.0)
+    assert_rows(found, [(1, 0.5, 0), (2, 0.5, 1), (3, 0.5, 1), (4, 0.5, 1)])
