@@ -24,6 +24,8 @@ US_REGIONS = (
 # Volume suffixes and the powers of ten they stand for.
 VOLUME_UNITS = {"K": 3, "M": 6}
 EXTENDED_VOLUME_UNITS = {"K": 3, "M": 6, "B": 9, "T": 12, "": 0}
+# With more whole digits than this, a volume could overflow a double.
+_FINITE_NUMBER = r"0*[0-9]{1,296}(?:\.[0-9]+)?"
 
 
 def parse_volume(text: Column, units: Mapping[str, int] = VOLUME_UNITS) -> Column:
@@ -38,7 +40,7 @@ def parse_volume(text: Column, units: Mapping[str, int] = VOLUME_UNITS) -> Colum
         )
         for suffix, power in sorted(units.items(), key=lambda unit: -len(unit[0]))
     ]
-    well_formed = text.rlike(rf"\A[0-9]+(?:\.[0-9]+)?(?:{'|'.join(units)})\z")
+    well_formed = text.rlike(rf"\A{_FINITE_NUMBER}(?:{'|'.join(units)})\z")
     return F.when(well_formed, F.coalesce(*readings).try_cast("double"))
 
 

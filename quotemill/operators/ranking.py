@@ -80,5 +80,5 @@ def _key_and_band(measure: str, ascending: bool) -> tuple[str, str]:
     last_band = _MAX_DOUBLINGS * _BANDS_PER_DOUBLING
     return (
         f"coalesce({signed}, double('NaN')) AS _key",
-        f"coalesce(int({doublings} * {_BANDS_PER_DOUBLING}), {last_band}) AS _band",
+        f"coalesce(try_cast({doublings} * {_BANDS_PER_DOUBLING} AS int), {last_band}) AS _band",
     )

@@ -8,6 +8,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from quotemill.sources.files import OwnedFolder
 
 _application_folders: dict[str, OwnedFolder] = {}
+_scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
 _lock = threading.Lock()
 
 
@@ -59,10 +61,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
-    """A new folder that every executor can reach. It lasts until ``clear_scratch``."""
+    """A new folder that every executor can reach, kept to the end of its scope if it has one."""
     root = _shared_root(spark)
     application = _application_folders.setdefault(root, OwnedFolder(spark, root, "quotemill"))
-    return OwnedFolder(spark, application.path, label)
+    folder = OwnedFolder(spark, application.path, label)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside the block."""
+    made: list[OwnedFolder] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def clear_scratch() -> None:

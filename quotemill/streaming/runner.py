@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.operators.scratch import scratch_scope
 from quotemill.sources.tables import Batch
 
 
@@ -33,7 +34,8 @@ class Schedule:
 
         def deliver(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, Batch(f"stream-{query_id}", number))
+            with scratch_scope():
+                handle(rows, Batch(f"stream-{query_id}", number))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (

@@ -96,6 +96,11 @@ def test_extended_volume_units(spark):
     assert found == [3.1e9, 2e12, 900, 1500, None, None]
 
 
+def test_a_volume_is_never_infinite(spark):
+    texts = ["9" * 400 + "K", "0" * 400 + "1K"]
+    assert evaluate(spark, "string", texts, fields.parse_volume(F.col("v"))) == [None, 1000]
+
+
 def test_locations(spark):
     places = {
         "Austin, Texas": ("Austin", "Texas", fields.USA),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quotemill.operators.joins import lookup, repeat_in_order, tile, tiled_join
 from quotemill.operators.ordering import max_before, number_rows
 from quotemill.operators.ranking import dense_rank, top_ranks
-from quotemill.operators.scratch import materialize, scratch_folder, snapshot
+from quotemill.operators.scratch import materialize, scratch_folder, scratch_scope, snapshot
 from quotemill.operators.sizing import fits_broadcast
+from quotemill.sources import files
 from tests.support import assert_rows, frame, settings
 
 
@@ -131,6 +132,13 @@ def test_a_snapshot_measures_stores_and_frees_its_rows(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_scope_removes_only_what_was_made_inside_it(spark):
+    outside = snapshot(spark.range(1))
+    with scratch_scope():
+        inside = snapshot(spark.range(1))
+    assert files.exists(spark, outside.folder.path) and not files.exists(spark, inside.folder.path)
+
+
 def test_scratch_lies_in_the_folder_that_the_cluster_names(monkeypatch):
     monkeypatch.setattr("quotemill.operators.scratch._application_folders", {})
     session = SimpleNamespace(sparkContext=None, conf={"spark.checkpoint.dir": "/shared/"})

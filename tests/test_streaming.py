@@ -48,6 +48,15 @@ def finish_despite_crashes(job, *arguments):
     assert run_with_crashes(lambda: job(*arguments).awaitTermination()) >= 2
 
 
+def test_streams_with_different_progress_folders_are_different_writers(landing, tmp_path):
+    land(tmp_path, "raw_quotes", [quote("A", "2025-12-18")])
+    quotes, batches = landing.stream("raw_quotes"), []
+    for folder in ("first", "second"):
+        schedule = Schedule(str(tmp_path / folder))
+        schedule.start(quotes, lambda _, batch: batches.append(batch)).awaitTermination()
+    assert [batch.number for batch in batches] == [0, 0] and batches[0] != batches[1]
+
+
 def test_replies(spark, in_three_files, landing, warehouse, schedule, tmp_path):
     replies, pages = in_three_files("quote_replies"), landing.read("list_pages")
     finish_despite_crashes(loads.stream_replies, replies, pages, warehouse, schedule)
