@@ -212,7 +212,8 @@ def _fit_centroids(sample: pa.Table, clusters: int, outlier_share: float) -> pa.
     # A new text is no part of a centroid, so each sampled one is measured as if it were left out.
     own = np.arange(len(vectors)), assigned
     products = cosines[own] * lengths[assigned]
-    cosines[own] = (products - 1) / np.sqrt(np.maximum(lengths[assigned] ** 2 - 2 * products + 1, 1))
+    lengths_without = np.sqrt(np.maximum(lengths[assigned] ** 2 - 2 * products + 1, 1))
+    cosines[own] = (products - 1) / lengths_without
     floor = max(0.0, float(np.quantile(cosines.max(axis=1), outlier_share)))
     return pa.table(
         {

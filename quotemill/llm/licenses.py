@@ -66,9 +66,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         .where(F.col("digest") != F.unhex(canonical_digest(F.lit(""))))
         .distinct()
     )
-    passages = docs.select(
-        "doc_id", document_key().alias("document"), F.inline(let(_canonical_lines("text"), _passages))
-    )
+    digested = F.inline(let(_canonical_lines("text"), _passages))
+    passages = docs.select("doc_id", document_key().alias("document"), digested)
     is_entire = F.col("is_entire")
     findings = (
         lookup(passages, digests, "digest", spread="document", how="left")

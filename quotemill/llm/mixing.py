@@ -66,7 +66,8 @@ def plan_mix(
 
 def take_copies(planned: DataFrame) -> DataFrame:
     """The mix itself: each row of ``plan_mix`` as often as it is taken, with ``epoch`` from 1."""
-    return planned.where("copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    epochs = F.sequence(F.lit(1), "copies")
+    return planned.where("copies > 0").withColumn("epoch", F.explode(epochs))
 
 
 def _source_key() -> Column:

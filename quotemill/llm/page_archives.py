@@ -1,4 +1,4 @@
-"""Web pages (``page_id``, ``url``, ``html``) in WARC archives that store a repeated payload once."""
+"""Web pages (``page_id``, ``url``, ``html``) in WARC archives that store repeats only once."""
 
 from datetime import UTC, datetime
 from typing import Any

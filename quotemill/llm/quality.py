@@ -1,4 +1,4 @@
-"""Line-first cleaning: drop bad lines, then documents that lose too much. Runs wholly in the JVM."""
+"""Line-first cleaning: drop bad lines, then documents that lose too much. All in the JVM."""
 
 import re
 from dataclasses import dataclass

@@ -30,12 +30,15 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_sql(name: str) -> str:
-    """DuckDB SQL for the columns of the named job that plain SQL can state; used to test the job."""
+    """The named DuckDB statement, against which a job's exact columns are tested."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's nearest language, by a model that never saw the ``held_out`` fifth of them."""
+    """Every text's nearest language, by a model that never saw the ``held_out`` fifth of them.
+
+    A document with a null id is in no fold: it is not learnt from, and ``held_out`` is null.
+    """
     fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
     docs = read_documents(spark, data_dir).withColumn("held_out", fold == 0)
     model = language.fit_language_model(docs.where("NOT held_out"))
@@ -56,7 +59,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, in at most two epochs."""
+    """The words that a mix of 150% of the corpus takes from each document, at most twice over."""
     return plan_source_mix(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies"
     )
@@ -102,7 +105,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's number of BPE tokens, with digests of the tokens and of the text they decode to."""
+    """Every text's number of BPE tokens, with digests of these and of what they decode to."""
     vocabulary = bpe.load_vocabulary(spark)
     encoded = bpe.encode_texts(read_documents(spark, data_dir), vocabulary)
     return bpe.decode_tokens(encoded, vocabulary).selectExpr(

@@ -23,7 +23,8 @@ def shingle_hashes(text: bytes, length: int, seed: int) -> Iterator[np.ndarray]:
         held += block[0].lower().split()
         if (shingles := len(held) - length + 1) > 0:
             joined = map(b" ".join, zip(*(held[offset:] for offset in range(length))))
-            yield np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(seed)), np.uint64, shingles)
+            hashes = map(xxhash.xxh64_intdigest, joined, repeat(seed))
+            yield np.fromiter(hashes, np.uint64, shingles)
             held, is_short = held[shingles:], False
     if is_short and held:
         yield np.array([xxhash.xxh64_intdigest(b" ".join(held), seed)], np.uint64)

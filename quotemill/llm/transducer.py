@@ -48,7 +48,7 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     reach: dict[str, int] = {}
     for left, right in merges:
         if left + right in left_part or any(x[1:] and x not in left_part for x in (left, right)):
-            raise ValueError(f"the merge {left!r} + {right!r} is repeated or comes before its parts")
+            raise ValueError(f"the merge {left!r} + {right!r} is repeated or before its parts")
         behind, start = 0, right
         while start:
             behind, start = max(behind, reach.get(start, 0)), left_part.get(start)

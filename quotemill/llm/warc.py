@@ -147,7 +147,7 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not self._can_push(condition)]
 
     def partitions(self) -> Sequence[api.InputPartition]:
-        """Whole files, packed largest first: a record boundary cannot be told from inside a file."""
+        """Whole files, packed largest first: from inside one, no record boundary is certain."""
         files = sorted(_archives(self._options["path"]), key=lambda file: (-file.size, file.path))
         share = sum(file.size for file in files) / int(self._options.get("min_partitions", 1))
         limit = min(int(self._options.get("partition_bytes", _DEFAULT_BYTES)), share)
@@ -230,9 +230,8 @@ class WarcWriter(api.DataSourceArrowWriter):
     def _encode(self, row: dict[str, Any]) -> bytes:
         if missing := [name for name in _MANDATORY if row.get(name) is None]:
             raise ValueError(f"a record needs {', '.join(missing)}")
-        headers = {
-            field: str(row[name]) for name, field in self._fields.items() if row.get(name) is not None
-        }
+        values = {field: row.get(name) for name, field in self._fields.items()}
+        headers = {field: str(value) for field, value in values.items() if value is not None}
         block = row.get("payload") or b""
         if row.get("http_headers") is not None:
             block = row["http_headers"].encode() + b"\r\n\r\n" + block

@@ -46,7 +46,7 @@ def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> b
 
 
 def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a seekable file. A block not read before the next record is asked for is skipped.
+    """The records of a seekable file. A block is skipped unless read before the next record.
 
     Skipping costs nothing in plain files and in members with a skip length. Other gzip files have
     to be inflated to find the next record, but their skipped blocks are never held.
@@ -55,7 +55,8 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
         start = file.seek(-len(head), io.SEEK_CUR)
         opening, extra, size, _ = struct.unpack(_HEAD, head.ljust(_HEAD_BYTES))
         if (opening, extra) != (_MEMBER_START, _SKIP_FIELD) or size <= len(head):
-            yield from _in_sequence(gzip.GzipFile(fileobj=file) if head[:2] == _GZIP_MAGIC else file)
+            is_gzip = head.startswith(_GZIP_MAGIC)
+            yield from _in_sequence(gzip.GzipFile(fileobj=file) if is_gzip else file)
             return
         member = io.BufferedReader(_Member(file, size), _INFLATE_STEP)
         if headers := _read_headers(member):

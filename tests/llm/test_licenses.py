@@ -33,8 +33,9 @@ def test_a_licence_is_found_however_it_is_dressed(spark):
 
 
 def test_notices_count_only_as_whole_lines_or_paragraphs(spark, as_if_large):
+    two_notices = "released under the MIT licence\n// SPDX-License-Identifier: ISC"
     expected = {
-        f"{prose(1)}\nreleased under the MIT licence\n// SPDX-License-Identifier: ISC": ["ISC", "MIT"],
+        f"{prose(1)}\n{two_notices}": ["ISC", "MIT"],
         f"{prose(2)}\n\n{full_text('MPL-2.0')}\n{prose(3)}": ["MPL-2.0"],
         f"{prose(4)}\nAll rights reserved.": [RIGHTS_RESERVED],
         f"{prose(5)}\nLicensed under a GPLv3.": ["GPL-3.0-only"],
@@ -57,7 +58,8 @@ def test_no_two_builtin_licences_share_a_digest(spark):
 def test_a_catalog_of_ones_own_may_hold_twins_and_junk(spark, tmp_path):
     for name in ("Own-2", "Own-1"):
         (tmp_path / f"{name}.txt").write_text("Do as you\nplease.")
-    junk = frame(spark, "license_id string, text string", [("Blank", "--"), (None, "x"), ("No", None)])
+    unusable = [("Blank", "--"), (None, "x"), ("No", None)]
+    junk = frame(spark, "license_id string, text string", unusable)
     known = read_licenses(spark, str(tmp_path)).union(junk)
     result = scan_licenses(documents(spark, ["DO AS YOU PLEASE", "", "x"]), known)
     assert sorted(result.select("doc_id", "text_license", "licenses").collect()) == [

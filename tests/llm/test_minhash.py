@@ -60,7 +60,8 @@ def test_fingerprints_are_packed_and_null_ones_have_no_likeness(spark):
 def test_shingles_run_across_blocks():
     text = prose(1, 4000).encode()
     words = text.lower().split()
-    expected = [xxhash.xxh64_intdigest(b" ".join(words[n : n + 5]), 7) for n in range(len(words) - 4)]
+    shingles = (b" ".join(words[n : n + 5]) for n in range(len(words) - 4))
+    expected = [xxhash.xxh64_intdigest(shingle, 7) for shingle in shingles]
     blocks = list(shingle_hashes(text, 5, 7))
     assert len(blocks) > 1 and np.concatenate(blocks).tolist() == expected
 

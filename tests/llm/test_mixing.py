@@ -10,9 +10,10 @@ from tests.support import frame, settings
 
 
 def water_fill(sizes: dict, weights: dict, growth: float, max_epochs: float) -> dict:
-    targets, budget, weights = dict.fromkeys(sizes, 0.0), growth * sum(sizes.values()), dict(weights)
+    targets, weights = dict.fromkeys(sizes, 0.0), dict(weights)
+    budget = growth * sum(sizes.values())
     while weights:
-        targets |= {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
+        targets |= {name: budget * weights[name] / sum(weights.values()) for name in weights}
         if not (over := [name for name in weights if targets[name] > max_epochs * sizes[name]]):
             break
         for name in over:
@@ -81,4 +82,5 @@ def test_the_draw_depends_on_the_seed_alone(spark):
 def test_weights_are_dealt_in_code_point_order_with_null_last(spark):
     names = ["", "Z", "a", "￮", "😀", None]
     docs = documents(spark, [(1, "x", "aa", name) for name in reversed(names)])
-    assert dict(cyclic_weights(docs, (3, 1, 2, 7)).collect()) == dict(zip(names, (3, 1, 2, 7, 3, 1)))
+    dealt = cyclic_weights(docs, (3, 1, 2, 7))
+    assert dict(dealt.collect()) == dict(zip(names, (3, 1, 2, 7, 3, 1)))

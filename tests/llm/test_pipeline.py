@@ -25,8 +25,8 @@ def test_the_decision_of_every_stage_takes_effect(spark, tmp_path):
     result = decode_tokens(run(spark, str(tmp_path)), load_vocabulary(spark)).collect()
     first_source = Counter((row.doc_id, row.decoded) for row in result if row.source == "a")
     assert first_source == {(1, prose(2)): 2, (4, one_line): 2}
-    kept_words = 192 + 4800 + 30 * 480
-    assert sum(len(row.decoded.split()) for row in result) == pytest.approx(1.5 * kept_words, abs=240)
+    kept_words, mixed_words = 192 + 4800 + 30 * 480, sum(len(x.decoded.split()) for x in result)
+    assert mixed_words == pytest.approx(1.5 * kept_words, abs=240)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in result)
 
 

@@ -59,6 +59,7 @@ def test_the_ready_made_job_equals_plain_sql_and_follows_the_labels(spark, data_
     folder = str(data_root / "sf0.01")
     result = queries.quality_verdicts(spark, folder)
     assert_matches_sql(result, "quality_measures", documents=queries.read_documents(spark, folder))
-    judged = result.where("n_words >= 50").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = result.where("n_words >= 50").join(labels, "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -34,7 +34,8 @@ def test_equals_brute_force(spark, as_if_large):
 def test_a_passage_stays_where_it_came_first_and_stock_phrases_stay_everywhere(spark):
     passage, stock = prose("passage", 3) + "\n", "Yes. Thank you. Good night.\n"
     before = [prose(n) + "\n" for n in range(3)]
-    texts = [before[0] + passage, before[1] + passage + prose(3), before[2] + stock, stock, None, ""]
+    texts = [before[0] + passage, before[1] + passage + prose(3), before[2] + stock]
+    texts += [stock, None, ""]
     result = by_id(remove_repeated_spans(documents(spark, texts)))
     assert [result[n].text for n in range(6)] == [texts[0], before[1] + prose(3), *texts[2:]]
     assert result[1].removed_spans == [(len(before[1]), len(before[1] + passage))]

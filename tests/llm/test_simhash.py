@@ -53,7 +53,8 @@ def test_the_ready_made_job_equals_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = by_id(queries.read_documents(spark, folder))
     prints = {key: plain_simhash(row.text) for key, row in docs.items()}
-    expected = [(key, f"{prints[key]:016x}", name) for key, name in plain_components(prints).items()]
+    components = plain_components(prints)
+    expected = [(key, f"{prints[key]:016x}", components[key]) for key in prints]
     assert sorted(queries.near_duplicate_components(spark, folder).collect()) == sorted(expected)
 
 

@@ -88,7 +88,7 @@ def test_pushed_filters_mean_what_they_mean_in_sql(spark, tmp_path):
 def test_one_frame_serves_several_filters(spark, tmp_path):
     (tmp_path / "x.warc").write_bytes(record("request", "a", b"") + record("response", "b", b""))
     records = read_warc(spark, str(tmp_path)).select("record_type")
-    requests, responses = (records.where(F.col("record_type") == x) for x in ("request", "response"))
+    requests, responses = (records.where(records.record_type == x) for x in ("request", "response"))
     assert_rows(requests, [("request",)])
     assert records.count() == 2
     assert_rows(requests.union(responses), [("request",), ("response",)])
