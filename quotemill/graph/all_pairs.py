@@ -111,14 +111,14 @@ def _search_all(
     edges = materialize(edges)
     labels = component_labels(edges)
     placed = lookup(edges, labels.withColumnRenamed("id", "src"), "src", spread="dst")
-    large = snapshot(
-        placed.groupBy("component").count().where(F.col("count") > max_task_edges),
-        pairs=F.sum(F.pow(F.col("count") + 1, 2)),
-    )
+    placed = materialize(placed)
+    sizes = placed.groupBy("component").count()
+    large = snapshot(sizes.where(F.col("count") > max_task_edges), components=F.count("*"))
     bounded = lookup(placed, large.rows, "component", spread="dst", how="anti")
     results = [_work_items(bounded).mapInPandas(in_task, schema)]
-    if pairs := large.measures["pairs"]:
-        sources = lookup(labels, large.rows, "component", spread="id", how="semi")
+    if large.measures["components"]:
+        sources = materialize(lookup(labels, large.rows, "component", spread="id", how="semi"))
+        pairs = sources.groupBy("component").count().agg(F.sum(F.pow("count", 2))).first()[0]
         batches = math.ceil(pairs / (shuffle_width(edges) * _PAIRS_PER_PARTITION))
         with Router(both_ways(edges)) as router:
             for number in range(batches):

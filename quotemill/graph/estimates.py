@@ -6,22 +6,24 @@ reached it, so hundreds of searches cost little more than one.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.graph.components import component_labels
-from quotemill.graph.degrees import degrees
 from quotemill.graph.edges import both_ways, nodes_of
-from quotemill.graph.messages import Router, own, per_node, propagate, received
+from quotemill.graph.messages import Router, own, per_node, propagate
 from quotemill.graph.path_counts import dependencies
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize, snapshot
 
 _WORD = 64
+_ROUGH_LOTS = 12
+_LEAST_PIVOTS = 512
 
 
 def sampled_betweenness(edges: DataFrame, source_count: int, seed: int) -> DataFrame:
@@ -64,30 +66,31 @@ def closeness(edges: DataFrame, pivot_count: int = 512, seed: int = 0) -> DataFr
 
 
 def distance_profile(
-    edges: DataFrame, max_hops: int, pivot_count: int = 960, seed: int = 0
+    edges: DataFrame, max_hops: int, standard_error: float = 0.02, seed: int = 0
 ) -> DataFrame:
     """For 0 to ``max_hops`` hops, the estimated ordered pairs of nodes within that distance.
 
-    How far a node's first hops carry differs hugely, so a plain sample would be erratic. Nodes are
-    stratified by the order of magnitude of their two-step walks, and each pivot counts for its
-    share of its stratum.
+    How many nodes a node reaches differs hugely, so a plain sample would be erratic. A first search
+    therefore sketches every node's reach roughly. Nodes are stratified by it, and the number of
+    pivots grows until the spread within the strata promises the relative ``standard_error`` at
+    every distance. In the second search each pivot counts, exactly, for its share of its stratum.
     """
     edges = materialize(edges)
     with Router(both_ways(edges)) as router:
-        nodes = materialize(
-            router.deliver(degrees(edges).withColumn("active", F.lit(True)))
-            .groupBy("id")
-            .agg(F.sum(received("degree")).alias("walks"))
-            .withColumn("stratum", F.log2("walks").cast("int"))
-        )
-        allotment = _allot_pivots(nodes, pivot_count)
+        nodes = _stratified_by_reach(router, nodes_of(edges), max_hops, seed)
+        allotment = _allot_pivots(nodes, _history(max_hops), standard_error)
         stratum, position = F.col("stratum"), F.col("position")
+        likely = nodes.where(_uniform(_draw(seed)) <= F.lit(allotment.share_drawn)[stratum])
         pivots = (
-            _first_drawn(nodes, "stratum", max(allotment.quota), seed)
+            _first_drawn(likely, "stratum", max(allotment.quota), seed)
             .where(position < F.lit(allotment.quota)[stratum])
             .withColumn("position", position + F.lit(allotment.first_bit)[stratum])
         )
-        reach = _weighted_reach(router, pivots, allotment.word_weights, max_hops)
+        weights = allotment.word_weights
+        words = _word_names(len(weights))
+        terms = (f"bit_count({word}) * {weight!r}D" for word, weight in zip(words, weights))
+        start = pivots.select("id", *_own_bit(words))
+        reach = _reach_by_hops(router, start, F.bit_or, " + ".join(terms), max_hops).drop("id")
     # Decimal sums do not depend on row order, so equal columns give equal totals.
     totals = F.array(*(F.sum(F.col(name).cast("decimal(22,4)")) for name in reach.columns))
     return (
@@ -119,22 +122,21 @@ def _mean_hops_to_pivots(router: Router, pivots: DataFrame, pivot_count: int) ->
     return flooded.selectExpr("id", "component", "is_pivot", "total_hops / seen AS mean_hops")
 
 
-def _weighted_reach(
-    router: Router, pivots: DataFrame, word_weights: Sequence[float], max_hops: int
+def _history(max_hops: int) -> list[str]:
+    return [f"within_{hops}" for hops in range(max_hops + 1)]
+
+
+def _reach_by_hops(
+    router: Router, start: DataFrame, union: Callable[[str], Column], reach: str, max_hops: int
 ) -> DataFrame:
-    """A row per node and a column per number of hops: the weight of the pivots that near to it."""
-    words = _word_names(len(word_weights))
-    terms = (f"bit_count({word}) * {weight!r}D" for word, weight in zip(words, word_weights))
-    reach = " + ".join(terms)
-    # Each step shifts these columns down by one and puts the newest reach into the last.
-    history = [f"within_{hops}" for hops in range(max_hops + 1)]
-    start = (
-        pivots.select("id", *_own_bit(words))
-        .selectExpr("*", f"{reach} AS reach")
-        .selectExpr("id", *words, *(f"reach AS {name}" for name in history), "true AS active")
+    """Flood the sets in the columns of ``start``; give each node's ``reach`` at each hop."""
+    sets, history = start.drop("id").columns, _history(max_hops)
+    start = start.selectExpr("*", f"{reach} AS reach").selectExpr(
+        "id", *sets, *(f"reach AS {name}" for name in history), "true AS active"
     )
+    # Each step shifts the history down by one column and puts the newest reach into the last.
     merge = [
-        *(F.bit_or(word).alias(word) for word in words),
+        *(union(name).alias(name) for name in sets),
         *(own(later).alias(earlier) for earlier, later in pairwise(history)),
     ]
 
@@ -142,33 +144,72 @@ def _weighted_reach(
         merged = rows.groupBy("id").agg(*merge).selectExpr("*", f"{reach} AS {history[-1]}")
         return merged.selectExpr("*", f"NOT {history[-1]} <=> {history[-2]} AS active")
 
-    return propagate(router, materialize(start), flood, max_hops).select(history)
+    return propagate(router, materialize(start), flood, max_hops).select("id", *history)
+
+
+def _stratified_by_reach(router: Router, nodes: DataFrame, max_hops: int, seed: int) -> DataFrame:
+    """Each node's rough reach per hop as a multiple of the mean, and a ``stratum`` by the largest.
+
+    The least of n exponential lots is about 1/n, so a few such minima size a set (Cohen, 1997).
+    """
+    lots = [f"lot_{index}" for index in range(_ROUGH_LOTS)]
+    draws = (-F.log(_uniform(F.xxhash64(_draw(seed), F.lit(name)))) for name in lots)
+    start = nodes.select("id", *(draw.alias(name) for draw, name in zip(draws, lots)))
+    rough = _reach_by_hops(router, start, F.min, f"1 / ({' + '.join(lots)})", max_hops)
+    history = _history(max_hops)
+    means = rough.agg(*(F.avg(F.col(x).cast("decimal(22,6)")) for x in history)).first()
+    relative = {name: F.col(name) / float(mean or 1) for name, mean in zip(history, means)}
+    largest = F.greatest(F.lit(1.0), *history)
+    return rough.withColumns(relative).withColumn("stratum", F.log2(largest).cast("int"))
 
 
 class _Allotment(NamedTuple):
-    """Per stratum its first bit and number of pivots; per word, the nodes that a bit counts for."""
+    """Per stratum its first bit, its number of pivots and a share of nodes sure to hold as many.
+
+    Per word, the nodes that each of its bits counts for.
+    """
 
     first_bit: list[int]
     quota: list[int]
+    share_drawn: list[float]
     word_weights: list[float]
 
 
-def _allot_pivots(nodes: DataFrame, pivot_count: int) -> _Allotment:
-    """A stratum gets whole words, by its share of the nodes or of the walks if that is greater.
+def _allot_pivots(nodes: DataFrame, history: Sequence[str], standard_error: float) -> _Allotment:
+    """Add one word of pivots at a time, where it most helps the least certain distance.
 
-    There are at most 64 strata, one per power of two.
+    There are at most 64 strata, one per power of two. A node's stratum bounds what it can add to
+    any total, so the words needed do not grow with the size of the graph.
     """
-    strata = nodes.groupBy("stratum").agg(F.count("*"), F.expr("sum(double(walks))")).collect()
-    all_nodes = sum(count for _, count, _ in strata)
-    all_walks = sum(walks for _, _, walks in strata)
-    top = max((stratum for stratum, _, _ in strata), default=0)
-    first_bit, quota, weights = [0] * (top + 1), [0] * (top + 1), []
-    for stratum, count, walks in sorted(strata):
-        wanted = min(count, pivot_count * max(count / all_nodes, walks / all_walks))
-        word_count = math.ceil(wanted / _WORD)
-        first_bit[stratum], quota[stratum] = len(weights) * _WORD, min(count, word_count * _WORD)
-        weights += [count / quota[stratum]] * word_count
-    return _Allotment(first_bit, quota, weights or [0.0])
+    strata = nodes.groupBy("stratum").agg(F.count("*"), *map(F.var_pop, history)).collect()
+    sizes, spreads = np.zeros(_WORD, np.int64), np.zeros((_WORD, len(history)))
+    for stratum, size, *variances in strata:
+        sizes[stratum], spreads[stratum] = size, variances
+
+    def variance_parts(quota: np.ndarray) -> np.ndarray:
+        unseen_per_pivot = (sizes - quota) / np.maximum(quota, 1)
+        return spreads * (sizes * unseen_per_pivot / max(float(sizes.sum()), 1) ** 2)[:, None]
+
+    quota = np.minimum(sizes, _WORD)
+    while (parts := variance_parts(quota)).sum(axis=0).max() > standard_error**2:
+        raised = np.minimum(sizes, quota + _WORD)
+        best = (parts - variance_parts(raised))[:, parts.sum(axis=0).argmax()].argmax()
+        quota[best] = raised[best]
+    # Sketches of overlapping sets err together and can hide some spread, hence a least number.
+    least = sizes * min(1.0, _LEAST_PIVOTS / max(sizes.sum(), 1))
+    words = np.ceil(np.maximum(quota, least) / _WORD).astype(int)
+    quota = np.minimum(sizes, words * _WORD)
+    return _Allotment(
+        ((words.cumsum() - words) * _WORD).tolist(),
+        quota.tolist(),
+        ((2 * quota + _WORD) / np.maximum(sizes, 1)).tolist(),
+        (sizes / np.maximum(quota, 1)).repeat(words).tolist() or [0.0],
+    )
+
+
+def _uniform(draw: Column) -> Column:
+    """A hash as a number strictly between 0 and 1, in the same order."""
+    return (F.shiftright(draw, 12) + 0.5) / 2.0**52 + 0.5
 
 
 def _draw(seed: int) -> Column:

@@ -12,10 +12,8 @@ from quotemill.graph import (
     all_pairs,
     components,
     edges,
-    estimates,
     holdings,
     influence,
-    neighbourhoods,
     proximity,
     summaries,
     traversal,
@@ -23,7 +21,7 @@ from quotemill.graph import (
 from quotemill.graph.messages import Router
 from quotemill.plans import network
 from tests import brute_force
-from tests.support import assert_rows, frame, settings, sql
+from tests.support import assert_rows, frame, land, settings, sql
 
 LINK = "src bigint, dst bigint"
 ODD_LINKS = [(None, 1), (1, None), (7, 7), (1, 2), (2, 1), (1, 2), (-(2**63), 2**63 - 1)]
@@ -35,6 +33,11 @@ def graph_of(spark, links):
     return edges.undirected(frame(spark, LINK, links))
 
 
+def landed(folder, links) -> str:
+    land(folder, "firm_links", links)
+    return str(folder)
+
+
 def sample_links(data_root, scale, condition="true"):
     return sql(
         data_root / scale, f"SELECT src, dst, link_type FROM firm_links WHERE {condition}"
@@ -160,10 +163,10 @@ def test_owner_betweenness_on_the_samples(spark, data_root):
 
 
 @pytest.mark.parametrize("links", [MIXED, ODD_LINKS], ids=["mixed", "fewer nodes than sources"])
-def test_sampled_betweenness_is_exact_for_its_sources(spark, links):
+def test_sampled_betweenness_is_exact_for_its_sources(spark, tmp_path, links):
     graph = brute_force.neighbours_of(links)
-    found = estimates.sampled_betweenness(graph_of(spark, links), source_count=10, seed=1).collect()
-    sources = [row.id for row in found if row.is_source]
+    found = network.graph_betweenness_sampled(spark, landed(tmp_path, links)).collect()
+    sources = [row.firm_id for row in found if row.is_source]
     assert len(sources) == min(10, len(graph))
     shares = brute_force.path_shares(graph, sources)
     for source in sources:
@@ -186,9 +189,9 @@ def searched_network(request, data_root):
     return links, {node: Counter(brute_force.search(graph, node)[0].values()) for node in graph}
 
 
-def test_estimated_closeness(spark, searched_network):
+def test_estimated_closeness(spark, tmp_path, searched_network):
     links, distances = searched_network
-    found = estimates.closeness(graph_of(spark, links)).collect()
+    found = network.graph_closeness_approx(spark, landed(tmp_path, links)).collect()
     assert len(found) == len(distances)
     ratios = []
     for node, reachable, estimate in found:
@@ -199,32 +202,47 @@ def test_estimated_closeness(spark, searched_network):
     assert sum(abs(ratio - 1) <= 0.1 for ratio in ratios) >= 0.95 * len(ratios)
 
 
-def test_estimated_distance_profile(spark, searched_network):
+def test_estimated_distance_profile(spark, tmp_path, searched_network):
     links, distances = searched_network
     pairs = sum(distances.values(), Counter())
-    found = sorted(estimates.distance_profile(graph_of(spark, links), max_hops=10).collect())
+    found = sorted(network.graph_distance_profile_approx(spark, landed(tmp_path, links)).collect())
     assert [hops for hops, _ in found] == list(range(11))
     assert all(first[1] <= second[1] for first, second in pairwise(found))
     for hops, estimate in found:
         assert estimate == pytest.approx(sum(pairs[n] for n in range(hops + 1)), rel=0.1)
 
 
-def test_node_sample_is_exact_in_size_repeatable_and_even(spark, as_if_large):
+@pytest.mark.parametrize("seed", [0, 42])
+def test_distance_profile_finds_a_few_far_reaching_nodes_among_cliques(spark, tmp_path, seed):
+    cliques, draw = 8000, random.Random(seed)
+    cycles = [draw.sample(range(-400, 0), 400) for _ in range(2)]
+    tangle = [pair for cycle in cycles for pair in pairwise([*cycle, cycle[0]])]
+    graph, pairs = brute_force.neighbours_of(tangle), Counter({0: 5 * cliques, 1: 20 * cliques})
+    for node in graph:
+        pairs.update(brute_force.search(graph, node)[0].values())
+    links = tangle + [x for n in range(cliques) for x in combinations(range(5 * n, 5 * n + 5), 2)]
+    found = network.graph_distance_profile_approx(spark, landed(tmp_path, links), seed=seed)
+    for hops, estimate in found.collect():
+        assert estimate == pytest.approx(sum(pairs[n] for n in range(hops + 1)), rel=0.05)
+
+
+def test_node_sample_is_exact_in_size_repeatable_and_even(spark, tmp_path_factory, as_if_large):
     links = ODD_LINKS + [(n, n * 7 % 1000) for n in range(1000)] + [(0, n) for n in range(1000)]
     graph = brute_force.neighbours_of(links)
 
     def draw(rows, seed):
-        return neighbourhoods.sample_nodes(graph_of(spark, rows), (2, 3), seed).collect()
+        folder = landed(tmp_path_factory.mktemp("links"), rows)
+        return network.graph_node_sample(spark, folder, seed).collect()
 
     sample = draw(links, 1)
-    kept = {row.id for row in sample if row.kept}
+    kept = {row.firm_id for row in sample if row.kept}
     assert len(kept) == len(graph) - 2 * len(graph) // 3
     assert abs(len(kept & set(range(500))) - 500 / 3) <= 3 * math.sqrt(500)
     assert_rows(
         sample, [(n, n in kept, sorted(graph[n] & kept) if n in kept else None) for n in graph]
     )
     assert_rows(draw(links[::-1], 1), sample)
-    assert {row.id for row in draw(links, 2) if row.kept} != kept
+    assert {row.firm_id for row in draw(links, 2) if row.kept} != kept
 
 
 def test_adjacency_pages_are_bounded_and_add_up_to_the_lists(spark):
@@ -236,6 +254,12 @@ def test_adjacency_pages_are_bounded_and_add_up_to_the_lists(spark):
     assert_rows(edges.adjacency_lists(arcs), [(n, len(to), sorted(to)) for n, to in joined.items()])
 
 
+def test_the_paged_query_holds_the_same_successors_as_the_plain_one(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    both = network.graph_adjacency_pages(spark, folder), network.graph_adjacency_list(spark, folder)
+    assert_rows(*(x.selectExpr(x.columns[0], f"explode({x.columns[-1]})") for x in both))
+
+
 @pytest.mark.parametrize("source", ["samples", "chains"])
 def test_role_summary(spark, data_root, source):
     if source == "samples":
@@ -256,6 +280,8 @@ def test_role_summary(spark, data_root, source):
     assert_rows(
         summary.nodes, [(n, labels[n], group[n], sizes[group[n]], len(kinds[n])) for n in labels]
     )
+    if source == "samples":
+        assert_rows(network.graph_role_summary(spark, str(data_root / "sf0.01")), summary.nodes)
     assert_rows(
         summary.edges,
         {(*sorted([group[n], other]), kind) for n in labels for kind, other in kinds[n]},
