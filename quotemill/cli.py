@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,7 @@ Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
 _SOURCE_TABLES = {spec.name: spec for spec in (RAW_QUOTES, MARKET_CAPS)}
+_FORMATS = ("parquet", "json")
 _STREAMS = ("replies", "staging", "high-water", "bars", "activity", "movers")
 
 
@@ -58,8 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "PATH"),
         help="keep one table elsewhere",
     )
+    warehouse.add_argument("--schema-prefix", help="of the views; default: made from the folder")
     landing.add_argument("--landing", required=True, help="folder of the landed input tables")
-    landing.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    landing.add_argument("--format", choices=_FORMATS, default="parquet")
     staging.add_argument("--rebuild", action="store_true", help="stage all quotes afresh")
     staging.add_argument("--strict", action="store_true", help="fail on unreadable fields")
     staging.add_argument("--states", type=Path, help="file with one US region name per line")
@@ -91,7 +93,10 @@ def build_parser() -> argparse.ArgumentParser:
     backfill = add("backfill", _backfill, warehouse)
     backfill.add_argument("dates", nargs="*", type=date.fromisoformat, help="default: all")
     add("freshness", _freshness, warehouse).add_argument("--max-age", default=MAX_CAP_AGE)
-    stream = add("stream", _stream, landing, warehouse)
+    add("live", _live, landing, warehouse)
+    stream = add("stream", _stream, warehouse)
+    stream.add_argument("--landing", help="read landed files; default: the warehouse's raw quotes")
+    stream.add_argument("--format", choices=_FORMATS, default="parquet")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help='such as "30 minutes"; default: catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
@@ -108,7 +113,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _adopt(spark: SparkSession, options: Options) -> None:
-    """Start a source table from existing Parquet files."""
+    """Start a source table as a copy of existing Parquet files."""
     _warehouse(spark, options).table(_SOURCE_TABLES[options.table]).adopt(options.path)
 
 
@@ -124,7 +129,7 @@ def _stage(spark: SparkSession, options: Options) -> None:
 
 
 def _transform(spark: SparkSession, options: Options) -> None:
-    """Stage, then publish the fifteen leaderboard views."""
+    """Stage, then publish the fifteen leaderboard views and print their names."""
     published = flows.transform(
         _warehouse(spark, options),
         options.as_of,
@@ -132,7 +137,7 @@ def _transform(spark: SparkSession, options: Options) -> None:
         _rules(options),
         iso_year=not options.calendar_year,
     )
-    published.groupBy("mart").count().orderBy("mart").show()
+    print(*published, sep="\n")
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
@@ -147,16 +152,25 @@ def _freshness(spark: SparkSession, options: Options) -> None:
     warehouse = _warehouse(spark, options)
     specs = (RAW_QUOTES, MARKET_CAPS, STAGED_QUOTES)
     updates = {spec.name: table_modified(warehouse.table(spec)) for spec in specs}
-    now = spark.sql("SELECT localtimestamp()").first()[0]
-    freshness_report(updates, [now], [options.max_age]).show(truncate=False)
+    freshness_report(updates, [_now(spark)], [options.max_age]).show(truncate=False)
+
+
+def _live(spark: SparkSession, options: Options) -> None:
+    """Stream new replies through the raw table into staging, bars and the quality report."""
+    landing = Inputs(spark, options.landing, options.format)
+    flows.run_live(landing, _warehouse(spark, options), lambda: _now(spark))
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job; it resumes where it last stopped."""
     landing, warehouse = Inputs(spark, options.landing, options.format), _warehouse(spark, options)
-    schedule = Schedule(f"{warehouse.root}/stream_progress/{options.job}", options.every)
-    source = "quote_replies" if options.job == "replies" else "raw_quotes"
-    rows, caps = landing.stream(source, options.files_per_batch), warehouse.table(MARKET_CAPS)
+    schedule = Schedule.of(warehouse, options.job, options.every)
+    rows, caps = warehouse.table(RAW_QUOTES), warehouse.table(MARKET_CAPS)
+    if options.landing:
+        source = "quote_replies" if options.job == "replies" else "raw_quotes"
+        rows = landing.stream(source, options.files_per_batch)
+    elif options.job == "replies":
+        raise SystemExit("the stream of replies needs --landing")
     match options.job:
         case "replies":
             query = loads.stream_replies(rows, landing.read("list_pages"), warehouse, schedule)
@@ -176,7 +190,11 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, dict(options.location))
+    return Warehouse(spark, options.warehouse, dict(options.location), options.schema_prefix)
+
+
+def _now(spark: SparkSession) -> datetime:
+    return spark.sql("SELECT localtimestamp()").first()[0]
 
 
 def _rules(options: Options) -> StagingRules:

@@ -1,16 +1,25 @@
 """The scheduled flows, each safe to restart after any step."""
 
-from datetime import date
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.ingest.caps import MARKET_CAPS, refresh_market_caps
+from quotemill.ingest.caps import MARKET_CAPS, MAX_CAP_AGE, refresh_market_caps, replace_market_caps
+from quotemill.ingest.freshness import modified_within
 from quotemill.ingest.quotes import RAW_QUOTES, ingest_quotes
 from quotemill.marts.leaderboards import publish_leaderboards, published_rows
+from quotemill.reports.quality import QUALITY_REPORT, QUARANTINE, validate_quotes
+from quotemill.sources.files import exists
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Batch, Warehouse
 from quotemill.staging.loads import StagingReport, append_new_quotes, load_staged
 from quotemill.staging.model import DEFAULT_RULES, STAGED_QUOTES, StagingRules
+from quotemill.streaming.bars import HALF_HOUR_BARS, stream_half_hour_bars
+from quotemill.streaming.loads import stream_replies, stream_staging
+from quotemill.streaming.runner import Schedule
 
 
 def stage(
@@ -33,11 +42,26 @@ def transform(
     rebuild: bool = False,
     rules: StagingRules = DEFAULT_RULES,
     iso_year: bool = True,
-) -> DataFrame:
-    """Stage, publish all leaderboards as of a date (default: today), and return their rows."""
+) -> list[str]:
+    """Stage, publish all leaderboards as of a date (default: today), and return their names."""
     stage(warehouse, rebuild, rules)
-    publish_leaderboards(warehouse, as_of, iso_year)
-    return published_rows(warehouse.spark)
+    return publish_leaderboards(warehouse, as_of, iso_year)
+
+
+def follow_staging(
+    warehouse: Warehouse, deliveries: Iterable[DataFrame], as_of: date | None = None
+) -> DataFrame:
+    """Stage each delivery of raw quotes as an increment, and record the leaderboards after each.
+
+    The views are published once, after the first. ``run_no`` counts the deliveries from 1.
+    """
+    staged, readings = warehouse.table(STAGED_QUOTES), []
+    for number, quotes in enumerate(deliveries, 1):
+        append_new_quotes(quotes, warehouse.table(MARKET_CAPS).read(), staged)
+        if number == 1:
+            publish_leaderboards(warehouse, as_of)
+        readings.append(published_rows(warehouse).select(F.lit(number).alias("run_no"), "*"))
+    return reduce(DataFrame.union, readings)
 
 
 def catch_up(landing: Inputs, warehouse: Warehouse, today: date) -> None:
@@ -54,3 +78,38 @@ def catch_up(landing: Inputs, warehouse: Warehouse, today: date) -> None:
         ingest_quotes(pages, replies, warehouse, batch=delivery)
     refresh_market_caps(landing.read("cap_replies"), warehouse, [today])
     stage(warehouse)
+
+
+def run_live(
+    landing: Inputs,
+    warehouse: Warehouse,
+    clock: Callable[[], datetime],
+    cap_date: date | None = None,
+) -> None:
+    """Stream landed replies into the raw table, and from there into staging, bars and reports.
+
+    Before the warehouse's first reply, its history is streamed with the caps that it came with.
+    Caps are replaced, with the replies of ``cap_date`` (default: the clock's date), only if their
+    table was last modified before the day that ``clock`` shows in the session's time zone.
+    """
+    raw, began = warehouse.table(RAW_QUOTES), clock()
+    ingestion = Schedule.of(warehouse, "replies")
+    if not exists(warehouse.spark, ingestion.checkpoint):
+        _follow_raw_quotes(landing, warehouse, began, cap_date)
+    replies, pages = landing.stream("quote_replies"), landing.read("list_pages")
+    stream_replies(replies, pages, warehouse, ingestion, day_by_day=True).awaitTermination()
+    _follow_raw_quotes(landing, warehouse, clock(), cap_date)
+    report = validate_quotes(raw.read(), warehouse.table(QUARANTINE))
+    warehouse.table(QUALITY_REPORT).load(report, "overwrite")
+
+
+def _follow_raw_quotes(
+    landing: Inputs, warehouse: Warehouse, now: datetime, cap_date: date | None
+) -> None:
+    """Refresh stale caps, then stream the unread raw quotes into the staged table and the bars."""
+    raw, caps = warehouse.table(RAW_QUOTES), warehouse.table(MARKET_CAPS)
+    staged, bars = warehouse.table(STAGED_QUOTES), warehouse.table(HALF_HOUR_BARS)
+    if not modified_within(caps, now, MAX_CAP_AGE):
+        replace_market_caps(landing.read("cap_replies"), warehouse, [cap_date or now.date()])
+    stream_staging(raw, caps, staged, Schedule.of(warehouse, "staging")).awaitTermination()
+    stream_half_hour_bars(raw, bars, Schedule.of(warehouse, "bars")).awaitTermination()

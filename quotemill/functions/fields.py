@@ -1,5 +1,6 @@
 """Readers for the free-text fields of quotes and mail headers."""
 
+import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
@@ -24,14 +25,14 @@ US_REGIONS = (
 # Volume suffixes and the powers of ten they stand for.
 VOLUME_UNITS = {"K": 3, "M": 6}
 EXTENDED_VOLUME_UNITS = {"K": 3, "M": 6, "B": 9, "T": 12, "": 0}
-# With more whole digits than this, a volume could overflow a double.
-_FINITE_NUMBER = r"0*[0-9]{1,296}(?:\.[0-9]+)?"
+_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 
 
 def parse_volume(text: Column, units: Mapping[str, int] = VOLUME_UNITS) -> Column:
     """Shares in a text such as ``812.4K``; null unless it is ASCII digits and one of ``units``.
 
-    The suffix becomes an exponent rather than a factor, so ``1.005K`` is exactly 1005.
+    The suffix becomes an exponent rather than a factor, so ``1.005K`` is exactly 1005. A volume
+    too large for a double is null.
     """
     readings = [
         F.when(
@@ -40,8 +41,9 @@ def parse_volume(text: Column, units: Mapping[str, int] = VOLUME_UNITS) -> Colum
         )
         for suffix, power in sorted(units.items(), key=lambda unit: -len(unit[0]))
     ]
-    well_formed = text.rlike(rf"\A{_FINITE_NUMBER}(?:{'|'.join(units)})\z")
-    return F.when(well_formed, F.coalesce(*readings).try_cast("double"))
+    well_formed = text.rlike(rf"\A{_NUMBER}(?:{'|'.join(units)})\z")
+    volume = F.when(well_formed, F.coalesce(*readings).try_cast("double"))
+    return F.nullif(volume, F.lit(math.inf))
 
 
 def has_volume_unit(text: Column) -> Column:
@@ -51,7 +53,7 @@ def has_volume_unit(text: Column) -> Column:
 
 def is_malformed_volume(text: Column) -> Column:
     """True if a volume text ends in K or M but has no plain number before that; never null."""
-    return has_volume_unit(text) & ~text.rlike(r"\A[0-9]+(?:\.[0-9]+)?.\z")
+    return has_volume_unit(text) & ~text.rlike(rf"\A{_NUMBER}.\z")
 
 
 def is_incomplete_location(location: Column) -> Column:

@@ -1,7 +1,7 @@
 """Expressions that pull one flat table out of an HTML page.
 
-Whole pages are handled by regular expressions inside the JVM. Python sees only the few cells that
-hold character entities. Quantifiers are possessive, so broken markup cannot cause backtracking.
+Whole pages are handled by regular expressions inside the JVM. Python sees only the few rows that
+hold rare entities. Quantifiers are possessive, so broken markup cannot cause backtracking.
 """
 
 import html
@@ -47,13 +47,21 @@ def row_cells(row: Column) -> Column:
     return F.regexp_extract_all(row, F.lit(r"(?i)<td>((?:[^<]++|<(?!/?t[dh]>))*+)"))
 
 
-def cell_text(cell: Column) -> Column:
-    """A cell with entities decoded. A single line loses its trailing line feeds; no other trim."""
+def has_rare_entity(text: Column) -> Column:
+    """True if the text may hold a character entity other than ``&amp;``."""
+    return text.rlike(r"&(?!amp;| )")
+
+
+def cell_text(cell: Column, rare_entities: bool) -> Column:
+    """A cell with entities decoded. A single line loses its trailing line feeds; no other trim.
+
+    Decoding ``rare_entities`` takes Python.
+    """
 
     @F.pandas_udf("string")
     def decode(cells: pd.Series) -> pd.Series:
         return cells.map(html.unescape, na_action="ignore")
 
-    decoded = F.coalesce(decode(F.when(cell.contains("&"), cell)), cell)
+    decoded = decode(cell) if rare_entities else F.replace(cell, F.lit("&amp;"), F.lit("&"))
     trimmed = F.regexp_replace(decoded, r"\A([^\n]++)\n++\z", "$1")
     return F.when(decoded.endswith("\n"), trimmed).otherwise(decoded)

@@ -30,12 +30,17 @@ def is_json_object(body: Column) -> Column:
     """True if ``body`` is one valid JSON object and nothing else.
 
     Spark's parser ignores what follows the first value and recovers from errors in the fields that
-    it is asked for. So it is asked for none of the body's, and the body is read as the first of two
-    array elements: the second is reached only if the body ends where its object does.
+    it is asked for. So it is asked for no field, and the body is read as the first of two array
+    elements: the second is reached only if the body ends where its object does. A body that closes
+    the array by itself reads the same without that second element, which gives it away.
     """
-    framed = F.concat(F.lit("["), body, F.lit(',{"_end_of_body":true}]'))
-    elements = F.from_json(framed, "array<struct<_end_of_body boolean>>", _STANDARD_JSON)
-    return elements.eqNullSafe(F.expr("array(struct(boolean(NULL)), struct(true))"))
+
+    def reads_as(objects: int) -> Column:
+        framed = F.concat(F.lit("["), body, F.lit(",{}" * (objects - 1) + "]"))
+        elements = F.from_json(framed, "array<struct<>>", _STANDARD_JSON)
+        return elements.eqNullSafe(F.array_repeat(F.struct(), objects))
+
+    return reads_as(2) & (~body.contains("]") | reads_as(1))
 
 
 def body_fault(body: Column, record: Column) -> Column:

@@ -8,45 +8,83 @@ doubles and turn to decimals only for a value that lands next to a half.
 Arguments are the names of double columns.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MEAN_PARTS = ("sum_whole", "sum_millionths", "value_count")
 
+# A total is added up with this many digits beyond the 17 that its largest value can have.
+_GUARD_DIGITS = 8
+
 
 def weighted_price(price: str, cap: str, total_cap: str, digits: int = 2) -> Column:
     """``price * cap / total_cap``, rounded; null if an input is null or the total is zero."""
-    return _round_quotient(
-        estimate=f"try_divide({cap}, {total_cap}) * {price}",
-        numerator=f"{_decimal(price)} * {_decimal(cap, 19, 3)}",
-        denominator=_decimal(total_cap, 24, 3),
-        digits=digits,
-    )
+
+    def side(half: str) -> str:
+        return _side_of_quotient([price, cap], total_cap, f"{half} / 1e{digits}")
+
+    return F.expr(_round(f"try_divide({cap}, {total_cap}) * {price}", side, digits))
 
 
 def point_change(start: str, end: str, digits: int = 2) -> Column:
     """``end - start``, rounded."""
-    return _round_quotient(f"{end} - {start}", f"{_decimal(end)} - {_decimal(start)}", "1", digits)
+    return F.expr(point_change_sql(start, end, digits))
+
+
+def point_change_sql(start: str, end: str, digits: int = 2) -> str:
+    """``point_change`` as SQL."""
+    gain = f"{_decimal(end, 37, 22)} - {_decimal(start, 37, 22)}"
+
+    def side(half: str) -> str:
+        return f"signum({_decimal(gain, 37, 22)} - {_decimal(f'{half} / 1e{digits}', 18, 6)})"
+
+    return _round(f"({end} - {start})", side, digits)
 
 
 def percent_change(start: str, end: str, digits: int = 1) -> Column:
     """The change as a rounded percentage of ``start``; null if that is zero."""
-    return _round_quotient(
-        estimate=f"try_divide({end} - {start}, {start}) * 100",
-        numerator=f"({_decimal(end)} - {_decimal(start)}) * 100",
-        denominator=_decimal(start),
-        digits=digits,
-    )
+    return F.expr(percent_change_sql(start, end, digits))
+
+
+def percent_change_sql(start: str, end: str, digits: int = 1) -> str:
+    """``percent_change`` as SQL."""
+    whole = f"1e{digits + 2}"
 
+    def side(half: str) -> str:
+        return _side_of_quotient([end], start, f"({whole} + {half}) / {whole}")
 
-def exact_total(value: str) -> Column:
-    """Aggregate: a sum that does not depend on row order, for values in the range of money."""
-    in_decimals = f"double(try_sum({_decimal(value, 38, 12)}))"
-    return F.expr(f"coalesce(if(max(abs({value})) < 1e25, {in_decimals}, NULL), sum({value}))")
+    return _round(f"try_divide({end} - {start}, {start}) * 100", side, digits)
+
+
+def exact_total(rows: DataFrame, value: str) -> Column:
+    """The sum over all ``rows`` as a scalar subquery. It does not depend on their order.
+
+    The digits of the values are added as integers for each power of ten, of which doubles have
+    about 630, and these sums are then aligned with the largest.
+    """
+    digits = _decimal(f"replace({_mantissa_text(value)}, '.')", 28, 0)
+    powers = rows.groupBy(F.expr(f"{_exponent(value)} AS power"))
+    aligned = _decimal(f"concat(part.digits, 'e', part.power - top + {_GUARD_DIGITS})", 38, 0)
+    term = f"if(part.digits = 0, 0, {aligned})"
+    total = f"aggregate(parts, {_decimal('0', 38, 0)}, (total, part) -> total + {term})"
+    return (
+        powers.agg(F.expr(f"sum({digits}) AS digits"))
+        .where("digits IS NOT NULL")
+        .selectExpr("collect_list(struct(*)) AS parts", "max(if(digits = 0, -400, power)) AS top")
+        .selectExpr(f"double(concat({total}, 'e', top - 16 - {_GUARD_DIGITS}))")
+        .scalar()
+    )
 
 
 def exact_mean(value: str, digits: int) -> Column:
     """Aggregate: the rounded mean of non-null values with up to six decimals; null if none."""
+    return F.expr(exact_mean_sql(value, digits))
+
+
+def exact_mean_sql(value: str, digits: int) -> str:
+    """``exact_mean`` as SQL."""
     return _round_mean(*_sum_in_parts(value), digits)
 
 
@@ -62,7 +100,7 @@ def merged_mean_parts() -> list[Column]:
 
 def rounded_mean(digits: int) -> Column:
     """The rounded mean of a row's ``mean_parts``; null if no value was counted."""
-    return _round_mean(*_MEAN_PARTS, digits)
+    return F.expr(_round_mean(*_MEAN_PARTS, digits))
 
 
 def _sum_in_parts(value: str) -> tuple[str, str, str]:
@@ -70,30 +108,48 @@ def _sum_in_parts(value: str) -> tuple[str, str, str]:
     return f"sum(rint({value}))", f"sum(rint(({value} - rint({value})) * 1e6))", f"count({value})"
 
 
-def _round_mean(whole: str, millionths: str, count: str, digits: int) -> Column:
+def _round_mean(whole: str, millionths: str, count: str, digits: int) -> str:
     fraction = f"{millionths} / 1e6"
-    return _round_quotient(
-        estimate=f"try_divide({whole} + {fraction}, {count})",
-        numerator=f"{_decimal(whole, 28, 0)} + {_decimal(fraction, 22, 6)}",
-        denominator=count,
-        digits=digits,
-    )
+    total = f"{_decimal(whole, 28, 0)} + {_decimal(fraction, 22, 6)}"
 
+    def side(half: str) -> str:
+        return f"signum({total} - {count} * {_decimal(f'{half} / 1e{digits}', 17, digits + 1)})"
 
-def _round_quotient(estimate: str, numerator: str, denominator: str, digits: int) -> Column:
-    """Round ``numerator / denominator`` (decimals), of which ``estimate`` is the double value."""
-    steps = f"abs({estimate}) * 1e{digits}"
-    half = f"rint({steps} * 2) * 0.5D"
-    exact_half = _decimal(f"{half} / 1e{digits}", 13, digits + 1)
-    below_half = f"abs({numerator}) < abs({denominator}) * {exact_half}"
-    rounded = f"""
-        CASE WHEN abs({steps} - rint({steps})) > 0.499999D
-             THEN {half} + if({below_half}, -0.5D, 0.5D)
-             ELSE rint({steps}) END
+    return _round(f"try_divide({whole} + {fraction}, {count})", side, digits)
+
+
+def _round(estimate: str, side: Callable[[str], str], digits: int) -> str:
+    """Round the value of which ``estimate`` is the double.
+
+    Given a half, counted in steps of the last digit, ``side`` is the sign of the exact value less
+    that half. Rounding the half after a nudge towards that side settles it.
     """
+    steps = f"{estimate} * 1e{digits}"
+    half = f"(rint({steps} * 2) * 0.5D)"
+    nudge = f"coalesce({side(half)}, 0) * 0.25D + signum({estimate}) * 0.125D"
+    settled = f"if(abs({steps} - rint({steps})) > 0.4999D, {half} + {nudge}, {steps})"
     # Adding zero turns -0.0 into 0.0.
-    return F.expr(f"signum({estimate}) * {rounded} / 1e{digits} + 0")
+    return f"rint({settled}) / 1e{digits} + 0"
+
+
+def _side_of_quotient(factors: Sequence[str], divisor: str, near: str) -> str:
+    """The sign of the product of ``factors`` over ``divisor``, less the short number ``near`` it.
+
+    Working on mantissas keeps all digits of the operands, whatever their magnitude.
+    """
+    shift = " - ".join(map(_exponent, [divisor, *factors]))
+    *tops, bottom = (_decimal(_mantissa_text(value), 17, 16) for value in [*factors, divisor])
+    scaled = _decimal(f"{near} * power(10, {shift})", 15, 12)
+    return f"signum({' * '.join(tops)} - {bottom} * {scaled}) * signum({divisor})"
+
+
+def _mantissa_text(value: str) -> str:
+    return f"substring_index(format_string('%.16e', {value}), 'e', 1)"
+
+
+def _exponent(value: str) -> str:
+    return f"try_cast(substring_index(format_string('%.16e', {value}), 'e', -1) AS int)"
 
 
-def _decimal(value: str, precision: int = 18, scale: int = 9) -> str:
+def _decimal(value: str, precision: int, scale: int) -> str:
     return f"try_cast({value} AS decimal({precision}, {scale}))"

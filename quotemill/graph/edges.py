@@ -41,10 +41,11 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 
 def with_end_values(edges: DataFrame, nodes: DataFrame, *values: str) -> DataFrame:
     """Add ``src_VALUE`` and ``dst_VALUE`` from ``nodes``. Edges that leave ``nodes`` drop out."""
+    joined = edges
     for end, other in (ENDS, ENDS[::-1]):
         renamed = nodes.selectExpr(f"id AS {end}", *(f"{name} AS {end}_{name}" for name in values))
-        edges = lookup(edges, renamed, end, spread=other)
-    return edges
+        joined = lookup(joined, renamed, end, spread=other, hot_in=edges)
+    return joined
 
 
 def induced(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -86,10 +86,9 @@ def _add_large_funds(pairs: DataFrame, large: DataFrame) -> DataFrame:
         .distinct()
     )
     reach = overlaps.groupBy("class").agg((F.sum("count") - 1).alias("peers"))
-    pairs = lookup(pairs, classes, "firm_id", spread="peer_id", how="left")
-    pairs = lookup(
-        pairs, classes.toDF("peer_id", "peer_class"), "peer_id", spread="firm_id", how="left"
-    )
-    uncounted = lookup(pairs, overlaps, ["class", "peer_class"], spread="firm_id", how="anti")
+    pairs, peer_classes = materialize(pairs), classes.toDF("peer_id", "peer_class")
+    classed = lookup(pairs, classes, "firm_id", spread="peer_id", how="left")
+    classed = materialize(lookup(classed, peer_classes, "peer_id", "firm_id", "left", hot_in=pairs))
+    uncounted = lookup(classed, overlaps, ["class", "peer_class"], spread="firm_id", how="anti")
     by_class = lookup(classes, reach, "class", spread="firm_id")
     return by_class.select("firm_id", "peers").union(uncounted.selectExpr("firm_id", "1L"))

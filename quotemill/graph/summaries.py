@@ -116,7 +116,7 @@ def dedensify(arcs: DataFrame, threshold: int) -> DataFrame:
                 WHEN src = compressor THEN 'from_compressor' END"""
     )
     return (
-        lookup(marked, members, "src", spread="dst", how="left")
+        lookup(marked, members, "src", spread="dst", how="left", hot_in=arcs)
         .select(kind.alias("kind"), *ENDS)
         .where("kind IS NOT NULL")
         .union(members.selectExpr("'to_compressor'", "src", "compressor"))

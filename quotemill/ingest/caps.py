@@ -48,18 +48,26 @@ def refresh_market_caps(
 ) -> DataFrame:
     """On each date on which the cap table is stale, replace it with that date's usable replies.
 
-    A date without usable replies changes nothing. Each replacement is whole, so only the last one
-    is written. Returns the table as it then stands.
+    Returns the table as it then stands.
     """
     table = warehouse.table(MARKET_CAPS)
     if due := stale_on(table.read(), check_dates):
-        day = F.col("called_at").cast("date")
-        with cached(read_cap_replies(replies.where(day.isin(due)))) as parsed:
-            rejected, usable = parsed.where("reason IS NOT NULL"), parsed.where("reason IS NULL")
-            warehouse.table(REJECTED_CAP_REPLIES).replace_days(rejected, due)
-            if newest := usable.agg(F.max(day)).first()[0]:
-                snapshot = usable.where(day == newest).withColumns(
-                    {"ticker_symbol": listed_symbol(F.col("symbol")), "call_at": F.col("called_at")}
-                )
-                table.load(snapshot, "overwrite")
+        replace_market_caps(replies, warehouse, due)
     return table.read()
+
+
+def replace_market_caps(replies: DataFrame, warehouse: Warehouse, dates: Sequence[date]) -> None:
+    """Replace the cap table with the usable replies of each of ``dates``; set aside the others.
+
+    A date without usable replies changes nothing. Each replacement is whole, so only the last one
+    is written.
+    """
+    day = F.col("called_at").cast("date")
+    with cached(read_cap_replies(replies.where(day.isin(*dates)))) as parsed:
+        rejected, usable = parsed.where("reason IS NOT NULL"), parsed.where("reason IS NULL")
+        warehouse.table(REJECTED_CAP_REPLIES).replace_days(rejected, dates)
+        if newest := usable.agg(F.max(day)).first()[0]:
+            snapshot = usable.where(day == newest).withColumns(
+                {"ticker_symbol": listed_symbol(F.col("symbol")), "call_at": F.col("called_at")}
+            )
+            warehouse.table(MARKET_CAPS).load(snapshot, "overwrite")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.markup import cell_text, row_cells, table_rows
+from quotemill.functions.markup import cell_text, has_rare_entity, row_cells, table_rows
 from quotemill.operators.ordering import max_before
-from quotemill.operators.scratch import materialize
+from quotemill.operators.scratch import materialize, snapshot
 from quotemill.operators.sizing import occupy_cores
 from quotemill.sources.tables import Batch, TableSpec, Warehouse
 
@@ -21,7 +21,8 @@ REJECTED_LIST_ROWS = TableSpec(
 def list_rows(pages: DataFrame) -> DataFrame:
     """The rows below the header of each page's member table, numbered from 1.
 
-    ``reason`` is null for a member. A page that has no rows gives one row that says why.
+    ``reason`` is null for a member. A page that has no rows gives one row that says why. The pages
+    are parsed once, however often the result is used.
     """
     rows, cells = F.col("rows"), F.col("cells")
     page_fault = (
@@ -30,21 +31,29 @@ def list_rows(pages: DataFrame) -> DataFrame:
         .when(F.size(rows) < 2, "empty_member_table")
     )
     row_fault = F.when(F.size(cells) < len(MEMBER_FIELDS), "too_few_cells")
-    texts = [cell_text(F.get(cells, index)).alias(name) for index, name in enumerate(MEMBER_FIELDS)]
-    return (
+    split = snapshot(
         occupy_cores(pages, "run_id")
         .withColumn("rows", table_rows(F.col("html"), MEMBER_TABLE_CLASS))
         .select("run_id", "rows", page_fault.alias("reason"))
         .select("run_id", "reason", F.posexplode_outer(F.slice(rows, 2, F.array_size(rows))))
-        .withColumn("cells", row_cells(F.col("col")))
+        .withColumn("cells", F.slice(row_cells(F.col("col")), 1, len(MEMBER_FIELDS)))
         .select(
             "run_id",
             (F.col("pos") + 1).alias("row_no"),
-            *texts,
+            *(F.get(cells, index).alias(name) for index, name in enumerate(MEMBER_FIELDS)),
             F.coalesce("reason", row_fault).alias("reason"),
-        )
+            has_rare_entity(F.concat_ws(" ", cells)).alias("is_rare"),
+        ),
+        rare=F.count_if("is_rare"),
     )
 
+    def decoded(is_rare: bool) -> DataFrame:
+        texts = {name: cell_text(F.col(name), is_rare) for name in MEMBER_FIELDS}
+        return split.rows.where(F.col("is_rare") == is_rare).withColumns(texts).drop("is_rare")
+
+    plain = decoded(is_rare=False)
+    return plain.union(materialize(decoded(is_rare=True))) if split.measures["rare"] else plain
+
 
 def members(listed: DataFrame) -> DataFrame:
     """The members among ``list_rows``."""
@@ -55,7 +64,7 @@ def extract_members(
     pages: DataFrame, warehouse: Warehouse, batch: Batch | None = None
 ) -> DataFrame:
     """Parse the pages once, set aside unusable pages and rows, and return the members."""
-    listed = materialize(list_rows(pages))
+    listed = list_rows(pages)
     rejected = listed.where("reason IS NOT NULL").withColumn(
         "cells", F.array_compact(F.array(*MEMBER_FIELDS))
     )
@@ -68,7 +77,7 @@ def membership_changes(pages: DataFrame) -> DataFrame:
 
     Pages without members are passed over. Of a ticker listed twice, the upper row counts.
     """
-    listed = members(materialize(list_rows(pages)))
+    listed = members(list_rows(pages))
     fetches = pages.select("url", "started_at", "run_id").join(
         listed.select("run_id").distinct(), "run_id"
     )

@@ -56,6 +56,12 @@ def table_modified(table: Table) -> DataFrame:
     return table.spark.sql("SELECT CAST(NULL AS timestamp_ntz) AS last_updated")
 
 
+def modified_within(table: Table, now: datetime, max_age: str) -> bool:
+    """True if the table itself, whatever its rows say, was changed less than ``max_age`` ago."""
+    verdict = is_fresh(F.col("last_updated"), wall_time(now), max_age)
+    return bool(table_modified(table).select(verdict).first()[0])
+
+
 def freshness_report(
     updates: Mapping[str, DataFrame], check_times: Sequence[datetime], max_ages: Sequence[str]
 ) -> DataFrame:

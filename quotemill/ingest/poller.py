@@ -1,95 +1,121 @@
-"""The poller's entry point: load every landed run once and keep the market caps current.
+"""The poller's entry point: load every landed reply once and keep the market caps current.
 
-New runs are first entered in a journal as one numbered batch. The other tables remember the last
-batch they stored, so a restart completes a half-done batch and never loads a run twice. A run's
-page must land after its replies.
+A file stream remembers which landed files were handled, so a poll opens only new ones. All tables
+store their share of these under one batch number, and a restart completes a half-done batch.
+
+Pages and replies may land in any order. A reply that comes after its run's poll is matched to the
+stored members. One that comes before its page is set aside as ``unknown_run`` until the page lands.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import is_after_close
-from quotemill.ingest.caps import MARKET_CAPS, refresh_market_caps, stale_on
-from quotemill.ingest.constituents import extract_members
+from quotemill.ingest.caps import MARKET_CAPS, replace_market_caps, stale_on
+from quotemill.ingest.constituents import MEMBER_FIELDS, extract_members
 from quotemill.ingest.quotes import (
     RAW_QUOTES,
     REJECTED_QUOTE_REPLIES,
+    accepted_quotes,
     match_replies,
     open_runs,
-    store_replies,
+    rejected_replies,
 )
 from quotemill.operators.joins import lookup
-from quotemill.operators.scratch import cached
+from quotemill.operators.scratch import cached, materialize
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.schemas import INPUTS
 from quotemill.sources.tables import Batch, TableSpec, Warehouse, days_of
+from quotemill.streaming.runner import Schedule
+
+
+def _merge_runs(entries: DataFrame) -> DataFrame:
+    """A run has the entry made when its page landed, and a count for each batch of replies."""
+    return entries.groupBy("run_id").agg(
+        *(F.max(name).alias(name) for name in ("started_at", "status", "members")),
+        F.sum("quotes_loaded").alias("quotes_loaded"),
+        *(F.max(name).alias(name) for name in ("caps_due", "batch")),
+    )
+
 
 POLL_JOURNAL = TableSpec(
     "poll_journal",
     "run_id bigint, started_at timestamp_ntz, status string, members bigint, "
     "quotes_loaded bigint, caps_due boolean, batch int",
+    merge=_merge_runs,
 )
-_WRITER = "poller"
-
-
-def poll(landing: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Process all runs not yet processed, and return the journal of every run so far."""
-    journal = warehouse.table(POLL_JOURNAL)
-    pages = landing.read("list_pages")
+RUN_MEMBERS = TableSpec(
+    "run_members",
+    "run_id bigint, started_at timestamp_ntz, row_no int, "
+    + ", ".join(f"{name} string" for name in MEMBER_FIELDS),
+    dated_by="started_at",
+)
+CAP_REPLIES = TableSpec("cap_replies", INPUTS["cap_replies"], dated_by="called_at")
 
-    last = Batch(_WRITER, journal.last_batch(_WRITER))
-    if not warehouse.table(RAW_QUOTES).has(last):
-        unfinished = journal.read().where(F.col("batch") == last.number)
-        _load_runs(pages.join(unfinished, "run_id", "semi"), last, landing, warehouse)
+_LANDED = ("list_pages", "quote_replies", "cap_replies")
 
-    new = pages.join(journal.read(), "run_id", "anti")
-    if not new.isEmpty():
-        _load_runs(new, Batch(_WRITER, last.number + 1), landing, warehouse)
 
-    runs = journal.read()
+def poll(landing: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Process all files that have landed since the last poll; return the journal of all runs."""
+    handle = partial(_load_files, landing, warehouse)
+    Schedule.of(warehouse, "poll").start(landing.stream_files(_LANDED), handle).awaitTermination()
+    runs = warehouse.table(POLL_JOURNAL).read()
     due_dates = days_of(runs.where("caps_due"), "started_at")
-    refresh_market_caps(landing.read("cap_replies"), warehouse, due_dates)
+    if stale := stale_on(warehouse.table(MARKET_CAPS).read(), due_dates):
+        replace_market_caps(warehouse.table(CAP_REPLIES).read(stale), warehouse, stale)
     return runs.drop("batch")
 
 
-def _load_runs(pages: DataFrame, batch: Batch, landing: Inputs, warehouse: Warehouse) -> None:
-    """The raw quotes are stored last: their table having ``batch`` marks it as complete."""
-    journal = warehouse.table(POLL_JOURNAL)
-    members = extract_members(open_runs(pages), warehouse, batch)
-    replies = _unhandled_replies(landing.read("quote_replies"), pages, warehouse)
-    with cached(match_replies(replies, members)) as matched:
-        if not journal.has(batch):
-            with cached(_summarise(pages, members, matched)) as runs:
-                due = F.col("run_id").isin(_runs_with_caps_due(runs, warehouse))
-                entries = runs.withColumns({"caps_due": due, "batch": F.lit(batch.number)})
-                journal.load(entries, batch=batch)
-        store_replies(matched, pages, warehouse, batch=batch)
-
-
-def _unhandled_replies(replies: DataFrame, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replies to ``pages``, and those to unknown runs that are not yet set aside."""
-    strays = warehouse.table(REJECTED_QUOTE_REPLIES).read().where("reason = 'unknown_run'")
-    seen = warehouse.table(POLL_JOURNAL).read().select("run_id").union(strays.select("run_id"))
-    handled = seen.distinct().join(pages, "run_id", "anti")
-    return lookup(replies, handled, "run_id", spread="called_at", how="anti")
-
-
-def _summarise(pages: DataFrame, members: DataFrame, matched: DataFrame) -> DataFrame:
-    listed = members.groupBy("run_id").agg(F.count("*").alias("members"))
-    quoted = matched.where("reason IS NULL").groupBy("run_id").agg(
-        F.count("*").alias("quotes_loaded")
-    )
+def _load_files(landing: Inputs, warehouse: Warehouse, listing: DataFrame, batch: Batch) -> None:
+    """The rejects change last, so a repeat of ``batch`` finds the same replies waiting in them."""
+    journal, members = warehouse.table(POLL_JOURNAL), warehouse.table(RUN_MEMBERS)
+    rejects = warehouse.table(REJECTED_QUOTE_REPLIES)
+    if rejects.has(batch):
+        return
+    paths = [path for (path,) in listing.collect()]
+    pages, replies, cap_replies = (landing.read_files(name, paths) for name in _LANDED)
+    warehouse.table(CAP_REPLIES).load(cap_replies, batch=batch)
+
+    old_runs = journal.read().where(F.col("batch") < batch.number).select("run_id", "started_at")
+    pages = pages.join(old_runs, "run_id", "anti")
+    new_runs = materialize(pages.select("run_id", "started_at"))
+    listed = extract_members(open_runs(pages), warehouse, batch)
+    members.load(lookup(listed, new_runs, "run_id", spread="row_no"), batch=batch)
+
+    waiting = rejects.read().where("reason = 'unknown_run'").drop("reason")
+    released = materialize(lookup(waiting, new_runs, "run_id", spread="called_at", how="semi"))
+    replies, runs = replies.unionByName(released), old_runs.unionByName(new_runs)
+    answered = materialize(runs.join(replies.select("run_id").distinct(), "run_id"))
+    with cached(match_replies(replies, members.read(days_of(answered, "started_at")))) as matched:
+        journal.load(_entries(new_runs, listed, matched, warehouse, batch), batch=batch)
+        warehouse.table(RAW_QUOTES).load(accepted_quotes(matched), batch=batch)
+        rejected = rejected_replies(matched, answered)
+        if released_days := days_of(released, "called_at"):
+            days = {*released_days, *days_of(rejected, "called_at")}
+            staying = lookup(rejects.read(days), new_runs, "run_id", spread="called_at", how="anti")
+            rejects.replace_days(staying.unionByName(rejected), days, batch)
+        else:
+            rejects.load(rejected, batch=batch)
+
+
+def _entries(
+    new_runs: DataFrame, listed: DataFrame, matched: DataFrame, warehouse: Warehouse, batch: Batch
+) -> DataFrame:
     status = (
         F.when(is_after_close(F.col("started_at")), "closed")
         .when(F.col("members") == 0, "no_list")
         .otherwise("loaded")
     )
-    return (
-        pages.select("run_id", "started_at")
-        .join(listed, "run_id", "left")
-        .join(quoted, "run_id", "left")
-        .fillna(0, ["members", "quotes_loaded"])
-        .withColumn("status", status)
+    runs = (
+        new_runs.join(listed.groupBy("run_id").agg(F.count("*").alias("members")), "run_id", "left")
+        .fillna(0, "members")
+        .withColumns({"status": status, "quotes_loaded": F.lit(0), "batch": F.lit(batch.number)})
     )
+    runs = runs.withColumn("caps_due", F.col("run_id").isin(_runs_with_caps_due(runs, warehouse)))
+    quoted = matched.where("reason IS NULL").groupBy("run_id")
+    return runs.unionByName(quoted.agg(F.count("*").alias("quotes_loaded")), True)
 
 
 def _runs_with_caps_due(runs: DataFrame, warehouse: Warehouse) -> list[int]:

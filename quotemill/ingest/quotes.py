@@ -7,14 +7,14 @@ from quotemill.functions.clock import is_after_close, whole_seconds
 from quotemill.functions.payloads import body_fault, parse_object
 from quotemill.ingest import constituents
 from quotemill.operators.joins import lookup
-from quotemill.operators.scratch import cached, materialize
+from quotemill.operators.scratch import cached
 from quotemill.operators.sizing import occupy_cores
-from quotemill.sources.schemas import INPUTS, QUOTE
+from quotemill.sources.schemas import INPUTS, conform
 from quotemill.sources.tables import Batch, TableSpec, Warehouse, check_load
 
-RAW_QUOTES = TableSpec("raw_quotes", QUOTE, dated_by="call_at")
+RAW_QUOTES = TableSpec("raw_quotes", INPUTS["raw_quotes"], dated_by="call_at")
 REJECTED_QUOTE_REPLIES = TableSpec(
-    "rejected_quote_replies", f"{INPUTS['quote_replies']}, reason string"
+    "rejected_quote_replies", f"{INPUTS['quote_replies']}, reason string", dated_by="called_at"
 )
 
 
@@ -25,7 +25,7 @@ def open_runs(pages: DataFrame) -> DataFrame:
 
 def open_members(pages: DataFrame) -> DataFrame:
     """The members of the open runs, parsed once for any number of uses."""
-    return constituents.members(materialize(constituents.list_rows(open_runs(pages))))
+    return constituents.members(constituents.list_rows(open_runs(pages)))
 
 
 def match_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
@@ -49,14 +49,14 @@ def match_replies(replies: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def store_replies(
-    matched: DataFrame,
-    pages: DataFrame,
-    warehouse: Warehouse,
-    mode: str = "append",
-    batch: Batch | None = None,
-) -> DataFrame:
-    """Set aside the rejects of ``match_replies``, then load and return its quotes."""
+def accepted_quotes(matched: DataFrame) -> DataFrame:
+    """The raw quotes among the rows of ``match_replies``, stamped with the time of their load."""
+    times = {"call_at": whole_seconds(F.col("called_at")), "loaded_at": F.localtimestamp()}
+    return matched.where("reason IS NULL").withColumns(times)
+
+
+def rejected_replies(matched: DataFrame, pages: DataFrame) -> DataFrame:
+    """The other rows of ``match_replies``, as replies with the ``reason`` that they failed."""
     started_at = F.col("started_at")
     reason = (
         F.when(started_at.isNull(), "unknown_run")
@@ -65,11 +65,7 @@ def store_replies(
     )
     runs = pages.select("run_id", "started_at")
     rejected = lookup(matched.where("reason IS NOT NULL"), runs, "run_id", "called_at", "left")
-    warehouse.table(REJECTED_QUOTE_REPLIES).load(rejected.withColumn("reason", reason), mode, batch)
-    quotes = matched.where("reason IS NULL").withColumn(
-        "call_at", whole_seconds(F.col("called_at"))
-    )
-    return warehouse.table(RAW_QUOTES).load(quotes, mode, batch)
+    return conform(rejected.withColumn("reason", reason), REJECTED_QUOTE_REPLIES.schema)
 
 
 def ingest_quotes(
@@ -79,9 +75,11 @@ def ingest_quotes(
     mode: str = "append",
     batch: Batch | None = None,
 ) -> DataFrame:
-    """Turn the replies to these runs into raw quotes, load them and return the loaded rows."""
+    """Load the replies to these runs as raw quotes; return those rows without their load time."""
     for rows in (pages, replies):
         check_load(rows, mode)
     members = constituents.extract_members(open_runs(pages), warehouse, batch)
     with cached(match_replies(replies, members)) as matched:
-        return store_replies(matched, pages, warehouse, mode, batch)
+        warehouse.table(REJECTED_QUOTE_REPLIES).load(rejected_replies(matched, pages), mode, batch)
+        loaded = warehouse.table(RAW_QUOTES).load(accepted_quotes(matched), mode, batch)
+    return loaded.drop("loaded_at")

@@ -1,18 +1,22 @@
 """The fifteen leaderboards (three metrics by five periods) and their publication as views."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import product
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.marts.periods import PERIOD_NAMES, Period, all_periods
-from quotemill.marts.rankings import STOCK, rank_by_change, rank_by_value, rank_by_volume
-from quotemill.sources.tables import Table, TableSpec, Warehouse
+from quotemill.marts.rankings import STOCK, Scope, rank_by_change, rank_by_value, rank_by_volume
+from quotemill.operators.scratch import materialize
+from quotemill.operators.sizing import shuffle_width
+from quotemill.sources.tables import Warehouse, stored_on
+from quotemill.sources.views import prefix_for, replace_view
 from quotemill.staging.model import STAGED_QUOTES
 
 _CALENDAR_COLUMNS = {
@@ -30,18 +34,15 @@ class Metric:
 
     prefix: str
     schema: str
-    ranking: Callable[[DataFrame, Sequence[Period]], DataFrame]
+    ranking: Callable[[Scope], str]
     rank: str
     measures: tuple[str, ...]
     calendar: Mapping[str, tuple[str, ...]]
 
-    def columns(self, period_name: str) -> list[str]:
-        """The columns of this metric's leaderboard for a period."""
-        return [self.rank, *self.calendar[period_name], *STOCK, *self.measures]
-
-    def view(self, period_name: str) -> str:
-        """The catalog name of that leaderboard, such as ``by_value.val_today``."""
-        return f"{self.schema}.{self.prefix}_{period_name}"
+    def statement(self, quotes: str, scope: Scope) -> str:
+        """The leaderboard in SQL, over a statement that gives the ``quotes`` of its period."""
+        columns = ", ".join([self.rank, *self.calendar[scope.period_name], *STOCK, *self.measures])
+        return f"WITH quotes AS ({quotes}) SELECT {columns} FROM ({self.ranking(scope)})"
 
 
 VALUE = Metric(
@@ -61,55 +62,64 @@ CHANGE = Metric(
 METRICS = (VALUE, VOLUME, CHANGE)
 
 
-def leaderboard(staged: DataFrame, metric: Metric, period: Period) -> DataFrame:
-    """One leaderboard over the staged quotes, in rank order."""
-    return metric.ranking(staged, [period]).select(metric.columns(period.name))
+def leaderboard(
+    staged: DataFrame, metric: Metric, period: Period, cap_rows: DataFrame | None = None
+) -> DataFrame:
+    """One leaderboard over the staged quotes, in rank order. Nothing runs until it is read.
+
+    Volume and change use no cap's value. For them, ``staged`` can be quotes that are only described
+    if ``count_cap_rows`` is given too, which spares joining every quote to the caps.
+    """
+    frames = {"staged": staged.where(period.contains("call_at"))}
+    scope = Scope(period.name, shuffle_width(staged))
+    if cap_rows is not None:
+        frames["cap_rows"], scope = cap_rows, scope._replace(cap_rows="{cap_rows}")
+    return staged.sparkSession.sql(metric.statement("SELECT * FROM {staged}", scope), **frames)
+
+
+def view_name(warehouse: Warehouse, metric: Metric, period_name: str) -> str:
+    """The catalog name of a published leaderboard, such as ``PREFIX_by_value.val_today``."""
+    return f"{_schema(warehouse, metric.schema)}.{metric.prefix}_{period_name}"
 
 
 def publish_leaderboards(
     warehouse: Warehouse, as_of: date | None = None, iso_year: bool = True
-) -> None:
-    """Create or replace the fifteen catalog views of the staged table, one schema per metric.
+) -> list[str]:
+    """Create or replace the fifteen views of the staged table, and return their names.
 
-    ``as_of`` defaults to today. A metric's five periods are ranked in one pass and stored behind
-    its views, so reading a leaderboard does not scan a year of quotes again.
+    ``as_of`` defaults to today. The views store nothing: they read ``PREFIX_staging.staged_quotes``
+    and so show every later load of that table at once. Each reads only the days of its period.
     """
-    spark = warehouse.spark
-    periods = all_periods(as_of, iso_year)
-    staged = warehouse.table(STAGED_QUOTES).read({day for each in periods for day in each.days()})
-
-    @inheritable_thread_target(spark)
-    def store_ranking(metric: Metric) -> Table:
-        ranked = metric.ranking(staged, periods)
-        table = warehouse.table(TableSpec(metric.schema, ranked.schema.toNullable().toDDL()))
-        table.load(ranked, "overwrite")
-        return table
-
-    with ThreadPoolExecutor(len(METRICS)) as pool:
-        tables = list(pool.map(store_ranking, METRICS))
-    # Views move only once all rankings are stored, so a failure leaves the previous set standing.
-    for metric, table in zip(METRICS, tables):
-        (folder,) = table.folders()
-        location = f"{table.path}/schema"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {metric.schema} LOCATION {location!r}")
-        for name in PERIOD_NAMES:
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {metric.view(name)} AS "
-                f"SELECT {', '.join(metric.columns(name))} FROM parquet.`{folder}` "
-                f"WHERE period = '{name}' ORDER BY {', '.join([metric.rank, *STOCK])}"
+    staged = warehouse.table(STAGED_QUOTES)
+    source = f"{_schema(warehouse, 'staging')}.{STAGED_QUOTES.name}"
+    staged.expose(source)
+    shards, views = shuffle_width(staged.read([])), []
+    for metric, period in product(METRICS, all_periods(as_of, iso_year)):
+        quotes = f"SELECT * FROM {source} WHERE {stored_on(period.days())}"
+        statement = metric.statement(quotes, Scope(period.name, shards))
+        views.append(view_name(warehouse, metric, period.name))
+        replace_view(warehouse.spark, views[-1], statement, f"{staged.path}/catalog")
+    return views
+
+
+def published_rows(warehouse: Warehouse) -> DataFrame:
+    """What all published views show now, in one table with ``mart_rank`` and ``measure``."""
+
+    @inheritable_thread_target(warehouse.spark)
+    def read(metric: Metric, period_name: str) -> DataFrame:
+        return materialize(
+            warehouse.spark.table(view_name(warehouse, metric, period_name)).select(
+                F.lit(f"{metric.prefix}_{period_name}").alias("mart"),
+                F.col(metric.rank).alias("mart_rank"),
+                *STOCK,
+                F.col(metric.measures[-1]).alias("measure"),
             )
+        )
 
+    with ThreadPoolExecutor(len(PERIOD_NAMES)) as pool:
+        reads = [pool.submit(read, *view) for view in product(METRICS, PERIOD_NAMES)]
+        return reduce(DataFrame.union, (rows.result() for rows in reads))
 
-def published_rows(spark: SparkSession) -> DataFrame:
-    """The rows of all published views in one table, with ``mart_rank`` and ``measure``."""
-    views = [
-        spark.table(metric.view(name)).select(
-            F.lit(f"{metric.prefix}_{name}").alias("mart"),
-            F.col(metric.rank).alias("mart_rank"),
-            *STOCK,
-            F.col(metric.measures[-1]).alias("measure"),
-        )
-        for metric in METRICS
-        for name in PERIOD_NAMES
-    ]
-    return reduce(DataFrame.union, views)
+
+def _schema(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.schema_prefix or prefix_for(warehouse.spark, warehouse.root)}_{name}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.fields import parse_volume
+from quotemill.staging.model import staged_sums
 
 # Sketches of 2^14 registers have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -12,16 +13,19 @@ _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def geography(staged: DataFrame) -> DataFrame:
-    """Tickers, cities, quotes and mean volume per headquarters country and state."""
+def geography(staged: DataFrame, cap_rows: DataFrame | None = None) -> DataFrame:
+    """Tickers, cities, quotes and mean volume per headquarters country and state.
+
+    ``cap_rows`` works as in ``staged_sums``.
+    """
     place = ("hq_country", "hq_state")
+    sums = [
+        F.count("*").alias("quotes"),
+        F.sum("total_volume").alias("shares"),
+        F.count("total_volume").alias("volumes"),
+    ]
     return (
-        staged.groupBy(*place, "hq_city", "ticker_symbol")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.sum("total_volume").alias("shares"),
-            F.count("total_volume").alias("volumes"),
-        )
+        staged_sums(staged, [*place, "hq_city", "ticker_symbol"], sums, cap_rows)
         .groupBy(*place)
         .agg(
             F.count_distinct("ticker_symbol").alias("tickers"),

@@ -1,155 +1,122 @@
-"""Stocks ranked by value, volume and price change, for any number of periods in one pass."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from quotemill.functions.clock import month_name, sunday_week
-from quotemill.functions.rounding import (
-    mean_parts,
-    merged_mean_parts,
-    percent_change,
-    point_change,
-    rounded_mean,
-)
-from quotemill.marts.periods import Period, in_any
-from quotemill.operators.joins import lookup, repeat_in_order, tiled_join
-from quotemill.operators.ranking import dense_rank
-from quotemill.operators.scratch import materialize
+"""Stocks ranked by value, volume and price change.
+
+The rankings are SQL statements, so that one definition serves both DataFrames and catalog views.
+Each selects from a relation ``quotes``, which holds the staged quotes of one period.
+"""
+
+from typing import NamedTuple
+
+from quotemill.functions.rounding import exact_mean_sql, percent_change_sql, point_change_sql
+from quotemill.operators.joins import TILE_SIDE, repeat_in_order_sql
+from quotemill.operators.ranking import dense_rank_sql
 
 # A stock that is renamed or reclassified within a period is ranked once under each description.
 STOCK = ("ticker_symbol", "stock_name", "industry")
 
+_STOCK = ", ".join(STOCK)
+_PRICES = "starting_price", "ending_price"
 
-def aggregate_by_period(
-    staged: DataFrame,
-    periods: Sequence[Period],
-    keys: Sequence[str],
-    partial: Sequence[Column],
-    merge: Sequence[Column],
-) -> DataFrame:
-    """Aggregate per ``period`` and ``keys``.
 
-    Periods overlap, so quotes are first aggregated (``partial``) by the set of periods they lie
-    in. Only those totals are copied to each period and combined (``merge``).
-    """
-    quotes = staged.where(in_any(periods, "call_at"))
-    if len(periods) == 1:
-        return quotes.groupBy(F.lit(periods[0].name).alias("period"), *keys).agg(*partial)
-    bits = {each.name: 1 << index for index, each in enumerate(periods)}
-    membership = sum(
-        F.when(each.contains("call_at"), bits[each.name]).otherwise(0) for each in periods
-    )
-    names = F.array(
-        *(F.when(F.expr(f"membership & {bit} > 0"), name) for name, bit in bits.items())
-    )
-    return (
-        quotes.groupBy(*keys, membership.alias("membership"))
-        .agg(*partial)
-        .withColumn("period", F.explode(names))
-        .where("period IS NOT NULL")
-        .groupBy("period", *keys)
-        .agg(*merge)
-    )
+class Scope(NamedTuple):
+    """What a ranking covers, and over how many tasks its ties are spread.
 
+    If ``cap_rows`` names a relation of ``count_cap_rows``, then ``quotes`` have not been joined to
+    the caps, and the ranking applies those counts to its per-ticker totals instead.
+    """
 
-def means_by_period(
-    staged: DataFrame, periods: Sequence[Period], keys: Sequence[str], measure: str
-) -> DataFrame:
-    """Per period and keys: ``quote_count``, ``latest`` call time and the parts of a mean."""
-    partial = [F.count("*").alias("quote_count"), F.max("call_at").alias("latest")]
-    merge = [F.sum("quote_count").alias("quote_count"), F.max("latest").alias("latest")]
-    return aggregate_by_period(
-        staged, periods, keys, partial + mean_parts(measure), merge + merged_mean_parts()
-    )
+    period_name: str
+    shards: int
+    cap_rows: str | None = None
 
 
-def rank_by_value(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def rank_by_value(scope: Scope) -> str:
     """Stocks by mean index contribution: whole points for ``today``, otherwise hundredths."""
-    mean = F.when(F.col("period") == "today", rounded_mean(0)).otherwise(rounded_mean(2))
-    means = means_by_period(staged, periods, STOCK, "stock_index")
-    return _rank_means(means, "avg_index", mean, "stock_value_rank")
+    mean = exact_mean_sql("stock_index", 0 if scope.period_name == "today" else 2)
+    return _rank_means(scope, "stock_value_rank", "avg_index", mean)
 
 
-def rank_by_volume(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def rank_by_volume(scope: Scope) -> str:
     """Stocks by mean traded volume in whole shares."""
-    means = means_by_period(staged, periods, STOCK, "total_volume")
-    return _rank_means(means, "avg_volume", rounded_mean(0), "stock_volume_rank")
+    return _rank_means(scope, "stock_volume_rank", "avg_volume", exact_mean_sql("total_volume", 0))
 
 
-def rank_by_change(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def rank_by_change(scope: Scope) -> str:
     """Stocks by percent change from their first to their last quote of the period.
 
     Each description's first moment is combined with the last moment of each description of the
     same ticker, once for every pair of the ticker's quotes at those two moments. Equal quotes are
-    carried as a count and become rows only after ranking and sorting.
+    carried as a count and become rows only after ranking and sorting. A ticker with very many
+    starts and ends has its pairs cut into tiles.
+    """
+    ranked = dense_rank_sql("moves", {"price_change_rank": "pcnt_change"}, scope.shards)
+    return f"""
+        WITH moments AS (
+            -- Ends carry no description, so those of all descriptions of a ticker fold together.
+            SELECT ticker_symbol,
+                   stack(2, 1, opens, stock_name, industry, -1, closes, NULL, NULL)
+                       AS (side, call_at, stock_name, industry)
+            FROM (SELECT {_STOCK}, min(call_at) opens, max(call_at) closes FROM quotes GROUP BY ALL)
+        ), boundary AS (
+            -- Telling the sides apart by the sign of an aggregate lets both read one shuffle.
+            SELECT {_STOCK}, if(side > 0, date(call_at), NULL) AS day, price, sum(side) AS tally
+            FROM (SELECT ticker_symbol, call_at, price FROM quotes)
+            JOIN moments USING (ticker_symbol, call_at)
+            GROUP BY ALL
+        ), grids AS (
+            SELECT ticker_symbol,
+                   ceil(count_if(tally > 0) / {TILE_SIDE}) AS start_parts,
+                   ceil(count_if(tally < 0) / {TILE_SIDE}) AS end_parts
+            FROM boundary GROUP BY ALL
+        ), sides AS (
+            SELECT * FROM boundary JOIN ({_with_cap_rows("grids", scope)}) USING (ticker_symbol)
+        ), starts AS (
+            SELECT {_STOCK}, day, price AS starting_price, tally * cap_rows AS start_quotes,
+                   pmod(hash({_STOCK}, price), start_parts) AS start_part,
+                   explode(sequence(0, end_parts - 1)) AS end_part
+            FROM sides WHERE tally > 0
+        ), ends AS (
+            SELECT ticker_symbol, price AS ending_price, -tally * cap_rows AS end_quotes,
+                   pmod(hash(price), end_parts) AS end_part,
+                   explode(sequence(0, start_parts - 1)) AS start_part
+            FROM sides WHERE tally < 0
+        ), moves AS (
+            SELECT /*+ MERGE(ends) */ {_STOCK}, day, starting_price, ending_price,
+                   {percent_change_sql(*_PRICES)} AS pcnt_change,
+                   start_quotes * end_quotes AS copies
+            FROM ({_by_tile("starts", scope)}) starts JOIN ({_by_tile("ends", scope)}) ends
+            USING (ticker_symbol, start_part, end_part)
+        )
+        SELECT *, {_calendar("month(day)")}, {point_change_sql(*_PRICES)} AS point_change
+        FROM ({repeat_in_order_sql(f"({ranked})", "copies", ["price_change_rank", *STOCK])})
     """
-    boundary = materialize(_boundary_quotes(staged, periods))
-    starts = boundary.where("is_start").selectExpr(
-        "period", *STOCK, "call_at", "price AS starting_price", "quotes AS starts"
-    )
-    ends = boundary.where("NOT is_start").selectExpr(
-        "period", "ticker_symbol", "price AS ending_price", "quotes AS ends"
-    )
-    prices = "starting_price", "ending_price"
-    moves = tiled_join(starts, ends, ["period", "ticker_symbol"]).withColumn(
-        "pcnt_change", percent_change(*prices)
-    )
-    ranked = dense_rank(moves, {"price_change_rank": "pcnt_change"}, within=["period"])
-    counted = ranked.withColumn("copies", F.col("starts") * F.col("ends"))
-    day = F.col("call_at").cast("date")
-    return repeat_in_order(counted, "copies", ["period", "price_change_rank", *STOCK]).select(
-        "period",
-        "price_change_rank",
-        *_calendar(day, F.month(day)),
-        *STOCK,
-        *prices,
-        point_change(*prices).alias("point_change"),
-        "pcnt_change",
-    )
 
 
-def _rank_means(means: DataFrame, measure: str, mean: Column, rank: str) -> DataFrame:
-    stocks = means.select("period", *STOCK, "latest", mean.alias(measure))
-    day = F.col("latest").cast("date")
-    return (
-        dense_rank(stocks, {rank: measure}, within=["period"])
-        .orderBy("period", rank, *STOCK)
-        .select("period", rank, *_calendar(day, month_name(day)), *STOCK, measure)
-    )
+def _rank_means(scope: Scope, rank: str, measure: str, mean: str) -> str:
+    """Repeated cap rows repeat all of a ticker's quotes alike, which leaves its means unchanged."""
+    return f"""
+        WITH means AS (
+            SELECT {_STOCK}, date(max(call_at)) AS day, {mean} AS {measure} FROM quotes GROUP BY ALL
+        ), stocks AS ({_with_cap_rows("means", scope)})
+        SELECT *, {_calendar("date_format(day, 'MMMM')")}
+        FROM ({dense_rank_sql("stocks", {rank: measure}, scope.shards)})
+        ORDER BY {rank}, {_STOCK}
+    """
 
 
-def _boundary_quotes(staged: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The number of ``quotes`` per price at which a stock starts, or a ticker ends, a period."""
-    spans = aggregate_by_period(
-        staged,
-        periods,
-        STOCK,
-        [F.min("call_at").alias("first"), F.max("call_at").alias("last")],
-        [F.min("first").alias("first"), F.max("last").alias("last")],
-    )
-    # Ends carry no description, so those of all descriptions of a ticker fold together.
-    moments = spans.selectExpr(
-        "period",
-        "ticker_symbol",
-        "stack(2, true, first, stock_name, industry, false, last, NULL, NULL)"
-        " AS (is_start, call_at, stock_name, industry)",
-    )
-    prices = staged.where(in_any(periods, "call_at")).select("ticker_symbol", "call_at", "price")
-    return (
-        lookup(prices, materialize(moments), ["ticker_symbol", "call_at"], spread="price")
-        .withColumn("call_at", F.when(F.col("is_start"), F.col("call_at")))
-        .groupBy("period", *STOCK, "is_start", "call_at", "price")
-        .agg(F.count("*").alias("quotes"))
-    )
+def _with_cap_rows(totals: str, scope: Scope) -> str:
+    if scope.cap_rows:
+        return f"SELECT * FROM {totals} JOIN {scope.cap_rows} USING (ticker_symbol)"
+    return f"SELECT *, 1 AS cap_rows FROM {totals}"
+
 
+def _by_tile(side: str, scope: Scope) -> str:
+    """A fixed width, since small inputs would be coalesced however many pairs they make."""
+    keys = "ticker_symbol, start_part, end_part"
+    return f"SELECT /*+ REPARTITION({scope.shards}, {keys}) */ * FROM {side}"
 
-def _calendar(day: Column, month: Column) -> list[Column]:
-    return [
-        day.alias("date"),
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        month.alias("month"),
-        sunday_week(day).alias("week"),
-    ]
+
+def _calendar(month: str) -> str:
+    return (
+        f"day AS date, year(day) AS year, quarter(day) AS quarter, {month} AS month, "
+        "int((dayofyear(day) + 7 - dayofweek(day)) / 7) AS week"
+    )

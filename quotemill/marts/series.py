@@ -13,6 +13,9 @@ BAR_FIELDS = (
     "opened_at timestamp_ntz, open_price double, high_price double, low_price double, "
     "closed_at timestamp_ntz, close_price double, max_volume double, quote_count bigint"
 )
+# A band spans a factor of 2^12, so its values fill from 51 to 62 bits of a long.
+_BAND_BITS, _UNITS_PER_BAND_START = 12, 1 << 50
+_LOWEST_BAND = -85
 
 
 def bars(quotes: DataFrame, interval: Column) -> DataFrame:
@@ -74,7 +77,7 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
 def cap_weights(caps: DataFrame) -> DataFrame:
     """Per ticker: ``cap_rows``, their summed ``market_cap``, and its share of all, ``weight``."""
     cap = F.col("market_cap")
-    total = caps.agg(exact_total("market_cap")).scalar()
+    total = exact_total(caps, "market_cap")
     return (
         caps.groupBy("ticker_symbol")
         .agg(F.count("*").alias("cap_rows"), F.sum(cap).alias("market_cap"))
@@ -85,32 +88,48 @@ def cap_weights(caps: DataFrame) -> DataFrame:
 def index_levels(quotes: DataFrame, caps: DataFrame) -> DataFrame:
     """The cap-weighted index per half-hour slot, with each last known price carried forward.
 
-    Carrying prices literally would take a row for every ticker in every slot. Instead each quoted
-    slot contributes the change in its ticker's weighted price, and the level is the running sum
-    of these changes. Both windows hold at most one row per half hour of history.
+    Carrying prices literally would take a row for every ticker in every slot. Instead a weighted
+    price enters the level in its slot and leaves it in the ticker's next one. It is counted in
+    whole units of its band of magnitude, so it cancels exactly, and not even an absurd price leaves
+    a trace. The windows hold at most one row per half hour of history and band.
     """
-    closes = (
-        bars(quotes, half_hour_slot(F.col("call_at")).alias("aprx_datetime"))
-        .join(cap_weights(caps).where("weight IS NOT NULL"), "ticker_symbol")
-        .selectExpr("ticker_symbol", "aprx_datetime", "weight * close_price AS points")
-    )
-    earlier = F.lag("points").over(Window.partitionBy("ticker_symbol").orderBy("aprx_datetime"))
-    now, before = F.col("points"), F.coalesce("earlier", F.lit(0.0))
-    # Whole points cancel exactly, so one absurd price leaves no trace in later levels.
+    slot = "aprx_datetime"
+    earlier = F.lag("points").over(Window.partitionBy("ticker_symbol").orderBy(slot))
+    band = f"greatest(floor(log2(abs(points)) / {_BAND_BITS}), {_LOWEST_BAND})"
+    band_start = f"power(2, band * {_BAND_BITS})"
+    units = f"try_cast(points / {band_start} * {_UNITS_PER_BAND_START} AS bigint)"
     changes = (
-        closes.withColumn("earlier", earlier)
-        .groupBy("aprx_datetime")
+        bars(quotes, half_hour_slot(F.col("call_at")).alias(slot))
+        .join(cap_weights(caps).where("weight IS NOT NULL"), "ticker_symbol")
+        .withColumn("points", F.expr("weight * close_price"))
+        .withColumn("earlier", earlier)
+        .selectExpr(slot, "stack(2, 1, points, -1, earlier) AS (sign, points)")
+        .where("points IS NOT NULL")
+        .withColumn("band", F.expr(band))
+        .groupBy(slot, "band")
         .agg(
-            F.sum(F.rint(now) - F.rint(before)).alias("whole"),
-            F.sum((now - F.rint(now)) - (before - F.rint(before))).alias("fraction"),
-            F.count_if(F.isnull("earlier")).alias("newcomers"),
-            F.count("*").alias("tickers_quoted"),
+            F.expr(f"sum(cast(sign * {units} AS decimal(20, 0))) AS units"),
+            F.sum("sign").alias("newcomers"),
+            F.count_if(F.col("sign") > 0).alias("quoted"),
         )
     )
-    so_far = Window.orderBy("aprx_datetime")
-    return changes.select(
-        "aprx_datetime",
-        (F.sum("whole").over(so_far) + F.sum("fraction").over(so_far)).alias("index_level"),
-        F.sum("newcomers").over(so_far).alias("tickers_priced"),
-        "tickers_quoted",
+    # Every slot needs the running sum of every band, also of those that it does not change.
+    so_far = Window.partitionBy("band").orderBy(slot)
+    own = (f"if(band = other, {name}, 0) AS {name}" for name in ("units", "newcomers", "quoted"))
+    return (
+        changes.withColumn("bands", F.collect_set("band").over(Window.partitionBy()))
+        .withColumn("other", F.explode("bands"))
+        .selectExpr(slot, "other AS band", *own)
+        .groupBy(slot, "band")
+        .agg(
+            F.sum(F.sum("units")).over(so_far).alias("units"),
+            F.sum(F.sum("newcomers")).over(so_far).alias("priced"),
+            F.sum("quoted").alias("quoted"),
+        )
+        .groupBy(slot)
+        .agg(
+            F.expr(f"sum(double(units) / {_UNITS_PER_BAND_START} * {band_start}) AS index_level"),
+            F.sum("priced").alias("tickers_priced"),
+            F.sum("quoted").alias("tickers_quoted"),
+        )
     )

@@ -13,21 +13,23 @@ TILE_SIDE = 256
 _TILE_KEYS = ("_tile_left", "_tile_right")
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 1000
 _REPEAT_CHUNK = 1 << 16
 
 
-def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def shards_per_key(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> Column:
     """An expression over ``keys``: into how many shards to split a key's rows; 1 for most keys.
 
-    A key is hot if it would fill half a shuffle partition by itself. Hot keys are found on a
-    sample, which decides only how work is spread and never what a result holds.
+    A key is hot if it would fill half a shuffle partition by itself, so there are at most two for
+    each partition. Hot keys are found on a sample, unless ``rows`` are already ``counted_in`` a
+    column. That decides only how work is spread and never what a result holds.
     """
     width = shuffle_width(rows)
     fingerprint = F.xxhash64(*keys)
-    sample = rows.select(fingerprint.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    largest = dict(counts.take(_MAX_HOT_KEYS + 1))
+    sample = rows.select(fingerprint.alias("key"), F.expr(f"{counted_in or 1} AS copies"))
+    if not counted_in:
+        sample = sample.sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("key").agg(F.sum("copies").alias("copies"))
+    largest = dict(counts.orderBy(F.desc("copies"), "key").take(2 * width + 1))
     sampled = largest.pop(None, 0)
     least = max(_MIN_SAMPLED_ROWS, sampled / width / 2)
     hot = [key for key, count in largest.items() if count >= least]
@@ -35,7 +37,13 @@ def shards_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread: str,
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key (inner, left, semi or anti).
 
@@ -43,16 +51,22 @@ def lookup(
     key salted by their ``spread`` column and its table rows copied to every salt. The salt comes
     from the data, so a retried task sends each row to the same place. Rows that are also equal in
     ``spread`` are left to adaptive execution, which splits them by their place in the input.
+
+    Finding the hot keys computes ``rows`` once more. Where that is costly, name stored rows with
+    the same keys as ``hot_in``; ``counted_in`` is as for ``shards_per_key``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"both sides must hold {keys} with the same types")
-    shards = shards_per_key(rows, keys)
-    salted = rows.withColumn("_shard", F.pmod(F.hash(spread), shards))
-    copied = table.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
+    shards = shards_per_key(rows if hot_in is None else hot_in, keys, counted_in)
+    shard = "_shard"
+    while shard in map(str.lower, rows.columns):
+        shard += "_"
+    salted = rows.withColumn(shard, F.pmod(F.hash(spread), shards))
+    copied = table.withColumn(shard, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.join(copied, [*keys, shard], how).drop(shard)
 
 
 def tiled_join(
@@ -101,13 +115,16 @@ def tile(
     return cut(left, "left", "right"), cut(right, "right", "left"), keys
 
 
-def repeat_in_order(rows: DataFrame, times: str, order: Sequence[str]) -> DataFrame:
-    """Each row as often as its positive ``times`` column says, sorted by ``order``.
+def repeat_in_order_sql(rows: str, times: str, order: Sequence[str]) -> str:
+    """SQL for each of ``rows`` as often as its positive ``times`` column says, in ``order``.
 
     Rows are sorted while still folded, in chunks, so that one very frequent row is neither
     shuffled copy by copy nor unfolded by a single task.
     """
-    starts = f"explode(sequence(0, {times} - 1, {_REPEAT_CHUNK})) AS _start"
-    copies = f"explode(sequence(1, least({times} - _start, {_REPEAT_CHUNK}))) AS _copy"
-    chunks = rows.selectExpr("*", starts).orderBy(*order, "_start")
-    return chunks.selectExpr("*", copies).drop(times, "_start", "_copy")
+    return f"""
+        SELECT * EXCEPT ({times}, _start, _copy)
+        FROM (
+            SELECT *, explode(sequence(0, {times} - 1, {_REPEAT_CHUNK})) AS _start
+            FROM {rows} ORDER BY {", ".join(order)}, _start
+        ) LATERAL VIEW explode(sequence(1, least({times} - _start, {_REPEAT_CHUNK}))) AS _copy
+    """

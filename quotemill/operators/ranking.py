@@ -9,7 +9,6 @@ from quotemill.operators.sizing import shuffle_width
 
 _BANDS_PER_DOUBLING = 32
 _MAX_DOUBLINGS = 1024
-_MAX_TIE_SHARDS = 64
 
 
 def dense_rank(
@@ -21,36 +20,51 @@ def dense_rank(
     """Add dense ranks, highest value first and nulls last, per group of non-null ``within`` keys.
 
     ``ranks`` maps each new column to the rounded measure it ranks; those named in ``ascending``
-    count from the lowest value. A plain window would pull every row of a group through one task.
-    Here only distinct values are ranked, in parallel within narrow bands of magnitude, and then
-    shifted by the number of values in the bands before. Rows fetch their place by a salted join,
-    because most of them may tie.
+    count from the lowest value.
+    """
+    statement = dense_rank_sql("{rows}", ranks, shuffle_width(rows), within, ascending)
+    return rows.sparkSession.sql(statement, rows=rows).select(*rows.columns, *ranks)
+
+
+def dense_rank_sql(
+    rows: str,
+    ranks: Mapping[str, str],
+    shards: int,
+    within: Sequence[str] = (),
+    ascending: Sequence[str] = (),
+) -> str:
+    """The statement behind ``dense_rank``, over the relation ``rows``.
 
-    ``within`` is meant for periods or days. The calendar and the range of doubles then bound the
-    table of bands, which is broadcast.
+    A plain window would pull every row of a group through one task. Here only distinct values are
+    ranked, in parallel within narrow bands of magnitude, and then shifted by the number of values
+    in the bands before. The range of doubles bounds a group's bands. Rows fetch their rank by a
+    join that is salted over ``shards``, because most of them may tie.
     """
-    shards = min(shuffle_width(rows), _MAX_TIE_SHARDS)
+    band = ", ".join([*within, "_band"])
+    per_group = f"PARTITION BY {', '.join(within)}" if within else ""
     # The branches below share one computation of ``rows`` only while their plans stay equal. So
     # the salt uses every column, and never-null keys and outer joins keep null filters out.
-    salted = rows.selectExpr("*", f"coalesce(pmod(hash(*), {shards}), 0) AS _shard")
-    ranked = salted
+    steps = [f"salted AS (SELECT *, coalesce(pmod(hash(*), {shards}), 0) AS _shard FROM {rows})"]
+    ranked = "salted"
     for name, measure in ranks.items():
-        position = _key_and_band(measure, name in ascending)
-        band = [*within, "_band"]
-        places = (
-            salted.selectExpr(*within, "_shard", *position)
-            .distinct()
-            .withColumn("_place", F.dense_rank().over(Window.partitionBy(band).orderBy("_key")))
-        )
-        through_band = F.sum(F.max("_place")).over(Window.partitionBy(*within).orderBy("_band"))
-        bands = places.groupBy(band).agg((through_band - F.max("_place")).alias("_before"))
-        ranked = (
-            ranked.selectExpr("*", *position)
-            .join(places, [*band, "_key", "_shard"], "left")
-            .join(F.broadcast(bands), band, "left")
-            .selectExpr(*ranked.columns, f"_before + _place AS {name}")
-        )
-    return ranked.drop("_shard")
+        position = ", ".join(_key_and_band(measure, name in ascending))
+        steps.append(f"""
+            with_{name} AS (
+                WITH places AS (
+                    SELECT *, dense_rank() OVER (PARTITION BY {band} ORDER BY _key) AS _place
+                    FROM (SELECT DISTINCT {", ".join([*within, "_shard"])}, {position} FROM salted)
+                ), bands AS (
+                    SELECT {band},
+                           sum(max(_place)) OVER ({per_group} ORDER BY _band) - max(_place) _before
+                    FROM places GROUP BY {band}
+                )
+                SELECT * EXCEPT (_key, _band, _place, _before), _before + _place AS {name}
+                FROM (SELECT *, {position} FROM {ranked})
+                LEFT JOIN (SELECT * FROM places LEFT JOIN bands USING ({band}))
+                USING ({band}, _key, _shard)
+            )""")
+        ranked = f"with_{name}"
+    return f"WITH {', '.join(steps)} SELECT * EXCEPT (_shard) FROM {ranked}"
 
 
 def top_ranks(

@@ -4,8 +4,8 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.marts import profiles, series
-from quotemill.plans.context import AS_OF, new_warehouse, quotes_and_caps, read, staged_view
+from quotemill.marts import attribution, dimension, profiles, series
+from quotemill.plans.context import AS_OF, new_warehouse, quotes_and_caps, read, unjoined_view
 from quotemill.reports import audits, quality, trends, volumes
 from quotemill.sources.inputs import Inputs
 
@@ -36,6 +36,21 @@ def index_level_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.index_levels(*quotes_and_caps(spark, data_dir))
 
 
+def index_move_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index points that each sector added and took away on each day."""
+    return attribution.index_moves(*quotes_and_caps(spark, data_dir))
+
+
+def stock_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's volatility, beta against the market and deepest fall from a peak."""
+    return attribution.risk_profiles(*quotes_and_caps(spark, data_dir))
+
+
+def stock_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's successive names, sectors, industries and headquarters, with their times."""
+    return dimension.detail_history(read(spark, data_dir, "raw_quotes"))
+
+
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low, close and volume per ticker."""
     return series.daily_bars(read(spark, data_dir, "raw_quotes"))
@@ -43,7 +58,7 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hq_geography_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed companies and their trading by headquarters country and state."""
-    return profiles.geography(staged_view(spark, data_dir))
+    return profiles.geography(*unjoined_view(spark, data_dir))
 
 
 def approx_ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

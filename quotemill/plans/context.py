@@ -11,9 +11,10 @@ from quotemill.marts.periods import Period, in_any
 from quotemill.operators.scratch import scratch_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import TableSpec, Warehouse
-from quotemill.staging.model import stage_quotes
+from quotemill.staging.model import count_cap_rows, describe_quotes, stage_quotes
 
 AS_OF = date(2025, 12, 18)
+LAST_POLL_DAY = date(2026, 1, 7)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +33,12 @@ def staged_view(spark: SparkSession, data_dir: str, periods: Sequence[Period] =
     return stage_quotes(quotes.where(in_any(periods, "call_at")) if periods else quotes, caps)
 
 
+def unjoined_view(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """For jobs that use no cap's value: the described quotes, and the ``count_cap_rows``."""
+    quotes, caps = quotes_and_caps(spark, data_dir)
+    return describe_quotes(quotes), count_cap_rows(caps)
+
+
 def new_warehouse(spark: SparkSession, data_dir: str, *adopted: TableSpec) -> Warehouse:
     """A fresh warehouse in which the ``adopted`` tables start as the inputs of the same name."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path)

@@ -8,7 +8,13 @@ from quotemill.marts import highlights
 from quotemill.marts.history import RANK_HISTORY, backfill_rank_history
 from quotemill.marts.leaderboards import CHANGE, VALUE, VOLUME, Metric, leaderboard
 from quotemill.marts.periods import all_periods, period
-from quotemill.plans.context import AS_OF, new_warehouse, quotes_and_caps, staged_view
+from quotemill.plans.context import (
+    AS_OF,
+    new_warehouse,
+    quotes_and_caps,
+    staged_view,
+    unjoined_view,
+)
 
 
 def val_today(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -94,8 +100,8 @@ def most_valuable_stocks(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def most_traded_stocks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The top 25 ranks of stocks by traded volume, in all five periods."""
-    periods = all_periods(as_of)
-    return highlights.most_traded_stocks(staged_view(spark, data_dir, periods), periods)
+    quotes, cap_rows = unjoined_view(spark, data_dir)
+    return highlights.most_traded_stocks(quotes, all_periods(as_of), cap_rows=cap_rows)
 
 
 def most_valuable_sectors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -106,13 +112,13 @@ def most_valuable_sectors(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 def most_traded_sectors(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """All sectors ranked by traded volume, in all five periods."""
-    periods = all_periods(as_of)
-    return highlights.most_traded_sectors(staged_view(spark, data_dir, periods), periods)
+    quotes, cap_rows = unjoined_view(spark, data_dir)
+    return highlights.most_traded_sectors(quotes, all_periods(as_of), cap_rows)
 
 
 def busiest_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekdays, weeks, months and years ranked by traded volume."""
-    return highlights.busiest_periods(staged_view(spark, data_dir))
+    return highlights.busiest_periods(*unjoined_view(spark, data_dir))
 
 
 def trailing_movers(
@@ -133,4 +139,7 @@ def _leaderboard(
     spark: SparkSession, data_dir: str, metric: Metric, period_name: str, as_of: date
 ) -> DataFrame:
     days = period(period_name, as_of)
-    return leaderboard(staged_view(spark, data_dir, [days]), metric, days)
+    if metric is VALUE:
+        return leaderboard(staged_view(spark, data_dir, [days]), metric, days)
+    quotes, cap_rows = unjoined_view(spark, data_dir)
+    return leaderboard(quotes, metric, days, cap_rows)

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from quotemill import flows
 from quotemill.functions.clock import wall_time
 from quotemill.ingest import caps, constituents, freshness, poller, quotes, requests
-from quotemill.marts.leaderboards import VALUE, leaderboard
+from quotemill.marts.leaderboards import VALUE, leaderboard, publish_leaderboards, published_rows
 from quotemill.marts.periods import period
-from quotemill.plans.context import new_warehouse, quotes_and_caps, read
+from quotemill.plans.context import AS_OF, LAST_POLL_DAY, new_warehouse, quotes_and_caps, read
 from quotemill.sources.inputs import Inputs
 from quotemill.staging.loads import append_new_quotes, load_staged
 from quotemill.staging.model import STAGED_QUOTES
 from quotemill.staging.upsert import LATEST_QUOTES, upsert_quotes
 
-LAST_POLL_DAY = date(2026, 1, 7)
-
 # The column that tells when each source table was last updated.
 UPDATE_TIMES = {
     "raw_quotes": "loaded_at",
@@ -76,12 +74,17 @@ def table_freshness(
     data_dir: str,
     check_times: Sequence[datetime] = (datetime(2026, 1, 7, 17), datetime(2026, 2, 1, 9)),
     max_ages: Sequence[str] = ("1d", "5D", "8h", "400M", "45s", "2w"),
+    by_modification: bool = False,
 ) -> DataFrame:
-    """Whether each source table is fresh at each time under each age limit."""
-    updates = {
-        name: freshness.latest_time(read(spark, data_dir, name), column)
-        for name, column in UPDATE_TIMES.items()
-    }
+    """Whether each source table is fresh at each time under each age limit.
+
+    A table's update time is the latest in its rows or, ``by_modification``, that of its files.
+    """
+    inputs = Inputs(spark, data_dir)
+    if by_modification:
+        updates = {x: freshness.files_modified(spark, inputs.path(x)) for x in UPDATE_TIMES}
+    else:
+        updates = {x: freshness.latest_time(inputs.read(x), UPDATE_TIMES[x]) for x in UPDATE_TIMES}
     return freshness.freshness_report(updates, check_times, max_ages)
 
 
@@ -122,8 +125,22 @@ def publish_marts(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 30)
 ) -> DataFrame:
     """Stage the quotes, publish the fifteen leaderboard views and return all their rows."""
-    warehouse = new_warehouse(spark, data_dir, quotes.RAW_QUOTES, caps.MARKET_CAPS)
-    return flows.transform(warehouse, as_of, rebuild=True)
+    warehouse = new_warehouse(spark, data_dir)
+    load_staged(*quotes_and_caps(spark, data_dir), warehouse.table(STAGED_QUOTES), "overwrite")
+    publish_leaderboards(warehouse, as_of)
+    return published_rows(warehouse)
+
+
+def marts_follow_staging(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    first_run: datetime = datetime(2025, 12, 18, 13),
+) -> DataFrame:
+    """The fifteen views, published once, as they read before and after a later staging run."""
+    raw = read(spark, data_dir, "raw_quotes")
+    warehouse = new_warehouse(spark, data_dir, caps.MARKET_CAPS)
+    return flows.follow_staging(warehouse, [_loaded_between(raw, None, first_run), raw], as_of)
 
 
 def poll_to_leaderboard(

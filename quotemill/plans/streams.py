@@ -1,11 +1,16 @@
 """The streaming jobs, run until they have caught up with the files that have landed."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill import flows
 from quotemill.ingest.caps import MARKET_CAPS
+from quotemill.ingest.freshness import table_modified
 from quotemill.ingest.quotes import RAW_QUOTES
 from quotemill.operators.scratch import scratch_folder
-from quotemill.plans.context import new_warehouse, read
+from quotemill.plans.context import LAST_POLL_DAY, new_warehouse, read
+from quotemill.reports.reconciliation import reconcile_slots
 from quotemill.sources.inputs import Inputs
 from quotemill.staging.model import STAGED_QUOTES
 from quotemill.streaming import activity, bars, loads
@@ -18,7 +23,7 @@ def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = Inputs(spark, data_dir).stream("quote_replies")
     pages = read(spark, data_dir, "list_pages")
     loads.stream_replies(replies, pages, warehouse, _once(spark)).awaitTermination()
-    return warehouse.table(RAW_QUOTES).read()
+    return warehouse.table(RAW_QUOTES).read().drop("loaded_at")
 
 
 def stream_stg_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +64,20 @@ def stream_poll_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def stream_poll_to_reports(
+    spark: SparkSession, data_dir: str, cap_date: date = LAST_POLL_DAY
+) -> DataFrame:
+    """Run the live flow from replies to staging, bars and quality report, and reconcile its tables.
+
+    The clock moves on by a day while the replies are loaded, so that they meet refreshed caps.
+    """
+    warehouse = new_warehouse(spark, data_dir, RAW_QUOTES, MARKET_CAPS)
+    began = table_modified(warehouse.table(MARKET_CAPS)).first().last_updated
+    times = iter([began, began + timedelta(days=1)])
+    flows.run_live(Inputs(spark, data_dir), warehouse, lambda: next(times), cap_date)
+    return reconcile_slots(warehouse)
+
+
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).stream("raw_quotes")
 

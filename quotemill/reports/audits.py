@@ -34,16 +34,17 @@ def cap_coverage(quotes: DataFrame, caps: DataFrame) -> DataFrame:
 
 def late_quotes(quotes: DataFrame, caps: DataFrame) -> DataFrame:
     """Per load day, the quotes that the high-water mark would lose if every load were staged."""
-    used = with_known_cap(quotes, caps).select("loaded_at", "call_at")
-    call_at, mark = F.col("call_at"), F.col("mark")
+    calls = materialize(with_known_cap(quotes, caps).groupBy("loaded_at", "call_at").count())
+    marks = materialize(marks_by_load(calls))
+    call_at, mark, count = F.col("call_at"), F.col("mark"), F.col("count")
     behind = F.when(call_at <= mark, clock.seconds_between(call_at, mark))
     return (
-        lookup(used, materialize(marks_by_load(used)), "loaded_at", spread="call_at")
+        lookup(calls, marks, "loaded_at", spread="call_at")
         .groupBy(F.col("loaded_at").cast("date").alias("load_date"))
         .agg(
-            F.count("*").alias("quote_count"),
-            F.count_if(call_at < mark).alias("lost_older"),
-            F.count_if(call_at == mark).alias("lost_equal"),
+            F.sum(count).alias("quote_count"),
+            F.sum(F.when(call_at < mark, count).otherwise(0)).alias("lost_older"),
+            F.sum(F.when(call_at == mark, count).otherwise(0)).alias("lost_equal"),
             F.floor(F.max(behind)).cast("bigint").alias("max_behind_seconds"),
         )
     )

@@ -14,6 +14,11 @@ from quotemill.sources.tables import Table, TableSpec
 QUARANTINE = TableSpec(
     "quarantined_quotes", f"{INPUTS['raw_quotes']}, reasons array<string>, copies bigint"
 )
+QUALITY_REPORT = TableSpec(
+    "quality_report",
+    "load_date date, quote_count bigint, no_price bigint, malformed_volume bigint, "
+    "unscaled_volume bigint, bad_location bigint, after_hours bigint, repeated bigint",
+)
 _KEY = ["ticker_symbol", "call_at"]
 
 
@@ -29,24 +34,48 @@ def field_faults() -> dict[str, Column]:
     }
 
 
-def faulty_quotes(quotes: DataFrame) -> DataFrame:
+def validate_quotes(quotes: DataFrame, quarantine: Table) -> DataFrame:
+    """Check the schema, quarantine the faulty quotes, and count every fault per load day.
+
+    The quotes are read twice: their keys to find the repeats, and then their rows.
+    """
+    quotes = conform(quotes, INPUTS["raw_quotes"])
+    tallies = _tally(quotes)
+    suspects = tallies.where("suspect IS NOT NULL").select("suspect.*", "equal_rows")
+    faulty = quarantine.load(_with_reasons(suspects), "overwrite")
+    counts = [
+        F.sum(F.when(F.array_contains("reasons", name), F.col("copies"))).alias(name)
+        for name in (*field_faults(), "repeated")
+    ]
+    return (
+        tallies.groupBy("load_date")
+        .agg(F.sum("equal_rows").alias("quote_count"))
+        .join(faulty.groupBy(_load_date()).agg(*counts), "load_date", "left")
+        .fillna(0)
+    )
+
+
+def _tally(quotes: DataFrame) -> DataFrame:
+    """Count the ``equal_rows`` of each ``suspect``, and per load day all others as one null."""
+    repeats = materialize(quotes.groupBy(_KEY).count().where("count > 1"))
+    is_suspect = F.greatest(F.isnotnull("count"), *field_faults().values())
+    return materialize(
+        lookup(quotes, repeats, _KEY, "loaded_at", "left", hot_in=repeats, counted_in="count")
+        .groupBy(_load_date(), F.when(is_suspect, F.struct(*quotes.columns)).alias("suspect"))
+        .agg(F.count("*").alias("equal_rows"))
+    )
+
+
+def _with_reasons(suspects: DataFrame) -> DataFrame:
     """The quotes with any fault, their ``reasons`` and the number of equal ``copies``.
 
     Besides ``field_faults``, a quote is ``repeated`` unless it is the first loaded for its ticker
     and call time. That one is found by aggregation, because a window would put all copies of a
     quote into one task.
     """
-    faults = field_faults()
+    faults, columns = field_faults(), suspects.drop("equal_rows").columns
     reasons = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
-    repeats = materialize(quotes.groupBy(_KEY).count().where("count > 1"))
-    suspects = materialize(
-        lookup(quotes, repeats, _KEY, spread="loaded_at", how="left")
-        .where(F.greatest(F.isnotnull("count"), *faults.values()))
-        .groupBy(*quotes.columns)
-        .agg(F.count("*").alias("equal_rows"))
-    )
-    others = [name for name in quotes.columns if name not in (*_KEY, "loaded_at")]
-    version = F.struct("loaded_at", *others)
+    version = F.struct("loaded_at", *(x for x in columns if x not in (*_KEY, "loaded_at")))
     firsts = suspects.groupBy(_KEY).agg(F.min(version).alias("first"))
     originals = (version == F.col("first")).cast("bigint")
     original = F.struct(reasons.alias("reasons"), originals.alias("copies"))
@@ -56,23 +85,10 @@ def faulty_quotes(quotes: DataFrame) -> DataFrame:
     )
     return (
         lookup(suspects, firsts, _KEY, spread="loaded_at")
-        .select(*quotes.columns, F.inline(F.array(original, repeated)))
+        .select(*columns, F.inline(F.array(original, repeated)))
         .where("copies > 0 AND size(reasons) > 0")
     )
 
 
-def validate_quotes(quotes: DataFrame, quarantine: Table) -> DataFrame:
-    """Check the schema, quarantine the faulty quotes, and count every fault per load day."""
-    quotes = conform(quotes, INPUTS["raw_quotes"])
-    faulty = quarantine.load(faulty_quotes(quotes), "overwrite")
-    load_date = F.col("loaded_at").cast("date").alias("load_date")
-    counts = [
-        F.sum(F.when(F.array_contains("reasons", name), F.col("copies"))).alias(name)
-        for name in (*field_faults(), "repeated")
-    ]
-    return (
-        quotes.groupBy(load_date)
-        .agg(F.count("*").alias("quote_count"))
-        .join(faulty.groupBy(load_date).agg(*counts), "load_date", "left")
-        .fillna(0)
-    )
+def _load_date() -> Column:
+    return F.col("loaded_at").cast("date").alias("load_date")

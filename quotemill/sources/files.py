@@ -1,9 +1,14 @@
 """Small-file access on any file system that the Spark session can reach."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file that is a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if a file or folder lies at ``path``."""
@@ -11,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def last_in_series(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many files are numbered from 1 without gaps, found without listing them all."""
+
+    def is_free(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 1
+    while not is_free(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` in the absolute form that means the same to every later application."""
     system, location = _resolve(spark, path)

@@ -1,10 +1,14 @@
 """Batch and streaming readers for a folder of input tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.schemas import INPUTS, conform
+from quotemill.sources.files import ANY_AGE, qualify
+from quotemill.sources.schemas import INPUTS, conform, no_rows_sql
+
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -33,4 +37,16 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a single file only in the form of a pattern.
-        return reader.load(f"{self.folder}/{{{name}.{self.file_format}}}")
+        return reader.load(f"{self.folder}/{{{name}.{self.file_format}}}", **ANY_AGE)
+
+    def stream_files(self, names: Sequence[str]) -> DataFrame:
+        """A stream of the ``path`` of each file that lands in the named tables. None is opened."""
+        reader = self.spark.readStream.schema(_FILE).format("binaryFile")
+        return reader.load(self.path("{" + ",".join(names) + "}"), **ANY_AGE).select("path")
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in those ``paths`` from ``stream_files`` that belong to the named table."""
+        table = qualify(self.spark, self.path(name))
+        if own := [path for path in paths if f"{path}/".startswith(f"{table}/")]:
+            return self.spark.read.schema(INPUTS[name]).format(self.file_format).load(own)
+        return self.spark.sql(no_rows_sql(INPUTS[name]))

@@ -49,3 +49,8 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     if misfits:
         raise SchemaMismatch("; ".join(misfits))
     return rows.selectExpr(*declared)
+
+
+def no_rows_sql(schema: str) -> str:
+    """A statement that gives the columns of ``schema`` and no rows."""
+    return f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0"

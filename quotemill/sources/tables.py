@@ -11,28 +11,38 @@ A table has one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.sources import files
-from quotemill.sources.schemas import conform
+from quotemill.sources.schemas import conform, no_rows_sql
+from quotemill.sources.views import replace_view
 
 LOAD_MODES = ("append", "overwrite")
 
+_LAYOUT = "part_day date, load string, part_month date"
+# Eight small loads of similar size become one, so a row is rewritten once per eightfold growth.
+_LOADS_PER_MERGE = 8
+_SMALL_LOAD_ROWS = 1 << 26
+
 
 class TableSpec(NamedTuple):
-    """A table's name and schema. With ``dated_by`` it is laid out by that column's day."""
+    """A table's name and schema. With ``dated_by`` it is laid out by that column's day.
+
+    With ``merge``, an associative way to combine the rows of a key, a table is updated by appending
+    to it: readers get the rows of all loads merged.
+    """
 
     name: str
     schema: str
     dated_by: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Batch(NamedTuple):
@@ -45,16 +55,18 @@ class Batch(NamedTuple):
 @dataclass
 class _Load:
     id: str
-    days: list[str]
+    rows: int = 0
+    days: list[str] = field(default_factory=list)
     replaced_days: list[str] = field(default_factory=list)
 
 
 @dataclass
 class _Version:
     number: int = 0
-    adopted: str | None = None
     loads: list[_Load] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    views: list[str] = field(default_factory=list)
+    added: str | None = None
 
 
 class Table:
@@ -67,20 +79,27 @@ class Table:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows. Naming ``days`` skips the loads, months and row groups without them."""
+        loads = self._current().loads
         if days is None:
-            return self._read(None, F.lit(True))
-        wanted = _day_keys(days)
-        return self._read(wanted, _on_days(f"date({self.spec.dated_by})", wanted))
+            return self._scan(loads)
+        wanted = set(map(str, days))
+        return self._scan([x for x in loads if wanted.intersection(x.days)], stored_on(days))
 
     def read_since(self, first_day: date | None) -> DataFrame:
         """The current rows of ``first_day`` and all later days; all rows if it is None."""
-        if first_day is None:
-            return self.read()
-        wanted = _day_keys([day for day in self.days() if day >= first_day])
-        return self._read(wanted, F.col(self.spec.dated_by) >= first_day)
+        return self.read(first_day and [day for day in self.days() if day >= first_day])
+
+    def stream_loads(self) -> DataFrame:
+        """A stream with one row per version, whose micro-batches ``read_loads`` takes."""
+        reader = self.spark.readStream.schema("added string").options(**files.ANY_AGE)
+        return reader.json(self._version_path("*"))
+
+    def read_loads(self, versions: DataFrame) -> DataFrame:
+        """The rows that some versions brought. Merged loads bring none again."""
+        return self._scan([_Load(added) for (added,) in versions.collect() if added])
 
     def days(self) -> list[date]:
-        """The days for which loads of a dated table hold rows, ascending."""
+        """The days for which a dated table holds rows, ascending."""
         held = {day for load in self._current().loads for day in load.days}
         return [date.fromisoformat(day) for day in sorted(held)]
 
@@ -88,17 +107,13 @@ class Table:
         """The latest of ``days``; None if there is none."""
         return max(self.days(), default=None)
 
-    def last_batch(self, writer: str) -> int:
-        """The number of the writer's latest stored batch; -1 before its first."""
-        return self._current().batches.get(writer, -1)
-
     def has(self, batch: Batch | None) -> bool:
         """True if the batch is already stored."""
-        return batch is not None and self.last_batch(batch.writer) >= batch.number
+        return batch is not None and self._current().batches.get(batch.writer, -1) >= batch.number
 
     def folders(self) -> list[str]:
-        """The load folders still in use. Any other ``load=`` folder may be expired."""
-        return [self._folder(load) for load in self._current().loads]
+        """The load folders in use. Others may be expired once all streams have read them."""
+        return [self._folder(load.id) for load in self._current().loads]
 
     def version_file(self) -> str | None:
         """The file written by the latest change; None before the first."""
@@ -106,151 +121,137 @@ class Table:
         return self._version_path(number) if number else None
 
     def adopt(self, path: str) -> None:
-        """Start a new table from existing Parquet files without copying them.
-
-        A table that already exists is left as it is.
-        """
+        """Start the table as a copy of existing Parquet files, unless it has been started."""
         if not self._current().number:
-            self._commit(_Version(adopted=files.qualify(self.spark, path)))
+            self.load(self.spark.read.schema(self.spec.schema).parquet(path))
 
     def load(
         self,
         rows: DataFrame,
         mode: str = "append",
         batch: Batch | None = None,
-        verify: Callable[[], None] | None = None,
+        verify: Callable[..., None] | None = None,
+        **measures: Column,
     ) -> DataFrame:
         """Add ``rows`` (``append``) or put them in place of all others (``overwrite``).
 
-        ``verify`` runs once the rows are written and can refuse the load by raising. Returns the
-        rows as stored by this call, so none if ``batch`` was stored before.
+        ``verify`` gets the number of ``rows`` and the aggregates in ``measures``, all taken during
+        the write, and can refuse the load by raising. Returns the rows as stored by this call, so
+        none if ``batch`` was stored before.
         """
         check_load(rows, mode)
         if self.has(batch):
             return self._scan([])
-        load = self._write(rows)
-        if verify:
-            verify()
+        load = self._write(self.spec.merge(rows) if self.spec.merge else rows, verify, **measures)
         version = self._current()
         if mode == "overwrite":
-            version.adopted, version.loads = None, []
-        version.loads.append(load)
-        self._commit(version, batch)
+            version.loads = []
+        self._commit(version, load, batch)
         return self._scan([load])
 
     def replace_days(
         self, rows: DataFrame, days: Collection[date], batch: Batch | None = None
     ) -> None:
         """Put ``rows`` in place of the rows of ``days``, leaving all other days untouched."""
-        if not self.spec.dated_by or self._current().adopted:
+        if not self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is not laid out by day")
         if self.has(batch):
             return
-        replaced = _day_keys(days)
-        load = self._write(rows)
+        replaced, load = set(map(str, days)), self._write(rows)
         if strays := set(load.days) - replaced:
             raise ValueError(f"rows lie outside the days to replace: {sorted(strays)}")
         version = self._current()
         for earlier in version.loads:
             earlier.replaced_days += sorted(replaced.intersection(earlier.days))
             earlier.days = sorted(set(earlier.days) - replaced)
-        version.loads.append(load)
-        self._commit(version, batch)
+        version.loads = [earlier for earlier in version.loads if earlier.days]
+        self._commit(version, load, batch)
 
-    def compact(self) -> None:
-        """Rewrite the table as one load. Stored batches stay known."""
-        self.load(self.read(), "overwrite")
+    def expose(self, view: str) -> None:
+        """Give the stored rows the catalog name ``view``, which every later load keeps current."""
+        version = self._current()
+        version.views = sorted({*version.views, view})
+        self._commit(version)
 
-    def _write(self, rows: DataFrame) -> _Load:
-        rows = conform(rows, self.spec.schema)
-        load = _Load(uuid.uuid4().hex, [])
-        if not self.spec.dated_by:
-            rows.write.parquet(self._folder(load))
-            return load
-        day = F.col(self.spec.dated_by).cast("date")
-        written = Observation()
-        (
-            rows.withColumns({"part_day": day, "part_month": F.trunc(day, "month")})
-            .observe(
-                written,
-                F.collect_set("part_day").alias("days"),
-                F.count_if(F.isnull("part_day")).alias("undated"),
-            )
-            .sortWithinPartitions("part_month", "part_day")
-            .write.partitionBy("part_month")
-            .parquet(self._folder(load))
-        )
-        if written.get["undated"]:
+    def _write(self, rows: DataFrame, verify: Callable | None = None, **measures: Column) -> _Load:
+        columns = conform(rows, self.spec.schema).columns
+        load, written = _Load(uuid.uuid4().hex), Observation()
+        measures["rows"], layout = F.count("*"), []
+        if self.spec.dated_by:
+            day, layout = F.col(self.spec.dated_by).cast("date"), ["part_month", "part_day"]
+            measures["days"] = F.collect_set(F.ifnull(day.cast("string"), F.lit("")))
+            rows = rows.withColumns({"part_day": day, "part_month": F.trunc(day, "month")})
+            rows = rows.hint("rebalance", "part_day").sortWithinPartitions(layout)
+        rows = rows.observe(written, *(value.alias(name) for name, value in measures.items()))
+        rows.select(columns + layout).write.partitionBy(layout[:1]).parquet(self._folder(load.id))
+        measured = dict(written.get)
+        load.rows, load.days = measured["rows"], sorted(measured.pop("days", []))
+        if "" in load.days:
             raise ValueError(f"nothing was loaded: {self.spec.dated_by} must not be null")
-        load.days = sorted(_day_keys(written.get["days"]))
+        if verify:
+            verify(**measured)
         return load
 
-    def _read(self, days: set[str] | None, adopted_filter: Column) -> DataFrame:
-        version = self._current()
-        rows = self._scan(version.loads, days)
-        if not version.adopted:
-            return rows
-        adopted = self.spark.read.schema(self.spec.schema).parquet(version.adopted)
-        return rows.unionByName(adopted.where(adopted_filter))
-
-    def _scan(self, loads: list[_Load], days: set[str] | None = None) -> DataFrame:
-        if days is not None:
-            loads = [load for load in loads if days.intersection(load.days)]
+    def _scan(self, loads: list[_Load], condition: str = "true") -> DataFrame:
+        schema = f"{self.spec.schema}, {_LAYOUT}"
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        folders = [self._folder(load.id) for load in loads]
+        rows = reader.parquet(*folders) if loads else self.spark.sql(no_rows_sql(schema))
+        rows = rows.where(_not_replaced(loads)).where(condition)
+        rows = rows.drop("load", "part_month", "part_day")
+        return self.spec.merge(rows) if self.spec.merge and len(loads) > 1 else rows
+
+    def _scan_sql(self, loads: list[_Load]) -> str:
         if not loads:
-            blank = F.lit(None).cast(f"struct<{self.spec.schema}>").alias("row")
-            return self.spark.range(1).select(blank).select("row.*").limit(0)
-        folders = [self._folder(load) for load in loads]
-        if not self.spec.dated_by:
-            return self.spark.read.schema(self.spec.schema).parquet(*folders)
-        schema = f"{self.spec.schema}, part_day date, load string, part_month date"
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        filters = [
-            (F.col("load") != load.id) | ~_on_days("part_day", load.replaced_days)
-            for load in loads
-            if load.replaced_days
-        ]
-        if days is not None:
-            months = {f"{day[:7]}-01" for day in days}
-            filters += [_on_days("part_month", months), _on_days("part_day", days)]
-        return reduce(DataFrame.where, filters, rows).drop("load", "part_month", "part_day")
+            return no_rows_sql(f"{self.spec.schema}, {_LAYOUT}")
+        folders = self._folder("{" + ",".join(load.id for load in loads) + "}")
+        source = f"parquet.`{folders}` WITH ('basePath' = {self.path!r})"
+        return f"SELECT * FROM {source} WHERE {_not_replaced(loads)}"
 
     def _current(self) -> _Version:
-        def is_free(number: int) -> bool:
-            return not files.exists(self.spark, self._version_path(number))
-
-        # Versions are numbered without gaps, so the newest is found without listing them all.
-        beyond = 1
-        while not is_free(beyond):
-            beyond *= 2
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
-        if not number:
+        if not (number := files.last_in_series(self.spark, self._version_path)):
             return _Version()
         stored = json.loads(files.read_text(self.spark, self._version_path(number)))
         return _Version(**stored | {"loads": [_Load(**load) for load in stored["loads"]]})
 
-    def _commit(self, version: _Version, batch: Batch | None = None) -> None:
-        version.number += 1
+    def _commit(
+        self, version: _Version, load: _Load | None = None, batch: Batch | None = None
+    ) -> None:
+        version.number, version.added = version.number + 1, None
+        if load and load.rows:
+            version.loads, version.added = [*self._with_small_merged(version.loads), load], load.id
         if batch:
             version.batches[batch.writer] = batch.number
-        if self.spec.dated_by:
-            version.loads = [load for load in version.loads if load.days]
         path = self._version_path(version.number)
         files.publish_text(self.spark, path, json.dumps(asdict(version)))
+        for view in version.views:
+            replace_view(self.spark, view, self._scan_sql(version.loads), f"{self.path}/catalog")
 
-    def _folder(self, load: _Load) -> str:
-        return f"{self.path}/load={load.id}"
+    def _with_small_merged(self, loads: list[_Load]) -> list[_Load]:
+        kept, by_size = [], sorted(loads, key=lambda load: load.rows)
+        for _, (*similar,) in groupby(by_size, key=lambda load: load.rows.bit_length() // 3):
+            is_due = len(similar) >= _LOADS_PER_MERGE and similar[0].rows < _SMALL_LOAD_ROWS
+            kept += [self._write(self._scan(similar))] if is_due else similar
+        return kept
 
-    def _version_path(self, number: int) -> str:
+    def _folder(self, load_id: str) -> str:
+        return f"{self.path}/load={load_id}"
+
+    def _version_path(self, number: int | str) -> str:
         return f"{self.path}/versions/{number}.json"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where jobs keep their tables: under ``root`` by name, unless ``locations`` says otherwise."""
+    """Where jobs keep their tables: under ``root`` by name, unless ``locations`` says otherwise.
+
+    The catalog schemas of its views start with ``schema_prefix``, by default made from ``root``.
+    """
 
     spark: SparkSession
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
+    schema_prefix: str | None = None
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table for ``spec``."""
@@ -270,10 +271,15 @@ def days_of(rows: DataFrame, time: str) -> list[date]:
     return sorted(day for (day,) in rows.select(F.col(time).cast("date")).distinct().collect())
 
 
-def _day_keys(days: Collection[date]) -> set[str]:
-    return {day.isoformat() for day in days}
+def stored_on(days: Collection[date]) -> str:
+    """A condition on a dated table's stored rows that skips other months and row groups."""
+    listed, months = (
+        ", ".join(f"DATE'{day}'" for day in sorted(dates)) or "NULL"
+        for dates in (days, {day.replace(day=1) for day in days})
+    )
+    return f"part_month IN ({months}) AND part_day IN ({listed})"
 
 
-def _on_days(column: str, days: Collection[str]) -> Column:
-    listed = ", ".join(f"DATE'{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({listed or 'NULL'})")
+def _not_replaced(loads: list[_Load]) -> str:
+    pairs = ", ".join(f"'{load.id}{day}'" for load in loads for day in load.replaced_days)
+    return f"concat(load, part_day) NOT IN ({pairs})" if pairs else "true"

@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import wall_time
@@ -41,24 +41,21 @@ def load_staged(
 
     Unreadable fields are counted during the write, without another pass over the quotes.
     """
-    if staged.has(batch):
-        return StagingReport(0, 0, 0)
-    counts = Observation()
+    report = StagingReport(0, 0, 0)
+
+    def refuse_faults(**counts: int) -> None:
+        nonlocal report
+        report = StagingReport(**counts)
+        if rules.strict and (report.malformed_volumes or report.incomplete_locations):
+            raise UnreadableQuotes(f"nothing was loaded: {report}")
+
     faults = {
         "malformed_volumes": is_malformed_volume(F.col("total_vol")),
         "incomplete_locations": is_incomplete_location(F.col("hq_location")),
     }
     rows = stage_quotes(occupy_cores(quotes, "call_at"), caps, rules).withColumns(faults)
-    rows = rows.observe(
-        counts, F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in faults)
-    )
-
-    def refuse_faults() -> None:
-        if rules.strict and any(counts.get[name] for name in faults):
-            raise UnreadableQuotes(f"nothing was loaded: {StagingReport(**counts.get)}")
-
-    staged.load(rows, mode, batch, verify=refuse_faults)
-    report = StagingReport(**counts.get)
+    rows = rows.drop("total_vol", "hq_location", "loaded_at")
+    staged.load(rows, mode, batch, refuse_faults, **{name: F.count_if(name) for name in faults})
     log.info("%s: %s", staged.path, report)
     return report
 

@@ -1,9 +1,9 @@
 """What a staged quote is."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import half_hour_slot, month_name, sunday_week, weekday_name
@@ -45,7 +45,7 @@ def weigh_quotes(quotes: DataFrame, caps: DataFrame) -> DataFrame:
     The index is the price times the cap's share of all caps, quoted or not. Quotes without a cap
     row drop out.
     """
-    total = caps.agg(exact_total("market_cap")).scalar()
+    total = exact_total(caps, "market_cap")
     index = weighted_price("price", "market_cap", "total_cap")
     return (
         lookup(
@@ -57,18 +57,45 @@ def weigh_quotes(quotes: DataFrame, caps: DataFrame) -> DataFrame:
     )
 
 
-def with_known_cap(rows: DataFrame, caps: DataFrame, spread: str = "call_at") -> DataFrame:
+def with_known_cap(rows: DataFrame, caps: DataFrame) -> DataFrame:
     """The rows whose ticker occurs in ``caps``, each once."""
-    return lookup(rows, caps.select("ticker_symbol").distinct(), "ticker_symbol", spread, "semi")
+    known = caps.select("ticker_symbol").distinct()
+    return lookup(rows, known, "ticker_symbol", spread="call_at", how="semi")
+
+
+def count_cap_rows(caps: DataFrame) -> DataFrame:
+    """Per ticker, its ``cap_rows``: how many staged rows each of its quotes becomes."""
+    return caps.groupBy("ticker_symbol").agg(F.count("*").alias("cap_rows"))
+
+
+def staged_sums(
+    quotes: DataFrame, keys: Sequence[str], sums: Sequence[Column], cap_rows: DataFrame | None
+) -> DataFrame:
+    """Partial counts and ``sums`` of staged quotes per ``keys``, for the caller to add up.
+
+    With ``count_cap_rows``, the ``quotes`` need only be described, not staged. They are summed per
+    ticker first, so that these totals meet the caps instead of every quote.
+    """
+    if cap_rows is None:
+        return quotes.groupBy(*keys).agg(*sums)
+    keys = list(dict.fromkeys([*keys, "ticker_symbol"]))
+    totals = quotes.groupBy(keys).agg(*sums)
+    scaled = (f"{name} * cap_rows AS {name}" for name in totals.columns[len(keys) :])
+    return totals.join(cap_rows, "ticker_symbol").selectExpr(*keys, *scaled)
 
 
 def stage_quotes(
     quotes: DataFrame, caps: DataFrame, rules: StagingRules = DEFAULT_RULES
 ) -> DataFrame:
     """The columns of ``quotes`` together with all columns of ``STAGED_QUOTES``."""
+    return describe_quotes(weigh_quotes(quotes, caps), rules)
+
+
+def describe_quotes(quotes: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
+    """Add the staged columns that need no caps."""
     call_at = F.col("call_at")
     day = call_at.cast("date")
-    return weigh_quotes(quotes, caps).select(
+    return quotes.select(
         "*",
         half_hour_slot(call_at).alias("aprx_datetime"),
         F.year(day).alias("call_at_year"),

@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.fields import parse_volume
-from quotemill.sources.tables import Table, TableSpec, days_of
+from quotemill.sources.tables import Table, TableSpec
 from quotemill.staging.model import weigh_quotes
 
+_KEY = ("ticker_symbol", "call_at")
+# Versions of a quote are compared field by field in this order. The greatest wins; null is least.
+_VERSION = ("loaded_at", "price", "total_volume", "market_cap", "stock_index")
+
+
+def _winning_versions(versions: DataFrame) -> DataFrame:
+    winners = versions.groupBy(*_KEY).agg(F.max(F.struct(*_VERSION)).alias("winner"))
+    return winners.select(*_KEY, "winner.*")
+
+
 LATEST_QUOTES = TableSpec(
     "latest_quotes",
     "ticker_symbol string, call_at timestamp_ntz, loaded_at timestamp_ntz, price double, "
     "total_volume double, market_cap double, stock_index double",
     dated_by="call_at",
+    merge=_winning_versions,
 )
-_KEY = ("ticker_symbol", "call_at")
-# Versions of a quote are compared field by field in this order. The greatest wins; null is least.
-_VERSION = ("loaded_at", "price", "total_volume", "market_cap", "stock_index")
 
 
 def latest_caps(caps: DataFrame) -> DataFrame:
@@ -25,21 +33,9 @@ def latest_caps(caps: DataFrame) -> DataFrame:
 
 
 def upsert_quotes(quotes: DataFrame, caps: DataFrame, table: Table) -> None:
-    """Merge a batch into the table, rewriting only the days that it touches.
+    """Insert a batch's new quotes and update the known ones, writing only the batch's own rows.
 
     Keeping the greatest version makes the outcome independent of batch order and of replays.
     """
-    days = days_of(quotes, "call_at")
-    if not days:
-        return
-    incoming = weigh_quotes(quotes, latest_caps(caps)).withColumn(
-        "total_volume", parse_volume(F.col("total_vol"))
-    )
-    merged = (
-        table.read(days)
-        .unionByName(incoming.select(*_KEY, *_VERSION))
-        .groupBy(*_KEY)
-        .agg(F.max(F.struct(*_VERSION)).alias("winner"))
-        .select(*_KEY, "winner.*")
-    )
-    table.replace_days(merged, days)
+    weighed = weigh_quotes(quotes, latest_caps(caps))
+    table.load(weighed.withColumn("total_volume", parse_volume(F.col("total_vol"))))

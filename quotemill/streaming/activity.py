@@ -6,12 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.clock import SLOT_MINUTES
 from quotemill.sources.tables import Batch, Table, TableSpec
-from quotemill.streaming.runner import Schedule
+from quotemill.streaming.runner import Schedule, Source
+
+
+def _merge_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy("aprx_datetime").agg(
+        *(F.sum(name).alias(name) for name in ("quote_count", "priced_quotes")),
+        F.min("first_call").alias("first_call"),
+        *(F.max(name).alias(name) for name in ("last_call", "last_loaded")),
+    )
+
 
 POLL_ACTIVITY = TableSpec(
     "poll_activity",
     "aprx_datetime timestamp_ntz, quote_count bigint, priced_quotes bigint, "
     "first_call timestamp_ntz, last_call timestamp_ntz, last_loaded timestamp_ntz",
+    merge=_merge_slots,
 )
 
 
@@ -34,15 +44,10 @@ def poll_activity(quotes: DataFrame) -> DataFrame:
     )
 
 
-def stream_poll_activity(quotes: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep ``POLL_ACTIVITY`` current.
-
-    The state is one row per half hour whatever the number of quotes, so it needs no watermark and
-    every late quote counts.
-    """
+def stream_poll_activity(quotes: Source, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Keep ``POLL_ACTIVITY`` current. No watermark is needed, so every late quote counts."""
 
-    def publish(slots: DataFrame, batch: Batch) -> None:
-        # Not skipped on a repeat of ``batch``: computing the rows is what advances the state.
-        table.load(slots, "overwrite")
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        table.load(poll_activity(arrived), batch=batch)
 
-    return schedule.start(poll_activity(quotes), publish, output_mode="complete")
+    return schedule.start(quotes, update, ("call_at", "loaded_at", "price"))

@@ -1,50 +1,53 @@
 """Live price bars and the live leaderboard of daily risers.
 
 Quotes can be weeks late and must still count, so no watermark could ever release streaming state.
-The stored bars are the state instead: each micro-batch is merged into the days that it touches.
+The stored bars are the state instead: each micro-batch appends bars of its own quotes, which the
+table merges with the earlier ones.
 """
 
-from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.clock import half_hour_slot
 from quotemill.functions.rounding import percent_change
-from quotemill.marts.series import BAR_FIELDS, merge_bars, single_quote_bars
+from quotemill.marts.series import BAR_FIELDS, bars, merge_bars, single_quote_bars
 from quotemill.operators.ranking import top_ranks
 from quotemill.sources.tables import Batch, Table, TableSpec, Warehouse, days_of
-from quotemill.staging.model import with_known_cap
-from quotemill.streaming.runner import Schedule
+from quotemill.staging.model import count_cap_rows
+from quotemill.streaming.runner import Schedule, Source
 
-HALF_HOUR_BARS = TableSpec(
-    "half_hour_bars",
-    f"ticker_symbol string, aprx_datetime timestamp_ntz, {BAR_FIELDS}",
-    dated_by="aprx_datetime",
-)
-MEMBER_DAY_BARS = TableSpec(
-    "member_day_bars", f"ticker_symbol string, trade_date date, {BAR_FIELDS}", dated_by="trade_date"
-)
+
+def _bar_table(name: str, interval: str, kind: str) -> TableSpec:
+    schema = f"ticker_symbol string, {interval} {kind}, {BAR_FIELDS}"
+    return TableSpec(name, schema, interval, partial(merge_bars, keys=["ticker_symbol", interval]))
+
+
+HALF_HOUR_BARS = _bar_table("half_hour_bars", "aprx_datetime", "timestamp_ntz")
+MEMBER_DAY_BARS = _bar_table("member_day_bars", "trade_date", "date")
 DAILY_MOVERS = TableSpec(
     "daily_movers",
     "trade_date date, price_change_rank bigint, ticker_symbol string, starting_price double, "
     "ending_price double, pcnt_change double",
     dated_by="trade_date",
 )
-# Columns are not pruned across a micro-batch, so the stream is narrowed to these beforehand.
 _TICK = ["ticker_symbol", "call_at", "price", "total_vol"]
 
 
-def stream_half_hour_bars(quotes: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def stream_half_hour_bars(quotes: Source, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep ``HALF_HOUR_BARS`` current. Late quotes correct bars that are already written."""
-    slot = half_hour_slot(F.col("call_at"))
-    ticks = quotes.select(_TICK)
-    return schedule.start(ticks, lambda arrived, batch: _merge_into(table, arrived, slot, batch))
+    slot = half_hour_slot(F.col("call_at")).alias("aprx_datetime")
+
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        table.load(single_quote_bars(arrived, slot), batch=batch)
+
+    return schedule.start(quotes, update, _TICK)
 
 
 def stream_daily_movers(
-    quotes: DataFrame, caps: DataFrame, warehouse: Warehouse, schedule: Schedule, top: int = 25
+    quotes: Source, caps: DataFrame, warehouse: Warehouse, schedule: Schedule, top: int = 25
 ) -> StreamingQuery:
     """Keep ``DAILY_MOVERS``, each day's ``top`` ranks of rising index members, current.
 
@@ -53,8 +56,9 @@ def stream_daily_movers(
     day_bars, board = warehouse.table(MEMBER_DAY_BARS), warehouse.table(DAILY_MOVERS)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        day = F.col("call_at").cast("date")
-        days = _merge_into(day_bars, with_known_cap(arrived, caps), day, batch)
+        news = bars(arrived, F.col("call_at").cast("date").alias("trade_date"))
+        day_bars.load(news.join(count_cap_rows(caps), "ticker_symbol"), batch=batch)
+        days = days_of(arrived, "call_at")
         moves = (
             day_bars.read(days)
             .withColumnsRenamed({"open_price": "starting_price", "close_price": "ending_price"})
@@ -63,13 +67,4 @@ def stream_daily_movers(
         leaders = top_ranks(moves, "price_change_rank", "pcnt_change", ["trade_date"], top)
         board.replace_days(leaders, days, batch)
 
-    return schedule.start(quotes.select(_TICK), update)
-
-
-def _merge_into(table: Table, quotes: DataFrame, interval: Column, batch: Batch) -> list[date]:
-    """Merge the quotes into a table of bars and return the days whose bars they belong to."""
-    name = table.spec.dated_by
-    days = days_of(quotes.select(interval.alias(name)), name)
-    partial_bars = table.read(days).unionByName(single_quote_bars(quotes, interval.alias(name)))
-    table.replace_days(merge_bars(partial_bars, ["ticker_symbol", name]), days, batch)
-    return days
+    return schedule.start(quotes, update, _TICK)

@@ -1,17 +1,26 @@
 """Streams into the raw and staged quote tables."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.clock import half_hour_slot, wall_time
-from quotemill.ingest.quotes import match_replies, open_members, store_replies
+from quotemill.ingest.quotes import (
+    RAW_QUOTES,
+    REJECTED_QUOTE_REPLIES,
+    accepted_quotes,
+    match_replies,
+    open_members,
+    rejected_replies,
+)
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import cached, materialize
-from quotemill.sources.tables import Batch, Table, TableSpec, Warehouse
+from quotemill.sources.tables import Batch, Table, TableSpec, Warehouse, days_of
 from quotemill.staging.loads import load_staged, marks_by_load
 from quotemill.staging.model import DEFAULT_RULES, StagingRules, weigh_quotes, with_known_cap
-from quotemill.streaming.runner import Schedule
+from quotemill.streaming.runner import Schedule, Source
 
 # ``mark`` is the high-water mark that the quote had to pass.
 ACCEPTED_QUOTES = TableSpec(
@@ -24,23 +33,34 @@ ACCEPTED_QUOTES = TableSpec(
 
 
 def stream_replies(
-    replies: DataFrame, pages: DataFrame, warehouse: Warehouse, schedule: Schedule
+    replies: DataFrame,
+    pages: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    day_by_day: bool = False,
 ) -> StreamingQuery:
     """Append arriving replies to the raw quote table and set aside the rejected ones.
 
-    ``pages`` is static and parsed once per start.
+    ``pages`` is static and parsed once per start. With ``day_by_day``, a backlog becomes one load
+    for each day of calls, oldest first, as it would have if it had been loaded on time.
     """
-    members = open_members(pages)
+    members, raw = open_members(pages), warehouse.table(RAW_QUOTES)
+    rejects = warehouse.table(REJECTED_QUOTE_REPLIES)
 
     def ingest(arrived: DataFrame, batch: Batch) -> None:
         with cached(match_replies(arrived, members)) as matched:
-            store_replies(matched, pages, warehouse, batch=batch)
+            rejects.load(rejected_replies(matched, pages), batch=batch)
+            quotes = accepted_quotes(matched)
+            for day in days_of(quotes, "call_at") if day_by_day else [date.max]:
+                rows = quotes.where(F.col("call_at").cast("date") == day) if day_by_day else quotes
+                number = batch.number * date.max.toordinal() + day.toordinal()
+                raw.load(rows, batch=batch._replace(number=number))
 
     return schedule.start(replies, ingest)
 
 
 def stream_staging(
-    quotes: DataFrame,
+    quotes: Source,
     caps: Table,
     staged: Table,
     schedule: Schedule,
@@ -55,7 +75,7 @@ def stream_staging(
 
 
 def stream_above_high_water(
-    quotes: DataFrame, caps: DataFrame, accepted: Table, schedule: Schedule
+    quotes: Source, caps: DataFrame, accepted: Table, schedule: Schedule
 ) -> StreamingQuery:
     """Stage only quotes that are newer than every staged quote of all earlier loads.
 
@@ -74,7 +94,7 @@ def stream_above_high_water(
         )
         accepted.load(rows, batch=batch)
 
-    return schedule.start(quotes.select("call_at", "loaded_at", "ticker_symbol", "price"), append)
+    return schedule.start(quotes, append, ("call_at", "loaded_at", "ticker_symbol", "price"))
 
 
 def _stored_mark(accepted: Table) -> Column:

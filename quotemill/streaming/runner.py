@@ -1,13 +1,16 @@
 """Exactly-once delivery of micro-batches to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators.scratch import scratch_scope
-from quotemill.sources.tables import Batch
+from quotemill.sources.tables import Batch, Table, Warehouse
+
+# A streaming DataFrame, or a stored table whose loads are followed as they take effect.
+Source = DataFrame | Table
 
 
 @dataclass(frozen=True)
@@ -20,27 +23,35 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
+    @classmethod
+    def of(cls, warehouse: Warehouse, job: str, every: str | None = None) -> "Schedule":
+        """The schedule of a job that keeps its progress in the warehouse."""
+        return cls(f"{warehouse.root}/stream_progress/{job}", every)
+
     def start(
         self,
-        stream: DataFrame,
+        source: Source,
         handle: Callable[[DataFrame, Batch], object],
-        output_mode: str = "append",
+        columns: Sequence[str] = ("*",),
     ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, with the ``Batch`` under which to store it.
 
         After a stop Spark offers the unfinished micro-batch again under the same number, and
-        tables skip a batch that they already have. So no row is lost or doubled.
+        tables skip a batch that they already have. So no row is lost or doubled. Spark prunes no
+        columns across a micro-batch, so name the ``columns`` that ``handle`` needs.
         """
+        is_table = isinstance(source, Table)
 
         def deliver(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            arrived = source.read_loads(rows).select(*columns) if is_table else rows
             with scratch_scope():
-                handle(rows, Batch(f"stream-{query_id}", number))
+                handle(arrived, Batch(f"stream-{query_id}", number))
 
+        stream = source.stream_loads() if is_table else source.select(*columns)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(deliver)
-            .outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -23,6 +24,8 @@ from quotemill.sources.schemas import INPUTS
 
 at = datetime.fromisoformat
 
+# A slope or spread that is truly zero comes out as rounding noise.
+_TOLERANCES = {"stock_risk_profile": 1e-9}
 _SQL_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -70,7 +73,7 @@ def run_with_crashes(job) -> int:
         loads.append(path)
         return len(loads) > 1 and path not in crashed
 
-    while len(crashed) < 20:
+    while len(crashed) < 30:
         loads.clear()
         try:
             with crash_at_commit(is_untried):
@@ -82,6 +85,14 @@ def run_with_crashes(job) -> int:
     raise AssertionError("the job makes no progress")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles hand on when it runs."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples, or dicts in which a missing column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -117,14 +128,15 @@ def sql(folder: Path, statement: str) -> list[tuple]:
         return connection.execute(statement).fetchall()
 
 
-def assert_rows(actual, expected) -> None:
-    """The same rows in any order; doubles may differ in their last digits."""
+def assert_rows(actual, expected, tolerance: float = 0.0) -> None:
+    """The same rows in any order; doubles may differ in their last digits or by ``tolerance``."""
+    agree = partial(_agree, tolerance)
     actual, expected = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
         for rows in (actual, expected)
     )
     for left, right in zip(actual, expected):
-        assert len(left) == len(right) and all(map(_agree, left, right)), f"{left} != {right}"
+        assert len(left) == len(right) and all(map(agree, left, right)), f"{left} != {right}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
@@ -133,7 +145,7 @@ def assert_matches_sql(result: DataFrame, folder: Path, name: str) -> None:
     types = [(column, _SQL_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
     wanted = [column[:2] for column in sql(folder, f"DESCRIBE\n{plain_sql(name)}")]
     assert types == wanted, f"{types} != {wanted}"
-    assert_rows(result, sql(folder, plain_sql(name)))
+    assert_rows(result, sql(folder, plain_sql(name)), _TOLERANCES.get(name, 0.0))
 
 
 def check_query(spark, folder: Path, name: str) -> None:
@@ -156,9 +168,9 @@ def checked_concurrently(request, check):
         pool.shutdown(cancel_futures=True)
 
 
-def _agree(left, right) -> bool:
+def _agree(tolerance, left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float | int):
-        return math.isclose(left, right, rel_tol=1e-9)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=tolerance)
     return left == right
 
 

@@ -3,8 +3,10 @@
 import pytest
 
 from quotemill import cli
+from quotemill.ingest.quotes import RAW_QUOTES
 from quotemill.marts.history import RANK_HISTORY
 from quotemill.plans.catalog import QUERIES
+from quotemill.streaming.activity import POLL_ACTIVITY
 from quotemill.streaming.bars import HALF_HOUR_BARS
 from tests.support import assert_matches_sql
 
@@ -20,8 +22,8 @@ def test_from_history_and_landed_runs_to_published_views(spark, data_root, wareh
         run(spark, "adopt", table, data / f"{table}.parquet", *store)
     run(spark, "stage", *store)
     run(spark, "poll", "--landing", data, *store)
-    run(spark, "transform", "--as-of", "2026-01-07", *store)
-    assert_matches_sql(spark.table("by_value.val_this_year"), data, "poll_to_leaderboard")
+    run(spark, "transform", "--as-of", "2026-01-07", "--schema-prefix", "desk", *store)
+    assert_matches_sql(spark.table("desk_by_value.val_this_year"), data, "poll_to_leaderboard")
 
     run(spark, "backfill", "2025-12-18", *store)
     assert list(map(str, warehouse.table(RANK_HISTORY).days())) == ["2025-12-18"]
@@ -38,6 +40,15 @@ def test_a_stream_resumes_where_it_stopped(spark, data_root, warehouse):
     assert_matches_sql(stored, data, "stream_half_hour_bars")
 
 
+def test_streams_can_be_chained_through_the_raw_table(spark, data_root, warehouse):
+    store = "--warehouse", warehouse.root
+    run(spark, "stream", "activity", *store)
+    run(spark, "stream", "replies", "--landing", data_root / "sf0.001", *store)
+    run(spark, "stream", "activity", *store)
+    counted = warehouse.table(POLL_ACTIVITY).read().selectExpr("sum(quote_count)").first()[0]
+    assert counted == warehouse.table(RAW_QUOTES).read().count() > 0
+
+
 def test_a_query_result_can_be_stored(spark, data_root, tmp_path):
     data, output = data_root / "sf0.001", tmp_path / "scores"
     run(spark, "query", "tender_scores", "--data", data, "--output", output)

@@ -97,8 +97,8 @@ def test_extended_volume_units(spark):
 
 
 def test_a_volume_is_never_infinite(spark):
-    texts = ["9" * 400 + "K", "0" * 400 + "1K"]
-    assert evaluate(spark, "string", texts, fields.parse_volume(F.col("v"))) == [None, 1000]
+    texts = ["9" * 400 + "K", "0" * 400 + "1K", "1" + "0" * 299 + "K"]
+    assert evaluate(spark, "string", texts, fields.parse_volume(F.col("v"))) == [None, 1000, 1e302]
 
 
 def test_locations(spark):
@@ -146,6 +146,7 @@ def test_changes_round_their_exact_value(spark):
     draw = random.Random(1)
     starts = [draw.choice([200.0, 40.0, 0.2, 1000.0, -80.0, 123.45]) for _ in range(3000)]
     moves = [(start, round(start + draw.randint(-400, 400) * 0.0025, 4)) for start in starts]
+    moves += [(2e-12, 2.001e-12), (200.0, 200.0999999999999), (1e-13, 0.005), (2000.0, 1.0)]
     found = frame(spark, "a double, b double", moves).select(
         rounding.point_change("a", "b"), rounding.percent_change("a", "b")
     )
@@ -164,6 +165,9 @@ def test_changes_of_odd_prices(spark):
 def test_weighted_price_decides_halves_exactly(spark):
     rows = [(cents / 100, 1e12, 2e12) for cents in range(-300, 300)]
     rows += [(2.01, 3e13 + nudge, 6e13) for nudge in (-1, 0, 1)]
+    rows += [(2.01, 1000.0004, 2000.0008), (1.0049999999, 7.0, 7.0)]
+    rows += [(1.004999999999999, 3e40, 3e40), (1.005, 3e40, 3e40)]
+    rows += [(2.01, 1e-30, -2e-30), (2.01e12, 1e-3, 2e9), (2.0099999999999e12, 1e-3, 2e9)]
     found = frame(spark, "p double, c double, t double", [*rows, (1.0, 1.0, 0.0)]).select(
         rounding.weighted_price("p", "c", "t")
     )
@@ -187,10 +191,19 @@ def test_means_round_their_exact_value(spark, digits):
 
 
 @pytest.mark.parametrize(
-    ("values", "total"), [([0.1, 0.2, -0.3], 0.0), ([1e300, 1.0], 1e300), ([None], None)]
+    ("values", "total"),
+    [
+        ([0.1, 0.2, -0.3], 0.0),
+        ([1e300, 1.0], 1e300),
+        ([None], None),
+        ([1e-20, 2e-20], 3e-20),
+        ([1e30, 0.5, -1e30], 0.5),
+        ([1000.0004, 999.9, 0.1004, None], 2000.0008),
+    ],
 )
 def test_exact_total(spark, values, total):
-    assert evaluate(spark, "double", values, rounding.exact_total("v")) == [total]
+    rows = frame(spark, "v double", [(value,) for value in values])
+    assert spark.range(1).select(rounding.exact_total(rows, "v")).first()[0] == total
 
 
 def read_with_python(body):
@@ -214,6 +227,8 @@ def test_bodies_are_read_like_a_strict_json_parser(spark):
     bodies = [None, "", "null", "[]", '[{"n":1}]', '"text"', "{}", "{},{}", "{}]", "{} junk"]
     bodies += ['{"n":1,"n":2}', "{'n':1}", '{"n":NaN}', '{"n":"NaN"}', '{"n":"1","t":1}']
     bodies += ['{"N":1}', '{"n":true,"t":["a"]}', '{"n":1},"t":"x"', '{"_end":"x","n":1e2}']
+    bodies += ['{"n":1,"_end_of_body":true}', '{"n":1},{"_end_of_body":true}] junk', "{},{}]"]
+    bodies += ["null,{}", "{}],[{}", '{"t":"]"}', "1", "{},{}] x"]
     seeds = [
         '{"n": -1.5e1, "t": "3.1K"}',
         '{"old": {"n": 9, "t": [1, 2]}, "t": "a\\n\\"b", "n": 7}',

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.ingest import caps, constituents, freshness, poller, quotes
+from quotemill.plans import loading
 from quotemill.sources.inputs import Inputs
 from tests.builders import cap, list_page, member_row
 from tests.support import assert_matches_sql, assert_rows, at, frame, land, run_with_crashes
@@ -53,6 +54,7 @@ def test_cell_texts(spark):
         "a<!-- <td>b</td> -->c": "ac",
         "&lt;b&gt; &amp;amp; &#233;&eacute;&#x1F600;&apos;&nbsp;": "<b> &amp; éé\U0001f600'\xa0",
         "R&D &unknown; 1 < 2 > 0 $1": "R&D &unknown; 1 < 2 > 0 $1",
+        "A &amp;lt; B & C\n": "A &lt; B & C",
         "encoded&#10;": "encoded",
     }
     rows = "".join(
@@ -208,9 +210,39 @@ def test_the_poller_loads_each_run_once_across_crashes_and_deliveries(spark, war
     journal = poller.poll(landing, warehouse)
     assert_matches_sql(journal, tmp_path, "poll_run")
     assert_rows(journal.where("caps_due").select("run_id"), [(2,), (3,)])
-    assert_matches_sql(warehouse.table(quotes.RAW_QUOTES).read(), tmp_path, "ingest_quotes")
+    loaded = warehouse.table(quotes.RAW_QUOTES).read().where("loaded_at IS NOT NULL")
+    assert_matches_sql(loaded.drop("loaded_at"), tmp_path, "ingest_quotes")
     assert_rows(warehouse.table(caps.MARKET_CAPS).read(), [("A", 2.0, MORNING)])
     assert_rows(
         warehouse.table(quotes.REJECTED_QUOTE_REPLIES).read().select("run_id", "reason"),
         [(1, "not_a_member"), (5, "closed_run"), (99, "unknown_run")],
     )
+
+
+def test_early_and_late_replies_are_loaded_once_and_old_files_stay_shut(spark, warehouse, tmp_path):
+    landing = Inputs(spark, str(tmp_path))
+
+    def deliver(pages, replies):
+        land(tmp_path, "list_pages", [(run, MORNING, "list", list_page("A")) for run in pages])
+        land(tmp_path, "quote_replies", [(*reply, MORNING, "{}") for reply in replies])
+        run_with_crashes(lambda: poller.poll(landing, warehouse))
+        # Deliberately corrupted, so that reading a file a second time would fail.
+        for file in tmp_path.glob("*.parquet/*.parquet"):
+            file.write_bytes(b"handled")
+        rejected = warehouse.table(quotes.REJECTED_QUOTE_REPLIES).read()
+        return sorted(rejected.select("run_id", "ticker_symbol", "reason").collect())
+
+    waiting = [(2, "A", "unknown_run"), (2, "B", "unknown_run"), (3, "A", "unknown_run")]
+    assert deliver([1], [(1, "A"), (2, "A"), (2, "B"), (3, "A")]) == waiting
+    assert deliver([2], [(1, "A")]) == [(2, "B", "not_a_member"), waiting[2]]
+    assert_rows(poller.poll(landing, warehouse).select("run_id", "quotes_loaded"), [(1, 2), (2, 1)])
+    assert warehouse.table(quotes.RAW_QUOTES).read().count() == 3
+
+
+def test_the_freshness_query_accepts_modification_times(spark, tmp_path):
+    for name in loading.UPDATE_TIMES:
+        land(tmp_path, name, [])
+    now = spark.sql("SELECT localtimestamp()").first()[0]
+    for by_modification in (False, True):
+        report = loading.table_freshness(spark, str(tmp_path), [now], ["1h"], by_modification)
+        assert [row.is_fresh for row in report.collect()] == [by_modification] * 4

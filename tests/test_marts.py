@@ -10,6 +10,7 @@ from quotemill.marts import profiles, series
 from quotemill.marts.history import RANK_HISTORY, backfill_rank_history
 from quotemill.marts.leaderboards import CHANGE, METRICS, VALUE, leaderboard
 from quotemill.marts.periods import period
+from quotemill.plans import analysis
 from quotemill.plans.catalog import plain_sql
 from quotemill.plans.context import AS_OF, read, staged_view
 from quotemill.staging.model import stage_quotes
@@ -75,6 +76,14 @@ def test_a_renamed_stock_pairs_every_start_with_every_end(spark):
     )
 
 
+def test_a_ticker_with_many_prices_at_its_ends_has_all_its_pairs_once(spark):
+    prices = [float(price) for price in range(1, 301)]
+    quotes = [quote("A", f"2025-12-18 {hour}:00", price) for hour in (10, 11) for price in prices]
+    board = leaderboard(staged_rows(spark, *quotes), CHANGE, period("today", AS_OF))
+    pairs = board.selectExpr("count(*)", "count(DISTINCT starting_price, ending_price)")
+    assert tuple(pairs.first()) == (90_000, 90_000)
+
+
 def test_rerunning_a_date_replaces_only_that_date(spark, warehouse):
     history, days = warehouse.table(RANK_HISTORY), ["2025-12-16", "2025-12-17", "2025-12-18"]
     backfill_rank_history(staged_rows(spark, *(quote("A", day) for day in days)), history)
@@ -84,12 +93,13 @@ def test_rerunning_a_date_replaces_only_that_date(spark, warehouse):
     assert_rows(kept, [(days[0], "A"), (days[2], "B")])
 
 
-def test_an_absurd_price_leaves_no_trace_in_later_index_levels(spark):
-    prices = [("B", 10, 0.2), ("A", 10, 10.1), ("A", 11, 1e15), ("A", 12, 10.3)]
+@pytest.mark.parametrize("absurd", [1e15, 1e20, 1e300])
+def test_an_absurd_price_leaves_no_trace_in_later_index_levels(spark, absurd):
+    prices = [("B", 10, 0.2), ("A", 10, 10.1), ("A", 11, absurd), ("A", 12, 10.3)]
     quotes = [quote(ticker, f"2025-12-18 {hour}:00", price) for ticker, hour, price in prices]
     caps = frame(spark, "market_caps", [cap("A", 1.0), cap("B", 1.0)])
     levels = series.index_levels(frame(spark, "raw_quotes", quotes), caps).drop("aprx_datetime")
-    assert_rows(levels, [(5.15, 2, 2), (5e14, 2, 1), (5.25, 2, 1)])
+    assert_rows(levels, [(5.15, 2, 2), (absurd / 2, 2, 1), (5.25, 2, 1)])
 
 
 def test_ticker_counts_are_within_five_percent(spark, data_root):
@@ -101,7 +111,7 @@ def test_ticker_counts_are_within_five_percent(spark, data_root):
            FROM (SELECT *, strftime(call_at, '%Y-%m') AS month FROM raw_quotes)
            GROUP BY ROLLUP (month, sector)""",
     )
-    rows = profiles.ticker_coverage(read(spark, str(folder), "raw_quotes")).collect()
+    rows = analysis.approx_ticker_coverage(spark, str(folder)).collect()
     estimates = {row[:-1]: row.tickers for row in rows}
     assert len(rows) == len(exact)
     for *group, count in exact:
@@ -136,7 +146,7 @@ def test_volume_quantiles_are_within_one_percent_of_their_position(spark, data_r
         f"""SELECT year(call_at), sector, list(volume::VARCHAR::DOUBLE ORDER BY volume)
             FROM ({plain_sql("parsed_quotes")}) WHERE volume IS NOT NULL GROUP BY ALL""",
     )
-    rows = profiles.volume_quantiles(read(spark, str(folder), "raw_quotes")).collect()
+    rows = analysis.approx_volume_quantiles(spark, str(folder)).collect()
     found = {(row.year, row.sector): row for row in rows}
     assert len(rows) == len(groups)
     for year, sector, volumes in groups:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup, repeat_in_order, tile, tiled_join
+from quotemill.operators.joins import lookup, repeat_in_order_sql, tile, tiled_join
 from quotemill.operators.ordering import max_before, number_rows
 from quotemill.operators.ranking import dense_rank, top_ranks
 from quotemill.operators.scratch import materialize, scratch_folder, scratch_scope, snapshot
@@ -89,7 +89,8 @@ def test_tiles_are_bounded(skewed):
 
 def test_repeat_in_order(spark):
     rows = frame(spark, "name string, times bigint", [("c", 1), ("a", 70_000), ("b", 65_536)])
-    names = [row.name for row in repeat_in_order(rows, "times", ["name"]).collect()]
+    repeated = spark.sql(repeat_in_order_sql("{rows}", "times", ["name"]), rows=rows)
+    names = [row.name for row in repeated.collect()]
     assert names == sorted(names)
     assert Counter(names) == {"a": 70_000, "b": 65_536, "c": 1}
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -48,3 +49,27 @@ def test_a_day_of_the_staged_table_is_pruned_by_folder_and_row_group(
 def test_near_pairs_come_from_equality_joins(spark, data_root, capsys, name):
     plan = final_plan(QUERIES[name](spark, str(data_root / "sf0.01")), capsys)
     assert not re.search("CartesianProduct|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "vol_this_year",
+        "chg_today",
+        "most_traded_stocks",
+        "most_traded_sectors",
+        "busiest_periods",
+        "hq_geography_summary",
+    ],
+)
+def test_totals_meet_large_caps_and_nothing_runs_early(spark, data_root, as_if_large, capsys, name):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    rows = QUERIES[name](spark, str(data_root / "sf0.01"))
+    assert max(jobs(), default=-1) == before
+    plan = final_plan(rows, capsys)
+    steps = re.findall(r"Exchange \w+\([^)]*\)|Aggregate|Scan parquet \S*(?:vol|price|name)#", plan)
+    after_scans = sorted(later for later, step in pairwise(steps) if step.startswith("Scan"))
+    assert after_scans[0] == "Aggregate"
+    # Only the prices at the boundaries of a change are fetched by a second scan.
+    assert ["call_at" in step for step in after_scans[1:]] == [True] * name.startswith("chg")

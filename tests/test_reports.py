@@ -6,8 +6,9 @@ from datetime import date
 
 import pytest
 
+from quotemill.plans import analysis
 from quotemill.plans.catalog import plain_sql
-from quotemill.plans.context import AS_OF, read
+from quotemill.plans.context import AS_OF
 from quotemill.reports import quality, trends, volumes
 from quotemill.sources.schemas import SchemaMismatch
 from tests.builders import quote
@@ -74,7 +75,7 @@ def test_a_trend_recovers_steady_growth_at_any_price_level(spark):
 def test_the_forecast_holds_its_own_against_the_baseline(spark, data_root, caplog, scale):
     folder = data_root / scale
     with caplog.at_level(logging.INFO, "quotemill"):
-        rows = volumes.forecast_volumes(read(spark, str(folder), "raw_quotes"), AS_OF).collect()
+        rows = analysis.volume_forecast(spark, str(folder)).collect()
     predicted = {(ticker, time): math.log(volume) for ticker, time, volume in rows}
     held_out = sql(folder, HELD_OUT_WITH_BASELINE)
     assert len(rows) == len(predicted) and predicted.keys() == {row[:2] for row in held_out}
@@ -89,6 +90,18 @@ def test_the_forecast_holds_its_own_against_the_baseline(spark, data_root, caplo
     )
 
 
+def test_unusual_volumes_are_those_far_from_the_forecast(spark, data_root):
+    folder = data_root / "sf0.01"
+    predicted = {row[:2]: row[2] for row in analysis.volume_forecast(spark, str(folder)).collect()}
+    expected = {
+        (ticker, time)
+        for ticker, time, actual, _ in sql(folder, HELD_OUT_WITH_BASELINE)
+        if actual is not None and abs(actual - math.log(predicted[ticker, time])) >= math.log(2)
+    }
+    found = analysis.unusual_volumes(spark, str(folder)).where("ratio > 0")
+    assert set(found.select("ticker_symbol", "call_at").collect()) == expected != set()
+
+
 def test_later_volumes_never_reach_the_model(spark):
     history = [quote("A", "2025-01-02 10:00", total_vol=text) for text in ("1K", "4K", "0K", None)]
     later = [

@@ -7,12 +7,24 @@ import pytest
 from quotemill import flows
 from quotemill.ingest.caps import MARKET_CAPS
 from quotemill.ingest.quotes import RAW_QUOTES
+from quotemill.marts.leaderboards import VALUE, published_rows, view_name
+from quotemill.operators.scratch import scratch_scope
 from quotemill.sources.inputs import Inputs
+from quotemill.sources.tables import Warehouse
 from quotemill.staging import loads
 from quotemill.staging.model import STAGED_QUOTES, StagingRules, stage_quotes
 from quotemill.staging.upsert import LATEST_QUOTES, upsert_quotes
 from tests.builders import cap, list_page, quote
-from tests.support import Crash, assert_rows, at, crash_at_commit, frame, land, run_with_crashes
+from tests.support import (
+    Crash,
+    assert_rows,
+    at,
+    crash_at_commit,
+    frame,
+    land,
+    rows_scanned,
+    run_with_crashes,
+)
 
 TEN, ELEVEN, NOON = "2025-12-18 10:00", "2025-12-18 11:00", "2025-12-18 12:00"
 
@@ -126,11 +138,35 @@ def test_publishing_again_replaces_the_views_and_doubles_nothing(spark, raw, cap
     warehouse.table(RAW_QUOTES).load(raw(quote("A", "2001-06-05 10:00"), quote("A", today, 40.0)))
     warehouse.table(MARKET_CAPS).load(caps)
 
-    assert flows.transform(warehouse, date(2001, 6, 6)).count() == 12
-    assert spark.table("by_value.val_today").isEmpty()
-    assert flows.transform(warehouse).count() == 15
-    board = spark.table("by_value.val_today")
+    flows.transform(warehouse, date(2001, 6, 6))
+    assert published_rows(warehouse).count() == 12
+    assert spark.table(view_name(warehouse, VALUE, "today")).isEmpty()
+    views = flows.transform(warehouse)
+    assert published_rows(warehouse).count() == 15
+    board = spark.table(view_name(warehouse, VALUE, "today"))
     assert_rows(board, [(1, date.today(), "A", "A Ltd", "Flour", 10.0)])
     assert warehouse.table(STAGED_QUOTES).read().count() == 2
-    for schema in ("by_value", "by_volume", "by_change"):
-        assert spark.sql(f"SHOW VIEWS IN {schema}").where("NOT isTemporary").count() == 5
+    schemas = {view.split(".")[0] for view in views}
+    counts = [spark.sql(f"SHOW VIEWS IN {x}").where("NOT isTemporary").count() for x in schemas]
+    assert counts == [5, 5, 5]
+
+
+def test_views_follow_their_own_warehouse_and_need_no_scratch_files(spark, raw, caps, tmp_path):
+    first, second = (Warehouse(spark, str(tmp_path / name / "quotes")) for name in "ab")
+    with scratch_scope():
+        for warehouse, price in ((first, 40.0), (second, 400.0)):
+            warehouse.table(RAW_QUOTES).load(raw(quote("A", TEN, price)))
+            warehouse.table(MARKET_CAPS).load(caps)
+            flows.transform(warehouse, at(TEN).date())
+        first.table(RAW_QUOTES).load(raw(quote("A", NOON, 80.0)))
+        flows.stage(first)
+    boards = (spark.table(view_name(warehouse, VALUE, "today")) for warehouse in (first, second))
+    assert [board.first().avg_index for board in boards] == [15.0, 100.0]
+
+
+def test_an_increment_after_adoption_scans_only_recent_quotes(warehouse, data_root, monkeypatch):
+    for spec in (RAW_QUOTES, MARKET_CAPS):
+        warehouse.table(spec).adopt(f"{data_root}/sf0.01/{spec.name}.parquet")
+    flows.stage(warehouse)
+    monkeypatch.setattr(flows, "append_new_quotes", lambda quotes, *_: rows_scanned(quotes))
+    assert 0 < flows.stage(warehouse) < rows_scanned(warehouse.table(RAW_QUOTES).read()) / 10

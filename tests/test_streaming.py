@@ -2,19 +2,35 @@
 
 import random
 import shutil
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill import flows
 from quotemill.ingest.caps import MARKET_CAPS
+from quotemill.ingest.freshness import table_modified
 from quotemill.ingest.quotes import RAW_QUOTES, REJECTED_QUOTE_REPLIES, ingest_quotes
+from quotemill.reports.audits import late_quotes
+from quotemill.reports.quality import QUALITY_REPORT
+from quotemill.reports.reconciliation import reconcile_slots
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Warehouse
 from quotemill.staging.model import STAGED_QUOTES
+from quotemill.staging.upsert import LATEST_QUOTES, upsert_quotes
 from quotemill.streaming import activity, bars, loads
 from quotemill.streaming.runner import Schedule
 from tests.builders import cap, quote
-from tests.support import assert_matches_sql, assert_rows, at, frame, land, run_with_crashes
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    crash_at_commit,
+    frame,
+    land,
+    run_with_crashes,
+)
 
 
 @pytest.fixture
@@ -60,7 +76,8 @@ def test_streams_with_different_progress_folders_are_different_writers(landing,
 def test_replies(spark, in_three_files, landing, warehouse, schedule, tmp_path):
     replies, pages = in_three_files("quote_replies"), landing.read("list_pages")
     finish_despite_crashes(loads.stream_replies, replies, pages, warehouse, schedule)
-    assert_matches_sql(warehouse.table(RAW_QUOTES).read(), tmp_path, "ingest_quotes")
+    loaded = warehouse.table(RAW_QUOTES).read().where("loaded_at IS NOT NULL")
+    assert_matches_sql(loaded.drop("loaded_at"), tmp_path, "ingest_quotes")
 
     at_once = Warehouse(spark, str(tmp_path / "at-once"))
     ingest_quotes(pages, landing.read("quote_replies"), at_once)
@@ -131,3 +148,37 @@ def test_poll_activity(in_three_files, warehouse, schedule, tmp_path):
     quotes, table = in_three_files("raw_quotes"), warehouse.table(activity.POLL_ACTIVITY)
     finish_despite_crashes(activity.stream_poll_activity, quotes, table, schedule)
     assert_matches_sql(table.read(), tmp_path, "stream_poll_activity")
+
+
+def test_a_table_streams_each_load_once_and_no_failed_or_merged_one(spark, warehouse, schedule):
+    raw, seen = warehouse.table(RAW_QUOTES), []
+    for price in range(10):
+        raw.load(frame(spark, "raw_quotes", [quote("A", "2025-12-18", float(price))]))
+        if price in (2, 9):
+            with crash_at_commit(), pytest.raises(Crash):
+                raw.load(raw.read())
+            schedule.start(raw, lambda rows, _: seen.extend(rows.collect())).awaitTermination()
+    assert len(raw.folders()) < 10 and sorted(row.price for row in seen) == list(range(10))
+
+
+def test_the_live_flow_feeds_every_job_from_one_raw_table(landing, warehouse, tmp_path, data_root):
+    for name in ("raw_quotes", "quote_replies", "cap_replies"):
+        shutil.copy(data_root / "sf0.001" / f"{name}.parquet", tmp_path)
+    raw, caps = warehouse.table(RAW_QUOTES), warehouse.table(MARKET_CAPS)
+    for table in (raw, caps):
+        table.adopt(landing.path(table.spec.name))
+
+    def run_over_two_days():
+        began = table_modified(caps).first().last_updated
+        times = iter([began, began + timedelta(days=1)])
+        flows.run_live(landing, warehouse, lambda: next(times), date(2026, 1, 7))
+
+    assert run_with_crashes(run_over_two_days) >= 8
+    assert_matches_sql(reconcile_slots(warehouse), tmp_path, "stream_poll_to_reports")
+    report = warehouse.table(QUALITY_REPORT).read()
+    assert report.selectExpr("sum(quote_count)").first()[0] == raw.read().count()
+    assert len(raw.folders()) == 4
+    assert late_quotes(raw.read(), caps.read()).where("load_date IS NULL").isEmpty()
+    latest = warehouse.table(LATEST_QUOTES)
+    upsert_quotes(raw.read(), caps.read(), latest)
+    assert latest.last_day() == date(2026, 1, 7)

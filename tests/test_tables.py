@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from quotemill.sources import edge_lists, files
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.schemas import SchemaMismatch
 from quotemill.sources.tables import Batch, TableSpec, Warehouse
+from quotemill.sources.views import prefix_for
 from tests.support import assert_rows, at, frame
 
 SCHEMA = "time timestamp_ntz, value int"
@@ -48,13 +50,37 @@ def test_append_keeps_and_overwrite_replaces(table, rows):
     assert table.read().isEmpty()
 
 
-def test_a_batch_is_stored_once_even_after_compaction(table, rows):
-    table.load(rows((JANUARY, 1)), batch=Batch("a", 0))
-    table.load(rows((JANUARY, 2)), batch=Batch("b", 0))
-    table.compact()
+def test_many_small_batches_keep_few_folders_and_are_stored_once(spark, table, rows):
+    for number in range(26):
+        table.load(rows((JANUARY, number)), batch=Batch("a", number))
+        assert len(table.folders()) <= 11
+    table.load(rows((JANUARY, 26)), batch=Batch("b", 0))
     assert table.load(rows((JANUARY, 1)), batch=Batch("a", 0)).isEmpty()
-    assert_rows(table.read(), [(JANUARY, 1), (JANUARY, 2)])
-    assert len(table.folders()) == 1
+    assert_rows(table.read(), [(JANUARY, number) for number in range(27)])
+    ever_written = spark.read.option("recursiveFileLookup", True).parquet(f"{table.path}/load=*")
+    assert ever_written.count() <= 2 * 27
+
+
+def test_a_merging_table_is_updated_by_appending(warehouse, rows):
+    def add_up(values):
+        return values.groupBy("time").agg(F.sum("value").cast("int").alias("value"))
+
+    table = warehouse.table(TableSpec("totals", SCHEMA, "time", add_up))
+    table.load(rows((JANUARY, 1), (JANUARY, 2), (FEBRUARY, 4)))
+    assert_rows(table.load(rows((JANUARY, 8))), [(JANUARY, 8)])
+    assert_rows(table.read(), [(JANUARY, 11), (FEBRUARY, 4)])
+
+
+def test_an_exposed_table_follows_every_kind_of_load(spark, dated, rows):
+    view = f"{prefix_for(spark, dated.path)}.numbers"
+    for change in (
+        lambda: dated.expose(view),
+        lambda: dated.load(rows((JANUARY, 1), (FEBRUARY, 2))),
+        lambda: dated.replace_days(rows((FEBRUARY, 3)), [FEBRUARY.date()]),
+        lambda: dated.load(rows((NEXT_DAY, 4)), "overwrite"),
+    ):
+        change()
+        assert_rows(spark.newSession().table(view).select("time", "value"), dated.read())
 
 
 def test_a_failed_overwrite_leaves_the_old_rows(table, rows):
@@ -100,7 +126,7 @@ def test_reading_days_skips_other_loads(dated, rows):
     assert dated.read([]).isEmpty() and dated.read([date(1999, 1, 1)]).isEmpty()
 
 
-def test_adopted_files_are_read_in_place_and_never_changed(spark, dated, rows, tmp_path):
+def test_adopted_files_are_copied_once_and_never_changed(spark, dated, rows, tmp_path):
     source = str(tmp_path / "history")
     rows((JANUARY, 1), (FEBRUARY, 2)).write.parquet(source)
     dated.adopt(source)
