@@ -14,7 +14,6 @@ from quotemill.operators.ranking import dense_rank_sql
 STOCK = ("ticker_symbol", "stock_name", "industry")
 
 _STOCK = ", ".join(STOCK)
-_PRICES = "starting_price", "ending_price"
 
 
 class Scope(NamedTuple):
@@ -53,40 +52,42 @@ def rank_by_change(scope: Scope) -> str:
         WITH moments AS (
             -- Ends carry no description, so those of all descriptions of a ticker fold together.
             SELECT ticker_symbol,
-                   stack(2, 1, opens, stock_name, industry, -1, closes, NULL, NULL)
-                       AS (side, call_at, stock_name, industry)
+                   stack(2, true, opens, stock_name, industry, false, closes, NULL, NULL)
+                       AS (is_start, call_at, stock_name, industry)
             FROM (SELECT {_STOCK}, min(call_at) opens, max(call_at) closes FROM quotes GROUP BY ALL)
         ), boundary AS (
-            -- Telling the sides apart by the sign of an aggregate lets both read one shuffle.
-            SELECT {_STOCK}, if(side > 0, date(call_at), NULL) AS day, price, sum(side) AS tally
+            SELECT {_STOCK}, is_start, if(is_start, date(call_at), NULL) AS day, price,
+                   count(*) AS tally
             FROM (SELECT ticker_symbol, call_at, price FROM quotes)
             JOIN moments USING (ticker_symbol, call_at)
             GROUP BY ALL
-        ), grids AS (
-            SELECT ticker_symbol,
-                   ceil(count_if(tally > 0) / {TILE_SIDE}) AS start_parts,
-                   ceil(count_if(tally < 0) / {TILE_SIDE}) AS end_parts
-            FROM boundary GROUP BY ALL
-        ), sides AS (
-            SELECT * FROM boundary JOIN ({_with_cap_rows("grids", scope)}) USING (ticker_symbol)
-        ), starts AS (
-            SELECT {_STOCK}, day, price AS starting_price, tally * cap_rows AS start_quotes,
-                   pmod(hash({_STOCK}, price), start_parts) AS start_part,
-                   explode(sequence(0, end_parts - 1)) AS end_part
-            FROM sides WHERE tally > 0
-        ), ends AS (
-            SELECT ticker_symbol, price AS ending_price, -tally * cap_rows AS end_quotes,
-                   pmod(hash(price), end_parts) AS end_part,
-                   explode(sequence(0, start_parts - 1)) AS start_part
-            FROM sides WHERE tally < 0
+        ), sized AS (
+            SELECT ticker_symbol, is_start,
+                   struct(stock_name, industry, day, price, tally * cap_rows AS copies) AS quote,
+                   ceil(count_if(is_start) OVER ticker / {TILE_SIDE}) AS start_parts,
+                   ceil(count_if(NOT is_start) OVER ticker / {TILE_SIDE}) AS end_parts
+            FROM ({_with_cap_rows("boundary", scope)})
+            WINDOW ticker AS (PARTITION BY ticker_symbol)
+        ), placed AS (
+            -- A fixed width, since small inputs would be coalesced however many pairs they make.
+            SELECT /*+ REPARTITION({scope.shards}, ticker_symbol, start_part, end_part) */
+                   ticker_symbol, is_start, quote,
+                   if(is_start, pmod(hash(quote), start_parts), other) AS start_part,
+                   if(is_start, other, pmod(hash(quote), end_parts)) AS end_part
+            FROM sized
+            LATERAL VIEW explode(sequence(0, if(is_start, end_parts, start_parts) - 1)) AS other
+        ), tiles AS (
+            SELECT ticker_symbol, collect_list(quote) FILTER (WHERE is_start) AS starts,
+                   collect_list(quote) FILTER (WHERE NOT is_start) AS ends
+            FROM placed GROUP BY ticker_symbol, start_part, end_part
         ), moves AS (
-            SELECT /*+ MERGE(ends) */ {_STOCK}, day, starting_price, ending_price,
-                   {percent_change_sql(*_PRICES)} AS pcnt_change,
-                   start_quotes * end_quotes AS copies
-            FROM ({_by_tile("starts", scope)}) starts JOIN ({_by_tile("ends", scope)}) ends
-            USING (ticker_symbol, start_part, end_part)
+            SELECT ticker_symbol, s.stock_name, s.industry, s.day, s.copies * e.copies AS copies,
+                   s.price AS starting_price, e.price AS ending_price,
+                   {percent_change_sql("s.price", "e.price")} AS pcnt_change
+            FROM tiles LATERAL VIEW inline(starts) s LATERAL VIEW inline(ends) e
         )
-        SELECT *, {_calendar("month(day)")}, {point_change_sql(*_PRICES)} AS point_change
+        SELECT *, {_calendar("month(day)")},
+               {point_change_sql("starting_price", "ending_price")} AS point_change
         FROM ({repeat_in_order_sql(f"({ranked})", "copies", ["price_change_rank", *STOCK])})
     """
 
@@ -109,12 +110,6 @@ def _with_cap_rows(totals: str, scope: Scope) -> str:
     return f"SELECT *, 1 AS cap_rows FROM {totals}"
 
 
-def _by_tile(side: str, scope: Scope) -> str:
-    """A fixed width, since small inputs would be coalesced however many pairs they make."""
-    keys = "ticker_symbol, start_part, end_part"
-    return f"SELECT /*+ REPARTITION({scope.shards}, {keys}) */ * FROM {side}"
-
-
 def _calendar(month: str) -> str:
     return (
         f"day AS date, year(day) AS year, quarter(day) AS quarter, {month} AS month, "
