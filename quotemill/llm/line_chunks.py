@@ -10,9 +10,11 @@ from quotemill.llm.columns import document_key, has_word, let, spare_name, with_
 from quotemill.operators.joins import lookup
 from quotemill.operators.scratch import materialize
 
+_EDGES = ("start", "end")
+
 
 def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
-    """Cut an array of lines into chunks, each a zero-based ``start`` and a number of ``lines``.
+    """Cut an array of lines into chunks, each the half-open range from ``start`` to ``end``.
 
     A rolling hash runs over the hashes of the last ``window`` lines. A chunk ends where that hash
     is lower than at all ``reach`` lines before and after. Cuts thus depend on nearby lines only,
@@ -41,7 +43,7 @@ def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
     def between(ends: Column) -> Column:
         def chunk(end: Column, number: Column) -> Column:
             start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            return F.struct(start.alias("start"), (end - start).alias("lines"))
+            return F.struct(start.alias("start"), end.alias("end"))
 
         return F.transform(ends, chunk)
 
@@ -72,8 +74,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
         .groupBy("first.document")
         .agg(F.collect_list("first.chunk").alias("originals"))
     )
-    repeats = F.array_except(F.coalesce("suspects", F.array()), F.coalesce("originals", F.array()))
-    cleaned = let(repeats, lambda chunks: let(_lines(), lambda lines: _without(lines, chunks)))
+    cleaned = let(_repeats(), lambda chunks: let(_lines(), lambda lines: _without(lines, chunks)))
     outcomes = marked.join(originals, "document", "left").select(
         F.col("document").alias(key), cleaned.alias(outcome)
     )
@@ -110,19 +111,26 @@ def _suspect_bodies(lines: Column) -> Column:
     return F.transform("suspects", with_body)
 
 
+def _repeats() -> Column:
+    """The suspects that are no originals. Spark subtracts numbers, not structs, in linear time."""
+    suspects, originals = (F.coalesce(name, F.array()) for name in ("suspects", "originals"))
+    edges = (F.array_except(suspects[edge], originals[edge]).alias(edge) for edge in _EDGES)
+    return F.arrays_zip(*edges)
+
+
 def _without(lines: Column, chunks: Column) -> Column:
     """The outcome of cutting ``chunks``, which come in order, from ``lines``."""
 
     def gap_before(number: Column) -> Column:
-        previous = F.get(chunks, number - 1)
-        start = F.coalesce(previous["start"] + previous["lines"], F.lit(0))
+        start = F.coalesce(F.get(chunks, number - 1)["end"], F.lit(0))
         end = F.coalesce(F.get(chunks, number)["start"], F.size(lines))
-        return F.slice(lines, start + 1, end - start)
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    rest = F.flatten(F.transform(F.sequence(F.lit(0), F.size(chunks)), gap_before))
-    removed = F.aggregate(chunks, F.lit(0), lambda total, chunk: total + chunk["lines"])
+    gaps = F.transform(F.sequence(F.lit(0), F.size(chunks)), gap_before)
+    rest = F.flatten(F.transform(gaps, lambda gap: _lines_of(gap, lines)))
+    removed = F.aggregate(chunks, F.lit(0), lambda total, x: total + x["end"] - x["start"])
     return F.struct(
-        F.array_join(rest, "\n").alias("text"),
+        F.when(lines.isNotNull(), F.array_join(rest, "\n")).alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
         removed.cast("bigint").alias("removed_lines"),
         chunks.alias("removed_chunks"),
@@ -135,7 +143,8 @@ def _lines() -> Column:
 
 def _lines_of(chunk: Column, lines: Column) -> Column:
     # Unlike a slice, this does not copy the whole array for every chunk of a long text.
-    numbers = F.sequence(chunk["start"], chunk["start"] + chunk["lines"] - 1)
+    start, end = (chunk[edge] for edge in _EDGES)
+    numbers = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
     return F.transform(numbers, lambda number: lines[number])
 
 

@@ -10,8 +10,8 @@ from tests.llm.corpus import by_id, documents, prose
 
 def chunked(docs, **sizes) -> dict[int, list[tuple[str, ...]]]:
     lines = F.split("text", "\n")
-    rows = docs.select("doc_id", lines, line_chunks(lines, **sizes)).collect()
-    return {key: [tuple(text[at : at + n]) for at, n in chunks] for key, text, chunks in sorted(rows)}
+    rows = docs.select("doc_id", lines, line_chunks(lines, **sizes)).sort("doc_id").collect()
+    return {key: [tuple(text[start:end]) for start, end in chunks] for key, text, chunks in rows}
 
 
 def brute_force(docs) -> dict[int, str]:
@@ -56,7 +56,8 @@ def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
 
     monkeypatch.setattr(module, "materialize", store_with_collisions)
     docs = shuffled_lines(spark)
-    assert dict(remove_repeated_chunks(docs).select("doc_id", "text").collect()) == brute_force(docs)
+    result = remove_repeated_chunks(docs).select("doc_id", "text")
+    assert dict(result.collect()) == brute_force(docs)
 
 
 def test_the_ready_made_job_equals_brute_force(spark, data_root):
@@ -70,3 +71,10 @@ def test_copies_are_emptied_but_single_lines_and_nulls_stay(spark):
     result = by_id(remove_repeated_chunks(documents(spark, texts)))
     assert [result[n].text for n in range(8)] == [texts[0], "", *texts[2:]]
     assert [(result[n].n_lines, result[n].removed_lines) for n in (1, 5)] == [(8, 8), (0, 0)]
+
+
+def test_a_copy_of_a_text_with_very_many_chunks_is_emptied(spark):
+    text = "\n".join(map(str, range(300_000)))
+    result = by_id(remove_repeated_chunks(documents(spark, [text, text])))
+    assert (result[0].text, result[1].text) == (text, "")
+    assert result[1].removed_chunks[0].start == 0 and result[1].removed_chunks[-1].end == 300_000
