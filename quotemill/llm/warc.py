@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from gzip import BadGzipFile
 from itertools import chain
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -37,6 +38,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.llm.udfs import small_slices
 from quotemill.llm.warc_format import Record, WarcError, encode_record, read_records
+from quotemill.sources.files import qualify
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +92,7 @@ def read_warc(
     register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
     reader = spark.read.format("warc").schema(_schema(options.get("extra_headers", ""), blocks))
-    records = reader.load(path, push_filters=True, **options).where(where)
+    records = reader.load(qualify(spark, path), push_filters=True, **options).where(where)
     # Later filters stop at this step, so every use of the frame pushes the same ones.
     return records.select(F.inline(F.array(F.struct("*"))))
 
@@ -102,7 +104,7 @@ def write_warc(records: DataFrame, path: str, **options: Any) -> None:
     a null payload is empty, and unknown columns are ignored.
     """
     register(records.sparkSession)
-    records.write.format("warc").mode("append").save(path, **options)
+    records.write.format("warc").mode("append").save(qualify(records.sparkSession, path), **options)
 
 
 def register(spark: SparkSession) -> None:
@@ -278,9 +280,11 @@ def _archives(path: str) -> list[fs.FileInfo]:
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    if ":/" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
+    """A path as Spark writes it: nothing is escaped, and S3 has a scheme of its own."""
+    scheme, _, location = path.partition(":") if ":/" in path else ("file", "", path)
+    if scheme == "file":
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(location, safe='/:@')}")
 
 
 def _is_on(options: dict[str, str], name: str, default: bool) -> bool:

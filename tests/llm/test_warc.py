@@ -122,8 +122,8 @@ def test_odd_pages_round_trip_and_repeats_become_revisits(spark, tmp_path, as_if
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
-    archive_pages(frame(spark, queries.PAGES, []), str(tmp_path / "new"))
-    assert read_archived_pages(spark, str(tmp_path / "new")).collect() == []
+    archive_pages(frame(spark, queries.PAGES, []), str(tmp_path / "100% new"))
+    assert read_archived_pages(spark, str(tmp_path / "100% new")).collect() == []
 
 
 def test_a_failed_write_leaves_no_archive(spark, tmp_path):
