@@ -28,10 +28,9 @@ def has_word(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A value that is never null, tells documents apart and sorts them by id, null ids last."""
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64("text", F.isnull("doc_id")).alias("variant"),
-    )
+    key = F.struct(F.coalesce("doc_id", F.lit(_LAST_ID)), F.xxhash64("text", F.isnull("doc_id")))
+    # This is the type that a stored key has. Joining across types would shuffle the texts again.
+    return key.cast("struct<id: bigint, variant: bigint>")
 
 
 def quoted(name: str) -> Column:

@@ -78,3 +78,13 @@ def test_a_copy_of_a_text_with_very_many_chunks_is_emptied(spark):
     result = by_id(remove_repeated_chunks(documents(spark, [text, text])))
     assert (result[0].text, result[1].text) == (text, "")
     assert result[1].removed_chunks[0].start == 0 and result[1].removed_chunks[-1].end == 300_000
+
+
+def test_texts_are_shuffled_once(spark, as_if_large, capsys):
+    result = remove_repeated_chunks(shuffled_lines(spark))
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    # One shuffle by document carries the texts, and the other the lists of suspects.
+    assert plan.count("- Exchange hashpartitioning(document#") == 2
+    assert "hashpartitioning(cast(" not in plan
