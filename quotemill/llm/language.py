@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import with_fields
@@ -25,6 +25,10 @@ _LONGEST_GRAM = 4
 _BLOCK_CHARS = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CLUSTERING_STEPS = 10
+# What an n-gram that occurs in every document still weighs.
+_LEAST_IDF = 0.3
+# The documents of a language share this many votes. Whole numbers add up alike in any order.
+_VOTES_PER_LANGUAGE = 1 << 52
 _OTHER, _MARK, _LETTER = range(3)
 
 _VECTOR = pa.struct({"features": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())})
@@ -72,10 +76,13 @@ class Vectorizer:
         return counts if has_letter else np.zeros_like(counts)
 
     def vector(self, text: bytes) -> Vector:
-        """Logarithmic term frequencies times ``idf``, scaled to unit length."""
+        """Counts times ``idf``, scaled to unit length.
+
+        Counts are not damped, so the languages of a mixed text weigh as much as their shares of it.
+        """
         counts = self.counts(text)
         features = np.flatnonzero(counts > 0)
-        weights = (1 + np.log(counts[features], dtype=np.float32)) * self.idf[features]
+        weights = counts[features].astype(np.float32) * self.idf[features]
         return Vector(features, weights / np.linalg.norm(weights))
 
 
@@ -107,15 +114,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a letter and a label.
 
-    Document frequencies are counted over all those rows. Each language's centroids come from
-    spherical k-means on at most ``sample_per_language`` of its distinct texts, chosen by their
-    hash. A language's radius leaves out the most distant ``outlier_share`` of that sample.
+    Document frequencies are counted over all those rows, with every language weighing the same so
+    that a common one is not played down. Each language's centroids come from spherical k-means on
+    at most ``sample_per_language`` of its distinct texts, chosen by their hash. A language's radius
+    leaves out the most distant ``outlier_share`` of that sample.
+
     Without such rows the model knows no language. More than ``MAX_CENTROIDS`` are refused.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
-    sample = _sample(usable, sample_per_language, MAX_CENTROIDS // centroids_per_language)
-    vectorizer = _fit_vectorizer(usable)
+    census = _census(usable, MAX_CENTROIDS // centroids_per_language)
+    sample = _sample(usable, census, sample_per_language)
+    vectorizer = _fit_vectorizer(usable, census)
 
     def fit_one(vectors: pa.Table) -> pa.Table:
         return _fit_centroids(vectors.sort_by("lot"), centroids_per_language, outlier_share)
@@ -146,52 +156,62 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, verdict).withColumn("lang_pred", accepted)
 
 
-def _sample(usable: DataFrame, size: int, max_languages: int) -> DataFrame:
+def _census(usable: DataFrame, max_languages: int) -> list[Row]:
+    """Per language, its ``documents`` and about how many distinct ``texts`` they have."""
+    texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("documents"), texts)
+    if len(census := sizes.take(max_languages + 1)) > max_languages:
+        raise ValueError(f"over {max_languages} languages; use fewer centroids for each")
+    return census
+
+
+def _by_language(values: dict[str, float]) -> Column:
+    names, numbers = F.lit(list(values)), F.lit(list(values.values()))
+    table = F.map_from_arrays(names.cast("array<string>"), numbers.cast("array<double>"))
+    return table[F.col("lang")]
+
+
+def _sample(usable: DataFrame, census: list[Row], size: int) -> DataFrame:
     """The ``size`` distinct texts of each language that draw the lowest lots.
 
     A filter first thins each language to about twice as many, so no task sorts a whole language.
     """
-    drawn = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
-    texts = drawn.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
-    if len(texts) > max_languages:
-        raise ValueError(f"over {max_languages} languages; use fewer centroids for each")
-    shares = F.map_from_arrays(
-        F.lit([lang for lang, _ in texts]).cast("array<string>"),
-        F.lit([(2 * size + 32) / count for _, count in texts]).cast("array<double>"),
-    )
+    share = _by_language({each.lang: (2 * size + 32) / each.texts for each in census})
     return (
-        drawn.where(F.col("lot") <= shares[F.col("lang")])
+        usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+        .where(F.col("lot") <= share)
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("place") <= size)
     )
 
 
-def _fit_vectorizer(usable: DataFrame) -> Vectorizer:
+def _fit_vectorizer(usable: DataFrame, census: list[Row]) -> Vectorizer:
     plain = Vectorizer()
+    votes = _by_language({each.lang: _VOTES_PER_LANGUAGE / each.documents for each in census})
     counted = (
-        usable.select("text")
-        .mapInArrow(partial(_count_documents, plain), "feature bigint, documents bigint")
+        usable.select("text", votes.cast("bigint").alias("votes"))
+        .mapInArrow(partial(_count_votes, plain), "feature bigint, votes bigint")
         .groupBy("feature")
-        .agg(F.sum("documents").alias("documents"))
+        .agg((F.sum("votes") / _VOTES_PER_LANGUAGE).alias("languages"))
         .toArrow()
     )
-    documents = np.ones(_FEATURES + 1)
-    documents[counted["feature"].to_numpy()] += counted["documents"].to_numpy()
-    return Vectorizer((1 + np.log(documents[-1] / documents[:-1])).astype(np.float32), plain.kinds)
+    shares = np.full(_FEATURES, 1 / (1 + sum(each.documents for each in census)))
+    shares[counted["feature"].to_numpy()] += counted["languages"].to_numpy() / len(census)
+    idf = _LEAST_IDF - np.log(np.minimum(shares, 1))
+    return Vectorizer(idf.astype(np.float32), plain.kinds)
 
 
-def _count_documents(
+def _count_votes(
     vectorizer: Vectorizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's documents with each feature, and all of them as one feature after the last."""
-    documents = np.zeros(_FEATURES + 1, np.int32)
+    """Per feature, the votes of those of a task's documents that have it."""
+    totals = np.zeros(_FEATURES, np.int64)
     for batch in batches:
-        documents[-1] += len(batch)
-        for text in batch["text"]:
-            documents[:-1] += vectorizer.counts(text.as_py()) > 0
-    features = np.flatnonzero(documents)
-    yield pa.record_batch({"feature": features, "documents": documents[features].astype(np.int64)})
+        for text, votes in zip(batch["text"], batch["votes"].to_pylist()):
+            totals[np.flatnonzero(vectorizer.counts(text.as_py()) > 0)] += votes
+    features = np.flatnonzero(totals)
+    yield pa.record_batch({"feature": features, "votes": totals[features]})
 
 
 def _fit_centroids(sample: pa.Table, clusters: int, outlier_share: float) -> pa.Table:

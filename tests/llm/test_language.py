@@ -35,6 +35,13 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
     assert [(result[n].nearest_lang, result[n].score) for n in (3, 4)] == [("und", 0.0)] * 2
 
 
+def test_a_mixed_text_gets_its_main_language_even_if_that_comes_last(spark):
+    training = labelled(spark, {"aa": "aa"}, each=300).union(labelled(spark, {"bb": "bb"}))
+    texts = [prose(1, 900, a) + prose(2, 3000, b) for a, b in (("bb", "aa"), ("aa", "bb"))]
+    result = by_id(identify_languages(documents(spark, texts), fit_language_model(training)))
+    assert [result[n].nearest_lang for n in (0, 1)] == ["aa", "bb"]
+
+
 def test_several_centroids_serve_a_language_with_two_scripts(spark):
     training = labelled(spark, {"aa": "two", "cc": "two", "bb": "one"})
     unseen = documents(spark, [prose(99, lang="aa"), prose(99, lang="cc")])
