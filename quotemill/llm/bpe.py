@@ -2,10 +2,11 @@
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +18,8 @@ from quotemill.sources.files import read_text
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CHUNK = 1 << 16
+_TOKEN_IDS = pa.field("token_ids", pa.list_(pa.int32()))
+_DECODED = pa.field("decoded", pa.string())
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
@@ -34,14 +37,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, but one that is spelled out in a text becomes its id.
     """
-
-    def encode(encoder: Encoder, value: pa.Scalar) -> np.ndarray:
-        text = value.as_py().decode(errors="replace")
-        packed = (encoder.feed(chunk, final) for chunk, final in _chunks(text))
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    transduce = _transducer(docs, vocabulary, Encoder, encode, pa.list_(pa.int32()))
-    return with_fields(docs, F.struct(transduce(or_empty("text").cast("binary")).alias("token_ids")))
+    return _transduce(docs, vocabulary, _Codec.encode, _encoded_text(), _TOKEN_IDS)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -50,29 +46,52 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty list gives the empty text. Null and unknown ids are skipped, and bytes that form
     no character become U+FFFD.
     """
+    ids = F.coalesce("token_ids", F.array())
+    return _transduce(rows, vocabulary, _Codec.decode, ids, _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task for both."""
+    return _transduce(docs, vocabulary, _Codec.round_trip, _encoded_text(), _TOKEN_IDS, _DECODED)
+
+
+class _Codec:
+    """A task's pair of transducers, to which each value is fed in chunks."""
 
-    def decode(decoder: Decoder, ids: pa.Scalar) -> str:
-        chunks = _chunks(ids.values.drop_null().to_numpy())
-        return "".join(decoder.feed(chunk.tolist(), final) for chunk, final in chunks)
+    def __init__(self, vocabulary: Vocabulary):
+        self._encoder, self._decoder = Encoder(vocabulary), Decoder(vocabulary)
 
-    transduce = _transducer(rows, vocabulary, Decoder, decode, pa.string())
-    decoded = transduce(F.coalesce("token_ids", F.array()))
-    return with_fields(rows, F.struct(decoded.alias("decoded")))
+    def encode(self, text: pa.Scalar) -> tuple[np.ndarray]:
+        chunks = _chunks(text.as_py().decode(errors="replace"))
+        return (np.frombuffer(b"".join(starmap(self._encoder.feed, chunks)), np.int32),)
 
+    def decode(self, ids: pa.Scalar) -> tuple[str]:
+        return (self._spell(ids.values.drop_null().to_numpy()),)
 
-def _transducer(
-    rows: DataFrame, vocabulary: Vocabulary, kind: type, convert: Callable, returns: pa.DataType
-) -> Callable:
-    """A function of a column that runs all of a task's values through one machine of ``kind``."""
-    shared = broadcast(rows.sparkSession, vocabulary)
+    def round_trip(self, text: pa.Scalar) -> tuple[np.ndarray, str]:
+        (ids,) = self.encode(text)
+        return ids, self._spell(ids)
+
+    def _spell(self, ids: np.ndarray) -> str:
+        return "".join(self._decoder.feed(chunk.tolist(), final) for chunk, final in _chunks(ids))
+
+
+def _transduce(
+    rows: DataFrame, vocabulary: Vocabulary, convert: Callable, value: Column, *results: pa.Field
+) -> DataFrame:
+    shared, returns = broadcast(rows.sparkSession, vocabulary), pa.struct(results)
 
     @F.arrow_udf(from_arrow_type(returns))
     def transduce(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = kind(shared())
+        codec = _Codec(shared())
         for values in small_slices(batches):
-            yield pa.array([convert(machine, value) for value in values], returns)
+            yield pa.array([convert(codec, each) for each in values], returns)
+
+    return with_fields(rows, transduce(value))
+
 
-    return transduce
+def _encoded_text() -> Column:
+    return or_empty("text").cast("binary")
 
 
 def _chunks(sequence: str | np.ndarray) -> Iterator[tuple[str | np.ndarray, bool]]:

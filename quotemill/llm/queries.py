@@ -106,9 +106,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's number of BPE tokens, with digests of these and of what they decode to."""
-    vocabulary = bpe.load_vocabulary(spark)
-    encoded = bpe.encode_texts(read_documents(spark, data_dir), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).selectExpr(
+    docs = read_documents(spark, data_dir)
+    return bpe.encode_and_decode(docs, bpe.load_vocabulary(spark)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
