@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from quotemill.llm.bpe import encode_and_decode, load_vocabulary
 from quotemill.llm.columns import has_word, or_empty, quoted
 from quotemill.llm.line_chunks import remove_repeated_chunks
 from quotemill.llm.mixing import take_copies
@@ -47,8 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's BPE tokens (none for a null text), and whether they decode to its text again."""
-    vocabulary = load_vocabulary(spark)
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, load_vocabulary(spark)).select(
         "doc_id",
         "lang",
         "source",
@@ -100,7 +99,7 @@ def _rewritten(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataF
 
 def main() -> None:
     """Run the pipeline and store its result as Parquet."""
-    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
     parser.add_argument("inputs", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
