@@ -108,7 +108,9 @@ def write_warc(records: DataFrame, path: str, **options: Any) -> None:
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session."""
+    """Make ``format("warc")`` available in a session, from the calling thread."""
+    # Spark looks a Python source up in the thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 

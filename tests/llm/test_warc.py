@@ -1,6 +1,7 @@
 import gzip
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +127,13 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert read_archived_pages(spark, str(tmp_path / "100% new")).collect() == []
 
 
+def test_archives_can_be_written_from_another_thread(spark, tmp_path):
+    pages = frame(spark, queries.PAGES, [(1, "http://a/", "x")])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, pages, str(tmp_path)).result()
+    assert read_archived_pages(spark, str(tmp_path)).count() == 1
+
+
 def test_a_failed_write_leaves_no_archive(spark, tmp_path):
     rows = [("resource", "<urn:x:1>", "2026-01-01T00:00:00Z"), ("resource", None, None)]
     records = frame(spark, "record_type string, record_id string, date string", rows)
