@@ -19,7 +19,7 @@ def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
     A rolling hash runs over the hashes of the last ``window`` lines. A chunk ends where that hash
     is lower than at all ``reach`` lines before and after. Cuts thus depend on nearby lines only,
     and a block is cut alike wherever it stands. Chunks have about ``2 * reach + 1`` lines, and more
-    than ``reach`` unless the text is shorter.
+    than ``reach`` unless the text is shorter. Blank lines go with the line above, uncounted.
     """
     if not (0 < window <= 64 and reach > 0):
         raise ValueError("window must be from 1 to 64, and reach at least 1")
@@ -31,14 +31,18 @@ def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
 
         return F.transform(hashes, through)
 
-    def chunk_ends(rolling: Column) -> Column:
-        def is_end(end: Column) -> Column:
-            # Beyond either end of the text the comparison is null, which rules out a cut.
-            around = (F.get(rolling, end - 1 + step) for step in range(-reach, reach + 1) if step)
-            is_lowest = reduce(and_, (rolling[end - 1] < other for other in around))
-            return is_lowest | (end == F.size(rolling))
+    def cuts(rolling: Column) -> Column:
+        def is_cut(line: Column) -> Column:
+            # Before the start of the text the comparison is null, which rules out a cut.
+            around = (F.get(rolling, line - 1 + step) for step in range(-reach, reach + 1) if step)
+            is_lowest = reduce(and_, (rolling[line - 1] < other for other in around))
+            return is_lowest & (line + reach < F.size(rolling))
 
-        return F.filter(F.transform(rolling, lambda _, line: line + 1), is_end)
+        return F.filter(F.transform(rolling, lambda _, line: line + 1), is_cut)
+
+    def chunk_ends(worded: Column) -> Column:
+        inner = let(let(worded["hash"], rolled), cuts)
+        return F.array_append(F.transform(inner, lambda cut: worded[cut]["number"]), F.size(lines))
 
     def between(ends: Column) -> Column:
         def chunk(end: Column, number: Column) -> Column:
@@ -47,8 +51,11 @@ def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
 
         return F.transform(ends, chunk)
 
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(let(hashes, rolled), chunk_ends), between)
+    def entry(line: Column, number: Column) -> Column:
+        numbered = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
+        return F.when(has_word(line), numbered)
+
+    return let(let(F.array_compact(F.transform(lines, entry)), chunk_ends), between)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import line_chunks as module
@@ -29,7 +30,8 @@ def brute_force(docs) -> dict[int, str]:
 def shuffled_lines(spark):
     rng = random.Random(1)
     pool = ["", " ", "a", "a ", "A", "b"]
-    return documents(spark, ["\n".join(rng.choices(pool, k=rng.randint(1, 30))) for _ in range(99)])
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 30))) for _ in range(495)]
+    return documents(spark, texts)
 
 
 def test_chunks_tile_the_text_and_survive_a_shift(spark):
@@ -45,7 +47,7 @@ def test_equals_brute_force(spark, as_if_large):
     docs = shuffled_lines(spark)
     result = by_id(remove_repeated_chunks(docs))
     assert {key: row.text for key, row in result.items()} == brute_force(docs)
-    assert sum(row.removed_lines for row in result.values()) > 100
+    assert sum(row.removed_lines for row in result.values()) > 500
 
 
 def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
@@ -73,6 +75,13 @@ def test_copies_are_emptied_but_single_lines_and_nulls_stay(spark):
     assert [(result[n].n_lines, result[n].removed_lines) for n in (1, 5)] == [(8, 8), (0, 0)]
 
 
+@pytest.mark.parametrize("separator", ["\n", "\n\n", "\r\n \r\n"])
+def test_no_copy_leaves_a_stub_whatever_its_length_and_spacing(spark, separator):
+    texts = [prose(n, lines=2 + n % 9).replace("\n", separator) for n in range(60)]
+    result = by_id(remove_repeated_chunks(documents(spark, texts * 2)))
+    assert [result[n].text for n in range(120)] == texts + [""] * 60
+
+
 def test_a_copy_of_a_text_with_very_many_chunks_is_emptied(spark):
     text = "\n".join(map(str, range(300_000)))
     result = by_id(remove_repeated_chunks(documents(spark, [text, text])))
