@@ -1,4 +1,4 @@
-"""Known licence texts, as tables of ``license_id`` and ``text``."""
+"""Known licences, as tables of ``license_id`` with a ``text`` or its ``digest``."""
 
 from collections.abc import Iterator
 from importlib import resources
@@ -35,6 +35,22 @@ _NAMES = {
     "Unlicense": (),
     "Zlib": ("zlib License",),
 }
+# The canonical digests of the entire published texts of long licences.
+LONG_LICENSE_DIGESTS = {
+    "Apache-2.0": "01c20e26465f9c93d376adf08368e685cdc76ce73c15f74f0a5388e4bdb237b8",
+    "Artistic-1.0-Perl": "223c0d46cce6822f077e8ad187b2f1c1897e8c220241a02e23c6b9d1a3c1b944",
+    "CC0-1.0": "97861791a04618635db9f8ce77707e077c0268928668a71ecb0c80496c5d4578",
+    "GFDL-1.2-only": "b120fe173f3527afe8c48b7e66ca92e889d2667af13201f615b25a07f0ccf9b2",
+    "GFDL-1.3-only": "50538aef014c762c0ebbb5db6aeb854de218eab5b7454c865182262e284adecf",
+    "GPL-1.0-only": "1d6e604bd990fc465bc8458a6ac625b08b18d5916d2e410d7239aeed3232ce45",
+    "GPL-2.0-only": "04ddcaac4bbee41ce240c2a3fd422e248481f9bc7e24fc72f836218a30e82950",
+    "GPL-3.0-only": "c8a714ce4a5616b32e695e2fed5962fc46b558a9106535b3adfaba62c9da9861",
+    "LGPL-2.0-only": "1ffcd97783b250e9e9738d96198aa39d4949dc6a0ed2e3f964b142a5662f9462",
+    "LGPL-2.1-only": "7f1477a5ecb0652d42b0d5eb750db55b169653a66ad5d1d740b09f59a499228e",
+    "LGPL-3.0-only": "59fcd3ae4221576721e3adf60565b6333131dd78b87ef8e2fe05548da0cf568c",
+    "MPL-1.1": "45b4829fc0fe662d272191552a2fad7a8b72376470e0ea5426b7bd8c14639ff4",
+    "MPL-2.0": "fc62887a21392fb2335d4aea258566985ecd6a64d20b195c54997885554b1e42",
+}
 # A notice is one of each of these parts, followed by a licence's name.
 _NOTICE_PARTS = (
     ("", "This file is", "This project is", "This software is", "This work is"),
@@ -44,9 +60,12 @@ _NOTICE_PARTS = (
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """Common short licences in full, the headers of some long ones, and one-sentence notices."""
-    ids, texts = zip(*_full_texts(), *_notices(), (RIGHTS_RESERVED, "All rights reserved."))
-    return spark.createDataFrame(pa.table({"license_id": ids, "text": texts}))
+    """Common short licences, standard headers and notices by ``text``; long ones by ``digest``."""
+    texts = [*_full_texts(), *_notices(), (RIGHTS_RESERVED, "All rights reserved.")]
+    rows = [{"license_id": name, "text": text} for name, text in texts]
+    rows += [{"license_id": name, "digest": each} for name, each in LONG_LICENSE_DIGESTS.items()]
+    columns = pa.schema(dict.fromkeys(("license_id", "text", "digest"), pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, columns))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

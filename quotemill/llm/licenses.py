@@ -27,27 +27,57 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-# After any comment marks: a copyright sign, or the word with a sign, a year or a placeholder.
-# "All rights reserved" on the next line belongs to it.
+# After any comment marks: a copyright sign, or the word with a sign, a year or a placeholder. At
+# the very start of a text the word is enough. The statement ends with its line or where a grant
+# begins. An address before the GNU grant, or a following "All rights reserved", belongs to it.
+_COPYRIGHT = r"copyright\b(?! (?:holder|law|licen|notice|owner|treaty))"
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n©(]*+(?:©|\(c\) *\d{4}|copyright\b.*?(?:©|\(c\)|\d{4}|[<\[{]y)).*+"
-    r"(?:\R[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*$)?"
+    rf"(?m)^(?:\A[^\p{{L}}\p{{N}}]*+{_COPYRIGHT}|[^\p{{L}}\p{{N}}\n©(]*+"
+    rf"(?:©|\(c\) *\d{{4}}|{_COPYRIGHT}.*?(?:©|\(c\)|\d{{4}}|[<\[{{]y)))"
+    r"(?:(?s:.{0,160}?)(?=everyone\W+is\W+permitted)"
+    r"|.*?(?=$|permission\s+(?:is|to)\s|redistribution\s+and\s|(?:licen[cs]ed|released) under ))"
+    r"(?:\R[^\p{L}\p{N}]*+all rights reserved[^\p{L}\p{N}\n]*$)?"
 )
-# The number or letter of a clause, at the start of a line or after a sentence.
-_LIST_MARKER = r"([\n.:;])[ \t#*/]*+(?<=\s)\(?(?:\d|[a-h]|i{1,3})[.)](?= +\p{L})"
+# The number or letter of a clause, wherever the lines break. A version number is none.
+_LIST_MARKER = r"(\s)\(?(?:\d|[a-h]|i{1,3})[.)](?=\s)(?<!\bv(?:ersion|\.)?[\s#*/]{1,12}\d[.)])"
 # The article goes with the blanks, or "a GPL" would read as "AGPL".
 _NOT_WORDING = r"[^\p{L}\p{N}\n]+|a(?<![\p{L}\p{N}]a)(?![\p{L}\p{N}])"
+# As they read without blanks: the clauses into which holders put their own names, and the optional
+# advice after the terms, with what is left of each. Licences that have them also say "in no event".
+_NO_LIABILITY = "innoevent"
+_REPLACEABLE = {
+    "(?:neitherthename.{1,150}?may|thenames?of.{1,150}?maynot)beusedtoendorse": "nameendorse",
+    "softwareisprovidedby.{1,100}?asis": "softwareisprovidedasis",
+    "innoeventshall.{1,100}?beliable": "innoeventshallbeliable",
+    "endoftermsandconditions(?:(?:appendix)?howtoapply.{1,2500})?$": "",
+}
 
 
 def canonical_digest(text: Column | str) -> Column:
     """The SHA-256 of a text's wording, in hex.
 
     It ignores case, punctuation, white space, comment marks, copyright lines, the numbering of
-    clauses, the word "a" and the choice among ``EQUIVALENT_SPELLINGS``. Null is the empty text.
+    clauses, the word "a", the choice among ``EQUIVALENT_SPELLINGS``, who is named in the clauses on
+    endorsement and liability, and an appendix on how to apply the terms. Null is the empty text.
     """
     return _digest(_canonical_lines(text))
 
 
+def license_digests(known: DataFrame) -> DataFrame:
+    """The distinct pairs of ``license_id`` and hex ``digest`` in a catalog.
+
+    A row gives its ``text``, or in an optional column ``digest`` that text's ``canonical_digest``.
+    Rows without an id or without wording are left out.
+    """
+    stated = F.lower("digest") if "digest" in known.columns else F.lit(None)
+    return (
+        known.where("license_id IS NOT NULL")
+        .select("license_id", F.coalesce(stated, canonical_digest("text")).alias("digest"))
+        .where(F.col("digest") != canonical_digest(F.lit("")))
+        .distinct()
+    )
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per input row, only ``doc_id`` and what its text says about licences.
 
@@ -55,17 +85,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     - ``text_license``: the licence that the entire text is, or null. Of several, the first by id.
     - ``licenses``: that one and all that an entire paragraph or line is, sorted; ``has_license``.
 
-    ``known`` holds ``license_id`` and ``text``, and defaults to the built-in catalog. Matches are
+    ``known`` is a catalog as for ``license_digests``, by default the built-in one. Matches are
     exact: a changed word, or a licence named in the middle of a sentence, is no match. Texts
-    without wording, null ones included, match nothing, and known rows without an id are ignored.
+    without wording, null ones included, match nothing.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
-    digests = materialize(
-        known.where("license_id IS NOT NULL")
-        .select("license_id", F.unhex(canonical_digest("text")).alias("digest"))
-        .where(F.col("digest") != F.unhex(canonical_digest(F.lit(""))))
-        .distinct()
-    )
+    digests = materialize(license_digests(known).withColumn("digest", F.unhex("digest")))
     digested = F.inline(let(_canonical_lines("text"), _passages))
     passages = docs.select("doc_id", document_key().alias("document"), digested)
     is_entire = F.col("is_entire")
@@ -100,7 +125,13 @@ def _canonical_lines(text: Column | str) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    def fixed_part(wording: Column) -> Column:
+        replaced = wording
+        for clause, rest in _REPLACEABLE.items():
+            replaced = F.regexp_replace(replaced, clause, rest)
+        return F.when(wording.contains(_NO_LIABILITY), replaced).otherwise(wording)
+
+    return F.sha2(let(F.replace(lines, F.lit("\n")), fixed_part), 256)
 
 
 def _passages(lines: Column) -> Column:

@@ -1,14 +1,18 @@
 import textwrap
 from importlib import resources
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import queries
 from quotemill.llm.license_catalog import RIGHTS_RESERVED, builtin_licenses, read_licenses
-from quotemill.llm.licenses import canonical_digest, scan_licenses
+from quotemill.llm.licenses import license_digests, scan_licenses
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import frame
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def full_text(license_id: str) -> str:
     return (resources.files("quotemill.llm") / "license_texts" / f"{license_id}.txt").read_text()
@@ -32,6 +36,44 @@ def test_a_licence_is_found_however_it_is_dressed(spark):
     assert [result[n].text_license for n in range(len(dressed))] == list(dressed.values())
 
 
+def test_holders_may_put_in_their_names_but_not_their_own_terms(spark):
+    # The holders are made up.
+    mit, bsd = (" ".join(full_text(name).split()) for name in ("MIT", "BSD-3-Clause"))
+    named = bsd.replace("the copyright holder nor", "Example Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE INC.")
+    dressed = {
+        named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ANN EXAMPLE"): "BSD-3-Clause",
+        f"Copyright Example Foundation and others\n\n{mit}": "MIT",
+        f"Copyright (c) 2019 Ann Example. {mit}": "MIT",
+        named.replace("without specific prior", "even with specific prior"): None,
+        mit.replace("THE AUTHORS OR", f"THE AUTHORS {prose(1)} OR"): None,
+    }
+    result = by_id(scan_licenses(documents(spark, list(dressed))))
+    assert [result[n].text_license for n in range(len(dressed))] == list(dressed.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_long_licences_are_known_in_any_layout_and_without_their_appendix(spark):
+    files = {
+        "Apache-2.0": "Apache-2.0",
+        "BSD": "BSD-3-Clause",
+        "CC0-1.0": "CC0-1.0",
+        "GPL-2": "GPL-2.0-only",
+        "GPL-3": "GPL-3.0-only",
+        "LGPL-2.1": "LGPL-2.1-only",
+        "LGPL-3": "LGPL-3.0-only",
+        "MPL-2.0": "MPL-2.0",
+    }
+    expected = {}
+    for name, license_id in files.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        rewrapped = "\n\n".join(textwrap.fill(" ".join(x.split()), 90) for x in text.split("\n\n"))
+        forms = text, rewrapped, text.partition("END OF TERMS")[0], textwrap.indent(text, "# ")
+        expected |= dict.fromkeys(forms, license_id)
+    result = by_id(scan_licenses(documents(spark, list(expected))))
+    assert [result[n].text_license for n in range(len(expected))] == list(expected.values())
+
+
 def test_notices_count_only_as_whole_lines_or_paragraphs(spark, as_if_large):
     two_notices = "released under the MIT licence\n// SPDX-License-Identifier: ISC"
     expected = {
@@ -51,7 +93,7 @@ def test_notices_count_only_as_whole_lines_or_paragraphs(spark, as_if_large):
 
 
 def test_no_two_builtin_licences_share_a_digest(spark):
-    grouped = builtin_licenses(spark).groupBy(canonical_digest("text"))
+    grouped = license_digests(builtin_licenses(spark)).groupBy("digest")
     assert grouped.agg(F.count_distinct("license_id").alias("ids")).where("ids > 1").isEmpty()
 
 
