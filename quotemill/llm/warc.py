@@ -9,9 +9,13 @@ Options, besides ``path`` on any file system that Arrow reaches:
 - ``extra_headers``: comma-separated names of further header fields, which become columns.
   ``WARC-IP-Address`` is ``ip_address``.
 - ``partition_bytes`` and ``min_partitions`` (reading): how files are packed into tasks.
+- ``split_bytes`` (reading): a larger file is cut into ranges for several tasks. The default, 2 GiB,
+  leaves archives of the customary size whole. Should a cut hit an archive that is stored inside a
+  payload, the read fails; raise this option then.
 - ``push_filters`` (reading): let the reader apply filters on headers. Spark 4.1 keeps the filters
   last pushed for all other uses of a loaded frame, so use ``read_warc``, which guards against that.
 - ``skip_damaged`` (reading): leave a file at its first damaged record instead of failing.
+  Files are then never cut.
 - ``compress`` and ``file_bytes`` (writing): gzip each record, and when to start a new file.
 """
 
@@ -19,13 +23,12 @@ import io
 import logging
 import operator
 import os
+import re
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from gzip import BadGzipFile
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,7 +40,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.llm.udfs import small_slices
-from quotemill.llm.warc_format import Record, WarcError, encode_record, read_records
+from quotemill.llm.warc_format import DAMAGE, Record, WarcError, encode_record, read_range
 from quotemill.sources.files import qualify
 
 log = logging.getLogger(__name__)
@@ -58,9 +61,11 @@ _MANDATORY = ("record_type", "record_id", "date")
 _BLOCK_COLUMNS = {"http_headers": "string", "payload": "binary"}
 _SUFFIXES = tuple(f".{kind}{end}" for kind in ("warc", "wet", "wat") for end in ("", ".gz"))
 _UNCOMMITTED = ".open"
-_DEFAULT_BYTES = 128 << 20
+_DEFAULT_BYTES, _DEFAULT_SPLIT_BYTES = 128 << 20, 2 << 30
 _BATCH_BYTES, _BATCH_ROWS = 8 << 20, 4096
 _BUFFER_BYTES = 1 << 18
+# Some web servers end their header lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 # Each takes a header's value, which is not null, and the value in the filter.
 _COMPARISONS: dict[type, Callable[[Any, Any], bool | None]] = {
@@ -134,6 +139,12 @@ class WarcDataSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class _Piece(NamedTuple):
+    path: str
+    start: int
+    size: int
+
+
 class WarcReader(api.DataSourceReader):
     """Parses a record's header first, and its block only if filters and schema ask for it."""
 
@@ -151,23 +162,24 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not self._can_push(condition)]
 
     def partitions(self) -> Sequence[api.InputPartition]:
-        """Whole files, packed largest first: from inside one, no record boundary is certain."""
-        files = sorted(_archives(self._options["path"]), key=lambda file: (-file.size, file.path))
-        share = sum(file.size for file in files) / int(self._options.get("min_partitions", 1))
-        limit = min(int(self._options.get("partition_bytes", _DEFAULT_BYTES)), share)
+        """Files and the ranges of very large ones, packed largest first."""
+        files = _archives(self._options["path"])
+        share = sum(file.size for file in files) // int(self._options.get("min_partitions", 1))
+        limit = max(1, min(int(self._options.get("partition_bytes", _DEFAULT_BYTES)), share))
+        pieces = [piece for file in files for piece in self._pieces(file, limit)]
         packs, filled = [[]], 0
-        for file in files:
-            if packs[-1] and filled + file.size > limit:
+        for piece in sorted(pieces, key=lambda piece: (-piece.size, piece)):
+            if packs[-1] and filled + piece.size > limit:
                 packs.append([])
                 filled = 0
-            packs[-1].append(file.path)
-            filled += file.size
+            packs[-1].append(piece)
+            filled += piece.size
         return [api.InputPartition(pack) for pack in packs]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         system, _ = _resolve(self._options["path"])
         held, size = [], 0
-        for row in chain.from_iterable(self._rows(system, path) for path in partition.value):
+        for row in chain.from_iterable(self._rows(system, *piece) for piece in partition.value):
             held.append(row)
             size += row["content_length"] if self._reads_blocks else 0
             if size >= _BATCH_BYTES or len(held) >= _BATCH_ROWS:
@@ -176,15 +188,22 @@ class WarcReader(api.DataSourceReader):
         if held:
             yield pa.RecordBatch.from_pylist(held, self._schema)
 
-    def _rows(self, system: fs.FileSystem, path: str) -> Iterator[dict[str, Any]]:
+    def _pieces(self, file: fs.FileInfo, limit: int) -> list[_Piece]:
+        is_large = file.size > int(self._options.get("split_bytes", _DEFAULT_SPLIT_BYTES))
+        if not is_large or _is_on(self._options, "skip_damaged", False):
+            return [_Piece(file.path, 0, file.size)]
+        starts = range(0, file.size, limit)
+        return [_Piece(file.path, start, min(limit, file.size - start)) for start in starts]
+
+    def _rows(self, system: fs.FileSystem, path: str, start: int, size: int) -> Iterator[dict]:
         try:
             with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
-                for record in read_records(file):
+                for record in read_range(file, start, start + size):
                     row = {name: record.headers.get(field) for name, field in self._fields.items()}
                     row |= {"content_length": int(record.headers["content-length"]), "file": path}
                     if all(_holds(condition, row) for condition in self._filters):
                         yield row | _block_columns(record) if self._reads_blocks else row
-        except (WarcError, BadGzipFile, EOFError, zlib.error) as error:
+        except DAMAGE as error:
             if not _is_on(self._options, "skip_damaged", False):
                 raise WarcError(f"{path}: {error}") from error
             log.warning("skipping the rest of %s: %s", path, error)
@@ -257,8 +276,8 @@ def _block_columns(record: Record) -> dict[str, Any]:
     block = record.read_block()
     if not record.headers.get("content-type", "").lower().startswith("application/http"):
         return {"payload": block}
-    head, _, payload = block.partition(b"\r\n\r\n")
-    return {"http_headers": head.decode(errors="replace"), "payload": payload}
+    head, *rest = _HTTP_HEAD_END.split(block, maxsplit=1)
+    return {"http_headers": head.decode(errors="replace"), "payload": b"".join(rest)}
 
 
 def _header_columns(extra_headers: str) -> dict[str, str]:

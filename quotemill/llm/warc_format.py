@@ -9,6 +9,8 @@ import io
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from itertools import islice
 from typing import BinaryIO, NamedTuple
 
 _END = b"\r\n\r\n"
@@ -19,12 +21,16 @@ _MEMBER_START, _SKIP_FIELD = _GZIP_MAGIC + b"\x08\x04", b"\x0c\x00sl\x08\x00"
 _HEAD, _TAIL = "<4s6x6sII", "<II"
 _HEAD_BYTES, _TAIL_BYTES = map(struct.calcsize, (_HEAD, _TAIL))
 _INFLATE_STEP = 512
+_SEARCH_STEP = 1 << 18
 
 
 class WarcError(ValueError):
     """A file does not hold whole, well-formed records."""
 
 
+DAMAGE = (WarcError, gzip.BadGzipFile, EOFError, zlib.error)
+
+
 class Record(NamedTuple):
     """Header fields under lower-case names, and a function that reads the block on demand."""
 
@@ -66,6 +72,36 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
             raise WarcError("the last record is cut off")
 
 
+def read_range(file: io.BufferedReader, start: int, end: int) -> Iterator[Record]:
+    """The records that belong to a range of bytes. Adjoining ranges share out a file exactly.
+
+    Both edges move on to the next place that looks like the start of a record. An archive inside a
+    payload can look like that too. The range before it then ends within a record and fails, so a
+    wrong edge never passes unnoticed.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _find_record(file, start, end) if start else 0
+    if first is not None:
+        section = _Section(file, first, _find_record(file, end, size) or size)
+        yield from read_records(io.BufferedReader(section, _SEARCH_STEP))
+
+
+def _find_record(file: io.BufferedReader, start: int, end: int) -> int | None:
+    """Where the first record begins whose mark lies between the two offsets."""
+    file.seek(0)
+    is_gzip = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    mark, lead = (_GZIP_MAGIC, 0) if is_gzip else (_END + b"WARC/", len(_END))
+    for offset in range(start, end, _SEARCH_STEP):
+        file.seek(offset)
+        data, found = file.read(min(_SEARCH_STEP, end - offset) + len(mark) - 1), -1
+        while (found := data.find(mark, found + 1)) >= 0:
+            place = file.seek(offset + found + lead)
+            with suppress(*DAMAGE):
+                if list(islice(read_records(file), 2)):
+                    return place
+    return None
+
+
 def _in_sequence(stream: BinaryIO) -> Iterator[Record]:
     while headers := _read_headers(stream):
         start = stream.tell()
@@ -111,6 +147,31 @@ def _check_end(end: bytes) -> None:
         raise WarcError("a record does not end where its Content-Length says")
 
 
+class _Section(io.RawIOBase):
+    """The bytes between two offsets, as a file of their own."""
+
+    def __init__(self, file: io.BufferedReader, start: int, end: int):
+        self._file, self._start, self._size, self._place = file, start, end - start, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._place = offset + (0, self._place, self._size)[whence]
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._place >= self._size:
+            return 0
+        self._file.seek(self._start + self._place)
+        count = self._file.readinto(memoryview(buffer)[: self._size - self._place])
+        self._place += count
+        return count
+
+
 class _Member(io.RawIOBase):
     """One gzip member of a file, inflated only as far as it is read."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.llm import queries
 from quotemill.llm.page_archives import archive_pages, read_archived_pages
 from quotemill.llm.warc import read_warc, write_warc
-from quotemill.llm.warc_format import WarcError, encode_record, read_records
+from quotemill.llm.warc_format import WarcError, encode_record, read_range, read_records
 from tests.llm.corpus import CLASHING
 from tests.llm.oracle import assert_matches_sql
 from tests.support import assert_rows, frame
@@ -146,3 +146,40 @@ def test_the_ready_made_job_equals_plain_sql(spark, data_root):
     folder = data_root / "sf0.01"
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     assert_matches_sql(queries.archived_pages(spark, str(folder)), "archived_pages", pages=pages)
+
+
+def in_ranges(content: bytes, step: int) -> list[list[bytes]]:
+    file = io.BufferedReader(io.BytesIO(content))
+    starts = range(0, len(content), step)
+    return [[each.read_block() for each in read_range(file, x, x + step)] for x in starts]
+
+
+@pytest.mark.parametrize("layout", layouts())
+def test_ranges_share_out_every_record_once(layout):
+    for step in (3, 101, 40_000, 1 << 20):
+        assert sum(in_ranges(layouts()[layout], step), []) == BLOCKS
+
+
+def test_a_cut_through_an_archived_archive_fails_rather_than_add_records():
+    inner = b"".join(record("resource", str(n), b"inner") for n in range(9))
+    content = record("resource", "outer", inner) + record("resource", "last", b"last")
+    with pytest.raises(WarcError):
+        in_ranges(content, len(inner) // 2)
+
+
+def test_one_large_archive_feeds_many_tasks(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(3000) for n in range(200)]
+    members = (gzip.compress(record("resource", str(n), x)) for n, x in enumerate(blocks))
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members))
+    records = read_warc(spark, str(tmp_path), split_bytes=100_000, min_partitions=5)
+    rows = records.select("target_uri", "payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted((int(row.target_uri), row.payload) for row in rows) == list(enumerate(blocks))
+    assert len({row.task for row in rows}) == 5
+
+
+def test_http_headers_may_end_in_bare_line_feeds(spark, tmp_path):
+    headers = {"WARC-Type": "response", "Content-Type": "application/http"}
+    block = b"HTTP/1.0 200 OK\nServer: old\n\nfirst\r\n\r\nsecond"
+    (tmp_path / "old.warc").write_bytes(encode_record(headers, block, False))
+    row = read_warc(spark, str(tmp_path)).first()
+    assert (row.http_headers, row.payload) == ("HTTP/1.0 200 OK\nServer: old", block[29:])
