@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.signatures import SIGNATURE, set_signature
-from quotemill.operators.joins import TILE_SIDE, lookup, tiled_join
+from quotemill.operators.joins import TILE_SIDE, lookup, tiled_join, tiled_pairs
 from quotemill.operators.scratch import materialize, snapshot
 from quotemill.sources.tables import TableSpec
 
@@ -22,13 +22,9 @@ def project_onto_firms(matrix: DataFrame) -> DataFrame:
 
     The pairs are the result here, so a large fund's are spread over tiles instead of left out.
     """
-    first, second = (
-        matrix.selectExpr("fund_id", f"firm_id AS {name}") for name in ("firm_a", "firm_b")
-    )
     return (
-        tiled_join(first, second, ["fund_id"])
-        .where("firm_a < firm_b")
-        .groupBy("firm_a", "firm_b")
+        tiled_pairs(matrix, ["fund_id"], "firm_id")
+        .groupBy(F.col("low").alias("firm_a"), F.col("high").alias("firm_b"))
         .agg(F.count("*").alias("shared_funds"))
     )
 

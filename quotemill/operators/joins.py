@@ -80,6 +80,23 @@ def tiled_join(
     return left.join(right, keys).drop(*_TILE_KEYS)
 
 
+def tiled_pairs(
+    rows: DataFrame, on: Sequence[str], member: str, side: int = TILE_SIDE
+) -> DataFrame:
+    """Each pair of a key's distinct members once, as ``low`` and ``high``.
+
+    A member lies in the same part on both sides, so the tiles below the diagonal are never made.
+    """
+    one, other = (rows.select(*on, F.col(member).alias(name)) for name in ("_one", "_other"))
+    one, other, keys = tile(one, other, on, side)
+    is_new = F.expr("_one < _other")
+    if len(keys) > len(on):
+        one, other = (each.where("_tile_left <= _tile_right") for each in (one, other))
+        other, is_new = other.hint("merge"), is_new | F.expr("_tile_left < _tile_right")
+    ordered = F.least("_one", "_other").alias("low"), F.greatest("_one", "_other").alias("high")
+    return one.join(other, keys).where(is_new).select(*on, *ordered)
+
+
 def tile(
     left: DataFrame, right: DataFrame, on: Sequence[str], side: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup, repeat_in_order_sql, tile, tiled_join
+from quotemill.operators.joins import lookup, repeat_in_order_sql, tile, tiled_join, tiled_pairs
 from quotemill.operators.ordering import max_before, number_rows
 from quotemill.operators.ranking import dense_rank, top_ranks
 from quotemill.operators.scratch import materialize, scratch_folder, scratch_scope, snapshot
@@ -150,3 +151,12 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+@pytest.mark.parametrize("side", [4, 1000])
+def test_tiled_pairs_lists_each_pair_once(spark, as_if_large, side):
+    members = {"crowded": range(30), "small": range(3), "single": range(1)}
+    listed = [(key, member) for key, ids in members.items() for member in ids]
+    rows = frame(spark, "key string, id bigint", listed)
+    expected = [(key, *pair) for key, ids in members.items() for pair in combinations(ids, 2)]
+    assert sorted(tiled_pairs(rows, ["key"], "id", side).collect()) == sorted(expected)
