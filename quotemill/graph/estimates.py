@@ -43,13 +43,16 @@ def sampled_betweenness(edges: DataFrame, source_count: int, seed: int) -> DataF
     )
 
 
-def closeness(edges: DataFrame, pivot_count: int = 512, seed: int = 0) -> DataFrame:
+def closeness(edges: DataFrame, standard_error: float = 0.025, seed: int = 0) -> DataFrame:
     """Each node's exact number of ``reachable`` nodes and an estimate of its ``closeness``.
 
-    Every component has its own pivots, so those of up to ``pivot_count`` nodes are exact. A node's
-    mean distance to the pivots (Eppstein and Wang, 2004) is corrected by how much more or less
-    central the pivots turned out to be than their component as a whole.
+    A node's mean distance to the pivots (Eppstein and Wang, 2004) is corrected by how much more or
+    less central the pivots turned out to be than their component as a whole. By the triangle
+    inequality, what one pivot then contributes lies within the node's own mean distance of zero.
+    So ``1 / standard_error ** 2`` pivots reach that relative error on a graph of any size or shape.
+    Every component has its own pivots, and one with no more nodes than that is exact.
     """
+    pivot_count = round(standard_error**-2)
     edges = materialize(edges)
     pivots = _first_drawn(component_labels(edges), "component", pivot_count, seed)
     with Router(both_ways(edges)) as router:

@@ -202,6 +202,18 @@ def test_estimated_closeness(spark, tmp_path, searched_network):
     assert sum(abs(ratio - 1) <= 0.1 for ratio in ratios) >= 0.95 * len(ratios)
 
 
+def test_estimated_closeness_of_two_distant_halves(spark, tmp_path):
+    # Here every node's estimate moves with the share of the pivots that its own half draws.
+    links = list(pairwise(range(7))) + [(leaf, 6 * (leaf % 2)) for leaf in range(10, 8010)]
+    graph = brute_force.neighbours_of(links)
+    totals = {node: sum(brute_force.search(graph, node)[0].values()) for node in range(12)}
+    found = network.graph_closeness_approx(spark, landed(tmp_path, links)).collect()
+    assert len(found) == len(graph)
+    for node, reachable, estimate in found:
+        total = totals[node if node < 10 else 10 + node % 2]
+        assert estimate == pytest.approx(reachable / total, rel=0.06)
+
+
 def test_estimated_distance_profile(spark, tmp_path, searched_network):
     links, distances = searched_network
     pairs = sum(distances.values(), Counter())
