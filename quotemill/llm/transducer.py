@@ -9,6 +9,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from heapq import heappop, heappush
 from itertools import pairwise, permutations, repeat
 
 import regex
@@ -35,6 +36,10 @@ _PIECE_LOOKAHEAD = 2
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _CACHED_PIECES, _CACHED_PIECE_CHARS = 1 << 19, 32
 _NO_MERGE = 1 << 29
+# Up to this length, searching all pairs for each merge is faster than keeping them in a heap.
+_SCANNED_BYTES = 48
+# Every step merges its lookahead in vain, so it covers several windows if they have arrived.
+_WINDOWS_PER_STEP = 8
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
@@ -86,19 +91,8 @@ class Vocabulary:
         self._merged = [ids[left + right] for left, right in merges]
 
     def merge(self, data: bytes) -> list[int]:
-        """The tokens of a few bytes: the earliest merge applies first, from left to right."""
-        rank_of = self._ranks.get
-        ids = [self._byte_ids[byte] for byte in data]
-        ranks = list(map(rank_of, pairwise(ids), repeat(_NO_MERGE)))
-        while ranks and (best := min(ranks)) != _NO_MERGE:
-            place = ranks.index(best)
-            del ranks[place], ids[place]
-            ids[place] = merged = self._merged[best]
-            if place:
-                ranks[place - 1] = rank_of((ids[place - 1], merged), _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of((merged, ids[place + 1]), _NO_MERGE)
-        return ids
+        """The tokens of some bytes: the earliest merge applies first, from left to right."""
+        return (self._merge_by_scan if len(data) <= _SCANNED_BYTES else self._merge_by_heap)(data)
 
     def stable_tokens(self, data: bytes, final: bool) -> tuple[list[int], bytes]:
         """Slide the window along the start of a piece: its stable tokens, and the bytes left over.
@@ -107,14 +101,52 @@ class Vocabulary:
         """
         stable, start = [], 0
         while len(data) - start > self.window:
-            limit = start + self.window - self.lookahead
-            for token in self.merge(data[start : start + self.window]):
+            seen = data[start : start + _WINDOWS_PER_STEP * self.window]
+            limit = start + len(seen) - self.lookahead
+            for token in self.merge(seen):
                 if (end := start + len(self.spellings[token])) > limit:
                     break
                 stable.append(token)
                 start = end
         return (stable + self.merge(data[start:]), b"") if final else (stable, data[start:])
 
+    def _merge_by_scan(self, data: bytes) -> list[int]:
+        rank_of = self._ranks.get
+        ids = [self._byte_ids[byte] for byte in data]
+        ranks = list(map(rank_of, pairwise(ids), repeat(_NO_MERGE)))
+        while ranks and (best := min(ranks)) != _NO_MERGE:
+            place = ranks.index(best)
+            del ranks[place], ids[place]
+            ids[place] = merged = self._merged[best]
+            if place:
+                ranks[place - 1] = rank_of((ids[place - 1], merged), _NO_MERGE)
+            if place < len(ranks):
+                ranks[place] = rank_of((merged, ids[place + 1]), _NO_MERGE)
+        return ids
+
+    def _merge_by_heap(self, data: bytes) -> list[int]:
+        """A token stands at its first byte. A waiting merge whose pair has changed is skipped."""
+        rank_of, size = self._ranks.get, len(data)
+        # The empty last place is also the one before the first.
+        ids = [*map(self._byte_ids.__getitem__, data), None]
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        ranks = [*map(rank_of, pairwise(ids)), None]
+        waiting = sorted(rank * size + at for at, rank in enumerate(ranks) if rank is not None)
+        while waiting:
+            rank, place = divmod(heappop(waiting), size)
+            if ranks[place] != rank:
+                continue
+            left, absorbed = before[place], after[place]
+            ids[absorbed] = ranks[absorbed] = None
+            ids[place] = merged = self._merged[rank]
+            after[place] = right = after[absorbed]
+            before[right] = place
+            ranks[left], ranks[place] = rank_of((ids[left], merged)), rank_of((merged, ids[right]))
+            for changed in (left, place):
+                if ranks[changed] is not None:
+                    heappush(waiting, ranks[changed] * size + changed)
+        return [token for token in ids if token is not None]
+
 
 class Encoder:
     """Turns text, fed in chunks cut anywhere, into token ids packed as native 32-bit integers.

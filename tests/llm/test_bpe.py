@@ -52,7 +52,7 @@ def test_tokens_equal_the_librarys_wherever_chunks_end(library, vocabulary):
 @pytest.mark.parametrize("alphabet", ["a", "thein", "0123456789", " ", " \n", "=-'", "語日é"])
 def test_endless_pieces_take_constant_memory(library, vocabulary, alphabet):
     text = "x " + "".join(random.Random(1).choices(alphabet, k=12_000)) + "s end"
-    for step in (13, 700):
+    for step in (13, 700, len(text)):
         tokens, held = streamed(Encoder(vocabulary), text, step)
         assert tokens == library.encode(text, add_special_tokens=False).ids
         assert held < 2 * vocabulary.window + 20
@@ -77,8 +77,9 @@ def test_the_lookahead_suffices_for_random_merge_lists():
         ids = {token: number for number, token in enumerate([*single, *merges])}
         settings["model"] |= {"vocab": ids, "merges": list(merges.values())}
         content, text = json.dumps(settings), "".join(rng.choices("abc", k=800))
-        tokens, _ = streamed(Encoder(Vocabulary(content)), text, 5)
-        assert tokens == Tokenizer.from_str(content).encode(text).ids
+        encoder, expected = Encoder(Vocabulary(content)), Tokenizer.from_str(content).encode(text)
+        for step in (5, len(text)):
+            assert streamed(encoder, text, step)[0] == expected.ids
 
 
 def test_every_character_is_classed_as_the_library_does(library):
