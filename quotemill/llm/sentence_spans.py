@@ -1,22 +1,31 @@
-"""Removing repeated passages by hashing sliding spans of sentences."""
+"""Removing repeated passages by hashing sliding spans of sentences and of words."""
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.columns import document_key, spare_name, with_fields
 from quotemill.llm.udfs import per_text
+from quotemill.operators.joins import lookup
+from quotemill.operators.scratch import materialize, snapshot
+
+Range = tuple[int, int]
 
 # A sentence ends at a line feed, at an ideographic stop, or at a stop with any closing quotes and
 # brackets that white space follows. It keeps the white space after it.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*+\s)\s*""")
+_WORD = re.compile(r"\S+")
+_ANCHOR_WORDS = 8
 
+_ANCHORS = pa.list_(pa.struct({"anchor": pa.int64(), "first": pa.int32(), "stop": pa.int32()}))
+_DIGESTS = pa.list_(pa.binary())
 _OUTCOME = pa.struct(
     {
         "text": pa.string(),
@@ -30,47 +39,89 @@ _OUTCOME = pa.struct(
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span starts at each sentence and is the shortest run that reaches both minimums.
+    """Which parts of a text are spans, and so go when they are repeated.
+
+    - From each sentence, the shortest run that reaches ``min_sentences`` and ``min_chars``.
+    - Each sentence that reaches ``min_chars`` by itself.
+    - Each run of ``min_words`` words, wherever in a sentence it starts and ends.
+    - The whole text, however short.
 
-    The least length keeps stock phrases and chance runs of tiny sentences from counting as repeats.
-    Sentences are measured and compared with their white space reduced to single blanks.
+    The least lengths keep stock phrases within a text from counting as repeats. Spans are measured
+    and compared with their white space reduced to single blanks.
     """
 
     min_sentences: int = 2
     min_chars: int = 120
+    min_words: int = 50
 
     def __post_init__(self) -> None:
-        if self.min_sentences < 1:
-            raise ValueError("a span needs at least one sentence")
+        if min(self.min_sentences, self.min_words) < 1:
+            raise ValueError("a span needs at least one sentence and one word")
+
+    def anchors(self, text: bytes) -> list[tuple[int, int, int]]:
+        """Each anchor, with the half-open range of the words at which its runs of words start.
+
+        A run's anchor is the lowest hash of a few adjacent words in it, so equal runs have equal
+        anchors. Neighbouring runs mostly share theirs, so there are far fewer anchors than runs.
+        """
+        words = text.decode(errors="replace").split()
+        if len(words) < self.min_words:
+            return []
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+        weights = np.arange(1, 2 * min(_ANCHOR_WORDS, self.min_words), 2, np.uint64)
+        rolling = np.convolve(hashes, weights, "valid").view(np.int64)
+        lowest = _lowest_places(rolling, self.min_words - len(weights) + 1)
+        firsts = np.flatnonzero(np.diff(lowest, prepend=-1)).tolist()
+        return list(zip(rolling[lowest[firsts]].tolist(), firsts, [*firsts[1:], len(lowest)]))
 
     def digests(self, text: bytes) -> list[bytes]:
-        """The 128-bit hash of each span, by the number of its first sentence."""
+        """The 128-bit hash of each span of sentences, in order."""
         _, sentences = _split(text.decode(errors="replace"))
-        return [
-            xxhash.xxh3_128_digest(" ".join(sentences[first:stop]).encode())
-            for first, stop in enumerate(self._stops(sentences))
-        ]
-
-    def remove(self, encoded: bytes, first_spans: list[int] | None) -> tuple:
-        """Cut out every sentence covered by a span that is not among ``first_spans``."""
-        text, originals = encoded.decode(errors="replace"), set(first_spans or ())
+        return _digests(sentences, self._sentence_runs(sentences))
+
+    def word_digests(self, text: bytes, suspects: list[list[int]] | None) -> list[bytes]:
+        """The 128-bit hash of each run of words that starts within ``suspects``, in order."""
+        words = text.decode(errors="replace").split() if suspects else []
+        return _digests(words, self._word_runs(suspects or []))
+
+    def remove(
+        self,
+        encoded: bytes,
+        first_spans: list[int] | None,
+        suspects: list[list[int]] | None,
+        first_word_spans: list[int] | None,
+    ) -> tuple:
+        """Cut out every span that is not among the first occurrences, given by their numbers."""
+        text = encoded.decode(errors="replace")
         offsets, sentences = _split(text)
-        runs: list[list[int]] = []
-        for first, stop in enumerate(self._stops(sentences)):
-            if first in originals:
-                continue
-            if runs and first <= runs[-1][1]:
-                runs[-1][1] = stop
+        repeats = _repeats(offsets, self._sentence_runs(sentences), first_spans)
+        if suspects:
+            starts = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
+            repeats += _repeats(starts, self._word_runs(suspects), first_word_spans)
+        cuts: list[Range] = []
+        for start, end in sorted(repeats):
+            if cuts and start <= cuts[-1][1]:
+                cuts[-1] = cuts[-1][0], max(end, cuts[-1][1])
             else:
-                runs.append([first, stop])
-        cuts = [(offsets[first], offsets[stop]) for first, stop in runs]
+                cuts.append((start, end))
         edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
         rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        removed = sum(stop - first for first, stop in runs)
+        removed = sum(
+            max(0, bisect_right(offsets, end) - bisect_left(offsets, start) - 1)
+            for start, end in cuts
+        )
         return rest, len(sentences), removed, len(text) - len(rest), cuts
 
+    def _sentence_runs(self, sentences: list[str]) -> list[Range]:
+        runs = set(enumerate(self._stops(sentences)))
+        runs |= {(n, n + 1) for n, one in enumerate(sentences) if len(one) >= self.min_chars}
+        return sorted(runs | {(0, len(sentences))}) if sentences else []
+
+    def _word_runs(self, suspects: list[list[int]]) -> list[Range]:
+        return [(n, n + self.min_words) for suspect in sorted(suspects) for n in range(*suspect)]
+
     def _stops(self, sentences: list[str]) -> list[int]:
-        """For each sentence that starts a span, the number of the sentence after that span."""
+        """For each sentence that starts a run, the number of the sentence after that run."""
         before = [0, *accumulate(map(len, sentences))]
         stops = (
             max(first + self.min_sentences, bisect_left(before, before[first] + self.min_chars))
@@ -80,36 +131,85 @@ class SpanRule:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove from ``text`` the sentences covered by any span that occurred earlier in the corpus.
+    """Remove from ``text`` every span that occurred earlier in the corpus.
 
     Earlier means in an earlier document or earlier in the same one. Adds ``n_sentences``,
-    ``removed_sentences``, ``removed_chars`` and ``removed_spans``, the half-open ranges of code
-    points cut from the original. Every row stays, even if nothing is left of its text. Null texts
-    stay null, and a text too short for one span is never changed.
+    ``removed_sentences`` (those that went entirely), ``removed_chars`` and ``removed_spans``, the
+    half-open ranges of code points cut from the original. Every row stays, even if nothing is left
+    of its text. Null texts stay null, and blank ones are never changed.
 
     Finding each span's first occurrence is a plain aggregation that combines within tasks, so a
     passage shared by millions of documents makes no hot key. Texts are shuffled once, by document.
     """
-    key, firsts, is_null = (spare_name(docs, stem) for stem in ("document", "firsts", "is_null"))
-    digests = per_text(rule.digests, pa.list_(pa.binary()), "text")
-    first_spans = (
-        docs.select(document_key().alias("document"), digests.alias("digests"))
-        .select("document", F.posexplode_outer("digests").alias("span", "digest"))
-        .groupBy("digest")
-        .agg(F.min(F.struct("document", "span")).alias("first"))
-        .groupBy(F.col("first.document").alias(key))
-        .agg(F.collect_list("first.span").alias(firsts))
+    key, found = spare_name(docs, "document"), spare_name(docs, "found")
+    texts = docs.select(document_key().alias("document"), "text")
+    # Storing these first lets Spark free their shuffle before the runs of words need the room.
+    firsts = materialize(_first_spans(texts, per_text(rule.digests, _DIGESTS, "text"), "firsts"))
+    # Both uses below read the same shuffle, so each text crosses the network once.
+    marked = texts.dropDuplicates(["document"]).join(_suspects(texts, rule), "document", "left")
+    word_digests = per_text(rule.word_digests, _DIGESTS, "text", "suspects")
+    inputs = ("text", "firsts", "suspects", "word_firsts")
+    findings = (
+        marked.join(firsts, "document", "left")
+        .join(_first_spans(marked, word_digests, "word_firsts"), "document", "left")
+        .select(F.col("document").alias(key), F.struct(*inputs).alias(found))
     )
-    joined = docs.withColumns({key: document_key(), is_null: F.isnull("text")}).join(
-        first_spans, key, "left"
+    joined = docs.withColumn(key, document_key()).join(findings, key, "left")
+    text, *spans = (F.col(found)[name] for name in inputs)
+    return (
+        with_fields(joined, per_text(rule.remove, _OUTCOME, text, *spans))
+        .withColumn("text", F.when(text.isNotNull(), F.col("text")))
+        .drop(key, found)
     )
+
+
+def _first_spans(texts: DataFrame, digests: Column, name: str) -> DataFrame:
+    """Per document, the numbers of those of its ``digests`` that occur nowhere earlier."""
     return (
-        with_fields(joined, per_text(rule.remove, _OUTCOME, "text", firsts))
-        .withColumn("text", F.when(~F.col(is_null), F.col("text")))
-        .drop(key, firsts, is_null)
+        texts.select("document", digests.alias("digests"))
+        .select("document", F.posexplode_outer("digests").alias("span", "digest"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("document", "span")).alias("first"))
+        .groupBy("first.document")
+        .agg(F.collect_list("first.span").alias(name))
     )
 
 
+def _suspects(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per document, the ranges of the words that start a run whose anchor also stands elsewhere.
+
+    The same place in an exact copy is not elsewhere, because a copy goes as a whole text.
+    """
+    anchors = texts.select("document", per_text(rule.anchors, _ANCHORS, "text").alias("anchors"))
+    stored = snapshot(anchors.select("document", F.inline_outer("anchors")))
+    places, place = stored.rows.dropna(), F.xxhash64("document.variant", "first")
+    counted = places.groupBy("anchor").agg((F.min(place) < F.max(place)).alias("is_repeated"))
+    repeated = materialize(counted.where("is_repeated").select("anchor"))
+    suspects = materialize(lookup(places, repeated, "anchor", spread="document", how="semi"))
+    stored.discard()
+    ranges = F.collect_set(F.array("first", "stop"))
+    return suspects.groupBy("document").agg(ranges.alias("suspects"))
+
+
+def _digests(parts: list[str], runs: list[Range]) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(" ".join(parts[first:stop]).encode()) for first, stop in runs]
+
+
+def _repeats(offsets: list[int], runs: list[Range], firsts: list[int] | None) -> list[Range]:
+    """Where in the text the runs stand whose numbers are not among ``firsts``."""
+    kept = set(firsts or ())
+    return [(offsets[run[0]], offsets[run[1]]) for n, run in enumerate(runs) if n not in kept]
+
+
+def _lowest_places(values: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` adjacent values, where the first of their lowest stands."""
+    places, covered = np.arange(len(values)), 1
+    while step := min(covered, width - covered):
+        left, right = places[:-step], places[step:]
+        places, covered = np.where(values[right] < values[left], right, left), covered + step
+    return places
+
+
 def _split(text: str) -> tuple[list[int], list[str]]:
     """Where the sentences start, followed by where the last one ends, and the sentences."""
     start = len(text) - len(text.lstrip())

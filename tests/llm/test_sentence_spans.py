@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from quotemill.llm import queries
 from quotemill.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpus import by_id, documents, prose, sentence
@@ -42,6 +44,46 @@ def test_a_passage_stays_where_it_came_first_and_stock_phrases_stay_everywhere(s
     assert (result[1].removed_sentences, result[1].removed_chars) == (6, len(passage))
 
 
+def test_a_long_sentence_is_a_span_by_itself(spark):
+    long = sentence(random.Random(1), 30)
+    texts = [f"{prose(1)} {long} {prose(2)}", f"{prose(3)} {long} {prose(4)}", long]
+    result = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [result[n].text for n in range(3)] == [texts[0], f"{prose(3)} {prose(4)}", ""]
+
+
+def test_copies_go_entirely_however_short_they_or_their_last_sentences_are(spark):
+    rng = random.Random(1)
+    texts = ["Yes. No. Maybe.", sentence(rng, 300)[:-1], f"{sentence(rng, 30)} So. It. Ends."]
+    result = by_id(remove_repeated_spans(documents(spark, [*texts, *texts, " ", " "])))
+    assert [result[n].text for n in range(8)] == [*texts, "", "", "", " ", " "]
+
+
+def test_fifty_words_go_from_the_middle_of_a_sentence(spark):
+    passages = [sentence(random.Random(n), n)[:-1] for n in (49, 50, 51, 400)]
+    texts = [f"{host} {passage} {host}." for host in ("one", "two") for passage in passages]
+    result = by_id(remove_repeated_spans(documents(spark, texts)))
+    assert [result[n].text for n in range(8)] == texts[:5] + ["two two."] * 3
+    assert not any(row.removed_sentences for row in result.values())
+
+
+@pytest.mark.parametrize("size", [5, 12, 50])
+def test_runs_of_words_equal_brute_force(spark, as_if_large, size):
+    rng = random.Random(size)
+    pool = [sentence(rng, 120)[:-1].split() for _ in range(20)] + [["a"] * 120, ["a", "b"] * 60]
+    pieces = (rng.choice(pool)[rng.randint(0, 50) : rng.randint(51, 120)] for _ in range(180))
+    corpus = [next(pieces) + next(pieces) + next(pieces) for _ in range(60)]
+    corpus += corpus[:5]
+    docs = documents(spark, [" ".join(words) for words in corpus])
+    result, seen = by_id(remove_repeated_spans(docs, SpanRule(min_words=size))), set()
+    for key, words in enumerate(corpus):
+        covered = set()
+        for first in range(len(words) - size + 1):
+            if (run := tuple(words[first : first + size])) in seen:
+                covered |= set(range(first, first + size))
+            seen.add(run)
+        assert result[key].text.split() == [x for n, x in enumerate(words) if n not in covered]
+
+
 def test_sentences_end_at_quotes_and_ideographic_stops_but_not_inside_numbers(spark):
     texts = ['  He said "Go." It cost 3.50 (net!) then\n雨が降る。風が吹く。']
     assert remove_repeated_spans(documents(spark, texts)).first().n_sentences == 5
