@@ -1,7 +1,4 @@
-"""Removing repeated blocks of lines, found by content-defined chunking. Runs wholly in the JVM."""
-
-from functools import reduce
-from operator import and_
+"""Removing repeated blocks of lines, found by overlapping chunks. Runs wholly in the JVM."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,65 +10,44 @@ from quotemill.operators.scratch import materialize
 _EDGES = ("start", "end")
 
 
-def line_chunks(lines: Column, window: int = 2, reach: int = 1) -> Column:
-    """Cut an array of lines into chunks, each the half-open range from ``start`` to ``end``.
+def line_chunks(lines: Column) -> Column:
+    """A chunk for every two successive lines that hold a word, numbered ``first`` and ``last``.
 
-    A rolling hash runs over the hashes of the last ``window`` lines. A chunk ends where that hash
-    is lower than at all ``reach`` lines before and after. Cuts thus depend on nearby lines only,
-    and a block is cut alike wherever it stands. Chunks have about ``2 * reach + 1`` lines, and more
-    than ``reach`` unless the text is shorter. Blank lines go with the line above, uncounted.
+    Neighbouring chunks share a line. A block of two or more lines is thus covered by chunks that
+    lie wholly within it, whatever stands around it. Blank lines go with the line above, or at the
+    top with the one below: the half-open range from ``start`` to ``end`` includes them.
     """
-    if not (0 < window <= 64 and reach > 0):
-        raise ValueError("window must be from 1 to 64, and reach at least 1")
-
-    def rolled(hashes: Column) -> Column:
-        def through(latest: Column, line: Column) -> Column:
-            earlier = (_rotated(F.get(hashes, line - back), back) for back in range(1, window))
-            return reduce(Column.bitwiseXOR, earlier, latest)
-
-        return F.transform(hashes, through)
-
-    def cuts(rolling: Column) -> Column:
-        def is_cut(line: Column) -> Column:
-            # Before the start of the text the comparison is null, which rules out a cut.
-            around = (F.get(rolling, line - 1 + step) for step in range(-reach, reach + 1) if step)
-            is_lowest = reduce(and_, (rolling[line - 1] < other for other in around))
-            return is_lowest & (line + reach < F.size(rolling))
-
-        return F.filter(F.transform(rolling, lambda _, line: line + 1), is_cut)
-
-    def chunk_ends(worded: Column) -> Column:
-        inner = let(let(worded["hash"], rolled), cuts)
-        return F.array_append(F.transform(inner, lambda cut: worded[cut]["number"]), F.size(lines))
 
-    def between(ends: Column) -> Column:
-        def chunk(end: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            return F.struct(start.alias("start"), end.alias("end"))
+    def pairs(worded: Column) -> Column:
+        def chunk(first: Column, place: Column) -> Column:
+            return F.struct(
+                F.when(place > 0, first).otherwise(0).alias("start"),
+                F.coalesce(F.get(worded, place + 2), F.size(lines)).alias("end"),
+                first.alias("first"),
+                F.get(worded, place + 1).alias("last"),
+            )
 
-        return F.transform(ends, chunk)
+        return F.filter(F.transform(worded, chunk), lambda pair: pair["last"].isNotNull())
 
-    def entry(line: Column, number: Column) -> Column:
-        numbered = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"))
-        return F.when(has_word(line), numbered)
+    numbers = F.transform(lines, lambda line, number: F.when(has_word(line), number))
+    return let(F.array_compact(numbers), pairs)
 
-    return let(let(F.array_compact(F.transform(lines, entry)), chunk_ends), between)
 
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Cut from ``text`` every block of lines that occurred, byte for byte, earlier in the corpus.
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """Remove from ``text`` the ``line_chunks`` that occurred, byte for byte, earlier in the corpus.
-
-    Earlier means in an earlier document or earlier in the same one. Only chunks in which at least
+    Earlier means in an earlier document or earlier in the same one. Only blocks in which at least
     two lines hold a word count, so a common single line is never removed by itself. Adds
-    ``n_lines``, ``removed_lines`` and ``removed_chunks``, the chunks cut from the original. Every
-    row stays, even if nothing is left of its text. A null text stays null and has no lines.
+    ``n_lines``, ``removed_lines`` and ``removed_chunks``, the half-open ranges of lines cut from
+    the original. Every row stays, even if nothing is left of its text. A null text stays null and
+    has no lines.
 
     Hashes only single out the suspects. Their bytes are then compared by grouping on them, which
     combines within tasks, so a block shared by millions of documents makes no hot key.
     """
     key, outcome = spare_name(docs, "document"), spare_name(docs, "outcome")
     texts = docs.select(document_key().alias("document"), "text")
-    suspects = _suspects(texts, window, reach)
+    suspects = _suspects(texts)
     # Both uses below read the same shuffle, so each text crosses the network once.
     marked = texts.dropDuplicates(["document"]).join(suspects, "document", "left")
     originals = (
@@ -81,7 +57,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
         .groupBy("first.document")
         .agg(F.collect_list("first.chunk").alias("originals"))
     )
-    cleaned = let(_repeats(), lambda chunks: let(_lines(), lambda lines: _without(lines, chunks)))
+    blocks = let(_repeats(), _merged)
+    cleaned = let(blocks, lambda chunks: let(_lines(), lambda lines: _without(lines, chunks)))
     outcomes = marked.join(originals, "document", "left").select(
         F.col("document").alias(key), cleaned.alias(outcome)
     )
@@ -89,18 +66,14 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     return with_fields(joined, F.col(outcome)).drop(key, outcome)
 
 
-def _suspects(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """Per document, the multi-line chunks whose hash occurs more than once in the corpus."""
+def _suspects(texts: DataFrame) -> DataFrame:
+    """Per document, the chunks whose hash occurs more than once in the corpus."""
 
     def hashed(lines: Column) -> Column:
-        chunks = F.filter(
-            line_chunks(lines, window, reach),
-            lambda chunk: F.size(F.filter(_lines_of(chunk, lines), has_word)) > 1,
-        )
         return F.transform(
-            chunks,
+            line_chunks(lines),
             lambda chunk: F.struct(
-                chunk.alias("chunk"), F.xxhash64(_lines_of(chunk, lines)).alias("hash")
+                chunk.alias("chunk"), F.xxhash64(_body(chunk, lines)).alias("hash")
             ),
         )
 
@@ -112,8 +85,7 @@ def _suspects(texts: DataFrame, window: int, reach: int) -> DataFrame:
 
 def _suspect_bodies(lines: Column) -> Column:
     def with_body(chunk: Column) -> Column:
-        body = F.array_join(_lines_of(chunk, lines), "\n").cast("binary")
-        return F.struct(chunk.alias("chunk"), body.alias("body"))
+        return F.struct(chunk.alias("chunk"), _body(chunk, lines).alias("body"))
 
     return F.transform("suspects", with_body)
 
@@ -125,6 +97,18 @@ def _repeats() -> Column:
     return F.arrays_zip(*edges)
 
 
+def _merged(chunks: Column) -> Column:
+    """The ranges that ``chunks``, which come in order, cover together."""
+
+    def has_gap_before(number: Column) -> Column:
+        is_apart = F.get(chunks, number - 1)["end"] < F.get(chunks, number)["start"]
+        return F.coalesce(is_apart, F.lit(True))
+
+    starts = F.filter(chunks, lambda _, number: has_gap_before(number))
+    ends = F.filter(chunks, lambda _, number: has_gap_before(number + 1))
+    return F.arrays_zip(starts["start"].alias("start"), ends["end"].alias("end"))
+
+
 def _without(lines: Column, chunks: Column) -> Column:
     """The outcome of cutting ``chunks``, which come in order, from ``lines``."""
 
@@ -155,6 +139,7 @@ def _lines_of(chunk: Column, lines: Column) -> Column:
     return F.transform(numbers, lambda number: lines[number])
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    value = F.coalesce(value, F.lit(0))
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _body(chunk: Column, lines: Column) -> Column:
+    """A chunk's bytes without the blank lines around it, which depend on where it stands."""
+    inner = F.struct(chunk["first"].alias("start"), (chunk["last"] + 1).alias("end"))
+    return F.array_join(_lines_of(inner, lines), "\n").cast("binary")

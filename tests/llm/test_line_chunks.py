@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,21 +10,25 @@ from quotemill.llm.line_chunks import line_chunks, remove_repeated_chunks
 from tests.llm.corpus import by_id, documents, prose
 
 
-def chunked(docs, **sizes) -> dict[int, list[tuple[str, ...]]]:
+def chunked(docs) -> dict[int, list[tuple[str, ...]]]:
     lines = F.split("text", "\n")
-    rows = docs.select("doc_id", lines, line_chunks(lines, **sizes)).sort("doc_id").collect()
-    return {key: [tuple(text[start:end]) for start, end in chunks] for key, text, chunks in rows}
+    rows = docs.select("doc_id", lines, line_chunks(lines)).sort("doc_id").collect()
+    return {key: [tuple(text[x.start : x.end]) for x in chunks] for key, text, chunks in rows}
 
 
 def brute_force(docs) -> dict[int, str]:
+    """Look up every block of every length among all those before it."""
     seen, texts = set(), {}
-    for key, chunks in chunked(docs).items():
-        kept = []
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        texts[key] = "\n".join(kept)
+    for key, text in sorted(docs.select("doc_id", "text").collect()):
+        lines, covered = text.split("\n"), set()
+        worded = [n for n, line in enumerate(lines) if line.strip()]
+        edges = [0, *worded[1:], len(lines)]
+        for first, last in combinations(range(len(worded)), 2):
+            block = tuple(lines[worded[first] : worded[last] + 1])
+            if block in seen:
+                covered.update(range(edges[first], edges[last + 1]))
+            seen.add(block)
+        texts[key] = "\n".join(line for n, line in enumerate(lines) if n not in covered)
     return texts
 
 
@@ -34,13 +39,20 @@ def shuffled_lines(spark):
     return documents(spark, texts)
 
 
-def test_chunks_tile_the_text_and_survive_a_shift(spark):
+def test_chunks_cover_the_text_and_all_survive_a_shift(spark):
     body = prose(1, 300, per_line=1)
-    for reach in (1, 3):
-        cut = chunked(documents(spark, [body, f"{prose(2, 5)}\n{body}"]), reach=reach)
-        assert "\n".join(line for chunk in cut[0] for line in chunk) == body
-        assert min(map(len, cut[0])) > reach and abs(300 / len(cut[0]) - (2 * reach + 1)) < 1
-        assert set(cut[0][2:]) <= set(cut[1])
+    cut = chunked(documents(spark, [body, f"{prose(2, 5)}\n{body}"]))
+    assert cut[0] == list(pairwise(body.split("\n")))
+    assert set(cut[0]) <= set(cut[1])
+
+
+def test_short_blocks_go_entirely_whatever_stands_around_them(spark):
+    blocks = [prose(f"block{n}", lines=2 + n % 5) for n in range(100)]
+    hosts = [(prose(f"above{n}", 1 + n % 7), prose(f"below{n}", 1 + n % 3)) for n in range(200)]
+    texts = [f"{above}\n{block}\n{below}" for block, (above, below) in zip(blocks * 2, hosts)]
+    result = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert [result[n].text for n in range(200)] == texts[:100] + list(map("\n".join, hosts[100:]))
+    assert (result[104].removed_lines, result[104].removed_chunks) == (6, [(7, 13)])
 
 
 def test_equals_brute_force(spark, as_if_large):
