@@ -37,10 +37,10 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """Cut from ``text`` every block of lines that occurred, byte for byte, earlier in the corpus.
 
     Earlier means in an earlier document or earlier in the same one. Only blocks in which at least
-    two lines hold a word count, so a common single line is never removed by itself. Adds
-    ``n_lines``, ``removed_lines`` and ``removed_chunks``, the half-open ranges of lines cut from
-    the original. Every row stays, even if nothing is left of its text. A null text stays null and
-    has no lines.
+    two lines hold a word count, so a common single line is never removed by itself, and the first
+    run of four or more equal lines keeps two of them. Adds ``n_lines``, ``removed_lines`` and
+    ``removed_chunks``, the half-open ranges of lines cut from the original. Every row stays, even
+    if nothing is left of its text. A null text stays null and has no lines.
 
     Hashes only single out the suspects. Their bytes are then compared by grouping on them, which
     combines within tasks, so a block shared by millions of documents makes no hot key.
@@ -53,9 +53,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     originals = (
         marked.select("document", F.inline(let(_lines(), _suspect_bodies)))
         .groupBy("body")
-        .agg(F.min(F.struct("document", "chunk")).alias("first"))
+        .agg(F.min(F.struct("document", "chunks")).alias("first"))
         .groupBy("first.document")
-        .agg(F.collect_list("first.chunk").alias("originals"))
+        .agg(F.flatten(F.collect_list("first.chunks")).alias("originals"))
     )
     blocks = let(_repeats(), _merged)
     cleaned = let(blocks, lambda chunks: let(_lines(), lambda lines: _without(lines, chunks)))
@@ -84,8 +84,14 @@ def _suspects(texts: DataFrame) -> DataFrame:
 
 
 def _suspect_bodies(lines: Column) -> Column:
-    def with_body(chunk: Column) -> Column:
-        return F.struct(chunk.alias("chunk"), _body(chunk, lines).alias("body"))
+    """Each suspect's bytes, and the chunks that stay if it is the first to have them."""
+
+    def with_body(chunk: Column, number: Column) -> Column:
+        body, following = _body(chunk, lines), F.get("suspects", number + 1)
+        # In a run of equal lines, cutting the second chunk would take a line of the first with it.
+        is_run = (following["first"] == chunk["last"]) & (_body(following, lines) == body)
+        chunks = F.when(is_run, F.array(chunk, following)).otherwise(F.array(chunk))
+        return F.struct(chunks.alias("chunks"), body.alias("body"))
 
     return F.transform("suspects", with_body)
 

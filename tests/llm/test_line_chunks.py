@@ -17,17 +17,16 @@ def chunked(docs) -> dict[int, list[tuple[str, ...]]]:
 
 
 def brute_force(docs) -> dict[int, str]:
-    """Look up every block of every length among all those before it."""
-    seen, texts = set(), {}
+    """Look up every block of every length among all those that end before it."""
+    first_ends, texts = {}, {}
     for key, text in sorted(docs.select("doc_id", "text").collect()):
         lines, covered = text.split("\n"), set()
         worded = [n for n, line in enumerate(lines) if line.strip()]
         edges = [0, *worded[1:], len(lines)]
         for first, last in combinations(range(len(worded)), 2):
             block = tuple(lines[worded[first] : worded[last] + 1])
-            if block in seen:
+            if first_ends.setdefault(block, (key, last)) < (key, first):
                 covered.update(range(edges[first], edges[last + 1]))
-            seen.add(block)
         texts[key] = "\n".join(line for n, line in enumerate(lines) if n not in covered)
     return texts
 
@@ -55,6 +54,13 @@ def test_short_blocks_go_entirely_whatever_stands_around_them(spark):
     assert (result[104].removed_lines, result[104].removed_chunks) == (6, [(7, 13)])
 
 
+def test_a_run_of_equal_lines_is_reduced_to_its_first_chunk(spark):
+    runs = [["a"] * 200, ["top", *["b"] * 11, "end"], ["a"] * 3, ["c"] * 3, ["d", "e"] * 100]
+    result = by_id(remove_repeated_chunks(documents(spark, list(map("\n".join, runs)))))
+    assert [result[n].text for n in range(5)] == ["a\na", "top\nb\nb\nend", "", "c\nc\nc", "d\ne"]
+    assert (result[0].removed_lines, result[0].removed_chunks) == (198, [(2, 200)])
+
+
 def test_equals_brute_force(spark, as_if_large):
     docs = shuffled_lines(spark)
     result = by_id(remove_repeated_chunks(docs))
