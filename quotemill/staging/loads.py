@@ -55,7 +55,8 @@ def load_staged(
     }
     rows = stage_quotes(occupy_cores(quotes, "call_at"), caps, rules).withColumns(faults)
     rows = rows.drop("total_vol", "hq_location", "loaded_at")
-    staged.load(rows, mode, batch, refuse_faults, **{name: F.count_if(name) for name in faults})
+    counts = {name: F.count_if(name) for name in faults}
+    staged.load(rows, mode, batch, refuse_faults, gather=False, **counts)
     log.info("%s: %s", staged.path, report)
     return report
 

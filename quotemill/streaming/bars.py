@@ -41,7 +41,7 @@ def stream_half_hour_bars(quotes: Source, table: Table, schedule: Schedule) -> S
     slot = half_hour_slot(F.col("call_at")).alias("aprx_datetime")
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        table.load(single_quote_bars(arrived, slot), batch=batch)
+        table.load(single_quote_bars(arrived, slot), batch=batch, gather=False)
 
     return schedule.start(quotes, update, _TICK)
 

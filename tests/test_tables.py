@@ -12,7 +12,7 @@ from quotemill.sources.inputs import Inputs
 from quotemill.sources.schemas import SchemaMismatch
 from quotemill.sources.tables import Batch, TableSpec, Warehouse
 from quotemill.sources.views import prefix_for
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, rows_shuffled, written_frames
 
 SCHEMA = "time timestamp_ntz, value int"
 JANUARY, FEBRUARY, NEXT_DAY = at("2025-01-31 23:59"), at("2025-02-01"), at("2025-02-02 10:00")
@@ -71,6 +71,31 @@ def test_a_merging_table_is_updated_by_appending(warehouse, rows):
     assert_rows(table.read(), [(JANUARY, 11), (FEBRUARY, 4)])
 
 
+def test_only_days_of_several_loads_are_merged_on_reading(warehouse, rows):
+    def highest(values):
+        return values.groupBy("time").agg(F.max("value").alias("value"))
+
+    table = warehouse.table(TableSpec("highs", SCHEMA, "time", highest))
+    table.load(rows((JANUARY, 1), (JANUARY, 2), (FEBRUARY, 3)))
+    table.load(rows((NEXT_DAY, 4)))
+    assert rows_shuffled(table.read()) == 0
+    table.load(rows((FEBRUARY, 5)))
+    assert rows_shuffled(table.read()) <= 2
+    assert_rows(table.read(), [(JANUARY, 2), (FEBRUARY, 5), (NEXT_DAY, 4)])
+    assert_rows(table.read([FEBRUARY.date()]), [(FEBRUARY, 5)])
+
+
+def test_history_is_adopted_without_a_shuffle(spark, dated, rows, tmp_path):
+    history, source = [(NEXT_DAY, 1), (JANUARY, 2), (FEBRUARY, 3)], str(tmp_path / "history")
+    rows(*history).write.parquet(source)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with written_frames() as written:
+        dated.adopt(source)
+    assert list(map(rows_shuffled, written)) == [0]
+    assert_rows(dated.read(), history)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
 def test_an_exposed_table_follows_every_kind_of_load(spark, dated, rows):
     view = f"{prefix_for(spark, dated.path)}.numbers"
     for change in (
