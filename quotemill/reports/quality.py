@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.clock import is_outside_session
 from quotemill.functions.fields import has_volume_unit, is_incomplete_location, is_malformed_volume
-from quotemill.operators.joins import lookup
+from quotemill.operators.joins import flag_possible_matches, lookup
 from quotemill.operators.scratch import materialize
+from quotemill.operators.sizing import sortable_splits
 from quotemill.sources.schemas import INPUTS, conform
 from quotemill.sources.tables import Table, TableSpec
 
@@ -37,33 +38,33 @@ def field_faults() -> dict[str, Column]:
 def validate_quotes(quotes: DataFrame, quarantine: Table) -> DataFrame:
     """Check the schema, quarantine the faulty quotes, and count every fault per load day.
 
-    The quotes are read twice: their keys to find the repeats, and then their rows.
+    Of most quotes only the key is shuffled, to find the repeats. Whole rows are compared just for
+    the quotes that may be repeated; any other faulty one goes straight into the quarantine.
     """
     quotes = conform(quotes, INPUTS["raw_quotes"])
-    tallies = _tally(quotes)
-    suspects = tallies.where("suspect IS NOT NULL").select("suspect.*", "equal_rows")
-    faulty = quarantine.load(_with_reasons(suspects), "overwrite")
+    repeats = quotes.groupBy(_KEY).count().where("count > 1").select(_KEY)
+    with sortable_splits(quotes):
+        flagged = flag_possible_matches(quotes, repeats, "may_repeat")
+        equal = flagged.where("may_repeat").groupBy(quotes.columns)
+        suspects = materialize(equal.agg(F.count("*").alias("equal_rows")))
+    singles = flagged.where(~F.col("may_repeat") & F.greatest(*field_faults().values())).select(
+        *quotes.columns, _field_reasons().alias("reasons"), F.expr("1L AS copies")
+    )
+    faulty = quarantine.load(singles.unionByName(_with_reasons(suspects)), "overwrite")
     counts = [
         F.sum(F.when(F.array_contains("reasons", name), F.col("copies"))).alias(name)
         for name in (*field_faults(), "repeated")
     ]
     return (
-        tallies.groupBy("load_date")
-        .agg(F.sum("equal_rows").alias("quote_count"))
+        quotes.groupBy(_load_date())
+        .agg(F.count("*").alias("quote_count"))
         .join(faulty.groupBy(_load_date()).agg(*counts), "load_date", "left")
         .fillna(0)
     )
 
 
-def _tally(quotes: DataFrame) -> DataFrame:
-    """Count the ``equal_rows`` of each ``suspect``, and per load day all others as one null."""
-    repeats = materialize(quotes.groupBy(_KEY).count().where("count > 1"))
-    is_suspect = F.greatest(F.isnotnull("count"), *field_faults().values())
-    return materialize(
-        lookup(quotes, repeats, _KEY, "loaded_at", "left", hot_in=repeats, counted_in="count")
-        .groupBy(_load_date(), F.when(is_suspect, F.struct(*quotes.columns)).alias("suspect"))
-        .agg(F.count("*").alias("equal_rows"))
-    )
+def _field_reasons() -> Column:
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in field_faults().items())))
 
 
 def _with_reasons(suspects: DataFrame) -> DataFrame:
@@ -73,8 +74,7 @@ def _with_reasons(suspects: DataFrame) -> DataFrame:
     and call time. That one is found by aggregation, because a window would put all copies of a
     quote into one task.
     """
-    faults, columns = field_faults(), suspects.drop("equal_rows").columns
-    reasons = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
+    reasons, columns = _field_reasons(), suspects.drop("equal_rows").columns
     version = F.struct("loaded_at", *(x for x in columns if x not in (*_KEY, "loaded_at")))
     firsts = suspects.groupBy(_KEY).agg(F.min(version).alias("first"))
     originals = (version == F.col("first")).cast("bigint")

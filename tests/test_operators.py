@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup, repeat_in_order_sql, tile, tiled_join, tiled_pairs
+from quotemill.operators.joins import (
+    flag_possible_matches,
+    lookup,
+    repeat_in_order_sql,
+    tile,
+    tiled_join,
+    tiled_pairs,
+)
 from quotemill.operators.ordering import max_before, number_rows
 from quotemill.operators.ranking import dense_rank, top_ranks
 from quotemill.operators.scratch import materialize, scratch_folder, scratch_scope, snapshot
@@ -160,3 +167,11 @@ def test_tiled_pairs_lists_each_pair_once(spark, as_if_large, side):
     rows = frame(spark, "key string, id bigint", listed)
     expected = [(key, *pair) for key, ids in members.items() for pair in combinations(ids, 2)]
     assert sorted(tiled_pairs(rows, ["key"], "id", side).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(("max_words", "most_flagged"), [(1, 5000), (1000, 520)])
+def test_a_filter_of_any_size_flags_every_match(spark, max_words, most_flagged):
+    flagged = flag_possible_matches(spark.range(5000), spark.range(0, 5000, 10), "hit", max_words)
+    hits = {row.id for row in flagged.where("hit").collect()}
+    assert hits >= set(range(0, 5000, 10)) and len(hits) <= most_flagged
+    assert flagged.where("NOT hit").count() == 5000 - len(hits)

@@ -12,7 +12,7 @@ from quotemill.plans.context import AS_OF
 from quotemill.reports import quality, trends, volumes
 from quotemill.sources.schemas import SchemaMismatch
 from tests.builders import quote
-from tests.support import assert_rows, at, frame, sql
+from tests.support import assert_rows, at, frame, rows_shuffled, sql, written_frames
 
 HELD_OUT_WITH_BASELINE = f"""
     WITH quotes AS (
@@ -53,6 +53,16 @@ def test_the_quarantine_holds_faulty_rows_with_their_reasons(spark, warehouse):
     )
 
 
+def test_validation_shuffles_only_the_key_of_an_unrepeated_quote(spark, warehouse, as_if_large):
+    # The zero prices are made up for this test.
+    quotes = [quote(f"T{n}", "2025-12-18 10:00", float(n % 2)) for n in (*range(1000), 0, 1)]
+    quarantine = warehouse.table(quality.QUARANTINE)
+    with written_frames() as written:
+        report = quality.validate_quotes(frame(spark, "raw_quotes", quotes), quarantine)
+    assert_rows(report.select("quote_count", "no_price", "repeated"), [(1002, 501, 2)])
+    assert sum(map(rows_shuffled, written)) < 1.1 * len(quotes)
+
+
 def test_validation_checks_the_schema(spark, warehouse):
     quotes = frame(spark, "raw_quotes", [])
     mistyped = quotes.withColumn("price", quotes.price.cast("string"))
