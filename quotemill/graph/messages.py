@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.joins import shards_per_key
 from quotemill.operators.scratch import snapshot
-from quotemill.operators.sizing import fits_broadcast, shuffle_width
+from quotemill.operators.sizing import estimated_bytes, fits_broadcast, shuffle_width
 
 # Storing the state costs as much as several steps, so lineage is cut only after this many, and
 # sooner where any step may turn out to have been the last one needed.
 STEPS_PER_SNAPSHOT = 10
 STEPS_PER_CHECK = 6
+# About a million arcs, as stored.
+_ARC_BYTES_PER_TASK = 4 << 20
 
 
 class Router:
@@ -41,10 +43,12 @@ class Router:
             self._strategy, self._keys = "merge", ["id", "_shard"]
             self._arcs = (
                 arcs.withColumn("_shard", F.pmod(F.hash("dst"), shards))
-                .repartition(shuffle_width(arcs), *self._keys)
+                .repartition(_layout_width(arcs), *self._keys)
                 .sortWithinPartitions(*self._keys)
                 .persist()
             )
+            # Spark plans with a cache's layout only once the cache is filled.
+            self._arcs.count()
             last_shard = F.when(F.col("active"), shards - 1).otherwise(-1)
             self._addresses = F.explode(F.sequence(F.lit(-1), last_shard)).alias("_shard")
             self._stays = "_shard < 0"
@@ -123,3 +127,12 @@ def propagate(
         if steps is None and not stored.measures["active"]:
             break
     return reduce(DataFrame.unionByName, left_behind, state)
+
+
+def _layout_width(arcs: DataFrame) -> int:
+    """Enough partitions for the cores and for the size of the arcs, but no more.
+
+    A task folds its copies for one receiver into one row, so fewer tasks shuffle fewer rows.
+    """
+    cores = arcs.sparkSession.sparkContext.defaultParallelism
+    return min(shuffle_width(arcs), max(cores, estimated_bytes(arcs) // _ARC_BYTES_PER_TASK))

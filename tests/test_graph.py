@@ -21,7 +21,7 @@ from quotemill.graph import (
 from quotemill.graph.messages import Router
 from quotemill.plans import network
 from tests import brute_force
-from tests.support import assert_rows, frame, land, settings, sql
+from tests.support import assert_rows, frame, land, rows_shuffled, settings, sql
 
 LINK = "src bigint, dst bigint"
 ODD_LINKS = [(None, 1), (1, None), (7, 7), (1, 2), (2, 1), (1, 2), (-(2**63), 2**63 - 1)]
@@ -87,6 +87,16 @@ def test_a_router_shuffles_its_arcs_once_and_then_frees_them(spark, as_if_large,
     assert "InMemoryRelation" not in capsys.readouterr().out
 
 
+def test_a_wide_session_does_not_keep_copies_from_being_folded(spark, as_if_large, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    senders = spark.range(1, 20 * cores + 1)
+    senders.selectExpr("id AS src", "0L AS dst").write.parquet(str(tmp_path / "arcs"))
+    arcs = spark.read.parquet(str(tmp_path / "arcs"))
+    with settings(spark, {"spark.sql.shuffle.partitions": 8 * cores}), Router(arcs) as router:
+        copies = router.deliver(senders.selectExpr("id", "true AS active")).where("id = 0")
+        assert 0 < rows_shuffled(copies.groupBy("id").count()) - rows_shuffled(copies) <= cores
+
+
 def test_paths_prefer_the_smallest_predecessor(spark):
     links = [(0, 1), (0, 2), (0, 50), (1, 9), (2, 8), (8, 10), (9, 10), (17, 0), (60, 0)]
     arcs = edges.directed(frame(spark, LINK, links + list(pairwise(range(10, 18)))))
