@@ -41,17 +41,21 @@ class Router:
             arcs = arcs.withColumnRenamed("src", "id")
             shards = shards_per_key(arcs, ["id"])
             self._strategy, self._keys = "merge", ["id", "_shard"]
+            # Each sender's first shard has an arc to nowhere, by which its row also stays.
+            homes = arcs.select("id", F.lit(0).alias("_shard")).distinct()
             self._arcs = (
-                arcs.withColumn("_shard", F.pmod(F.hash("dst"), shards))
+                arcs.where("dst IS NOT NULL")
+                .withColumn("_shard", F.pmod(F.hash("dst"), shards))
+                .unionByName(homes, allowMissingColumns=True)
                 .repartition(_layout_width(arcs), *self._keys)
                 .sortWithinPartitions(*self._keys)
                 .persist()
             )
             # Spark plans with a cache's layout only once the cache is filled.
             self._arcs.count()
-            last_shard = F.when(F.col("active"), shards - 1).otherwise(-1)
-            self._addresses = F.explode(F.sequence(F.lit(-1), last_shard)).alias("_shard")
-            self._stays = "_shard < 0"
+            sent_to = F.when(F.col("active"), F.sequence(F.lit(0), shards - 1))
+            self._addresses = F.explode(sent_to.otherwise(F.lit([-1]))).alias("_shard")
+            self._stays = "_shard <= 0"
 
     def __enter__(self) -> "Router":
         return self
@@ -64,8 +68,8 @@ class Router:
         """Every state row (``sender`` is null) and the copies that active rows send.
 
         A copy has the receiver as ``id`` and carries the arc's other columns. Rows that stay go
-        through the same join, under a key that no arc has. The state therefore occurs only once in
-        the plan, which would otherwise double with each step.
+        through the same join and come out without a receiver. The state therefore occurs only once
+        in the plan, which would otherwise double with each step.
         """
         values = [name for name in state.columns if name not in ("id", "active")]
         return (

@@ -97,6 +97,14 @@ def test_a_wide_session_does_not_keep_copies_from_being_folded(spark, as_if_larg
         assert 0 < rows_shuffled(copies.groupBy("id").count()) - rows_shuffled(copies) <= cores
 
 
+def test_a_step_shuffles_each_state_row_once(spark, as_if_large):
+    arcs = frame(spark, LINK, [(0, 1), (0, 2), (0, None), (1, 2)])
+    state = frame(spark, "id bigint, active boolean", [(0, True), (1, False), (2, True)])
+    with Router(arcs) as router:
+        assert_rows(router.deliver(state), [(0, None), (1, None), (2, None), (1, 0), (2, 0)])
+        assert rows_shuffled(router.deliver(state)) == 3
+
+
 def test_paths_prefer_the_smallest_predecessor(spark):
     links = [(0, 1), (0, 2), (0, 50), (1, 9), (2, 8), (8, 10), (9, 10), (17, 0), (60, 0)]
     arcs = edges.directed(frame(spark, LINK, links + list(pairwise(range(10, 18)))))
