@@ -263,3 +263,15 @@ def test_signatures_tell_sets_apart_whatever_the_order(spark):
     signed = frame(spark, "k int, x string, y string", rows).groupBy("k")
     groups = signed.agg(*set_signature("x", "y")).groupBy(SIGNATURE).agg(F.collect_set("k"))
     assert sorted(sorted(row[-1]) for row in groups.collect()) == [[1, 2], [3], [4]]
+
+
+def test_calendar_names_need_no_date_formatting(spark, capsys):
+    days = [date(2024, month, month) for month in range(1, 13)]
+    days += [date(1969, 12, 25) + timedelta(n) for n in range(7)]
+    named = frame(spark, "day date", [(day,) for day in [*days, None]]).select(
+        "day", clock.month_name(F.col("day")), clock.weekday_name(F.col("day"))
+    )
+    expected = {(day, f"{day:%B}", f"{day:%A}") for day in days} | {(None, None, None)}
+    assert set(map(tuple, named.collect())) == expected
+    named.explain(extended=True)
+    assert "date_format" not in capsys.readouterr().out
