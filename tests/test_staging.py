@@ -8,7 +8,8 @@ from quotemill import flows
 from quotemill.ingest.caps import MARKET_CAPS
 from quotemill.ingest.quotes import RAW_QUOTES
 from quotemill.marts.leaderboards import VALUE, published_rows, view_name
-from quotemill.operators.scratch import scratch_scope
+from quotemill.operators.scratch import materialize, scratch_scope
+from quotemill.operators.sizing import estimated_bytes
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.tables import Warehouse
 from quotemill.staging import loads
@@ -23,7 +24,10 @@ from tests.support import (
     frame,
     land,
     rows_scanned,
+    rows_shuffled,
     run_with_crashes,
+    settings,
+    written_frames,
 )
 
 TEN, ELEVEN, NOON = "2025-12-18 10:00", "2025-12-18 11:00", "2025-12-18 12:00"
@@ -170,3 +174,16 @@ def test_an_increment_after_adoption_scans_only_recent_quotes(warehouse, data_ro
     flows.stage(warehouse)
     monkeypatch.setattr(flows, "append_new_quotes", lambda quotes, *_: rows_scanned(quotes))
     assert 0 < flows.stage(warehouse) < rows_scanned(warehouse.table(RAW_QUOTES).read()) / 10
+
+
+@pytest.mark.parametrize(("thresholds", "shuffles"), [(2, 0), (10, 1)])
+def test_only_very_large_caps_make_staging_shuffle_quotes(
+    spark, raw, caps, staged, thresholds, shuffles
+):
+    quotes, caps = materialize(raw(*[quote("A", TEN, 40.0)] * 200)), materialize(caps)
+    threshold = estimated_bytes(caps.select("ticker_symbol", "market_cap")) // thresholds
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with written_frames() as written:
+            loads.load_staged(quotes, caps, staged, "overwrite")
+        assert sum(map(rows_shuffled, written)) // 200 == shuffles
+    assert_rows(staged.read().select("stock_index"), [(10.0,)] * 200)
